@@ -78,14 +78,19 @@ def reason_from_periods(as_of: Moment, policy: Policy) -> Column:
     return F.when(was_seen(as_of), F.when(~active, STALE)).when(is_aged(as_of, policy.grace_days), NEVER_USED)
 
 
+def is_due(due_on: Column, as_of: Moment, promotion: str) -> Column:
+    """Whether a deadline has come: on its very day, or under the rechecked rule also on any later one."""
+    return due_on == day_of(as_of) if promotion == EXACT_DAY else due_on <= day_of(as_of)
+
+
 def transition(status: Column, due_on: Column, contactable: Column, as_of: Moment, promotion: str) -> Column:
     """What a run does to an entity, given its ledger entry and whether it is a candidate with a contact.
 
     ``status`` is null for an entity outside the ledger. The result is null if it stays outside.
     """
-    run_date = day_of(as_of)
-    falls_due = (due_on == run_date) if promotion == EXACT_DAY else (contactable & (due_on <= run_date))
-    if_pending = F.when(falls_due, PROMOTED).when(contactable, CARRIED).otherwise(RELEASED)
+    due = is_due(due_on, as_of, promotion)
+    promoted = due if promotion == EXACT_DAY else due & contactable
+    if_pending = F.when(promoted, PROMOTED).when(contactable, CARRIED).otherwise(RELEASED)
     return F.when(status == REMOVABLE, KEPT).when(status == PENDING, if_pending).when(contactable, OPENED)
 
 

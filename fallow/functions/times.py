@@ -1,12 +1,15 @@
 """Arithmetic on zoneless timestamps. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Moment = datetime | Column | str
 
+# The resolution of timestamps.
+NEXT_INSTANT = timedelta(microseconds=1)
+
 
 def moment(value: Moment) -> Column:
     """A ``timestamp_ntz`` column from a datetime, a column or a column name."""

@@ -1,12 +1,11 @@
 """Jobs on the ledger: promoting due entries, handing over and purging removable ones, and auditing it."""
 
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.functions.rules import PENDING, PROMOTED
+from fallow.functions.rules import PENDING, REMOVABLE, holds, is_due
 from fallow.functions.text import labels_where
 from fallow.operators import lifecycle
 from fallow.operators.keyed import except_by_key, flag_keys, restrict_to_keys
@@ -27,10 +26,10 @@ def promote_stored_ledger(spark: SparkSession, ledger_dir: str, policy: Policy)
     entries with the flag ``promoted``.
     """
     earlier = load_ledger(spark, ledger_dir, policy.as_of)
-    # With every entry taken to be still contactable, the only change left is promotion.
-    advanced = lifecycle.advance_ledger(earlier, earlier.select("entity_id"), replace(policy, promotion=EXACT_DAY))
-    saved = save_ledger(lifecycle.next_ledger(advanced), ledger_dir, policy.as_of)
-    return flag_keys(saved, lifecycle.with_transition(advanced, PROMOTED), "promoted")
+    due = holds((F.col("status") == PENDING) & is_due(F.col("deadline"), policy.as_of, EXACT_DAY))
+    entry = {"status": F.when(due, REMOVABLE).otherwise(F.col("status")), "deadline": F.when(~due, F.col("deadline"))}
+    saved = save_ledger(earlier.withColumns(entry), ledger_dir, policy.as_of)
+    return flag_keys(saved, earlier.where(due), "promoted")
 
 
 def removal_queue(

@@ -1,5 +1,6 @@
 """The whole job: decide, warn, and save the ledger for the next run."""
 
+import logging
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,28 @@ from fallow.plans.candidates import assessment, candidate_contacts
 from fallow.plans.state import export_ledger, state_import
 from fallow.policy import DEFAULT_POLICY, Policy
 from fallow.session import run_together
-from fallow.sources.exports import export_keys
+from fallow.sources.delivery import deliver
+from fallow.sources.exports import export_keys, state_documents
+from fallow.sources.mail import Transport
 from fallow.sources.scratch import materialize, output_folder
-from fallow.sources.snapshots import finished_runs, ledger_snapshot, load_ledger, run_folder, save_ledger, write_outbox
+from fallow.sources.snapshots import (
+    finished_runs,
+    ledger_snapshot,
+    load_ledger,
+    read_outbox,
+    run_folder,
+    save_ledger,
+    write_outbox,
+)
 from fallow.sources.storage import is_published, publish, read_published
 from fallow.sources.tables import Source, Tables
 
+log = logging.getLogger(__name__)
+
 LEDGER_FOLDER = "ledger"
 OUTBOX_FOLDER = "outbox"
 REPORTS_FOLDER = "reports"
+DELIVERY_FOLDER = "delivery"
 
 # A JSON state document of a run covers this many ids, which keeps it under 4 MB.
 IDS_PER_STATE_FILE = 100_000
@@ -63,17 +77,23 @@ class ExpiryRun:
         return publish(advanced, self.report_dir, "decisions")
 
     def is_finished(self) -> bool:
-        """Whether this run has saved its ledger."""
-        return ledger_snapshot(self.spark, self.ledger_dir, self.policy.as_of).exists()
+        """Whether this run has made its decisions and saved its ledger."""
+        saved = ledger_snapshot(self.spark, self.ledger_dir, self.policy.as_of).exists()
+        return saved and is_published(self.spark, self.report_dir, "decisions")
 
     def execute(self) -> DataFrame:
         """Do whatever is left of the run, and return its decisions."""
-        if not self.is_finished():
-            newest = next(finished_runs(self.spark, self.ledger_dir), None)
-            if newest is not None and newest > self.policy.as_of:
-                raise ValueError(f"cannot run at {self.policy.as_of}: the ledger already stands at {newest}")
-            self.write_outputs()
-            save_ledger(next_ledger(self.decisions), self.ledger_dir, self.policy.as_of)
+        as_of = self.policy.as_of
+        if self.is_finished():
+            log.info("the run at %s is finished already and stays as it is", as_of)
+            return self.decisions
+        newest = next(finished_runs(self.spark, self.ledger_dir), None)
+        if newest is not None and newest >= as_of:
+            raise ValueError(f"cannot run at {as_of}: the ledger already stands at {newest}")
+        log.info("starting the run at %s", as_of)
+        self.write_outputs()
+        save_ledger(next_ledger(self.decisions), self.ledger_dir, as_of)
+        log.info("finished the run at %s; its reports are in %s", as_of, self.report_dir)
         return self.decisions
 
     def write_outputs(self) -> None:
@@ -99,6 +119,21 @@ class JsonStateRun(ExpiryRun):
         """The valid entries of the state files. The rest goes to a quarantine among the run's reports."""
         return state_import(self.spark, self.tables, self.report_dir)
 
+    def write_outputs(self) -> None:
+        """Also write the next state as JSON documents among the run's reports."""
+        export = partial(export_ledger, next_ledger(self.decisions), self.report_dir, IDS_PER_STATE_FILE)
+        run_together(self.spark, super().write_outputs, export)
+
+
+def deliver_finished_runs(spark: SparkSession, state_dir: str, transport: Transport, connections: int = 8) -> DataFrame:
+    """Send the outstanding notices of the runs in a state folder.
+
+    A run that never saved its ledger sends nothing, because the next run warns the same services again.
+    """
+    runs = list(finished_runs(spark, f"{state_dir}/{LEDGER_FOLDER}"))
+    outbox = read_outbox(spark, f"{state_dir}/{OUTBOX_FOLDER}", runs)
+    return deliver(outbox, transport, f"{state_dir}/{DELIVERY_FOLDER}", connections)
+
 
 def run_cycle(spark: SparkSession, source: Source, ledger: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """The next ledger and this run's notices, for callers that keep the state themselves."""
@@ -134,11 +169,9 @@ def expiry_run_rechecked(
 def expiry_run_json_state(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole job from JSON state files, and return the entries of the JSON state that it writes.
-
-    The new documents are written to the run's report folder.
-    """
+    """Run the whole job from JSON state files, and return the entries of the JSON state that it writes."""
     run = JsonStateRun(spark, source, policy, output_folder(spark, out_dir))
-    documents = export_ledger(next_ledger(run.execute()), run.report_dir, IDS_PER_STATE_FILE)
+    run.execute()
+    documents = state_documents(spark, run.report_dir).read()
     entries = F.explode(F.from_json("json_text", "map<string,string>")).alias("entry_key", "entry_value")
     return documents.select("file_kind", entries).select("entry_key", "file_kind", "entry_value")

@@ -45,7 +45,7 @@ def export_ledger(ledger: DataFrame, out_dir: str, shard_size: int) -> DataFrame
     """Write a ledger as JSON files, report the entries that JSON cannot hold, and read the files back."""
     documents, _ = run_together(
         ledger.sparkSession,
-        partial(write_state_documents, ledger_to_json(ledger, shard_size), f"{out_dir}/state_documents"),
+        partial(write_state_documents, ledger_to_json(ledger, shard_size), out_dir),
         partial(publish, unexportable_entries(ledger), out_dir, "pending_without_deadline"),
     )
     return documents

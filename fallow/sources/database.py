@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The column whose value range is cut into slices that are read in parallel.
 SLICE_COLUMNS = {
@@ -42,34 +44,28 @@ class Database:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """One table under this library's column names. Filters and column lists reach the database."""
-        rows = (
-            self._reader(spark)
-            .options(dbtable=self.tables.get(name, name), preferTimestampNTZ="true", **self._slicing(spark, name))
-            .load()
-        )
+        table, slices = self.tables.get(name, name), self._slices(spark, name)
+        rows = spark.read.jdbc(self.url, table, predicates=slices, properties=self._properties())
         return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.get(name, {}).items()})
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        settings = {"url": self.url, "user": self.user, "password": self.password, "fetchsize": "10000", **self.options}
-        return spark.read.format("jdbc").options(**{key: value for key, value in settings.items() if value is not None})
+    def _properties(self) -> dict[str, str]:
+        account = {key: value for key, value in (("user", self.user), ("password", self.password)) if value is not None}
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **account, **self.options}
 
-    def _slicing(self, spark: SparkSession, name: str) -> dict[str, str]:
-        """Reader options for a parallel scan.
+    def _slices(self, spark: SparkSession, name: str) -> list[str] | None:
+        """Conditions that cut a table into ranges for a parallel scan, or None to read it in one piece.
 
-        The database works out the bounds. They only place the cuts: the outer slices are open-ended
-        and the first takes the nulls, so no row is lost.
+        The database works out the bounds. They only place the cuts: the outer slices are open-ended and
+        the first takes the nulls, so no row is lost. Spark's own slicing does not accept zoneless times.
         """
         if name not in SLICE_COLUMNS or self.connections < 2:
-            return {}
+            return None
         column = self.columns.get(name, {}).get(SLICE_COLUMNS[name], SLICE_COLUMNS[name])
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.tables.get(name, name)}"
-        bounds = self._reader(spark).option("query", query).load()
-        lowest, highest = bounds.select([bounds[side].cast("string") for side in bounds.columns]).first()
-        if lowest == highest:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": lowest,
-            "upperBound": highest,
-            "numPartitions": str(self.connections),
-        }
+        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.tables.get(name, name)}) bounds"
+        lowest, highest = spark.read.jdbc(self.url, bounds, properties=self._properties()).first()
+        if lowest is None:
+            return None
+        values = (lowest + (highest - lowest) * part // self.connections for part in range(1, self.connections))
+        cuts = [f"'{value}'" if isinstance(value, date) else str(value) for value in values]
+        inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]

@@ -28,9 +28,14 @@ def export_keys(candidates: DataFrame, path: str, shard_size: int = IDS_PER_SHAR
     return ReplacedTable(spark, f"{path}/joined", {"id_list": "string"}, "text").replace(lines)
 
 
-def write_state_documents(documents: DataFrame, path: str) -> DataFrame:
+def state_documents(spark: SparkSession, out_dir: str) -> ReplacedTable:
+    """The JSON state that is stored in an output folder."""
+    return ReplacedTable(spark, f"{out_dir}/state_documents", {"json_text": "string", "file_kind": "string"}, "text")
+
+
+def write_state_documents(documents: DataFrame, out_dir: str) -> DataFrame:
     """Write each ``json_text`` as a file of its own, in one folder per ``file_kind``, and read them back."""
-    table = ReplacedTable(documents.sparkSession, path, {"json_text": "string", "file_kind": "string"}, "text")
+    table = state_documents(documents.sparkSession, out_dir)
     return table.replace(documents, partition_by=["file_kind"], maxRecordsPerFile="1")
 
 
