@@ -23,6 +23,7 @@ from fallow.settings import Settings
 from fallow.sources.exports import read_state_files
 from fallow.sources.folders import qualified
 from fallow.sources.mail import PickupFolder
+from fallow.sources.scratch import scratch_scope
 from fallow.sources.snapshots import load_ledger
 from fallow.sources.storage import publish, read_published
 from fallow.sources.tables import Tables
@@ -197,7 +198,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fallow").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"fallow {options.command}")
     try:
-        options.action(SparkSession.getActiveSession() or build_session(f"fallow {options.command}"), options)
+        with scratch_scope(spark):
+            options.action(spark, options)
     except (ValueError, FileNotFoundError) as error:
         sys.exit(f"fallow {options.command}: {error}")

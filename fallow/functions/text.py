@@ -39,3 +39,9 @@ def id_shard(column: str, size: int) -> Column:
 def labels_where(**conditions: Column) -> Column:
     """An array with the name of each condition that is true."""
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
+
+
+def sql_text(text: str) -> str:
+    """Any text as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -4,7 +4,7 @@ The log is by far the largest table and one name may hold a third of it. So it i
 which shrinks a busy name inside each task, and only the result meets the registry.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.functions.times import Moment, day_block, moment, plus_days, within
@@ -43,12 +43,13 @@ def last_activity(logins: DataFrame) -> DataFrame:
     return dated_logins(logins).groupBy("entity_name").agg(F.max("login_at").alias("last_login_at"))
 
 
-def activity_summary(logins: DataFrame) -> DataFrame:
-    """``entity_name, first_login_at, last_login_at, login_count`` for each name."""
+def activity_summary(logins: DataFrame, *further: Column) -> DataFrame:
+    """``entity_name, first_login_at, last_login_at, login_count`` and any ``further`` aggregates for each name."""
     return logins.groupBy("entity_name").agg(
         F.min("login_at").alias("first_login_at"),
         F.max("login_at").alias("last_login_at"),
         F.count("*").alias("login_count"),
+        *further,
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallow.functions.text import comma_list
+from fallow.functions.text import sql_text
 from fallow.operators.keyed import lookup, restrict_to_keys
 from fallow.policy import Policy
 
@@ -47,39 +47,54 @@ def with_sibling_attribute(rows: DataFrame, siblings: DataFrame) -> DataFrame:
     return restrict_to_keys(rows, siblings, "entity_id")
 
 
-def key_values(attributes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per ``by`` and key, with ``row_count``, ``value_count`` and the ``joined_value`` it reads as.
+def count_copies(attributes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per ``by``, key and value, with its number of ``copies`` and its newest ``created_at``.
 
-    That is the key's non-null values, repeats kept, sorted and joined with commas; null if there are none.
-    Copies of a row shrink to a count before the shuffle, however many they are.
+    Values are only ever gathered after this step, so any number of copies of a row weighs as much as one.
     """
+    distinct = attributes.groupBy(*by, "attr_key", "attr_value")
+    return distinct.agg(F.count("*").alias("copies"), F.max("created_at").alias("created_at"))
+
+
+def spelled_out(value: Column, copies: Column) -> Column:
+    """A value once per copy, comma-separated; null if the value is null or there are no copies."""
+    further = F.repeat(F.concat(F.lit(","), value), (copies - 1).cast("int"))
+    return F.when(copies == 1, value).when(copies > 1, F.concat(value, further))
+
+
+def gather_attributes(attributes: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per ``by`` with the sorted ``entries`` of the given keys, and the ``key_count`` of all keys.
+
+    Other keys are only counted, so their values, which can be long, are dropped before any shuffle.
+    """
+    wanted, value = F.col("attr_key").isin(*keys), F.col("attr_value")
+    entry = F.struct("attr_key", "attr_value", spelled_out(value, F.col("copies")).alias("text"), "created_at")
     return (
-        attributes.groupBy(*by, "attr_key", "attr_value")
-        .agg(F.count("*").alias("copies"), F.max("created_at").alias("created_at"))
-        .withColumn("repeated", F.expr("attr_value || repeat(',' || attr_value, CAST(copies - 1 AS INT))"))
-        .groupBy(*by, "attr_key")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("value_count"),
-            comma_list("repeated", order_by="attr_value").alias("joined_value"),
-            F.max("created_at").alias("last_updated"),
-        )
+        count_copies(attributes.withColumn("attr_value", F.when(wanted, value)), by)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.when(wanted, entry))).alias("entries"), F.count_if(~wanted).alias("others"))
+        .selectExpr(*by, "entries", "others + size(array_distinct(entries.attr_key)) AS key_count")
     )
 
 
+def joined_value(key: str) -> str:
+    """SQL for what a key among the gathered ``entries`` reads as, given SQL for the key.
+
+    That is its non-null values, repeats kept, sorted and joined with commas; null if there are none.
+    """
+    texts = f"filter(entries, entry -> entry.attr_key = {key} AND entry.text IS NOT NULL).text"
+    return f"transform(array({texts}), texts -> IF(size(texts) > 0, array_join(texts, ','), NULL))[0]"
+
+
 def pivot_attributes(attributes: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """One row per ``by`` with a column for each entry of ``columns``, which maps column names to keys.
 
-    Each column holds its key's value as in :func:`key_values`. ``last_updated`` and ``key_count`` are the
-    newest ``created_at`` and the number of distinct keys among all rows of the group.
+    Each column holds its key's :func:`joined_value`. ``last_updated`` is the newest ``created_at`` of those
+    keys, and ``key_count`` the number of distinct keys of any kind.
     """
-    value = F.col("joined_value")
-    cells = (F.max(F.when(F.col("attr_key") == key, value)).alias(name) for name, key in columns.items())
-    return (
-        key_values(attributes, by)
-        .groupBy(*by)
-        .agg(*cells, F.max("last_updated").alias("last_updated"), F.count("*").alias("key_count"))
-    )
+    cells = (f"{joined_value(sql_text(key))} AS {name}" for name, key in columns.items())
+    gathered = gather_attributes(attributes, by, list(columns.values()))
+    return gathered.selectExpr(*by, *cells, "array_max(entries.created_at) AS last_updated", "key_count")
 
 
 def exemptions(entities: DataFrame, attributes: DataFrame, policy: Policy) -> DataFrame:

@@ -1,13 +1,19 @@
 """Contacts, which the registry flattens into attributes with keys ``contacts:SLOT:FIELD``."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallow.functions.text import fold_address
-from fallow.operators.attributes import current_attributes, pivot_attributes, select_attributes
-from fallow.operators.keyed import one_per_key
+from fallow.functions.text import fold_address, sql_text
+from fallow.operators.attributes import (
+    current_attributes,
+    gather_attributes,
+    joined_value,
+    pivot_attributes,
+    select_attributes,
+)
+from fallow.operators.keyed import Key, one_per_key
 from fallow.policy import DISPLAY_NAME_KEY, Policy
 
 # The columns of a contact, and the registry's names for these fields.
@@ -29,26 +35,15 @@ def contact_keys(slots: Sequence[int], fields: Iterable[str] = CONTACT_FIELDS) -
     return [f"contacts:{slot}:{CONTACT_FIELDS[name]}" for name in fields for slot in slots]
 
 
-def _pivot_slots(attributes: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """Pivot well-formed contact keys by slot. Other keys form a row of their own, with a null slot."""
-    key, parts = F.col("attr_key"), F.split("attr_key", ":")
-    is_contact = key.startswith("contacts:")
-    slotted = attributes.withColumns(
-        {
-            "slot": F.when(is_contact, F.get(parts, 1).try_cast("int")),
-            "attr_key": F.when(is_contact, F.get(parts, 2)).otherwise(key),
-        }
-    )
-    return pivot_attributes(slotted, [*by, "slot"], columns)
-
-
 def contact_slots(attributes: DataFrame, slots: Sequence[int] | None = None) -> DataFrame:
     """One row per entity, revision and slot with the :data:`CONTACT_FIELDS`, for some slots or for all."""
     if slots is None:
         rows = select_attributes(attributes, pattern="contacts:%").where(F.col("attr_key").rlike(CONTACT_KEY_PATTERN))
     else:
         rows = select_attributes(attributes, contact_keys(slots))
-    return _pivot_slots(rows, ["entity_id", "revision"], CONTACT_FIELDS)
+    slot, field = F.expr("try_cast(split_part(attr_key, ':', 2) AS INT)"), F.expr("split_part(attr_key, ':', 3)")
+    by_field = rows.withColumns({"slot": slot, "attr_key": field})
+    return pivot_attributes(by_field, ["entity_id", "revision", "slot"], CONTACT_FIELDS)
 
 
 def is_usable(contact_type: str) -> Column:
@@ -61,9 +56,9 @@ def usable_contacts(contacts: DataFrame, contact_type: str) -> DataFrame:
     return contacts.where(is_usable(contact_type))
 
 
-def first_contact(contacts: DataFrame) -> DataFrame:
+def first_contact(contacts: DataFrame, owner: Key = "entity_id") -> DataFrame:
     """Each entity's contact in the lowest slot."""
-    return one_per_key(contacts, "entity_id", "slot")
+    return one_per_key(contacts, owner, "slot")
 
 
 def sort_contacts(contacts: DataFrame) -> DataFrame:
@@ -79,15 +74,22 @@ def technical_contacts(
     Returns ``entity_id, revision, slot``, the :data:`CONTACT_FIELDS`, the slot's ``last_updated``, the
     entity's ``display_name`` and its ``carry`` columns.
     """
-    wanted = select_attributes(attributes, [DISPLAY_NAME_KEY, *contact_keys(policy.contact_slots)])
-    slots = _pivot_slots(
-        current_attributes(entities, wanted, carry),
-        ["entity_id", "revision", *carry],
-        {**CONTACT_FIELDS, "display_name": DISPLAY_NAME_KEY},
+    keys, owner = [DISPLAY_NAME_KEY, *contact_keys(policy.contact_slots)], ["entity_id", "revision", *carry]
+    rows = current_attributes(entities, select_attributes(attributes, keys), carry)
+    fields = (f"{joined_value(f'prefix || {sql_text(field)}')} AS {name}" for name, field in CONTACT_FIELDS.items())
+    slots = (
+        gather_attributes(rows, owner, keys)
+        .withColumn("slot", F.explode(F.lit(list(policy.contact_slots))))
+        .withColumn("prefix", F.expr("concat('contacts:', slot, ':')"))
+        .selectExpr(
+            *owner,
+            "slot",
+            *fields,
+            "array_max(filter(entries, entry -> startswith(entry.attr_key, prefix)).created_at) AS last_updated",
+            f"{joined_value(sql_text(DISPLAY_NAME_KEY))} AS display_name",
+        )
     )
-    # An entity has one row per allowed slot here, and one for its display name.
-    named = slots.withColumn("display_name", F.max("display_name").over(Window.partitionBy("entity_id")))
-    return first_contact(usable_contacts(named, policy.contact_type))
+    return first_contact(usable_contacts(slots, policy.contact_type), owner)
 
 
 def contact_addresses(entities: DataFrame, attributes: DataFrame, policy: Policy) -> DataFrame:

@@ -10,7 +10,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fallow.functions.times import hour_block, seconds_between
 from fallow.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 65_536
@@ -43,13 +42,6 @@ def with_neighbours(
     return linked.where(~at_edge).unionByName(stitched)
 
 
-def time_gaps(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The keys and ``gap_seconds`` for each pair of neighbouring distinct times."""
-    times = events.where(F.col(time).isNotNull()).select(*keys, time).distinct()
-    linked = with_neighbours(times, keys, time, hour_block(time), [time]).where(F.col("previous").isNotNull())
-    return linked.select(*keys, seconds_between(f"previous.{time}", time).alias("gap_seconds"))
-
-
 def exact_quantiles(
     histogram: DataFrame, keys: Sequence[str], value: str, weight: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:

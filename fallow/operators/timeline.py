@@ -1,20 +1,25 @@
-"""What the login log holds before, after or between given moments.
+"""Totals of a name's logins over given spans of time.
 
-Joining questions to logins by name and filtering by time would pair each question about a busy name
-with each of its logins. Here questions and logins are placed on one timeline per name, and running
-totals answer all questions at once. The work is linear in both, and a timeline is processed in blocks
-of one hour, so a busy name spreads over the cluster.
+Most names are asked about only a few times, and a join with a range condition answers those. For a name
+with many spans that join would pair each span with each login. Its spans and logins are instead placed on
+one timeline, where running totals answer all spans at once. That work is linear in both and is done in
+blocks of one hour, so it spreads over the cluster. Both ways are exact.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.functions.times import Moment, cutoff, day_block, hour_block, just_before, moment
-from fallow.operators.activity import dated_logins
+from fallow.operators.activity import logins_within
 from fallow.operators.keyed import lookup
+from fallow.sources.scratch import materialize
+
+# A login is compared with at most this many spans.
+MAX_JOINED_SPANS = 500
 
 
 class Measure(NamedTuple):
@@ -35,24 +40,31 @@ MEASURES: Mapping[str, Measure] = {
     "last_login_at": Measure("login_at", F.max, F.greatest),
     "first_received_at": Measure("received_at", F.min, F.least),
 }
+COUNT_AND_ENDS = ("login_count", "first_login_at", "last_login_at")
+
+
+def _values(measures: Sequence[str]) -> list[Column]:
+    return [F.expr(MEASURES[name].value).alias(name) for name in measures]
+
+
+def _aggregates(measures: Sequence[str]) -> list[Column]:
+    return [MEASURES[name].aggregate(name).alias(name) for name in measures]
 
 
 def _timeline(logins: DataFrame, probes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per key and ``_at`` with the totals of the logins there, and whether a probe lies there.
 
-    Logins outside the range of a key's probes are moved to its edges. That changes no answer, and most
-    of the log shrinks to two rows per key before the shuffle.
+    Logins outside the range of a key's probes are moved to its edges. That changes no answer, and they
+    shrink to two rows per key before the shuffle.
     """
-    points = probes.select(*keys, "_at").where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "_at")))
+    points = probes.select(*keys, "_at")
     reach = points.groupBy(*keys).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
     clamped = F.greatest(F.least("login_at", "_last"), just_before("_first"))
-    events = lookup(dated_logins(logins), reach, keys).select(
-        *keys, clamped.alias("_at"), *(F.expr(MEASURES[name].value).alias(name) for name in measures)
-    )
+    events = lookup(logins, materialize(reach), keys).select(*keys, clamped.alias("_at"), *_values(measures))
     return (
         events.unionByName(points.withColumn("_probed", F.lit(True)), allowMissingColumns=True)
         .groupBy(*keys, "_at")
-        .agg(F.bool_or("_probed").alias("_probed"), *(MEASURES[name].aggregate(name).alias(name) for name in measures))
+        .agg(F.bool_or("_probed").alias("_probed"), *_aggregates(measures))
     )
 
 
@@ -69,14 +81,16 @@ def _totals_around(
             "before": group.orderBy(order).rowsBetween(start, -1),
             "after": group.orderBy(F.desc(order)).rowsBetween(start, 0 if after_includes_row else -1),
         }
-        return [MEASURES[name].aggregate(name).over(frames[side]).alias(f"{prefix}{side}_{name}") for side, name in sides]
+        return [
+            MEASURES[name].aggregate(name).over(frames[side]).alias(f"{prefix}{side}_{name}") for side, name in sides
+        ]
 
     line = _timeline(logins, probes, keys, measures).withColumn("_block", hour_block("_at"))
     block = ["_block", *keys]
     own_block = line.select(*block, "_at", "_probed", *running(block, "_at", "_near_", after_includes_row=True))
     other_blocks = (
         line.groupBy(*block)
-        .agg(F.bool_or("_probed").alias("_probed"), *(MEASURES[name].aggregate(name).alias(name) for name in measures))
+        .agg(F.bool_or("_probed").alias("_probed"), *_aggregates(measures))
         .select(*block, "_probed", *running(keys, "_block", "_far_", after_includes_row=False))
     )
     answers = own_block.where("_probed").join(other_blocks.where("_probed"), block)
@@ -87,55 +101,91 @@ def _totals_around(
     return lookup(probes, answers.select(*keys, "_at", *totals), [*keys, "_at"], "left")
 
 
-def with_next_login(rows: DataFrame, logins: DataFrame, start: Moment) -> DataFrame:
-    """Add ``first_login_at``: the first login at or after ``start`` under the row's ``entity_name``, or null."""
-    probes = rows.withColumn("_at", moment(start))
-    answered = _totals_around(logins, probes, ["entity_name"], before=[], after=["first_login_at"])
-    return answered.select(*rows.columns, F.col("after_first_login_at").alias("first_login_at"))
-
+def _both_ends(spans: DataFrame) -> DataFrame:
+    ends = "inline(array(struct(true AS _opens, _start AS _at), struct(false AS _opens, _end AS _at)))"
+    return spans.selectExpr("_span", "entity_name", ends)
 
-def _both_ends(rows: DataFrame, start: Moment, end: Moment) -> DataFrame:
-    ends = [F.struct(F.lit(opens).alias("_opens"), moment(at).alias("_at")) for opens, at in ((True, start), (False, end))]
-    return rows.select("*", F.inline(F.array(*ends)))
 
-
-def with_logins_between(rows: DataFrame, logins: DataFrame, start: Moment, end: Moment) -> DataFrame:
-    """Add ``login_count``, ``first_login_at`` and ``last_login_at`` over ``start <= login_at < end``.
-
-    The rows must be distinct and neither end may be null. Without logins the count is 0.
-    """
-    answered = _totals_around(
-        logins,
-        _both_ends(rows, start, end),
-        ["entity_name"],
-        before=["login_count", "last_login_at"],
-        after=["first_login_at"],
-    )
-    opens, so_far = F.col("_opens"), F.col("before_login_count")
-    count = F.greatest(F.sum(F.when(opens, -so_far).otherwise(so_far)), F.lit(0))
-    return answered.groupBy(*rows.columns).agg(
-        count.alias("login_count"),
-        F.when(count > 0, F.min(F.when(opens, F.col("after_first_login_at")))).alias("first_login_at"),
-        F.when(count > 0, F.max(F.when(~opens, F.col("before_last_login_at")))).alias("last_login_at"),
+def _by_difference(spans: DataFrame, logins: DataFrame) -> DataFrame:
+    """The :data:`COUNT_AND_ENDS` per span, from the running totals at its two ends."""
+    before, after = ["login_count", "last_login_at"], ["first_login_at"]
+    answered = _totals_around(logins, _both_ends(spans), ["entity_name"], before, after)
+    totals = answered.groupBy("_span").agg(
+        F.expr("sum(IF(_opens, -before_login_count, before_login_count)) AS login_count"),
+        F.expr("min(IF(_opens, after_first_login_at, NULL)) AS first_login_at"),
+        F.expr("max(IF(_opens, NULL, before_last_login_at)) AS last_login_at"),
     )
+    return totals.where("login_count > 0")
 
 
-def with_trailing_totals(
-    rows: DataFrame, logins: DataFrame, end: Moment, days: int, measures: Sequence[str]
-) -> DataFrame:
-    """Add some :data:`MEASURES` over the ``days`` days before ``end``; they are null without logins.
+def _by_eras(spans: DataFrame, logins: DataFrame, days: int, measures: Sequence[str]) -> DataFrame:
+    """Any measures per span, for spans of exactly ``days`` days.
 
-    A minimum cannot be had by subtracting running totals. But if time is cut into eras of ``days`` days,
-    every such span is the tail of one era plus the head of the next. The rows must be distinct.
+    A minimum cannot be had by subtracting running totals. But if time is cut into eras as long as the spans,
+    every span is the tail of one era plus the head of the next.
     """
     answered = _totals_around(
         logins.withColumn("_era", day_block("login_at", days)),
-        _both_ends(rows, cutoff(end, days), end).withColumn("_era", day_block("_at", days)),
+        _both_ends(spans).withColumn("_era", day_block("_at", days)),
         ["entity_name", "_era"],
         before=measures,
         after=measures,
     )
-    halves = {name: F.when(F.col("_opens"), F.col(f"after_{name}")).otherwise(F.col(f"before_{name}")) for name in measures}
-    return answered.groupBy(*rows.columns).agg(
-        *(MEASURES[name].aggregate(half).alias(name) for name, half in halves.items())
+    halves = answered.withColumns({name: F.expr(f"IF(_opens, after_{name}, before_{name})") for name in measures})
+    return halves.groupBy("_span").agg(*_aggregates(measures))
+
+
+def _by_join(spans: DataFrame, logins: DataFrame, measures: Sequence[str]) -> DataFrame:
+    inside = lookup(logins, spans, "entity_name").where("_start <= login_at AND login_at < _end")
+    return inside.select("_span", *_values(measures)).groupBy("_span").agg(*_aggregates(measures))
+
+
+def _with_totals(
+    rows: DataFrame,
+    logins: DataFrame,
+    span: tuple[Moment, Moment],
+    measures: Sequence[str],
+    on_timeline: Callable[[DataFrame, DataFrame], DataFrame],
+    max_joined: int,
+) -> DataFrame:
+    """Add the measures to each row, by a join for names with up to ``max_joined`` spans, else ``on_timeline``."""
+    start, end = map(moment, span)
+    stored = materialize(rows.withColumns({"_span": F.monotonically_increasing_id(), "_start": start, "_end": end}))
+    spans = stored.where("entity_name IS NOT NULL AND _start < _end").select("_span", "entity_name", "_start", "_end")
+    names = spans.groupBy("entity_name").agg(
+        F.count("*").alias("spans"), F.min("_start").alias("_start"), F.max("_end").alias("_end")
     )
+    most_spans, earliest, latest = names.agg(F.max("spans"), F.min("_start"), F.max("_end")).first()
+    logins = logins_within(logins, earliest, latest) if most_spans else logins.limit(0)
+    if most_spans and most_spans > max_joined:
+        crowded = materialize(names.where(F.col("spans") > max_joined))
+        totals = _by_join(lookup(spans, crowded, "entity_name", "left_anti"), logins, measures).unionByName(
+            on_timeline(lookup(spans, crowded, "entity_name", "left_semi"), logins)
+        )
+    else:
+        totals = _by_join(spans, logins, measures)
+    return stored.join(totals, "_span", "left").select(*rows.columns, *measures)
+
+
+def with_logins_between(
+    rows: DataFrame, logins: DataFrame, start: Moment, end: Moment, max_joined: int = MAX_JOINED_SPANS
+) -> DataFrame:
+    """Add ``login_count, first_login_at, last_login_at`` over ``start <= login_at < end`` under each row's name.
+
+    Without such logins the count is 0 and the times are null.
+    """
+    answered = _with_totals(rows, logins, (start, end), COUNT_AND_ENDS, _by_difference, max_joined)
+    return answered.fillna({"login_count": 0})
+
+
+def with_trailing_totals(
+    rows: DataFrame,
+    logins: DataFrame,
+    end: Moment,
+    days: int,
+    measures: Sequence[str],
+    max_joined: int = MAX_JOINED_SPANS,
+) -> DataFrame:
+    """Add any of the :data:`MEASURES` over the ``days`` days before ``end``; they are null without logins."""
+    on_timeline = partial(_by_eras, days=days, measures=measures)
+    return _with_totals(rows, logins, (cutoff(end, days), end), measures, on_timeline, max_joined)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.functions.times import cutoff, just_after, midnight
-from fallow.operators.activity import logins_before, logins_within, name_holders
+from fallow.operators.activity import logins_within, name_holders
 from fallow.operators.keyed import lookup
 from fallow.operators.notices import past_warnings
-from fallow.operators.timeline import with_next_login, with_trailing_totals
+from fallow.operators.timeline import with_logins_between, with_trailing_totals
 from fallow.policy import DEFAULT_POLICY, Policy
+from fallow.sources.scratch import materialize
 from fallow.sources.tables import Source, Tables
 
 
@@ -28,7 +29,7 @@ def notice_outcomes(spark: SparkSession, source: Source, policy: Policy = DEFAUL
         .when(F.col("deadline") > F.lit(policy.run_date), "open")
         .otherwise("ignored")
     )
-    answered = with_next_login(warnings, logins_before(tables.logins, policy.as_of), just_after("warned_at"))
+    answered = with_logins_between(warnings, tables.logins, just_after("warned_at"), policy.as_of)
     return answered.select("entity_id", "deadline", "warned_at", "first_login_at", outcome.alias("outcome"))
 
 
@@ -55,7 +56,7 @@ def removal_impact(
 ) -> DataFrame:
     """Per identity provider and ledger status: the listed services its users used, those users, and their logins."""
     tables = Tables(spark, source)
-    listed = name_holders(tables.ledger.join(tables.entities, "entity_id"), "status")
+    listed = materialize(name_holders(tables.ledger.join(tables.entities, "entity_id"), "status"))
     logins = logins_within(tables.logins, cutoff(policy.as_of, lookback_days), policy.as_of)
     audience = ["idp_name", "status"]
     per_name, per_user = [*audience, "name_id", "holders"], [*audience, "user_id"]

@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.functions.text import labels_where
-from fallow.operators.attributes import current_attributes, key_values, pivot_attributes
+from fallow.functions.text import comma_list, labels_where
+from fallow.operators.attributes import count_copies, current_attributes, pivot_attributes, spelled_out
 from fallow.operators.keyed import flag_keys, lookup
 from fallow.operators.ordered import number_block, with_neighbours
 from fallow.operators.registry import current_revisions
 from fallow.policy import DEFAULT_POLICY, DISPLAY_NAME_KEY, Policy
-from fallow.sources.scratch import materialize
+from fallow.sources.scratch import materialize, scratch_scope
 from fallow.sources.storage import UpsertTable, publish
 from fallow.sources.tables import Source, Tables
 
@@ -41,7 +41,7 @@ def current_profiles(spark: SparkSession, source: Source, policy: Policy = DEFAU
     """One wide row per entity: its current revision, its main attributes, and how many keys it has."""
     tables = Tables(spark, source)
     columns = {"display_name": DISPLAY_NAME_KEY, "endpoint": policy.endpoint_key, "marker": policy.marker_key}
-    # Other keys are only counted, so their values, which can be long, are dropped before any shuffle.
+    # Descriptions and logos are long and only counted, so their values stay out of the join.
     shown_value = F.when(F.col("attr_key").isin(*columns.values()), F.col("attr_value"))
     slim = tables.attributes.withColumn("attr_value", shown_value)
     values = pivot_attributes(current_attributes(tables.entities, slim), ["entity_id"], columns)
@@ -92,37 +92,49 @@ def attribute_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     The repeated keys are found without reading any value; only their own values are then compared.
     """
     tables = Tables(spark, source)
-    repeated = tables.attributes.groupBy(*ATTRIBUTE_KEY).count().where("count > 1")
-    conflicts = key_values(lookup(tables.attributes, repeated, ATTRIBUTE_KEY, "left_semi"), REVISION_KEY)
+    repeated = materialize(tables.attributes.groupBy(*ATTRIBUTE_KEY).count().where("count > 1"))
+    conflicts = (
+        count_copies(lookup(tables.attributes, repeated, ATTRIBUTE_KEY, "left_semi"), REVISION_KEY)
+        .withColumn("text", spelled_out(F.col("attr_value"), F.col("copies")))
+        .groupBy(*ATTRIBUTE_KEY)
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("value_count"),
+            comma_list("text", order_by="attr_value").alias("joined_value"),
+        )
+    )
     pointers = tables.entities.withColumnRenamed("current_revision", "revision")
-    return flag_keys(conflicts.drop("last_updated"), pointers, "is_current", REVISION_KEY)
+    return flag_keys(conflicts, pointers, "is_current", REVISION_KEY)
 
 
 def attribute_changes(spark: SparkSession, source: Source) -> DataFrame:
     """A change log of the attributes: what each revision added, changed or removed since the one before."""
     tables = Tables(spark, source)
     numbers = tables.revisions.select(*REVISION_KEY)
-    chain = (
+    chain = materialize(
         with_neighbours(numbers, ["entity_id"], "revision", number_block("revision"), ["revision"])
         .selectExpr(*REVISION_KEY, "previous.revision AS before", "following.revision AS after")
         .where("before IS NOT NULL OR after IS NOT NULL")
     )
-    values = key_values(lookup(tables.attributes, chain, REVISION_KEY), chain.columns)
-    # A value is the new side of the step into its revision, and the old side of the step out of it.
+    # A row is on the new side of the step into its revision, and on the old side of the step out of it.
     sides = F.expr(
         "inline(array(struct(before AS previous_revision, revision, true AS is_new),"
         " struct(revision AS previous_revision, after AS revision, false AS is_new)))"
     )
-    is_new, value = F.col("is_new"), F.col("joined_value")
-    kind = F.when(F.bool_and(is_new), "added").when(F.bool_or(is_new), "changed").otherwise("removed")
+    step, value = [*ATTRIBUTE_KEY, "previous_revision"], F.col("attr_value")
+    kind = F.when(F.sum("old") == 0, "added").when(F.sum("new") == 0, "removed").otherwise("changed")
     return (
-        values.select("entity_id", "attr_key", "joined_value", sides)
+        lookup(tables.attributes, chain, REVISION_KEY)
+        .select("entity_id", "attr_key", value, sides)
         .where("previous_revision IS NOT NULL AND revision IS NOT NULL")
-        .groupBy(*ATTRIBUTE_KEY, "previous_revision")
+        .groupBy(*step, value)
+        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
+        .withColumns({f"{side}_text": spelled_out(value, F.col(side)) for side in ("old", "new")})
+        .groupBy(*step)
         .agg(
             kind.alias("change_kind"),
-            F.max(F.when(~is_new, value)).alias("old_value"),
-            F.max(F.when(is_new, value)).alias("new_value"),
+            comma_list("old_text", order_by="attr_value").alias("old_value"),
+            comma_list("new_text", order_by="attr_value").alias("new_value"),
         )
         .where("change_kind <> 'changed' OR old_value IS DISTINCT FROM new_value")
     )
@@ -169,7 +181,9 @@ class StateHistory:
             return
         self._revisions.upsert(batch_id, revisions)
         touched = revisions.select("entity_id").distinct()
-        self._periods.upsert(batch_id, periods_of(self._revisions.read(touched)), delete=self._periods.read(touched))
+        with scratch_scope(revisions.sparkSession):
+            rebuilt = periods_of(self._revisions.read(touched))
+            self._periods.upsert(batch_id, rebuilt, delete=self._periods.read(touched))
 
     def read(self) -> DataFrame:
         """The periods of all entities."""

@@ -44,9 +44,12 @@ def _entity_history(run_times: Sequence[datetime], policy: Policy) -> Column:
             F.when(F.col("rule_set") == rule, rules.transition(status, due_on, run["flagged"], run_at, rule))
             for rule in PROMOTION_RULES
         )
-        step = F.coalesce(*by_rule)
-        new_entry = rules.status_after(step), rules.deadline_after(step, due_on, run_at, policy.notice_days)
-        return F.concat(steps, F.array(F.struct(run_at, step, *new_entry)).cast(_STEPS))
+
+        def entry_after(step: Column) -> Column:
+            new_deadline = rules.deadline_after(step, due_on, run_at, policy.notice_days)
+            return F.struct(run_at, step, rules.status_after(step), new_deadline)
+
+        return F.concat(steps, F.transform(F.array(F.coalesce(*by_rule)), entry_after).cast(_STEPS))
 
     opening = F.array(F.struct(F.lit(None), F.lit(None), "status", "deadline")).cast(_STEPS)
     return F.aggregate(F.transform(F.array(*map(moment, run_times)), judged), opening, run_once)

@@ -121,7 +121,8 @@ class JsonStateRun(ExpiryRun):
 
     def write_outputs(self) -> None:
         """Also write the next state as JSON documents among the run's reports."""
-        export = partial(export_ledger, next_ledger(self.decisions), self.report_dir, IDS_PER_STATE_FILE)
+        ledger = next_ledger(self.decisions)
+        export = partial(export_ledger, ledger, self.report_dir, IDS_PER_STATE_FILE, file_each=True)
         run_together(self.spark, super().write_outputs, export)
 
 

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fallow.functions.times import day_of, days_between
-from fallow.operators.activity import attach_activity, logins_before, name_holders, recent_logins, usage_periods
-from fallow.operators.keyed import lookup
-from fallow.operators.ordered import exact_quantiles, time_gaps
+from fallow.operators.activity import (
+    activity_summary,
+    attach_activity,
+    logins_before,
+    name_holders,
+    recent_logins,
+    usage_periods,
+)
+from fallow.operators.gaps import login_gaps
+from fallow.operators.ordered import exact_quantiles
 from fallow.operators.registry import accepted_of_type, current_revisions
 from fallow.plans.candidates import scoped_entities
 from fallow.policy import DEFAULT_POLICY, Policy
@@ -40,14 +47,11 @@ def keep_alive_services(spark: SparkSession, source: Source, policy: Policy = DE
     """Services that escape the idle rule only because a single account logs in at regular intervals."""
     tables = Tables(spark, source)
     recent = recent_logins(tables.logins, policy)
-    single_user = (
-        recent.groupBy("entity_name")
-        .agg(F.min("user_id").alias("sole_user"), F.max("user_id").alias("highest"), F.count("*").alias("logins"))
-        .where(f"sole_user = highest AND logins >= {TIMER_MIN_VISITS}")
-    )
+    names = activity_summary(recent, F.min("user_id").alias("sole_user"), F.max("user_id").alias("highest_user"))
+    single_user = names.where(f"sole_user = highest_user AND login_count >= {TIMER_MIN_VISITS}")
     keys = ["entity_name", "sole_user"]
     gap, count = F.col("gap_seconds"), F.col("count")
-    lengths = time_gaps(lookup(recent, single_user, "entity_name"), keys, "login_at").groupBy(*keys, gap).count()
+    lengths = login_gaps(recent, single_user, keys).groupBy(*keys, gap).count()
 
     # A name's gaps add up to at most the idle limit, so they have only a few thousand different lengths.
     of_name = Window.partitionBy("entity_name")
@@ -80,9 +84,10 @@ def approx_login_gap_quantiles(
     """
     tables = Tables(spark, source)
     services = accepted_of_type(current_revisions(tables.entities, tables.revisions), policy.entity_type)
-    visits = lookup(logins_before(tables.logins, policy.as_of), name_holders(services, "state"), "entity_name")
+    logins = logins_before(tables.logins, policy.as_of)
+    names = name_holders(services, "state").join(activity_summary(logins), "entity_name")
     histogram = materialize(
-        time_gaps(visits, ["name_id", "state", "holders"], "login_at")
+        login_gaps(logins, names, ["name_id", "state", "holders"])
         .groupBy("state", "gap_seconds")
         .agg(F.sum("holders").alias("gaps"))
     )
@@ -101,12 +106,14 @@ def return_survival_curve(spark: SparkSession, source: Source, policy: Policy =
     long as it has lasted, but not as a return.
     """
     tables = Tables(spark, source)
-    days_of_use = logins_before(tables.logins, policy.as_of).select("entity_name", day_of("login_at").alias("day"))
-    # A name has at most one row per calendar day from here on, however busy it is.
+    # A name's set holds at most one entry per calendar day, however busy the name is.
     spells = (
-        days_of_use.distinct()
+        logins_before(tables.logins, policy.as_of)
+        .groupBy("entity_name")
+        .agg(F.sort_array(F.collect_set(day_of("login_at"))).alias("days"))
         .join(name_holders(scoped_entities(spark, tables, policy)), "entity_name")
-        .withColumn("back_on", F.lead("day").over(Window.partitionBy("name_id").orderBy("day")))
+        .select("holders", "days", F.posexplode("days").alias("place", "day"))
+        .withColumn("back_on", F.get("days", F.col("place") + 1))
     )
     lengths = spells.groupBy(F.datediff(F.coalesce("back_on", F.lit(policy.run_date)), "day").alias("idle_days")).agg(
         F.sum("holders").alias("spells"),

@@ -41,11 +41,11 @@ def state_import(spark: SparkSession, source: Source, out_dir: str | None = None
     return ledger
 
 
-def export_ledger(ledger: DataFrame, out_dir: str, shard_size: int) -> DataFrame:
-    """Write a ledger as JSON files, report the entries that JSON cannot hold, and read the files back."""
+def export_ledger(ledger: DataFrame, out_dir: str, shard_size: int, file_each: bool = False) -> DataFrame:
+    """Write a ledger as JSON documents, report the entries that JSON cannot hold, and read the documents back."""
     documents, _ = run_together(
         ledger.sparkSession,
-        partial(write_state_documents, ledger_to_json(ledger, shard_size), out_dir),
+        partial(write_state_documents, ledger_to_json(ledger, shard_size), out_dir, file_each),
         partial(publish, unexportable_entries(ledger), out_dir, "pending_without_deadline"),
     )
     return documents
@@ -54,7 +54,7 @@ def export_ledger(ledger: DataFrame, out_dir: str, shard_size: int) -> DataFrame
 def state_export(
     spark: SparkSession, source: Source, out_dir: str | None = None, shard_size: int = IDS_PER_SHARD
 ) -> DataFrame:
-    """Export the ledger as JSON id maps for the tools that remove services; one row per file written."""
+    """Export the ledger as JSON id maps for the tools that remove services; one row per line written."""
     ledger = scan_table(spark, source, "warning_ledger")
     return (
         export_ledger(ledger, output_folder(spark, out_dir), shard_size)

@@ -22,7 +22,7 @@ from fallow.operators.activity import attach_activity, logins_before, logins_wit
 from fallow.operators.keyed import lookup, one_per_key
 from fallow.operators.ordered import exact_quantiles, with_neighbours
 from fallow.operators.registry import older_than
-from fallow.operators.timeline import with_logins_between, with_next_login
+from fallow.operators.timeline import with_logins_between
 from fallow.plans.candidates import scoped_entities
 from fallow.policy import DEFAULT_POLICY, Policy
 from fallow.sources.scratch import materialize
@@ -96,9 +96,8 @@ def time_to_first_login(spark: SparkSession, source: Source, policy: Policy = DE
     """How long services took from registration to their first login, by quarter, against the grace period."""
     tables = Tables(spark, source)
     services = older_than(scoped_entities(spark, tables, policy), "created_at", policy.as_of, 0)
-    logins = logins_before(tables.logins, policy.as_of)
     waits = materialize(
-        with_next_login(services.select("entity_name", "created_at"), logins, "created_at")
+        with_logins_between(services.select("entity_name", "created_at"), tables.logins, "created_at", policy.as_of)
         .groupBy(
             F.trunc(day_of("created_at"), "quarter").alias("quarter_start"),
             seconds_between("created_at", "first_login_at").alias("wait"),
@@ -174,10 +173,8 @@ def logins_by_revision(spark: SparkSession, source: Source) -> DataFrame:
     dated = tables.revisions.where("revised_at IS NOT NULL").select("entity_id", "revised_at", "revision", "state")
     starts = one_per_key(dated, ["entity_id", "revised_at"], -F.col("revision"))
     linked = with_neighbours(starts, ["entity_id"], "revised_at", hour_block("revised_at"), ["revised_at"])
-    terms = materialize(
-        lookup(linked, tables.entities.where("entity_name IS NOT NULL"), "entity_id").select(
-            *starts.columns, "entity_name", F.coalesce("following.revised_at", moment(datetime.max)).alias("until")
-        )
+    terms = lookup(linked, tables.entities, "entity_id").select(
+        *starts.columns, "entity_name", F.coalesce("following.revised_at", moment(datetime.max)).alias("until")
     )
     return (
         with_logins_between(terms, tables.logins, "revised_at", "until")

@@ -33,10 +33,10 @@ def state_documents(spark: SparkSession, out_dir: str) -> ReplacedTable:
     return ReplacedTable(spark, f"{out_dir}/state_documents", {"json_text": "string", "file_kind": "string"}, "text")
 
 
-def write_state_documents(documents: DataFrame, out_dir: str) -> DataFrame:
-    """Write each ``json_text`` as a file of its own, in one folder per ``file_kind``, and read them back."""
+def write_state_documents(documents: DataFrame, out_dir: str, file_each: bool) -> DataFrame:
+    """Write each ``json_text`` as a line, or as a file of its own, in one folder per ``file_kind``."""
     table = state_documents(documents.sparkSession, out_dir)
-    return table.replace(documents, partition_by=["file_kind"], maxRecordsPerFile="1")
+    return table.replace(documents, partition_by=["file_kind"], maxRecordsPerFile="1" if file_each else "0")
 
 
 def read_state_files(spark: SparkSession, pending: str, removable: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can write to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
@@ -38,3 +42,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same to code that does not know Spark's default file system."""
     files, location = _locate(spark, path)
     return files.makeQualified(location).toUri().toASCIIString()
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name in ``parent``, and remove just that folder after the ``with`` block."""
+    made = f"{parent}/fallow-{uuid4().hex}"
+    files, location = _locate(spark, made)
+    files.mkdirs(location)
+    try:
+        yield made
+    finally:
+        files.delete(location, True)

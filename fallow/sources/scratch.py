@@ -1,12 +1,19 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fallow.sources.folders import own_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without setting one."""
@@ -22,7 +29,23 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder among this application's intermediate tables."""
-    return f"{shared_root(spark)}/fallow-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    parent = _scope.get() or f"{shared_root(spark)}/fallow-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the ``with`` block when it ends.
+
+    Frames made inside must have been stored or used by then. Outside a scope, intermediate tables stay,
+    as Spark's own checkpoints do, because the frames that jobs return may still read them.
+    """
+    with own_folder(spark, shared_root(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -136,7 +136,7 @@ class PartitionedTable(_StoredTable):
         return self._scan(list(newest.values()), self.columns)
 
 
-class _BatchedTable(_StoredTable):
+class BatchedTable(_StoredTable):
     """A table fed by named batches. A batch's id is in its folder name, so rows and record finish as one."""
 
     def has(self, batch_id: int | str) -> bool:
@@ -150,7 +150,7 @@ class _BatchedTable(_StoredTable):
         return f"batch-{batch_id}"
 
 
-class AppendTable(_BatchedTable):
+class AppendTable(BatchedTable):
     """A table that only grows, and takes each batch once."""
 
     def append(self, batch_id: int | str, rows: DataFrame) -> None:
@@ -166,7 +166,7 @@ class AppendTable(_BatchedTable):
         return self._scan([version.folder for version in versions], self.columns)
 
 
-class UpsertTable(_BatchedTable):
+class UpsertTable(BatchedTable):
     """A keyed table to which each batch writes only the rows that it changes.
 
     Reading takes the newest change of each key. After ``compact_every`` batches the table is written
@@ -182,11 +182,14 @@ class UpsertTable(_BatchedTable):
         self.key = list(key)
         self.compact_every = compact_every
 
-    def upsert(self, batch_id: int | str, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Remove the keys of ``delete``, then insert or update ``rows``, unless the batch has been applied."""
+    def upsert(self, batch_id: int | str, rows: DataFrame, delete: DataFrame | None = None, keep: str = "true") -> None:
+        """Apply a batch, unless it has been applied: remove the keys of ``delete``, then put in ``rows``.
+
+        ``rows`` must be unique by key. One that fails the SQL condition ``keep`` removes its key instead.
+        """
         if self.has(batch_id):
             return
-        changes = rows.select(*self.columns, F.lit(True).alias("_live"))
+        changes = rows.select(*self.columns, F.expr(f"({keep}) IS TRUE").alias("_live"))
         if delete is not None:
             deletions = delete.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
@@ -197,16 +200,17 @@ class UpsertTable(_BatchedTable):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows that agree with a row of ``matching`` in some key columns."""
         folders = [version.folder for version in self._since_full()]
-        changes = self._scan(folders, {**self.columns, "_live": "boolean", "_version": "bigint"})
+        changes = self._scan(folders, {**self.columns, "_live": "boolean", "_order": "bigint"})
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi")
-        values = [name for name in self.columns if name not in self.key]
-        newest = changes.groupBy(*self.key).agg(F.max(F.struct("_version", "_live", *values)).alias("change"))
-        return newest.select(*self.key, "change.*").where("_live").select(*self.columns)
+        values = [name for name in (*self.columns, "_live") if name not in self.key]
+        newest = changes.groupBy(*self.key).agg(*(F.max_by(name, "_order").alias(name) for name in values))
+        return newest.where("_live").select(*self.columns)
 
     def _write_changes(self, changes: DataFrame, label: str) -> None:
         version = self.versions.upcoming(label)
-        self._write(changes.withColumn("_version", F.lit(version.number).cast("bigint")), version)
+        # Within one batch, a deletion comes before an insertion of the same key.
+        self._write(changes.selectExpr("*", f"{2 * version.number}L + CAST(_live AS INT) AS _order"), version)
 
     def _since_full(self) -> list[Version]:
         full = self.versions.newest(self._FULL)

@@ -32,7 +32,7 @@ class LastActivityJob(StreamJob):
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         """Upsert the names that each micro-batch touches."""
-        return {"table": each_batch(last_activity(logins), self._table.upsert)}
+        return {"table": each_batch(last_activity(logins), self._table, self._table.upsert)}
 
     def result(self) -> DataFrame:
         """``entity_name, last_login_at``."""
@@ -59,14 +59,14 @@ class CandidatesJob(StreamJob):
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         """Judge again the services whose names each micro-batch touches."""
-        return {"table": each_batch(last_activity(visible_logins(logins, self._policy)), self._store)}
+        return {"table": each_batch(last_activity(visible_logins(logins, self._policy)), self._table, self._store)}
 
     def _store(self, batch_id: int, changed_names: DataFrame) -> None:
         self._judge(batch_id, attach_activity(self._watched, changed_names))
 
     def _judge(self, batch_id: int | str, services: DataFrame) -> None:
         judged = services.withColumn("reason", unused_reason(self._policy))
-        self._table.upsert(batch_id, judged.where("reason IS NOT NULL"), delete=judged.where("reason IS NULL"))
+        self._table.upsert(batch_id, judged, keep="reason IS NOT NULL")
 
     def result(self) -> DataFrame:
         """``entity_id, last_login_at, reason``."""
@@ -89,10 +89,10 @@ class WarnedLoginsJob(StreamJob):
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         """Append the alerts that have not been raised yet."""
         uses = recent_logins(logins, self._policy).select("entity_name", day_of("login_at").alias("login_date"))
-        return {"table": each_batch(uses, self._store, reduce=DataFrame.distinct)}
+        return {"table": each_batch(uses, self._alerts, self._store)}
 
     def _store(self, batch_id: int, uses: DataFrame) -> None:
-        alerts = attach_activity(self._listed, uses)
+        alerts = attach_activity(self._listed, uses.distinct())
         self._alerts.append(batch_id, alerts.join(self._alerts.read(), ["entity_id", "login_date"], "left_anti"))
 
     def result(self) -> DataFrame:

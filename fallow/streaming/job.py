@@ -1,22 +1,23 @@
 """What the streaming jobs share: landing folders, saved progress, and backfilling from stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fallow.operators.batches import split_by_time
 from fallow.sources.schemas import TABLES, ddl
-from fallow.sources.scratch import output_folder
-from fallow.sources.storage import AppendTable
+from fallow.sources.scratch import output_folder, scratch_scope
+from fallow.sources.storage import AppendTable, BatchedTable
 from fallow.sources.tables import Tables
 
 # The column that gives the order in which a table's rows arrive.
 ARRIVAL_COLUMNS = {"logins": "received_at", "sent_notices": "sent_at"}
 
 BACKFILL_INCREMENTS = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
 class StreamJob(ABC):
@@ -26,8 +27,9 @@ class StreamJob(ABC):
     stopped, and a micro-batch that is run twice is stored once.
     """
 
-    name: str
-    inputs: tuple[str, ...] = ("logins",)
+    name: ClassVar[str]
+    # The tables that the job streams, each with the columns that it reads.
+    inputs: ClassVar[Mapping[str, Sequence[str]]] = {"logins": ("entity_name", "login_at")}
 
     def __init__(self, spark: SparkSession, out_dir: str | None) -> None:
         self.spark = spark
@@ -68,7 +70,10 @@ class StreamJob(ABC):
         The history is landed in ``increments`` parts, which bounds the size of a micro-batch. The job stops
         after each part and resumes from its saved progress.
         """
-        landing = {name: AppendTable(self.spark, f"{self.folder}/landing/{name}", TABLES[name]) for name in self.inputs}
+        landing = {
+            name: AppendTable(self.spark, f"{self.folder}/landing/{name}", {key: TABLES[name][key] for key in columns})
+            for name, columns in self.inputs.items()
+        }
         parts = {name: split_by_time(tables[name], ARRIVAL_COLUMNS[name], increments) for name in self.inputs}
         for number in range(increments):
             for name in self.inputs:
@@ -79,33 +84,22 @@ class StreamJob(ABC):
 
 def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(ddl(TABLES[table])).parquet(str(folder))
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    return reader.parquet(str(folder))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame computed for the length of a ``with`` block. Lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def each_batch(changes: DataFrame, table: BatchedTable, store: Callable[[int, DataFrame], None]) -> DataStreamWriter:
+    """A sink that calls ``store`` with each micro-batch's id and its new or changed rows.
 
-
-def each_batch(
-    changes: DataFrame,
-    store: Callable[[int, DataFrame], None],
-    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataStreamWriter:
-    """A sink that passes each micro-batch's id and its new or changed rows, after ``reduce``, to ``store``.
-
-    The rows are always computed in full, and once. Spark saves a query's state only as its rows are read,
-    and ``store`` may read them twice, or not at all when it has seen the batch before.
+    ``store`` must read all the rows, and end by applying the batch to ``table``. A batch that the table has
+    already is only read through, because Spark saves a query's state as its rows are read.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        with cached(reduce(rows)) as batch:
-            batch.count()
-            store(batch_id, batch)
+        if table.has(batch_id):
+            rows.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(table.spark):
+            store(batch_id, rows)
 
     return changes.writeStream.outputMode("update").foreachBatch(handle)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fallow.functions.times import just_after, midnight
-from fallow.operators.activity import activity_summary, dated_logins, logins_within
+from fallow.operators.activity import activity_summary, dated_logins
 from fallow.operators.keyed import lookup
 from fallow.operators.timeline import with_logins_between
 from fallow.session import run_together
 from fallow.sources.storage import AppendTable, UpsertTable
 from fallow.sources.tables import Source, Tables
-from fallow.streaming.job import StreamJob, cached, each_batch
+from fallow.streaming.job import StreamJob, each_batch
 
 VISITS = {"entity_name": "string", "login_at": "timestamp_ntz"}
 MESSAGES = {"message_id": "bigint", "entity_id": "bigint", "sent_at": "timestamp_ntz", "deadline": "date"}
@@ -36,7 +36,7 @@ class NoticeResponsesJob(StreamJob):
     """
 
     name = "notice_responses"
-    inputs = ("logins", "sent_notices")
+    inputs = {"logins": tuple(VISITS), "sent_notices": tuple(MESSAGES)}
 
     def __init__(self, spark: SparkSession, source: Source, out_dir: str | None) -> None:
         super().__init__(spark, out_dir)
@@ -49,23 +49,20 @@ class NoticeResponsesJob(StreamJob):
         """Read both streams in one query, so that they advance together."""
         visits = dated_logins(logins).select(*VISITS)
         both = visits.unionByName(sent_notices.select(*MESSAGES), allowMissingColumns=True)
-        return {"table": each_batch(both, self._store, reduce=DataFrame.distinct)}
+        return {"table": each_batch(both, self._table, self._store)}
 
     def _store(self, batch_id: int, arrivals: DataFrame) -> None:
         new_visits = arrivals.where("message_id IS NULL")
         new_messages = arrivals.where("message_id IS NOT NULL").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         run_together(
             self.spark,
-            partial(self._visits.append, batch_id, new_visits.sortWithinPartitions("login_at")),
+            partial(self._visits.append, batch_id, new_visits),
             partial(self._messages.append, batch_id, new_messages),
         )
-        with cached(self._affected(batch_id)) as affected:
-            start, end = affected.agg(F.min("sent_at"), F.max(midnight("deadline"))).first()
-            if start is not None:
-                visits = logins_within(self._visits.read(), start, end).distinct()
-                answers = with_logins_between(affected, visits, just_after("sent_at"), midnight("deadline"))
-                renames = {"login_count": "answer_count", "first_login_at": "first_answer_at"}
-                self._table.upsert(batch_id, answers.withColumnsRenamed(renames))
+        visits = self._visits.read().distinct()
+        answers = with_logins_between(self._affected(batch_id), visits, just_after("sent_at"), midnight("deadline"))
+        renames = {"login_count": "answer_count", "first_login_at": "first_answer_at"}
+        self._table.upsert(batch_id, answers.withColumnsRenamed(renames))
 
     def _affected(self, batch_id: int) -> DataFrame:
         """The batch's own messages, and the earlier ones whose span overlaps its logins under their name."""

@@ -1,7 +1,6 @@
 """Keeping daily login counts and periods of use current."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from fallow.operators.activity import logins_before, merge_spans, usage_spans
 from fallow.plans.login_log import LOGIN_IDENTITY
 from fallow.policy import DEFAULT_POLICY, Policy
 from fallow.sources.schemas import TABLES, ddl
+from fallow.sources.scratch import materialize
 from fallow.sources.storage import UpsertTable
 from fallow.sources.tables import Source, Tables
 from fallow.streaming.job import StreamJob, each_batch
@@ -36,6 +36,7 @@ class DailyUsageJob(StreamJob):
     """
 
     name = "daily_usage"
+    inputs = {"logins": (*LOGIN_IDENTITY, "received_at")}
 
     def __init__(self, spark: SparkSession, out_dir: str | None, max_delay_days: int = 7) -> None:
         super().__init__(spark, out_dir)
@@ -59,7 +60,7 @@ class DailyUsageJob(StreamJob):
             .withColumn("login_date", day_of("last_login_at"))
         )
         return {
-            "table": each_batch(days, self._table.upsert),
+            "table": each_batch(days, self._table, self._table.upsert),
             "set_aside": logins.where(~accepted).writeStream.format("parquet").option("path", self._side_folder),
         }
 
@@ -85,11 +86,11 @@ class UsagePeriodsJob(StreamJob):
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         """Replace the periods of the names that each micro-batch touches."""
         counted = logins_before(logins, self._policy.as_of).select("entity_name", "login_at")
-        to_spans = partial(usage_spans, idle_days=self._policy.inactive_days)
-        return {"table": each_batch(counted, self._store, reduce=to_spans)}
+        return {"table": each_batch(counted, self._table, self._store)}
 
-    def _store(self, batch_id: int, spans: DataFrame) -> None:
-        stored = self._table.read(spans.select("entity_name").distinct()).drop("went_idle")
+    def _store(self, batch_id: int, logins: DataFrame) -> None:
+        spans = materialize(usage_spans(logins, self._policy.inactive_days))
+        stored = self._table.read(spans.select("entity_name")).drop("went_idle")
         merged = merge_spans(stored.unionByName(spans), self._policy.inactive_days)
         went_idle = F.col("period_end") < moment(self._policy.active_since)
         self._table.upsert(batch_id, merged.withColumn("went_idle", went_idle), delete=stored)
