@@ -113,9 +113,9 @@ def _submit(server: smtplib.SMTP, message: EmailMessage) -> None:
 
 
 def _mailbox(name: str, address: str) -> Address:
-    """A header address. Line breaks go, since through them a registered name could smuggle in headers."""
+    """A header address. Line breaks and encoded words are undone, as a registered name could hide headers in them."""
     user, _, domain = address.rpartition("@")
-    return Address(" ".join(name.split()), user, domain)
+    return Address(" ".join(name.replace("=?", "= ?").split()), user, domain)
 
 
 def recipients(to_address: str) -> list[str]:

@@ -104,8 +104,12 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     missing = [name for name in required_columns(table) if name not in stored]
     if missing:
         raise SchemaError(f"table {table} lacks the column(s) {', '.join(missing)}")
-    declared = {name: kind for name, kind in TABLES[table].items() if name in stored}
-    for name, kind in declared.items():
-        if not isinstance(stored[name].dataType, _CASTABLE[kind]):
-            raise SchemaError(f"column {table}.{name} is {stored[name].dataType.simpleString()}, not {kind}")
-    return rows.selectExpr(*(f"CAST(`{stored[name].name}` AS {kind}) AS {name}" for name, kind in declared.items()))
+    columns = []
+    for name, kind in TABLES[table].items():
+        if field := stored.get(name):
+            found = field.dataType.simpleString()
+            if not isinstance(field.dataType, _CASTABLE[kind]):
+                raise SchemaError(f"column {table}.{name} is {found}, not {kind}")
+            # A needless alias would keep Spark from seeing that two branches of a plan can share a shuffle.
+            columns.append(name if (field.name, found) == (name, kind) else f"CAST(`{field.name}` AS {kind}) AS {name}")
+    return rows.selectExpr(*columns)

@@ -80,3 +80,14 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     for got, wanted in zip(actual, expected):
         if got != wanted:
             assert got == tuple(pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in wanted)
+
+
+def files_in(folder: Path) -> set[Path]:
+    """All files below a folder."""
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
+def lines_in(root: Path, folder_name: str) -> list[str]:
+    """The lines of the text files that Spark wrote below the folders of that name, in file order."""
+    files = sorted(root.glob(f"**/{folder_name}/**/part-*.txt"))
+    return [line for path in files for line in path.read_text().splitlines()]
