@@ -8,6 +8,7 @@ from fallow.models import dormancy_risk, duplicates, notice_response, rhythms
 from fallow.plans import (
     audit,
     candidates,
+    collation,
     contacts,
     estimates,
     extract,
@@ -55,6 +56,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         scenarios.candidates_at_past_time,
         scenarios.upcoming_expiries,
         scenarios.dormant_identity_providers,
+        collation.case_sensitive_verdicts,
         replay.ledger_replay,
     ),
     "Notices": (

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from fallow.catalog import JOBS, TOPICS
 from fallow.functions.times import NEXT_INSTANT
 from fallow.operators.activity import as_log
+from fallow.plans.collation import ignoring_case
 from fallow.plans.ledger import promote_stored_ledger
 from fallow.plans.login_log import ActivityTable
 from fallow.plans.registry import StateHistory
@@ -70,12 +71,14 @@ def _arguments(job: object, spark: SparkSession, options: Namespace) -> dict:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    tables, kind = _tables(spark, options), ExpiryRun
+    tables, policy, kind = _tables(spark, options), _policy(options), ExpiryRun
     if options.activity_dir:
         tables = tables.replacing(logins=as_log(ActivityTable(spark, options.activity_dir).read()))
+    if options.ignore_case:
+        tables = ignoring_case(tables, policy)
     if options.json_state:
         tables, kind = tables.replacing(state_files=read_state_files(spark, *options.json_state)), JsonStateRun
-    run = kind(spark, tables, _policy(options), options.state_dir)
+    run = kind(spark, tables, policy, options.state_dir)
     changes = ledger_changes(run.execute())
     read_published(spark, run.report_dir, "stage_counts").show()
     changes.groupBy("transition").count().orderBy("transition").show()
@@ -141,12 +144,12 @@ def build_parser() -> ArgumentParser:
     """The commands and their options."""
     policy = _policy_options()
     settings, source, state, ledger = (ArgumentParser(add_help=False) for _ in range(4))
-    settings.add_argument("--settings", metavar="FILE", help="TOML file with policy, addresses, database and mail server")
-    source.add_argument("--source", metavar="DIR", help="folder with the input tables (default: the settings' database)")
+    settings.add_argument("--settings", metavar="FILE", help="TOML file with policy, addresses and servers")
+    source.add_argument("--source", metavar="DIR", help="folder with the input tables (default: the database)")
     state.add_argument("--state-dir", metavar="DIR", required=True, help="folder with the runs' ledgers and outboxes")
     ledger.add_argument("--ledger-from", metavar="DIR", help="take the ledger from this state folder")
 
-    parser = ArgumentParser(prog="fallow", description="Find, warn and retire the unused entries of a service registry.")
+    parser = ArgumentParser(prog="fallow", description="Find, warn and retire unused services in a registry.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: object, parents: list[ArgumentParser], summary: str) -> ArgumentParser:
@@ -156,9 +159,10 @@ def build_parser() -> ArgumentParser:
 
     command("list", None, [], "name the jobs and reports")
 
-    run = command("run", _run, [settings, source, state, policy], "find unused services, queue notices, save the ledger")
+    run = command("run", _run, [settings, source, state, policy], "find unused services, queue notices, save state")
     run.add_argument("--json-state", nargs=2, metavar=("PENDING", "REMOVABLE"), help="start from these JSON files")
     run.add_argument("--activity-dir", metavar="DIR", help="read this table of last logins instead of the log")
+    run.add_argument("--ignore-case", action="store_true", help="compare text regardless of case and trailing spaces")
 
     command("promote", _promote, [settings, state, policy], "only make the entries that fall due today removable")
 

@@ -1,7 +1,7 @@
 """Matching idle registrations with active ones that are probably the same service.
 
 Each entity is reduced to tokens of a few kinds of evidence. The score of two entities comes from the kinds
-in which they share a token: each kind removes its weight's share of the remaining doubt.
+in which they share a token: the strongest of each facet removes its weight's share of the remaining doubt.
 """
 
 from dataclasses import replace
@@ -24,7 +24,12 @@ from fallow.sources.tables import Source, Tables
 
 # A shared name or endpoint is enough by itself. A similar host or title needs a second kind. Contacts and
 # users only add weight, since the different services of one organisation share those as well.
-EVIDENCE_WEIGHTS = {"name": 0.8, "endpoint": 0.7, "host": 0.45, "title": 0.4, "contact": 0.25, "users": 0.25}
+EVIDENCE_WEIGHTS = {
+    "location": {"name": 0.85, "endpoint": 0.8, "host": 0.45},
+    "label": {"title": 0.4},
+    "owner": {"contact": 0.25},
+    "audience": {"users": 0.25},
+}
 MIN_SCORE = 0.5
 
 # Words that tell apart the installations of one service, or say nothing about it.

@@ -117,8 +117,9 @@ def exemptions(entities: DataFrame, attributes: DataFrame, policy: Policy) -> Da
     accepted = F.col("basis") == CURRENT_MARKER if policy.strict_marker else F.col("basis").isNotNull()
     return (
         lookup(evidence, entities.select("entity_id", "current_revision"), "entity_id")
-        .groupBy("entity_id", "current_revision")
+        .groupBy("entity_id")
         .agg(
+            F.max("current_revision").alias("current_revision"),
             F.bool_or(~marker & current).alias("blank_endpoint"),
             basis.alias("basis"),
             F.max(F.when(marker, F.col("revision"))).alias("marker_revision"),

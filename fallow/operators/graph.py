@@ -4,13 +4,11 @@
 other, so a token that a third of all entities share costs one row for each of them.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.keyed import lookup
-from fallow.sources.scratch import ScratchSeries, materialize
+from fallow.sources.scratch import materialize
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -65,23 +63,4 @@ def with_group_ids(links: DataFrame, token: str) -> DataFrame:
     hubs = links.groupBy(token).agg(F.min("entity_id").alias("b"), F.count("*").alias("holders")).where("holders > 1")
     components = connected_components(lookup(links, hubs, token).select(F.col("entity_id").alias("a"), "b"))
     grouped = lookup(links, components.withColumnRenamed("node", "entity_id"), "entity_id", "left")
-    return materialize(grouped.select("entity_id", token, F.coalesce("component", "entity_id").alias("group_id")))
-
-
-def nearest_sources(links: DataFrame, token: str, sources: DataFrame) -> DataFrame:
-    """``entity_id, hops, source_id`` for the other entities that some chain of links connects to ``sources``.
-
-    ``source_id`` is the lowest among the nearest sources. The search spreads from all sources at once,
-    one link per pass and without a limit. Each pass keeps only the entities not reached before it.
-    """
-    passes = ScratchSeries(links.sparkSession)
-    origins = sources.select("entity_id", F.col("entity_id").alias("source_id"))
-    front = materialize(lookup(links, origins, "entity_id", "left"))
-    for hops in count(1):
-        offers = front.where("source_id IS NOT NULL").groupBy(token).agg(F.min("source_id").alias("source_id"))
-        waiting = front.where("source_id IS NULL").select("entity_id", token)
-        reached = lookup(waiting, offers, token).groupBy("entity_id").agg(F.min("source_id").alias("source_id"))
-        front = passes.add(lookup(waiting, reached, "entity_id", "left").withColumn("hops", F.lit(hops)))
-        if front.where("source_id IS NOT NULL").isEmpty():
-            break
-    return passes.read().where("source_id IS NOT NULL").select("entity_id", "hops", "source_id").distinct()
+    return materialize(grouped.select(*links.columns, F.coalesce("component", "entity_id").alias("group_id")))

@@ -8,38 +8,44 @@ from pyspark.sql import functions as F
 from fallow.operators.keyed import lookup, one_per_key
 from fallow.sources.scratch import materialize
 
+# Independent facets of evidence, each with its kinds of token and their weights between 0 and 1.
+Facets = Mapping[str, Mapping[str, float]]
+
 
 def _telling_tokens(tokens: DataFrame) -> DataFrame:
     """The distinct tokens that occur on both sides; no other can add to a score."""
-    distinct = materialize(tokens.distinct())
-    on_both_sides = distinct.groupBy("kind", "token").agg(F.expr("bool_or(seeking) AND bool_or(NOT seeking) AS both"))
-    return materialize(lookup(distinct, on_both_sides.where(F.col("both")), ["kind", "token"], "left_semi"))
+    stored = materialize(tokens)
+    sides = stored.groupBy("kind", "token").agg(F.expr("bool_or(seeking) AND bool_or(NOT seeking) AS on_both"))
+    return materialize(lookup(stored, sides.where("on_both"), ["kind", "token"], "left_semi").distinct())
+
 
+def _signatures(tokens: DataFrame, facets: Facets) -> DataFrame:
+    """``entity_id, seeking, signature, score`` for every choice of one token or none in each facet."""
+    entities = tokens.select("entity_id", "seeking").distinct()
+    chosen, doubt = entities, F.lit(1.0)
+    for facet, weights in facets.items():
+        offers = tokens.where(F.col("kind").isin(*weights)).select("entity_id", F.struct("kind", "token").alias(facet))
+        chosen = chosen.join(offers.unionByName(entities.select("entity_id"), allowMissingColumns=True), "entity_id")
+        by_kind = (F.when(F.col(facet)["kind"] == kind, 1 - weight) for kind, weight in weights.items())
+        doubt *= F.coalesce(*by_kind, F.lit(1.0))
+    signature = F.array_compact(F.array(*facets))
+    return chosen.select("entity_id", "seeking", signature.alias("signature"), F.round(1 - doubt, 6).alias("score"))
 
-def best_matches(tokens: DataFrame, weights: Mapping[str, float], min_score: float) -> DataFrame:
+
+def best_matches(tokens: DataFrame, facets: Facets, min_score: float) -> DataFrame:
     """``entity_id, match_id, score, evidence`` for each seeking entity with a match of at least ``min_score``.
 
     ``tokens`` has ``entity_id, seeking, kind, token``. A seeking entity and another one score
-    ``1 - product(1 - weight)`` over the kinds in which they share a token; ties go to the lowest id.
+    ``1 - product(1 - weight)`` over the strongest kind of each facet in which they share a token. Ties go
+    to the lowest id.
 
-    Each entity lists its signatures: every choice of one token or none per kind. Two entities share a
-    signature exactly if they agree in all its kinds. The other side is reduced to its lowest id per signature
-    before the join, so a token that very many entities have costs one row for each of them.
+    Two entities have a signature in common exactly if they share all its tokens. The other side is reduced
+    to its lowest id per signature before the join, so a token that very many entities have costs one row
+    for each of them.
     """
-    telling = _telling_tokens(tokens)
-    entities = telling.select("entity_id", "seeking").distinct()
-    signatures = entities
-    doubt = F.lit(1.0)
-    for kind, weight in weights.items():
-        offered = telling.where(F.col("kind") == kind).select("entity_id", F.col("token").alias(kind))
-        choices = offered.unionByName(entities.select("entity_id"), allowMissingColumns=True)
-        signatures = signatures.join(choices, "entity_id")
-        doubt *= F.when(F.col(kind).isNull(), 1.0).otherwise(1 - weight)
-    signatures = signatures.withColumn("score", F.round(1 - doubt, 6)).where(F.col("score") >= min_score)
-    signatures = materialize(signatures.select("entity_id", "seeking", "score", F.struct(*weights).alias("signature")))
-
+    signatures = materialize(_signatures(_telling_tokens(tokens), facets).where(F.col("score") >= min_score))
     partners = signatures.where("NOT seeking").groupBy("signature").agg(F.min("entity_id").alias("match_id"))
-    evidence = F.concat_ws(",", *(F.when(F.col("signature")[kind].isNotNull(), kind) for kind in weights))
-    found = lookup(signatures.where("seeking"), partners, "signature")
-    found = found.select("entity_id", "match_id", "score", evidence.alias("evidence"))
+    found = lookup(signatures.where("seeking"), partners, "signature").select(
+        "entity_id", "match_id", "score", F.array_join("signature.kind", ",").alias("evidence")
+    )
     return one_per_key(found, "entity_id", F.struct(-F.col("score"), "match_id"))

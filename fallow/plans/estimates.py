@@ -44,8 +44,10 @@ def monthly_user_sketches(logins: DataFrame) -> DataFrame:
 
 def rolling_users(sketches: DataFrame, last_month: Column, span_months: int) -> DataFrame:
     """Merge :func:`monthly_user_sketches` over each span of ``span_months`` that ends by ``last_month``."""
+    # A name has one row per month. Bringing them together first shuffles each sketch once, not once per span.
     return (
-        sketches.withColumn("months_on", F.explode(F.sequence(F.lit(0), F.lit(span_months - 1))))
+        sketches.repartition("entity_name")
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), F.lit(span_months - 1))))
         .withColumn("month_start", F.add_months("month", "months_on"))
         .where(F.col("month_start") <= last_month)
         .groupBy("entity_name", "month_start")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fallow.operators.activity import last_activity, logins_before
 from fallow.operators.contacts import contact_addresses, technical_contacts
-from fallow.operators.graph import nearest_sources, with_group_ids
+from fallow.operators.graph import with_group_ids
 from fallow.operators.keyed import flag_keys, lookup
+from fallow.operators.paths import nearest_sources
 from fallow.operators.registry import all_names
 from fallow.plans.candidates import expiry_candidates
 from fallow.policy import DEFAULT_POLICY, Policy

@@ -19,7 +19,8 @@ CASE WHEN was = 'removable' THEN 'kept'
      WHEN contactable THEN 'opened' END
 """
 NEW_ENTRY = """
-CASE WHEN transition IN ('kept', 'promoted') THEN 'removable' WHEN transition <> 'released' THEN 'pending' END AS status,
+CASE WHEN transition IN ('kept', 'promoted') THEN 'removable'
+     WHEN transition <> 'released' THEN 'pending' END AS status,
 CASE transition WHEN 'opened' THEN run_date + 14 WHEN 'carried' THEN due_on END AS deadline
 """
 

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fallow.functions.times import cutoff, deadline
 from fallow.operators import activity, attributes, contacts, keyed, lifecycle, notices, registry, state_json

@@ -55,18 +55,18 @@ class CandidatesJob(StreamJob):
         if not watched.exists():
             watched.replace(warnable_entities(spark, source, policy))
         self._watched = watched.read()
-        self._judge("opening", self._watched.withColumn("last_login_at", F.lit(None).cast("timestamp_ntz")))
+        self._assess("opening", self._watched.withColumn("last_login_at", F.lit(None).cast("timestamp_ntz")))
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
-        """Judge again the services whose names each micro-batch touches."""
+        """Reassess the services whose names each micro-batch touches."""
         return {"table": each_batch(last_activity(visible_logins(logins, self._policy)), self._table, self._store)}
 
     def _store(self, batch_id: int, changed_names: DataFrame) -> None:
-        self._judge(batch_id, attach_activity(self._watched, changed_names))
+        self._assess(batch_id, attach_activity(self._watched, changed_names))
 
-    def _judge(self, batch_id: int | str, services: DataFrame) -> None:
-        judged = services.withColumn("reason", unused_reason(self._policy))
-        self._table.upsert(batch_id, judged, keep="reason IS NOT NULL")
+    def _assess(self, batch_id: int | str, services: DataFrame) -> None:
+        assessed = services.withColumn("reason", unused_reason(self._policy))
+        self._table.upsert(batch_id, assessed, keep="reason IS NOT NULL")
 
     def result(self) -> DataFrame:
         """``entity_id, last_login_at, reason``."""

@@ -109,8 +109,8 @@ def _logins(random: Random, names: list[str]) -> list[tuple]:
     rows = []
     for name in [*names, *ODD_NAMES]:
         if random.random() < 0.1:
-            jitter = (timedelta(seconds=random.choice((0,) * 8 + (0.5, 60, 61))) for _ in range(random.randrange(7, 13)))
-            times = [RUN_TIME - (week * 7 + 1) * DAY + shift for week, shift in enumerate(jitter)]
+            jitter = random.choices((0,) * 8 + (0.5, 60, 61), k=random.randrange(7, 13))
+            times = [RUN_TIME - timedelta(weeks=week, days=1, seconds=shift) for week, shift in enumerate(jitter)]
             rows += [login(name, time, random.choice((7, 7, None))) for time in times]
             continue
         for _ in range(random.choice((0, 0, 1, 1, 1, 2, 2, 3, 6, 25))):

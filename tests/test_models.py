@@ -146,8 +146,8 @@ def test_replaced_services_are_matched_and_mere_neighbours_are_not(spark, tmp_pa
         tables["logins"].append((name, at("2024-06-01" if number % 2 else "2023-01-01"), None, user))
     matches = duplicate_service_matching(spark, write_tables(tmp_path, tables))
     assert rows_of(matches, "entity_id", "match_id", "evidence") == [
-        (0, 1, "name,host"),
-        (2, 3, "endpoint,host"),
+        (0, 1, "name"),
+        (2, 3, "endpoint"),
         (4, 5, "host,title"),
         (6, 7, "title,contact,users"),
     ]

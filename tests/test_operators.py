@@ -1,6 +1,6 @@
 """The general operators against brute force, with blocks small enough that groups span many."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import pairwise
@@ -15,6 +15,7 @@ from fallow.operators.activity import activity_summary
 from fallow.operators.attributes import pivot_attributes
 from fallow.operators.gaps import login_gaps
 from fallow.operators.matching import best_matches
+from fallow.operators.paths import nearest_sources
 from fallow.sources.tables import Tables
 from tests.awkward import BUSY_NAME
 from tests.helpers import frame, in_order, rows_of
@@ -151,31 +152,38 @@ def test_groups_follow_chains_of_any_length(spark):
     assert rows_of(grouped) == [(entity, token, group_of[entity]) for entity, token in links]
 
 
-def test_the_nearest_source_is_found_and_ties_go_to_the_lowest(spark):
-    links = tangled_links(chain_length=24)
+@pytest.mark.parametrize(("chain_length", "max_local_links"), [(300, 10_000), (24, 12)], ids=["in tasks", "mixed"])
+def test_the_nearest_source_is_found_and_ties_go_to_the_lowest(spark, chain_length, max_local_links):
+    links = tangled_links(chain_length)
     sources = {entity for entity, token in links if token in ("chain0", "chain13", "t3", "t4")}
     nearest = {}
     for source in sources:
         for entity, hops in distances_from(source, links).items():
             nearest[entity] = min(nearest.get(entity, (hops, source)), (hops, source))
-    found = graph.nearest_sources(frame(spark, LINKS, links), "token", frame(spark, LINKS, zip(sources)))
+    origins = frame(spark, LINKS, zip(sources))
+    found = nearest_sources(frame(spark, LINKS, links), "token", origins, 2, max_local_links)
     assert rows_of(found) == sorted((entity, *route) for entity, route in nearest.items() if entity not in sources)
 
 
 def test_the_best_match_equals_that_of_comparing_all_pairs(spark):
-    random, weights = Random(6), {"a": 0.6, "b": 0.4, "c": 0.25}
-    pools = {"a": range(150), "b": range(20), "c": range(3)}
-    tokens = {n: {kind: set(random.sample(pools[kind], random.randrange(3))) for kind in weights} for n in range(90)}
+    random, facets = Random(6), {"x": {"a": 0.6, "b": 0.45}, "y": {"c": 0.4}, "z": {"d": 0.25}}
+    pools = {"a": range(150), "b": range(60), "c": range(20), "d": range(3)}
+    tokens = {n: {kind: set(random.sample(pools[kind], random.randrange(3))) for kind in pools} for n in range(90)}
+
+    def strongest_shared(one: int, other: int) -> list[tuple[float, str]]:
+        shared = ([(w, k) for k, w in kinds.items() if tokens[one][k] & tokens[other][k]] for kinds in facets.values())
+        return [max(kinds) for kinds in shared if kinds]
+
     expected = []
     for seeker in range(0, 90, 2):
-        shared = {n: [kind for kind in weights if tokens[seeker][kind] & tokens[n][kind]] for n in range(1, 90, 2)}
-        doubt, match = min((prod(1 - weights[kind] for kind in kinds), n) for n, kinds in shared.items())
+        doubt, match = min((prod(1 - weight for weight, _ in strongest_shared(seeker, n)), n) for n in range(1, 90, 2))
         if doubt <= 0.5:
-            expected.append((seeker, match, round(1 - doubt, 6), ",".join(shared[match])))
-    rows = [(n, n % 2 == 0, kind, str(token)) for n in tokens for kind in weights for token in tokens[n][kind]]
+            evidence = ",".join(kind for _, kind in strongest_shared(seeker, match))
+            expected.append((seeker, match, round(1 - doubt, 6), evidence))
+    rows = [(n, n % 2 == 0, kind, str(token)) for n in tokens for kind in pools for token in tokens[n][kind]]
     columns = {"entity_id": "bigint", "seeking": "boolean", "kind": "string", "token": "string"}
-    assert len(Counter(row[-1] for row in expected)) > 2
-    assert rows_of(best_matches(frame(spark, columns, rows * 2), weights, 0.5)) == expected
+    assert len({row[-1] for row in expected}) > 2
+    assert rows_of(best_matches(frame(spark, columns, rows * 2), facets, 0.5)) == expected
 
 
 def test_a_full_bloom_filter_never_denies_a_member_and_rarely_admits_a_stranger(spark):

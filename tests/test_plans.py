@@ -42,7 +42,7 @@ def scans(plan: str, table: str) -> list[str]:
 def test_the_candidates_take_one_narrow_filtered_scan_of_each_large_table(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(candidates.expiry_candidates(spark, sample_dir))
-    (logins,), (attributes,), (revisions,) = (scans(plan, name) for name in ("logins", "entity_attributes", "revisions"))
+    (logins,), (attributes,), (revisions,) = (scans(plan, t) for t in ("logins", "entity_attributes", "revisions"))
     assert "ReadSchema: struct<entity_name:string,login_at:timestamp_ntz>" in logins
     assert "partial_max(login_at" in plan
     assert "EqualTo(attr_key,coin:gadgetbaseurl)" in attributes

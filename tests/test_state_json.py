@@ -27,11 +27,13 @@ def edited(draw) -> str:
     return text[:start] + draw(st.text('{}[]",: 1\\', max_size=1)) + text[start + draw(st.integers(0, 2)) :]
 
 
-def is_deadline(text: str) -> bool:
+def problem_of(key: str, value: str) -> str | None:
+    if not re.fullmatch("[0-9]{1,18}", key):
+        return "bad_id"
     try:
-        return datetime.strptime(text, "%d-%m-%Y").strftime("%d-%m-%Y") == text
+        return None if datetime.strptime(value, "%d-%m-%Y").strftime("%d-%m-%Y") == value else "bad_deadline"
     except ValueError:
-        return False
+        return "bad_deadline"
 
 
 def checked_by_python(text: str | None) -> list[tuple]:
@@ -43,10 +45,7 @@ def checked_by_python(text: str | None) -> list[tuple]:
         return []
     if not isinstance(members, tuple) or not all(isinstance(value, str) for _, value in members):
         return [(None, None, "unreadable_file")]
-    return [
-        (key, value, "bad_id" if not re.fullmatch("[0-9]{1,18}", key) else None if is_deadline(value) else "bad_deadline")
-        for key, value in dict(members).items()
-    ]
+    return [(key, value, problem_of(key, value)) for key, value in dict(members).items()]
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

@@ -97,9 +97,9 @@ def test_a_late_login_joins_two_periods(spark, tmp_path, feed):
 
 def test_a_login_answers_a_message_whichever_arrives_first(spark, edge_dir, tmp_path, feed):
     job, sent_at, deadline = NoticeResponsesJob(spark, edge_dir, tmp_path), at("2024-06-01"), date(2024, 6, 15)
-    answer, earlier_answer = at("2024-06-10"), at("2024-06-02")
+    answer, earlier = at("2024-06-10"), at("2024-06-02")
     messages = [(1, 1, sent_at, deadline), (2, 999, sent_at, deadline)]
     unanswered = (2, 999, deadline, 0, None)
     assert feed(job, logins=[(NAME, answer), (NAME, sent_at), (NAME, at("2024-06-15"))]) == []
     assert feed(job, sent_notices=messages * 2) == [(1, 1, deadline, 1, answer), unanswered]
-    assert feed(job, logins=[(NAME, answer), (NAME, earlier_answer)]) == [(1, 1, deadline, 2, earlier_answer), unanswered]
+    assert feed(job, logins=[(NAME, answer), (NAME, earlier)]) == [(1, 1, deadline, 2, earlier), unanswered]
