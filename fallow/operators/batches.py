@@ -1,28 +1,34 @@
 """Cutting a stored table into batches, to load its history step by step."""
 
-from itertools import pairwise
+from bisect import bisect_right
+from datetime import date
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.functions.times import moment
+from fallow.functions.times import day_of, midnight
+
+
+def _cut_days(rows: DataFrame, column: str, parts: int) -> list[date]:
+    """The days that start the second and later parts. They come from exact counts, one per calendar day."""
+    daily = sorted(rows.where(F.col(column).isNotNull()).groupBy(day_of(column)).count().collect())
+    if not daily:
+        return [date.max] * (parts - 1)
+    totals = list(accumulate(count for _, count in daily))
+    return [daily[bisect_right(totals, totals[-1] * part // parts)][0] for part in range(1, parts)]
 
 
 def split_by_time(rows: DataFrame, column: str, parts: int, nulls_last: bool = False) -> list[DataFrame]:
     """``parts`` frames of similar size that together hold each row once, in order of a timestamp column.
 
-    Rows without a time go into the first part, or into the last. Each part is a range filter, which lets
-    a table that is stored in time order skip the other parts' files.
+    Rows without a time go into the first part, or into the last. The same table is always cut the same way,
+    so a stopped load can resume. Each part is a range filter, which lets a table that is stored in time order
+    skip the other parts' files.
     """
     if parts < 2:
         return [rows]
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(column, shares, 100)).first()[0]
-    time = F.col(column)
-    if cuts is None:
-        ranges = [F.lit(False)] * parts
-    else:
-        inner = [(time >= moment(start)) & (time < moment(end)) for start, end in pairwise(cuts)]
-        ranges = [time < moment(cuts[0]), *inner, time >= moment(cuts[-1])]
+    time, cuts = F.col(column), [midnight(F.lit(day)) for day in _cut_days(rows, column, parts)]
+    ranges = [time < cuts[0], *((time >= start) & (time < end) for start, end in pairwise(cuts)), time >= cuts[-1]]
     ranges[-1 if nulls_last else 0] |= time.isNull()
     return [rows.where(condition) for condition in ranges]

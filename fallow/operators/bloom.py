@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fallow.functions.rules import holds
 from fallow.operators.keyed import lookup
+from fallow.sources.scratch import materialize
 
 WORDS = tuple(f"word_{index}" for index in range(8))
 
@@ -16,29 +17,32 @@ VALUES_PER_BLOCK = 32
 MIN_BLOCKS = 1024
 
 
-def blocks_for(value_count: int) -> int:
-    """How many blocks a filter of this many distinct values needs."""
-    return max(MIN_BLOCKS, value_count // VALUES_PER_BLOCK)
-
-
-def _with_block(rows: DataFrame, column: str, block_count: int) -> DataFrame:
-    return rows.withColumn("_hash", F.xxhash64(column)).withColumn("block", F.pmod("_hash", F.lit(block_count)))
+def _block(block_count: int) -> Column:
+    return F.pmod("_hash", F.lit(block_count)).alias("block")
 
 
 def _bit(word: str) -> Column:
     return F.expr(f"shiftleft(1L, CAST(xxhash64(_hash, '{word}') & 63 AS INT))")
 
 
-def build_filter(values: DataFrame, column: str, block_count: int) -> DataFrame:
-    """``block`` and the eight words, for each block that holds one of the non-null values."""
-    blocked = _with_block(values.where(F.col(column).isNotNull()), column, block_count)
-    return blocked.groupBy("block").agg(*(F.bit_or(_bit(word)).alias(word) for word in WORDS))
+def build_filter(rows: DataFrame, column: str) -> DataFrame:
+    """A filter of a column's non-null values, sized for their number.
+
+    Returns ``block``, its eight words and the filter's ``block_count``, for each block that holds a value.
+    """
+    hashes = materialize(rows.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("_hash")).distinct())
+    block_count = max(MIN_BLOCKS, hashes.count() // VALUES_PER_BLOCK)
+    words = (F.bit_or(_bit(word)).alias(word) for word in WORDS)
+    return hashes.groupBy(_block(block_count)).agg(*words, F.lit(block_count).cast("bigint").alias("block_count"))
 
 
-def certainly_absent(rows: DataFrame, column: str, blocks: DataFrame, block_count: int) -> DataFrame:
+def certainly_absent(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
     """The rows whose value is null or was certainly not put into the filter. A few such rows are missed."""
-    probed = lookup(_with_block(rows, column, block_count), blocks.select("block", *WORDS), "block", "left")
+    any_block = blocks.select("block_count").first()
+    if any_block is None:
+        return rows
+    hashed = rows.withColumn("_hash", F.xxhash64(column)).select("*", _block(any_block.block_count))
     maybe_present = F.col(column).isNotNull()
     for word in WORDS:
         maybe_present &= F.col(word).bitwiseAND(_bit(word)) != 0
-    return probed.where(~holds(maybe_present)).select(*rows.columns)
+    return lookup(hashed, blocks, "block", "left").where(~holds(maybe_present)).select(*rows.columns)

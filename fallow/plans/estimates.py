@@ -8,7 +8,6 @@ from fallow.operators import bloom
 from fallow.operators.activity import attach_activity, dated_logins, logins_before, recent_logins
 from fallow.plans.candidates import aged_entities, scoped_entities
 from fallow.policy import DEFAULT_POLICY, Policy
-from fallow.sources.scratch import materialize
 from fallow.sources.storage import publish
 from fallow.sources.tables import Source, Tables, scan_table
 
@@ -72,19 +71,8 @@ def approx_rolling_users(
 
 
 def store_name_filter(logins: DataFrame, out_dir: str | None) -> DataFrame:
-    """Store a Bloom filter of the logged names, sized for their number, at a little over 2 bytes per name."""
-    names = materialize(dated_logins(logins).select("entity_name").distinct())
-    block_count = bloom.blocks_for(names.count())
-    blocks = bloom.build_filter(names, "entity_name", block_count)
-    return publish(blocks.withColumn("block_count", F.lit(block_count).cast("bigint")), out_dir, "logged_name_filter")
-
-
-def screen_names(entities: DataFrame, name_filter: DataFrame) -> DataFrame:
-    """The entities whose name is certainly not in a filter from :func:`store_name_filter`."""
-    any_block = name_filter.select("block_count").first()
-    if any_block is None:
-        return entities
-    return bloom.certainly_absent(entities, "entity_name", name_filter, any_block.block_count)
+    """Store a Bloom filter of the logged names, which takes a little over 2 bytes per name."""
+    return publish(bloom.build_filter(logins, "entity_name"), out_dir, "logged_name_filter")
 
 
 def approx_unused_screen(
@@ -96,4 +84,5 @@ def approx_unused_screen(
     """
     tables = Tables(spark, source)
     name_filter = store_name_filter(logins_before(tables.logins, policy.as_of), out_dir)
-    return screen_names(aged_entities(spark, tables, policy).drop("current_revision"), name_filter)
+    aged = aged_entities(spark, tables, policy).drop("current_revision")
+    return bloom.certainly_absent(aged, "entity_name", name_filter)

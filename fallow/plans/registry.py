@@ -180,7 +180,7 @@ class StateHistory:
         if self._periods.has(batch_id):
             return
         self._revisions.upsert(batch_id, revisions)
-        touched = revisions.select("entity_id").distinct()
+        touched = revisions.select("entity_id")
         with scratch_scope(revisions.sparkSession):
             rebuilt = periods_of(self._revisions.read(touched))
             self._periods.upsert(batch_id, rebuilt, delete=self._periods.read(touched))

@@ -92,8 +92,7 @@ def ledger_replay(
     """
     tables = Tables(spark, source)
     out_dir = output_folder(spark, out_dir)
-    calendar = tables["run_calendar"].select("run_at").distinct()
-    run_times = sorted(run.run_at for run in calendar.collect())
+    run_times = sorted({run.run_at for run in tables.settings("run_calendar")})
 
     contacts = technical_contacts(tables.entities, tables.attributes, policy)
     reachable = warnable_entities(spark, tables, policy).join(contacts, "entity_id", "left_semi")
@@ -102,7 +101,7 @@ def ledger_replay(
     history = publish(replay_history(services, run_times, policy), out_dir, "replay_transitions", ["rule_set"])
     publish(_ledger_after(history, max(run_times, default=policy.as_of)), out_dir, "replay_ledger", ["rule_set"])
 
-    every_run = calendar.withColumn("rule_set", F.explode(F.lit(list(PROMOTION_RULES))))
+    every_run = tables["run_calendar"].withColumn("rule_set", F.explode(F.lit(list(PROMOTION_RULES))))
     moves = (rules.OPENED, rules.CARRIED, rules.RELEASED, rules.PROMOTED)
     return (
         history.unionByName(every_run, allowMissingColumns=True)

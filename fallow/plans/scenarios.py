@@ -56,7 +56,7 @@ def policy_candidates(spark: SparkSession, source: Source, policy: Policy = DEFA
     entities = current_revisions(tables.entities, tables.revisions)
     entities = except_by_key(entities, exemptions(tables.entities, tables.attributes, policy))
     entities = with_last_login(entities, tables, policy)
-    groups = list(batched(tables["run_policies"].collect(), POLICIES_PER_PASS))
+    groups = list(batched(tables.settings("run_policies"), POLICIES_PER_PASS))
     if len(groups) > 1:
         entities = materialize(entities)
 

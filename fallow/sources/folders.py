@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can write to."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -24,7 +25,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     files, pattern = _locate(spark, f"{folder}/{prefix}*")
-    return sorted(entry.getPath().getName() for entry in files.globStatus(pattern) or [])
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(pattern))
+    # The paths come over as one text, "{a,b}", so that a folder with thousands of entries takes a single call.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(rf"/({re.escape(prefix)}[^/,]*)(?:,|\}}$)", listing))
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

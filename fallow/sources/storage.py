@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fallow.operators.keyed import restrict_to_keys
 from fallow.sources.folders import is_finished, list_names
 from fallow.sources.schemas import Columns, ddl, empty_frame
 from fallow.sources.scratch import output_folder
@@ -202,7 +203,7 @@ class UpsertTable(BatchedTable):
         folders = [version.folder for version in self._since_full()]
         changes = self._scan(folders, {**self.columns, "_live": "boolean", "_order": "bigint"})
         if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
+            changes = restrict_to_keys(changes, matching, matching.columns)
         values = [name for name in (*self.columns, "_live") if name not in self.key]
         newest = changes.groupBy(*self.key).agg(*(F.max_by(name, "_order").alias(name) for name in values))
         return newest.where("_live").select(*self.columns)

@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fallow.sources.database import Database
 from fallow.sources.folders import exists
 from fallow.sources.schemas import SchemaError, conform
 from fallow.sources.storage import VersionFolders
 
+MAX_SETTINGS_ROWS = 100_000
+
 
 def parquet_path(folder: str, name: str) -> str:
     """Where a source folder keeps one table."""
@@ -61,6 +63,13 @@ class Tables:
         """A table that the source may lack. A database has it only if its settings list the table."""
         return self[name] if name in self else None
 
+    def settings(self, name: str) -> list[Row]:
+        """The rows of a table of settings, such as policies or run times, which shape a plan rather than feed it."""
+        rows = self[name].take(MAX_SETTINGS_ROWS + 1)
+        if len(rows) > MAX_SETTINGS_ROWS:
+            raise ValueError(f"{name} has over {MAX_SETTINGS_ROWS} rows, too many for a table of settings")
+        return rows
+
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, but for those given by name."""
         replaced = Tables(self.spark, self)

@@ -48,7 +48,7 @@ class CandidatesJob(StreamJob):
     name = "expiry_candidates"
 
     def __init__(self, spark: SparkSession, source: Source, policy: Policy, out_dir: str | None) -> None:
-        super().__init__(spark, out_dir)
+        super().__init__(spark, out_dir, policy.as_of)
         self._policy = policy
         self._table = UpsertTable(spark, f"{self.folder}/table", CANDIDATES, ["entity_id"])
         watched = ReplacedTable(spark, f"{self.folder}/watched", WATCHED)

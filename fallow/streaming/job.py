@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fallow.operators.batches import split_by_time
 from fallow.sources.schemas import TABLES, ddl
 from fallow.sources.scratch import output_folder, scratch_scope
+from fallow.sources.snapshots import run_folder
 from fallow.sources.storage import AppendTable, BatchedTable
 from fallow.sources.tables import Tables
 
@@ -24,16 +26,18 @@ class StreamJob(ABC):
     """A stored table that follows one or more streams.
 
     Progress is saved below ``out_dir``. A job that is started again with the same folder goes on where it
-    stopped, and a micro-batch that is run twice is stored once.
+    stopped, and a micro-batch that is run twice is stored once. A table that holds for one run time ``as_of``
+    only is kept apart from those of other run times.
     """
 
     name: ClassVar[str]
     # The tables that the job streams, each with the columns that it reads.
     inputs: ClassVar[Mapping[str, Sequence[str]]] = {"logins": ("entity_name", "login_at")}
 
-    def __init__(self, spark: SparkSession, out_dir: str | None) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str | None, as_of: datetime | None = None) -> None:
+        folder = f"{output_folder(spark, out_dir)}/{self.name}"
         self.spark = spark
-        self.folder = f"{output_folder(spark, out_dir)}/{self.name}"
+        self.folder = run_folder(folder, as_of) if as_of else folder
 
     @abstractmethod
     def writers(self, **streams: DataFrame) -> Mapping[str, DataStreamWriter]:

@@ -79,7 +79,7 @@ class UsagePeriodsJob(StreamJob):
     name = "usage_periods"
 
     def __init__(self, spark: SparkSession, policy: Policy, out_dir: str | None) -> None:
-        super().__init__(spark, out_dir)
+        super().__init__(spark, out_dir, policy.as_of)
         self._policy = policy
         self._table = UpsertTable(spark, f"{self.folder}/table", PERIODS, ["entity_name", "period_start"])
 

@@ -188,8 +188,6 @@ def test_the_best_match_equals_that_of_comparing_all_pairs(spark):
 
 def test_a_full_bloom_filter_never_denies_a_member_and_rarely_admits_a_stranger(spark):
     values = spark.range(300_000).select("id", F.concat(F.lit("https://service"), "id").alias("name"))
-    block_count = bloom.blocks_for(200_000)
-    blocks = bloom.build_filter(values.where("id < 200000"), "name", block_count)
-    absent = bloom.certainly_absent(values, "name", blocks, block_count)
+    absent = bloom.certainly_absent(values, "name", bloom.build_filter(values.where("id < 200000"), "name"))
     lowest, found = absent.agg(F.min("id"), F.count("*")).first()
     assert lowest >= 200_000 and found >= 99_700
