@@ -111,7 +111,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     landing = {name: getattr(options, name) for name in kind.inputs}
     if None in landing.values():
         raise ValueError(f"{options.name} needs a landing folder for each of: {', '.join(kind.inputs)}")
-    kind(spark, **_arguments(kind, spark, options)).drain(landing)
+    kind(spark, **_arguments(kind, spark, options)).drain(landing, options.files_per_batch)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -179,6 +179,7 @@ def build_parser() -> ArgumentParser:
     follow.add_argument("--logins", metavar="DIR", required=True, help="landing folder of the login log")
     follow.add_argument("--sent-notices", metavar="DIR", help="landing folder of the mail record")
     follow.add_argument("--out-dir", metavar="DIR", required=True, help="folder with the job's table and progress")
+    follow.add_argument("--files-per-batch", type=int, help="cut a large backlog into micro-batches of this many files")
 
     merge = command("merge", _merge, [settings, source], "merge a batch of logins or revisions into a stored table")
     merge.add_argument("table", choices=("activity", "history"))

@@ -76,16 +76,18 @@ def technical_contacts(
     """
     keys, owner = [DISPLAY_NAME_KEY, *contact_keys(policy.contact_slots)], ["entity_id", "revision", *carry]
     rows = current_attributes(entities, select_attributes(attributes, keys), carry)
-    fields = (f"{joined_value(f'prefix || {sql_text(field)}')} AS {name}" for name, field in CONTACT_FIELDS.items())
+    slot_keys = ", ".join(
+        f"struct({slot:d} AS slot, array({', '.join(map(sql_text, contact_keys([slot])))}) AS keys)"
+        for slot in policy.contact_slots
+    )
     slots = (
         gather_attributes(rows, owner, keys)
-        .withColumn("slot", F.explode(F.lit(list(policy.contact_slots))))
-        .withColumn("prefix", F.expr("concat('contacts:', slot, ':')"))
+        .selectExpr(*owner, "entries", f"inline(array({slot_keys}))")
         .selectExpr(
             *owner,
             "slot",
-            *fields,
-            "array_max(filter(entries, entry -> startswith(entry.attr_key, prefix)).created_at) AS last_updated",
+            *(f"{joined_value(f'keys[{place}]')} AS {name}" for place, name in enumerate(CONTACT_FIELDS)),
+            "array_max(filter(entries, entry -> array_contains(keys, entry.attr_key)).created_at) AS last_updated",
             f"{joined_value(sql_text(DISPLAY_NAME_KEY))} AS display_name",
         )
     )

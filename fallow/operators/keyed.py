@@ -21,7 +21,10 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Key, how: str = "inner") -> D
     split. Joining on the key's hash as well prevents the sharing, and makes the sort compare numbers
     instead of long URLs. A side that Spark measures as small is still broadcast.
     """
-    keys = key_columns(key)
+    keys, left_types, right_types = key_columns(key), dict(rows.dtypes), dict(facts.dtypes)
+    if any(left_types[name] != right_types[name] or "collate" in left_types[name] for name in keys):
+        # Such keys can be equal and still hash differently.
+        return rows.join(facts, keys, how)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     return rows.select(key_hash, "*").join(facts.select(key_hash, "*"), ["_key_hash", *keys], how).drop("_key_hash")
 

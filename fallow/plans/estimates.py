@@ -8,11 +8,13 @@ from fallow.operators import bloom
 from fallow.operators.activity import attach_activity, dated_logins, logins_before, recent_logins
 from fallow.plans.candidates import aged_entities, scoped_entities
 from fallow.policy import DEFAULT_POLICY, Policy
-from fallow.sources.storage import publish
+from fallow.sources.scratch import output_folder
+from fallow.sources.storage import PartitionedTable, publish
 from fallow.sources.tables import Source, Tables, scan_table
 
 # 2**13 registers: at most about 8 KB per sketch, and a standard error of 1.2%. Small sets are nearly exact.
 SKETCH_PRECISION = 13
+SKETCHES = {"entity_name": "string", "users": "binary", "month": "date"}
 
 
 def _user_sketch() -> Column:
@@ -64,10 +66,14 @@ def approx_rolling_users(
     out_dir: str | None = None,
     span_months: int = 6,
 ) -> DataFrame:
-    """Store monthly sketches of each name's users, and estimate from them alone its users over rolling spans."""
-    logins = logins_before(scan_table(spark, source, "logins"), policy.as_of)
-    sketches = publish(monthly_user_sketches(logins), out_dir, "monthly_user_sketches")
-    return rolling_users(sketches, month_of(just_before(policy.as_of)), span_months)
+    """Store monthly sketches of each name's users, and estimate from them alone its users over rolling spans.
+
+    The sketches of months that the source has no logins for stay as stored, so a later call with the same
+    ``out_dir`` needs only the log of the new months.
+    """
+    stored = PartitionedTable(spark, f"{output_folder(spark, out_dir)}/monthly_user_sketches", SKETCHES, ["month"])
+    stored.replace_partitions(monthly_user_sketches(logins_before(scan_table(spark, source, "logins"), policy.as_of)))
+    return rolling_users(stored.read(), month_of(just_before(policy.as_of)), span_months)
 
 
 def store_name_filter(logins: DataFrame, out_dir: str | None) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The column whose value range is cut into slices that are read in parallel.
 SLICE_COLUMNS = {
@@ -43,9 +44,14 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """One table under this library's column names. Filters and column lists reach the database."""
+        """One table under this library's column names.
+
+        Column lists and filters on ids and times reach the database. Text columns are wrapped so that their
+        filters stay in Spark, because a database may ignore case or trailing spaces.
+        """
         table, slices = self.tables.get(name, name), self._slices(spark, name)
         rows = spark.read.jdbc(self.url, table, predicates=slices, properties=self._properties())
+        rows = rows.withColumns({text: F.concat(text, F.lit("")) for text, kind in rows.dtypes if kind == "string"})
         return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.get(name, {}).items()})
 
     def _properties(self) -> dict[str, str]:

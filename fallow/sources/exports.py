@@ -1,12 +1,18 @@
 """Text files for tools outside Spark: lists of ids, and state as JSON documents."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.functions.rules import PENDING, REMOVABLE
 from fallow.functions.text import comma_list, id_shard
+from fallow.sources.folders import exists
+from fallow.sources.schemas import TABLES, empty_frame
 from fallow.sources.storage import ReplacedTable
 
+log = logging.getLogger(__name__)
+
 IDS_PER_SHARD = 1000
 
 
@@ -40,13 +46,19 @@ def write_state_documents(documents: DataFrame, out_dir: str, file_each: bool) -
 
 
 def read_state_files(spark: SparkSession, pending: str, removable: str) -> DataFrame:
-    """JSON state files as rows of the table ``state_files``. Each path is a file, a folder or a pattern."""
+    """JSON state files as rows of the table ``state_files``. Each path is a file or a folder of files.
+
+    A missing path means that there are no entries of its kind. A path without any content gives a row without
+    text, so that a file emptied by a crash is reported as unreadable.
+    """
 
     def documents(kind: str, path: str) -> DataFrame:
-        return spark.read.text(str(path), wholetext=True).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.lit(kind).alias("file_kind"),
-            F.col("value").alias("json_text"),
-        )
+        if not exists(spark, path):
+            log.warning("there is no %s state at %s, so it counts as empty", kind, path)
+            return empty_frame(spark, TABLES["state_files"])
+        files = spark.read.text(str(path), wholetext=True).select("_metadata.file_path", "value")
+        if files.isEmpty():
+            files = spark.range(1).select(F.lit(str(path)).alias("file_path"), F.lit("").alias("value"))
+        return files.select(F.xxhash64("file_path"), F.lit(kind), "value").toDF(*TABLES["state_files"])
 
     return documents(PENDING, pending).unionByName(documents(REMOVABLE, removable))

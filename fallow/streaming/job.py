@@ -19,7 +19,6 @@ from fallow.sources.tables import Tables
 ARRIVAL_COLUMNS = {"logins": "received_at", "sent_notices": "sent_at"}
 
 BACKFILL_INCREMENTS = 3
-MAX_FILES_PER_BATCH = 10_000
 
 
 class StreamJob(ABC):
@@ -54,9 +53,12 @@ class StreamJob(ABC):
             for name, writer in self.writers(**streams).items()
         ]
 
-    def drain(self, landing: Mapping[str, str]) -> None:
-        """Process the Parquet files that have arrived in each input's landing folder, then stop."""
-        streams = {name: read_landing(self.spark, landing[name], name) for name in self.inputs}
+    def drain(self, landing: Mapping[str, str], files_per_batch: int | None = None) -> None:
+        """Process the Parquet files that have arrived in each input's landing folder, then stop.
+
+        They form one micro-batch, or with ``files_per_batch`` several, oldest files first.
+        """
+        streams = {name: read_landing(self.spark, landing[name], name, files_per_batch) for name in self.inputs}
         queries = self.start(streams, availableNow=True)
         try:
             for query in queries:
@@ -86,10 +88,10 @@ class StreamJob(ABC):
         return self.result()
 
 
-def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    return reader.parquet(str(folder))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(ddl(TABLES[table])).options(**limit).parquet(str(folder))
 
 
 def each_batch(changes: DataFrame, table: BatchedTable, store: Callable[[int, DataFrame], None]) -> DataStreamWriter:

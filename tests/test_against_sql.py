@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives exactly that result, on sample, awkward and empty tables."""
 
 import inspect
+from functools import partial
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -8,6 +9,7 @@ import pytest
 
 from fallow import plans, streaming
 from fallow.plans import audit, audit_sql, notices, notices_sql
+from fallow.session import run_together
 from tests.helpers import assert_matches_sql
 
 
@@ -26,18 +28,31 @@ def jobs_with_sql() -> list:
     return pairs
 
 
-@pytest.mark.parametrize(("job", "sql"), jobs_with_sql(), scope="module")
-def test_job_matches_its_sql(spark, any_dir, job, sql):
-    assert_matches_sql(job(spark, any_dir), any_dir, sql)
+@pytest.fixture
+def check(spark, sample_dir, awkward_dir, empty_dir):
+    """Compare a job with its SQL on the three sources at once."""
 
+    def on_all_sources(job, sql: str, free_columns: tuple[str, ...] = ()) -> None:
+        def on(folder: str) -> None:
+            assert_matches_sql(job(spark, folder).drop(*free_columns), folder, sql)
 
-@pytest.mark.parametrize(
-    ("job", "sql", "free_columns"),
-    [
-        pytest.param(audit.stage_audit, audit_sql.STAGE_MEMBERS, ["detail"], id="stage_audit"),
-        pytest.param(notices.desk_notices, notices_sql.DESK_ENVELOPES, ["notice_id", "body"], id="desk"),
-        pytest.param(notices.contact_notices, notices_sql.CONTACT_ENVELOPES, ["notice_id", "body"], id="contact"),
-    ],
-)
-def test_job_matches_its_sql_but_for_free_text(spark, any_dir, job, sql, free_columns):
-    assert_matches_sql(job(spark, any_dir).drop(*free_columns), any_dir, sql)
+        run_together(spark, *(partial(on, folder) for folder in (sample_dir, awkward_dir, empty_dir)))
+
+    return on_all_sources
+
+
+@pytest.mark.parametrize(("job", "sql"), jobs_with_sql())
+def test_job_matches_its_sql(check, job, sql):
+    check(job, sql)
+
+
+def test_the_audit_holds_the_members_of_each_stage(check):
+    check(audit.stage_audit, audit_sql.STAGE_MEMBERS, ("detail",))
+
+
+def test_desk_notices_have_the_right_envelopes(check):
+    check(notices.desk_notices, notices_sql.DESK_ENVELOPES, ("notice_id", "body"))
+
+
+def test_contact_notices_have_the_right_envelopes(check):
+    check(notices.contact_notices, notices_sql.CONTACT_ENVELOPES, ("notice_id", "body"))

@@ -1,11 +1,12 @@
 """The sketches stay within their error bounds, and what they keep exact is exact."""
 
+from datetime import date
 from math import ceil
 
 import pytest
 
 from fallow.plans import estimates, estimates_sql
-from tests.helpers import files_in, rows_of, sql_rows
+from tests.helpers import at, files_in, frame, rows_of, sql_rows
 
 
 def assert_close(estimated: list[tuple], exact: list[tuple]) -> None:
@@ -31,6 +32,15 @@ def test_users_over_rolling_spans(spark, folder):
     assert_close(rows_of(estimates.approx_rolling_users(spark, folder)), exact)
 
 
+def test_a_new_month_is_added_without_the_old_logs(spark, tmp_path):
+    def load(day: str, users: range) -> list[tuple]:
+        logins = frame(spark, "logins", [("a", at(day), None, user) for user in users])
+        return rows_of(estimates.approx_rolling_users(spark, {"logins": logins}, out_dir=tmp_path))
+
+    load("2024-05-31", range(10))
+    assert load("2024-06-01", range(5, 20)) == [("a", date(2024, 5, 1), 1, 10), ("a", date(2024, 6, 1), 2, 20)]
+
+
 def test_the_screen_accuses_no_used_service_and_misses_few(spark, folder):
     unused = sql_rows(folder, estimates_sql.EXACT_UNUSED)
     reported = rows_of(estimates.approx_unused_screen(spark, folder))

@@ -56,6 +56,11 @@ def test_set_operations_look_at_keys_alone(spark):
     assert rows_of(keyed.union_by_key(left, right, "key").where("key > 1")) == [(2, 20, None), (3, None, "c")]
 
 
+@pytest.mark.parametrize(("left", "right"), [("7", "7L"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")])
+def test_a_lookup_matches_equal_keys_that_are_stored_differently(spark, left, right):
+    assert keyed.lookup(spark.sql(f"SELECT {left} AS key"), spark.sql(f"SELECT {right} AS key"), "key").count() == 1
+
+
 def test_a_pivot_joins_repeats_and_tells_null_from_empty(spark):
     values = {"a": ["y", "x", "y", None, ""], "it's\\": [""], "c": [None], "unlisted": ["1", "2"]}
     rows = frame(spark, "entity_attributes", [(1, 0, key, value) for key in values for value in values[key]])

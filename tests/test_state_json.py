@@ -75,6 +75,12 @@ def test_files_on_disk_are_read_whole_and_removable_wins(spark, tmp_path):
     assert rows_of(ledger_from_json(files)) == [(7, "pending", date(2024, 7, 15)), (9, "removable", None)]
 
 
+def test_a_missing_file_is_empty_state_and_an_emptied_one_is_unreadable(spark, tmp_path):
+    (tmp_path / "pending.json").touch()
+    files = read_state_files(spark, tmp_path / "pending.json", tmp_path / "removable.json")
+    assert rows_of(check_state_files(files), "file_kind", "problem") == [("pending", "unreadable_file")]
+
+
 def test_an_export_reports_missing_deadlines_and_replaces_the_one_before(spark, tmp_path):
     def export(*entries) -> list[tuple]:
         state_export(spark, {"warning_ledger": frame(spark, "warning_ledger", entries)}, tmp_path)
