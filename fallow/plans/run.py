@@ -23,6 +23,7 @@ from fallow.sources.snapshots import (
     ledger_snapshot,
     load_ledger,
     read_outbox,
+    run_before,
     run_folder,
     save_ledger,
     write_outbox,
@@ -69,12 +70,20 @@ class ExpiryRun:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        """The stored assessment of each entity, with its ledger entry before and after the run."""
+        """The stored assessment of each entity, with its ledger entry before and after the run.
+
+        ``premises`` records the policy and the run before. Decisions made on other premises are not reused.
+        """
+        premises = f"{self.policy!r} after the run at {run_before(self.spark, self.ledger_dir, self.policy.as_of)}"
         if is_published(self.spark, self.report_dir, "decisions"):
-            return read_published(self.spark, self.report_dir, "decisions")
+            stored = read_published(self.spark, self.report_dir, "decisions")
+            any_row = stored.select("premises").first()
+            if any_row and any_row.premises != premises:
+                raise ValueError(f"this run time was already decided on other premises: {any_row.premises}")
+            return stored
         assessed = assessment(self.spark, self.tables, self.policy)
         advanced = advance_ledger(self.earlier_ledger(), assessed, self.policy, F.col("contactable"))
-        return publish(advanced, self.report_dir, "decisions")
+        return publish(advanced.withColumn("premises", F.lit(premises)), self.report_dir, "decisions")
 
     def is_finished(self) -> bool:
         """Whether this run has made its decisions and saved its ledger."""

@@ -13,7 +13,7 @@ from fallow.policy import DEFAULT_POLICY, DISPLAY_NAME_KEY, Policy
 from fallow.sources.exports import export_keys
 from fallow.sources.schemas import LEDGER, empty_frame
 from fallow.sources.scratch import output_folder
-from fallow.sources.snapshots import load_ledger, save_ledger, write_outbox
+from fallow.sources.snapshots import finished_runs, load_ledger, save_ledger, write_outbox
 from fallow.sources.tables import Source, Tables, scan_table
 
 
@@ -189,9 +189,12 @@ def adopt_ledger(
 def starting_ledger(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, out_dir: str | None = None
 ) -> DataFrame:
-    """The ledger that a run in ``out_dir`` starts from: the newest earlier snapshot, else the source's ledger."""
-    opening = Tables(spark, source).optional("warning_ledger")
-    return load_ledger(spark, f"{output_folder(spark, out_dir)}/{LEDGER_FOLDER}", policy.as_of, opening)
+    """The stored ledger that a run starts from; a new state folder first adopts the source's ledger."""
+    out_dir = output_folder(spark, out_dir)
+    ledger_dir = f"{out_dir}/{LEDGER_FOLDER}"
+    if not any(finished_runs(spark, ledger_dir)):
+        adopt_ledger(spark, source, policy, out_dir)
+    return load_ledger(spark, ledger_dir, policy.as_of)
 
 
 def ledger_in_state_files(spark: SparkSession, source: Source) -> DataFrame:

@@ -41,6 +41,11 @@ def finished_runs(spark: SparkSession, path: str) -> Iterator[datetime]:
             yield datetime.fromisoformat(name.removeprefix(RUN_PREFIX).replace("_", "."))
 
 
+def run_before(spark: SparkSession, path: str, as_of: datetime) -> datetime | None:
+    """The time of the newest finished run before ``as_of``."""
+    return next((run_at for run_at in finished_runs(spark, path) if run_at < as_of), None)
+
+
 def ledger_snapshot(spark: SparkSession, path: str, as_of: datetime) -> ReplacedTable:
     """The stored ledger of one run."""
     return ReplacedTable(spark, run_folder(path, as_of), LEDGER)
@@ -51,7 +56,7 @@ def load_ledger(spark: SparkSession, path: str, as_of: datetime, opening: DataFr
 
     Without such a run it is the ``opening`` ledger, or else empty.
     """
-    earlier = next((run_at for run_at in finished_runs(spark, path) if run_at < as_of), None)
+    earlier = run_before(spark, path, as_of)
     if earlier is not None:
         return ledger_snapshot(spark, path, earlier).read()
     return empty_frame(spark, LEDGER) if opening is None else opening.select(*LEDGER)

@@ -97,7 +97,7 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
 def each_batch(changes: DataFrame, table: BatchedTable, store: Callable[[int, DataFrame], None]) -> DataStreamWriter:
     """A sink that calls ``store`` with each micro-batch's id and its new or changed rows.
 
-    ``store`` must read all the rows, and end by applying the batch to ``table``. A batch that the table has
+    ``store`` must read all the rows, and leave its write to ``table`` for last. A batch that the table has
     already is only read through, because Spark saves a query's state as its rows are read.
     """
 

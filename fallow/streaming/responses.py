@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fallow.functions.times import just_after, midnight
 from fallow.operators.activity import activity_summary, dated_logins
-from fallow.operators.keyed import lookup
+from fallow.operators.keyed import lookup, restrict_to_keys
 from fallow.operators.timeline import with_logins_between
 from fallow.session import run_together
+from fallow.sources.scratch import materialize
 from fallow.sources.storage import AppendTable, UpsertTable
 from fallow.sources.tables import Source, Tables
 from fallow.streaming.job import StreamJob, each_batch
@@ -59,8 +60,11 @@ class NoticeResponsesJob(StreamJob):
             partial(self._visits.append, batch_id, new_visits),
             partial(self._messages.append, batch_id, new_messages),
         )
-        visits = self._visits.read().distinct()
-        answers = with_logins_between(self._affected(batch_id), visits, just_after("sent_at"), midnight("deadline"))
+        affected = materialize(self._affected(batch_id))
+        if affected.isEmpty():
+            return
+        visits = restrict_to_keys(self._visits.read(), affected, "entity_name").distinct()
+        answers = with_logins_between(affected, visits, just_after("sent_at"), midnight("deadline"))
         renames = {"login_count": "answer_count", "first_login_at": "first_answer_at"}
         self._table.upsert(batch_id, answers.withColumnsRenamed(renames))
 

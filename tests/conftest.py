@@ -12,6 +12,9 @@ from tests.awkward import awkward_tables
 from tests.edge_cases import edge_tables
 from tests.helpers import write_tables
 
+# The tests run thousands of tiny stages, for which the JVM's optimising compiler costs more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -89,12 +89,14 @@ def test_a_restart_repeats_its_decisions_although_the_log_has_grown(spark, edge_
     assert rows_of(delivered, "entity_id", "status") == [(n, "sent") for n in CONTACTABLE]
 
 
-def test_a_finished_run_is_neither_repeated_nor_preceded(spark, edge_dir, tmp_path):
+def test_a_finished_run_is_not_repeated_preceded_or_reinterpreted(spark, edge_dir, tmp_path):
     first = rows_of(expiry_run(spark, edge_dir, out_dir=tmp_path))
     files = files_in(tmp_path)
     assert rows_of(expiry_run(spark, edge_dir, out_dir=tmp_path)) == first
     with pytest.raises(ValueError, match="already stands at 2024-07-01"):
         expiry_run(spark, edge_dir, DEFAULT_POLICY.at(at("2024-06-01")), tmp_path)
+    with pytest.raises(ValueError, match="other premises"):
+        expiry_run(spark, edge_dir, DEFAULT_POLICY.rechecked(), tmp_path)
     assert files_in(tmp_path) == files
 
 
