@@ -50,7 +50,7 @@ def with_sibling_attribute(rows: DataFrame, siblings: DataFrame) -> DataFrame:
 def count_copies(attributes: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per ``by``, key and value, with its number of ``copies`` and its newest ``created_at``.
 
-    Values are only ever gathered after this step, so any number of copies of a row weighs as much as one.
+    Values are only ever gathered after this step, so any number of copies of a row is shuffled as one.
     """
     distinct = attributes.groupBy(*by, "attr_key", "attr_value")
     return distinct.agg(F.count("*").alias("copies"), F.max("created_at").alias("created_at"))

@@ -14,13 +14,15 @@ We are writing to you as the contact of this entry in the service registry:
 
     %s
 
-It appears to be out of use. We take that to be so when the last login is more than {inactive_days} days
-old, or when {grace_days} days have passed since registration without a first login.
+It appears to be out of use. We take that to be so when the last login is
+more than {inactive_days} days old, or when {grace_days} days have passed since registration
+without a first login.
 
-One login within {notice_days} days, before %s, is enough to keep the entry. Without one it will be
-listed for removal.
+One login within {notice_days} days, before %s, is enough to keep the entry.
+Without one it will be listed for removal.
 
-Replies to this message are not read. Questions are welcome at {desk_address}.
+Replies to this message are not read.
+Questions are welcome at {desk_address}.
 """
 
 

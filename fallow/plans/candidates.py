@@ -7,7 +7,7 @@ from fallow.functions.rules import holds, in_scope, is_never_used, unused_reason
 from fallow.operators.activity import attach_activity, inactive_since, last_activity, visible_logins
 from fallow.operators.attributes import exemptions
 from fallow.operators.contacts import CONTACT_FIELDS, technical_contacts
-from fallow.operators.keyed import except_by_key, flag_keys
+from fallow.operators.keyed import except_by_key
 from fallow.operators.registry import current_revisions, filter_scope, older_than
 from fallow.policy import DEFAULT_POLICY, Policy
 from fallow.sources.tables import Source, Tables
@@ -108,9 +108,11 @@ def assessment(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POL
     tables = Tables(spark, source)
     entities = with_last_login(current_revisions(tables.entities, tables.revisions, "left"), tables, policy)
     contacts = technical_contacts(tables.entities, tables.attributes, policy).drop("revision")
+    exempt = exemptions(tables.entities, tables.attributes, policy).selectExpr("entity_id", "true AS exempt")
     return (
-        flag_keys(entities, exemptions(tables.entities, tables.attributes, policy), "exempt")
+        entities.join(exempt, "entity_id", "left")
         .join(contacts, "entity_id", "left")
+        .fillna({"exempt": False})
         .withColumns({"scoped": holds(in_scope(policy.entity_type, policy.state)), "reason": unused_reason(policy)})
         .withColumn("candidate", F.expr("scoped AND reason IS NOT NULL AND NOT exempt"))
         .withColumn("contactable", F.expr("candidate AND email IS NOT NULL"))

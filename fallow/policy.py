@@ -81,6 +81,8 @@ class Policy:
             raise ValueError("as_of must be a datetime without a time zone, like the times in the tables")
         if min(self.inactive_days, self.notice_days) < 1 or self.grace_days < 0:
             raise ValueError("inactive_days and notice_days must be at least 1, and grace_days at least 0")
+        if not self.contact_slots or len(set(self.contact_slots)) < len(self.contact_slots):
+            raise ValueError("contact_slots must name at least one slot, and none twice")
         if self.promotion not in PROMOTION_RULES:
             raise ValueError(f"promotion must be one of {PROMOTION_RULES}, not {self.promotion!r}")
 

@@ -84,7 +84,13 @@ def test_many_policies_are_judged_in_several_passes(spark, awkward_dir, monkeypa
 
 @pytest.mark.parametrize(
     "settings",
-    [{"as_of": datetime(2024, 7, 1, tzinfo=UTC)}, {"as_of": "2024-07-01"}, {"notice_days": 0}, {"promotion": "soon"}],
+    [
+        {"as_of": datetime(2024, 7, 1, tzinfo=UTC)},
+        {"as_of": "2024-07-01"},
+        {"notice_days": 0},
+        {"contact_slots": ()},
+        {"promotion": "soon"},
+    ],
 )
 def test_bad_policies_are_refused(settings):
     with pytest.raises(ValueError):
