@@ -4,11 +4,11 @@ import inspect
 import logging
 import sys
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fallow.catalog import JOBS, TOPICS
 from fallow.functions.times import NEXT_INSTANT
@@ -18,6 +18,7 @@ from fallow.plans.ledger import promote_stored_ledger
 from fallow.plans.login_log import ActivityTable
 from fallow.plans.registry import StateHistory
 from fallow.plans.run import LEDGER_FOLDER, ExpiryRun, JsonStateRun, deliver_finished_runs, ledger_changes
+from fallow.plans.state import QUARANTINE
 from fallow.policy import RECIPIENT_MODES, MailSettings, Policy
 from fallow.session import build_session
 from fallow.settings import Settings
@@ -60,7 +61,7 @@ def _tables(spark: SparkSession, options: Namespace) -> Tables:
     return tables
 
 
-def _arguments(job: object, spark: SparkSession, options: Namespace) -> dict:
+def _arguments(job: Callable, spark: SparkSession, options: Namespace) -> dict:
     """Those of source, policy and output folder that a job takes."""
     offered = {
         "source": lambda: _tables(spark, options),
@@ -70,6 +71,10 @@ def _arguments(job: object, spark: SparkSession, options: Namespace) -> dict:
     return {name: value() for name, value in offered.items() if name in inspect.signature(job).parameters}
 
 
+def _show_counts(rows: DataFrame, *by: str) -> None:
+    rows.groupBy(*by).count().orderBy(*by).show()
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     tables, policy, kind = _tables(spark, options), _policy(options), ExpiryRun
     if options.activity_dir:
@@ -81,12 +86,14 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     run = kind(spark, tables, policy, options.state_dir)
     changes = ledger_changes(run.execute())
     read_published(spark, run.report_dir, "stage_counts").show()
-    changes.groupBy("transition").count().orderBy("transition").show()
+    _show_counts(changes, "transition")
+    if options.json_state:
+        _show_counts(read_published(spark, run.report_dir, QUARANTINE), "problem")
 
 
 def _promote(spark: SparkSession, options: Namespace) -> None:
     ledger = promote_stored_ledger(spark, f"{options.state_dir}/{LEDGER_FOLDER}", _policy(options))
-    ledger.groupBy("status", "promoted").count().orderBy("status", "promoted").show()
+    _show_counts(ledger, "status", "promoted")
 
 
 def _deliver(spark: SparkSession, options: Namespace) -> None:
@@ -95,7 +102,7 @@ def _deliver(spark: SparkSession, options: Namespace) -> None:
     if transport is None:
         raise ValueError("give --pickup-dir, or an [smtp] section in the settings")
     receipts = deliver_finished_runs(spark, options.state_dir, transport, options.connections)
-    receipts.groupBy("status").count().orderBy("status").show()
+    _show_counts(receipts, "status")
 
 
 def _job(spark: SparkSession, options: Namespace) -> None:
@@ -152,7 +159,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fallow", description="Find, warn and retire unused services in a registry.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action: object, parents: list[ArgumentParser], summary: str) -> ArgumentParser:
+    def command(name: str, action: Callable | None, parents: list[ArgumentParser], summary: str) -> ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=summary, description=summary, allow_abbrev=False)
         added.set_defaults(action=action)
         return added

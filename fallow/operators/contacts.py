@@ -66,6 +66,22 @@ def sort_contacts(contacts: DataFrame) -> DataFrame:
     return contacts.orderBy(*DIRECTORY_ORDER)
 
 
+def _slots_of(gathered: DataFrame, owner: Sequence[str], slots: Sequence[int]) -> DataFrame:
+    """Spread each owner's gathered attributes over one row per slot, each with the owner's display name."""
+
+    def with_keys(slot: int) -> str:
+        keys = ", ".join(map(sql_text, contact_keys([slot])))
+        return f"struct({slot:d} AS slot, array({keys}) AS keys)"
+
+    return gathered.selectExpr(*owner, "entries", f"inline(array({', '.join(map(with_keys, slots))}))").selectExpr(
+        *owner,
+        "slot",
+        *(f"{joined_value(f'keys[{place}]')} AS {name}" for place, name in enumerate(CONTACT_FIELDS)),
+        "array_max(filter(entries, entry -> array_contains(keys, entry.attr_key)).created_at) AS last_updated",
+        f"{joined_value(sql_text(DISPLAY_NAME_KEY))} AS display_name",
+    )
+
+
 def technical_contacts(
     entities: DataFrame, attributes: DataFrame, policy: Policy, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -76,21 +92,7 @@ def technical_contacts(
     """
     keys, owner = [DISPLAY_NAME_KEY, *contact_keys(policy.contact_slots)], ["entity_id", "revision", *carry]
     rows = current_attributes(entities, select_attributes(attributes, keys), carry)
-    slot_keys = ", ".join(
-        f"struct({slot:d} AS slot, array({', '.join(map(sql_text, contact_keys([slot])))}) AS keys)"
-        for slot in policy.contact_slots
-    )
-    slots = (
-        gather_attributes(rows, owner, keys)
-        .selectExpr(*owner, "entries", f"inline(array({slot_keys}))")
-        .selectExpr(
-            *owner,
-            "slot",
-            *(f"{joined_value(f'keys[{place}]')} AS {name}" for place, name in enumerate(CONTACT_FIELDS)),
-            "array_max(filter(entries, entry -> array_contains(keys, entry.attr_key)).created_at) AS last_updated",
-            f"{joined_value(sql_text(DISPLAY_NAME_KEY))} AS display_name",
-        )
-    )
+    slots = _slots_of(gather_attributes(rows, owner, keys), owner, policy.contact_slots)
     return first_contact(usable_contacts(slots, policy.contact_type), owner)
 
 

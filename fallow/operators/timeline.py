@@ -85,7 +85,7 @@ def _totals_around(
             MEASURES[name].aggregate(name).over(frames[side]).alias(f"{prefix}{side}_{name}") for side, name in sides
         ]
 
-    line = _timeline(logins, probes, keys, measures).withColumn("_block", hour_block("_at"))
+    line = materialize(_timeline(logins, probes, keys, measures)).withColumn("_block", hour_block("_at"))
     block = ["_block", *keys]
     own_block = line.select(*block, "_at", "_probed", *running(block, "_at", "_near_", after_includes_row=True))
     other_blocks = (

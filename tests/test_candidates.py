@@ -65,6 +65,16 @@ def test_single_pass_equals_set_algebra_and_assessment(spark, awkward_dir):
     assert direct == rows_of(assessment(spark, awkward_dir).where("candidate"), "entity_id")
 
 
+def test_row_order_partitioning_and_repeated_logins_change_nothing(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    shuffled = tables.replacing(
+        entity_attributes=tables.attributes.repartition(5).sortWithinPartitions("attr_value", ascending=False),
+        revisions=tables.revisions.repartition(3),
+        logins=tables.logins.union(tables.logins).repartition(7),
+    )
+    assert rows_of(candidate_contacts(spark, shuffled)) == rows_of(candidate_contacts(spark, tables))
+
+
 def test_a_table_of_last_logins_can_stand_in_for_the_log(spark, edge_dir):
     tables = Tables(spark, edge_dir)
     assert reasons(spark, tables.replacing(logins=as_log(last_activity(tables.logins)))) == DEFAULT_REASONS

@@ -39,13 +39,14 @@ def test_from_the_first_run_to_the_removal_queue(spark, edge_dir, tmp_path, caps
     assert rows_of(queue, "entity_id", "advice") == [(n, "remove") for n in CONTACTABLE]
 
 
-def test_a_run_from_json_files_and_a_table_of_last_logins(spark, edge_dir, tmp_path):
+def test_a_run_from_json_files_and_a_table_of_last_logins(spark, edge_dir, tmp_path, capsys):
     pending, removable, activity = tmp_path / "pending.json", tmp_path / "removable.json", tmp_path / "activity"
-    pending.write_text('{"1":"01-07-2024"}')
+    pending.write_text('{"1":"01-07-2024","x":"01-07-2024"}')
     removable.write_text("[]")
     fallow("merge activity", source=edge_dir, batch_id="history", table_dir=activity)
     command = f"run --json-state {pending} {removable}"
     fallow(command, source=edge_dir, state_dir=tmp_path, activity_dir=activity, as_of="2024-07-01")
+    assert "bad_id|    1" in capsys.readouterr().out
     ledger = load_ledger(spark, tmp_path / "ledger", at("2024-07-02"))
     assert rows_of(ledger, "entity_id", "status") == [(1, "removable"), *((n, "pending") for n in CONTACTABLE[1:])]
 
