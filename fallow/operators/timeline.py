@@ -18,8 +18,8 @@ from fallow.operators.activity import logins_within
 from fallow.operators.keyed import lookup
 from fallow.sources.scratch import materialize
 
-# A login is compared with at most this many spans.
-MAX_JOINED_SPANS = 500
+# A login is joined to at most this many spans.
+MAX_JOINED_SPANS = 64
 
 
 class Measure(NamedTuple):

@@ -31,6 +31,9 @@ from fallow.sources.tables import Source, Tables
 ACTIVE = "active"
 IN_GRACE = "in_grace"
 
+# An entity's revisions do not overlap, so a login passes through only one however many it is compared with.
+MAX_JOINED_REVISIONS = 500
+
 
 def dormancy_trend(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, months: int = 31) -> DataFrame:
     """How many of today's services were active, stale, never used or in grace at the start of each month.
@@ -177,7 +180,7 @@ def logins_by_revision(spark: SparkSession, source: Source) -> DataFrame:
         *starts.columns, "entity_name", F.coalesce("following.revised_at", moment(datetime.max)).alias("until")
     )
     return (
-        with_logins_between(terms, tables.logins, "revised_at", "until")
+        with_logins_between(terms, tables.logins, "revised_at", "until", MAX_JOINED_REVISIONS)
         .where("login_count > 0")
         .select("entity_id", "revision", "state", "login_count", "first_login_at", "last_login_at")
     )

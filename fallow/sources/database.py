@@ -31,7 +31,8 @@ class Database:
         tables: The database's name for each table, such as ``{"logins": "audit.login_log"}``. Tables
             may lie in different schemas. Unlisted tables keep their names.
         columns: Per table, the database's name for each column that is called differently there.
-        connections: How many slices of one table are read at a time.
+        connections: How many slices of one table are read at a time. Index the :data:`SLICE_COLUMNS`, or
+            each slice scans the whole table.
         options: Further options for Spark's JDBC reader.
     """
 
