@@ -8,18 +8,23 @@ from fallow.sources.scratch import materialize
 # Keys are ids and digests, so this many take less than 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, release the shuffles that led to them, and read them back."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def store_keys(keys: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fallow.llm.arrays import SLICE_BYTES
 from fallow.llm.byte_bpe import ByteBpe, decode_documents, encode_documents, ids_as_bytes
 from fallow.llm.exact_dedup import find_exact_duplicates, without_whitespace
+from fallow.llm.jaccard import similarity_groups
 from fallow.llm.language import LanguageModel, identify_languages, learn_languages
 from fallow.llm.license_templates import FAMILY_PHRASES, STANDARD_TEMPLATES
 from fallow.llm.licenses import scan_licenses
@@ -141,3 +142,8 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     vectors = read_table(spark, source, "embeddings").select("vec_id", vector)
     hits = search_top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
     return hits.withColumnRenamed("match_id", "vec_id")
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, linked at a Jaccard similarity of 0.8 or more."""
+    return similarity_groups(read_table(spark, source, "documents"))
