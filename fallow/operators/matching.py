@@ -1,6 +1,11 @@
-"""Finding each entity's best match among others, exactly, without forming pairs."""
+"""Finding each entity's best match among others, exactly, without forming pairs.
 
-from collections.abc import Mapping
+A *circle* is a set of entities that share some tokens. It is named by a digest of its members, so all the tokens,
+and all the combinations of tokens, that the same entities share are one circle.
+"""
+
+from collections.abc import Mapping, Sequence
+from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +17,38 @@ from fallow.sources.scratch import materialize
 Facets = Mapping[str, Mapping[str, float]]
 
 
-def _telling_tokens(tokens: DataFrame) -> DataFrame:
-    """The distinct tokens that occur on both sides; no other can add to a score."""
-    stored = materialize(tokens)
-    sides = stored.groupBy("kind", "token").agg(F.expr("bool_or(seeking) AND bool_or(NOT seeking) AS on_both"))
-    return materialize(lookup(stored, sides.where("on_both"), ["kind", "token"], "left_semi").distinct())
+def _circles(rows: DataFrame, about: Sequence[str], shared: Sequence[str]) -> DataFrame:
+    """Replace the ``shared`` columns of distinct rows by a ``circle``, and keep the circles that have both sides."""
+    key = [*about, *shared]
+    sums = (F.bit_xor(F.xxhash64(F.lit(seed), "entity_id")) for seed in range(2))
+    circles = rows.groupBy(*key).agg(
+        F.array(F.count("*"), *sums).alias("digest"), F.expr("bool_or(seeking) AND bool_or(NOT seeking) AS on_both")
+    )
+    members = lookup(rows, circles.where("on_both"), key)
+    return members.selectExpr("entity_id", "seeking", *about, "digest AS circle").distinct()
+
 
+def _shared_evidence(tokens: DataFrame, facets: Facets, min_score: float) -> DataFrame:
+    """``entity_id, seeking, kinds, doubt, circle`` for the circles whose tokens, one per facet, reach the score.
 
-def _signatures(tokens: DataFrame, facets: Facets) -> DataFrame:
-    """``entity_id, seeking, signature, score`` for every choice of one token or none in each facet."""
-    entities = tokens.select("entity_id", "seeking").distinct()
-    chosen, doubt = entities, F.lit(1.0)
+    Circles are narrowed by one facet at a time. One that loses a side, or can no longer reach the score, goes at once.
+    """
+    by_kind = materialize(_circles(materialize(tokens.distinct()), ["kind"], ["token"]))
+    found, untried = None, dict(facets)
     for facet, weights in facets.items():
-        offers = tokens.where(F.col("kind").isin(*weights)).select("entity_id", F.struct("kind", "token").alias(facet))
-        chosen = chosen.join(offers.unionByName(entities.select("entity_id"), allowMissingColumns=True), "entity_id")
-        by_kind = (F.when(F.col(facet)["kind"] == kind, 1 - weight) for kind, weight in weights.items())
-        doubt *= F.coalesce(*by_kind, F.lit(1.0))
-    signature = F.array_compact(F.array(*facets))
-    return chosen.select("entity_id", "seeking", signature.alias("signature"), F.round(1 - doubt, 6).alias("score"))
+        doubt = F.coalesce(*(F.when(F.col("kind") == kind, 1 - weight) for kind, weight in weights.items()))
+        offers = by_kind.where(F.col("kind").isin(*weights))
+        circles = offers.select("entity_id", "seeking", F.array("kind").alias("kinds"), doubt.alias("doubt"), "circle")
+        if found is not None:
+            narrowed = lookup(found, offers.selectExpr("entity_id", "kind", "circle AS other"), "entity_id")
+            narrowed = narrowed.withColumns(
+                {"kinds": F.array_append("kinds", F.col("kind")), "doubt": F.col("doubt") * doubt}
+            )
+            circles = circles.union(found).union(_circles(narrowed, ["kinds", "doubt"], ["circle", "other"]))
+        del untried[facet]
+        least_further_doubt = prod(1 - max(weights.values()) for weights in untried.values())
+        found = materialize(circles.where(F.round(1 - F.col("doubt") * least_further_doubt, 6) >= min_score))
+    return found
 
 
 def best_matches(tokens: DataFrame, facets: Facets, min_score: float) -> DataFrame:
@@ -39,13 +58,12 @@ def best_matches(tokens: DataFrame, facets: Facets, min_score: float) -> DataFra
     ``1 - product(1 - weight)`` over the strongest kind of each facet in which they share a token. Ties go
     to the lowest id.
 
-    Two entities have a signature in common exactly if they share all its tokens. The other side is reduced
-    to its lowest id per signature before the join, so a token that very many entities have costs one row
-    for each of them.
+    The other side is reduced to its lowest id per circle before the join, so a token that very many entities
+    have costs one row for each of them.
     """
-    signatures = materialize(_signatures(_telling_tokens(tokens), facets).where(F.col("score") >= min_score))
-    partners = signatures.where("NOT seeking").groupBy("signature").agg(F.min("entity_id").alias("match_id"))
-    found = lookup(signatures.where("seeking"), partners, "signature").select(
-        "entity_id", "match_id", "score", F.array_join("signature.kind", ",").alias("evidence")
+    circles = _shared_evidence(tokens, facets, min_score)
+    partners = circles.where("NOT seeking").groupBy("circle").agg(F.min("entity_id").alias("match_id"))
+    found = lookup(circles.where("seeking"), partners, "circle").selectExpr(
+        "entity_id", "match_id", "round(1 - doubt, 6) AS score", "array_join(kinds, ',') AS evidence"
     )
     return one_per_key(found, "entity_id", F.struct(-F.col("score"), "match_id"))

@@ -1,88 +1,99 @@
 """Shortest paths between entities that are linked by sharing a token.
 
-A search front has one row per ``entity_id`` and token. Its ``source_id`` is set for the entities that were
-reached last and null for those still waiting; entities reached earlier are no longer part of it.
+Entities and tokens are the nodes of one weighted graph. An arc ``node, other, length`` says that ``node`` can be
+reached from ``other``. An arc with a ``source_id`` comes straight from that source, and has its own node as ``other``.
+
+Each pass takes nodes out of the graph and hands their arcs on to their neighbours, as in contraction hierarchies
+(Geisberger and others, WEA 2008). The nodes nearest to the sources go, as in Dijkstra's search, and so does a share of
+all nodes with few neighbours. So a chain shrinks by a constant factor in every pass, and entities with the same
+tokens fall together into one arc, however large the crowd around them is.
 """
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.operators.graph import with_group_ids
-from fallow.operators.keyed import lookup
+from fallow.operators.keyed import except_by_key, lookup, restrict_to_keys
 from fallow.sources.scratch import ScratchSeries, materialize
 
-PASSES_BEFORE_SPLIT = 6
-MAX_LOCAL_LINKS = 100_000
-
-
-def _advance(front: DataFrame, token: str) -> DataFrame:
-    """The front one link further on. A token passes on only its lowest source, however many hold it."""
-    offers = front.where("source_id IS NOT NULL").groupBy(token).agg(F.min("source_id").alias("source_id"))
-    waiting = front.where("source_id IS NULL").select("entity_id", token)
-    reached = lookup(waiting, offers, token).groupBy("entity_id").agg(F.min("source_id").alias("source_id"))
-    return lookup(waiting, reached, "entity_id", "left")
-
-
-def _split_by_size(front: DataFrame, token: str, max_links: int) -> tuple[DataFrame, DataFrame]:
-    """The front's connected parts of up to ``max_links`` rows, and the larger ones. Unreachable parts are dropped."""
-    linked = with_group_ids(front, token)
-    parts = linked.groupBy("group_id").agg(F.count("*").alias("links"), F.count("source_id").alias("entrances"))
-    sized = lookup(linked, parts.where("entrances > 0"), "group_id")
-    return sized.where(F.col("links") <= max_links), sized.where(F.col("links") > max_links)
-
-
-def _finish_in_tasks(parts: DataFrame, token: str, hops_so_far: int) -> DataFrame:
-    """Run the search to its end within each small part."""
-
-    def search(part: pa.Table) -> pa.Table:
-        tokens_of, holders, reached = defaultdict(list), defaultdict(list), {}
-        for link in part.to_pylist():
-            tokens_of[link["entity_id"]].append(link[token])
-            holders[link[token]].append(link["entity_id"])
-            if link["source_id"] is not None:
-                reached[link["entity_id"]] = (hops_so_far, link["source_id"])
-        # The queue stays ordered by hops and then source, so the first offer that an entity gets is its best.
-        queue, entrances = sorted(reached, key=reached.get), len(reached)
-        for entity in queue:
-            hops, source = reached[entity]
-            for other in (holder for shared in tokens_of[entity] for holder in holders.pop(shared, ())):
-                if other not in reached:
-                    reached[other] = (hops + 1, source)
-                    queue.append(other)
-        schema = pa.schema({"entity_id": pa.int64(), "hops": pa.int32(), "source_id": pa.int64()})
-        routes = [dict(zip(schema.names, (entity, *reached[entity]))) for entity in queue[entrances:]]
-        return pa.Table.from_pylist(routes, schema)
-
-    return parts.groupBy("group_id").applyInArrow(search, "entity_id bigint, hops int, source_id bigint")
-
-
-def nearest_sources(
-    links: DataFrame,
-    token: str,
-    sources: DataFrame,
-    passes_before_split: int = PASSES_BEFORE_SPLIT,
-    max_local_links: int = MAX_LOCAL_LINKS,
-) -> DataFrame:
+# A node with at most this many neighbours can be replaced by arcs between them, without the graph growing much.
+FEW_NEIGHBOURS = 4
+
+
+def _opening_arcs(links: DataFrame, token: str, sources: DataFrame) -> DataFrame:
+    """Arcs of length 1 from the sources to their tokens, and both ways between the other entities and theirs."""
+    no_token, no_entity = F.lit(None).cast(links.schema[token].dataType), F.lit(None).cast("bigint")
+    entity = F.struct("entity_id", no_token.alias("token"))
+    shared = F.struct(no_entity.alias("entity_id"), F.col(token).alias("token"))
+    offers = restrict_to_keys(links, sources).groupBy(token).agg(F.min("entity_id").alias("source_id"))
+    both_ways = (F.struct(a.alias("node"), b.alias("other")) for a, b in ((entity, shared), (shared, entity)))
+    between = except_by_key(links, sources).select(F.inline(F.array(*both_ways)), no_entity.alias("source_id"))
+    return between.union(offers.select(shared, shared, "source_id")).withColumn("length", F.lit(1))
+
+
+def _leaving(arcs: DataFrame, nearest: int, seed: int) -> DataFrame:
+    """``node, ways``: the nodes that go in this pass, with the arcs by which their shortest path may come.
+
+    No such arc comes from another node that goes, since of two neighbours only that of the lower rank does.
+    """
+    settled = F.count_if(F.col("source_id").isNotNull() & (F.col("length") == nearest)) > 0
+    nodes = arcs.groupBy("node").agg(settled.alias("settled"), F.count_if(F.isnull("source_id")).alias("neighbours"))
+    rank = F.struct(~F.col("settled"), F.isnull("node.entity_id"), F.xxhash64("node", F.lit(seed)))
+    ranked = nodes.where(f"settled OR neighbours <= {FEW_NEIGHBOURS}").select("node", "settled", rank.alias("rank"))
+    ways = lookup(arcs, ranked, "node").where("source_id IS NOT NULL OR NOT settled")
+    return (
+        lookup(ways, ranked.selectExpr("node AS other", "rank AS rival"), "other", "left")
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("other", "length", "source_id")).alias("ways"),
+            F.expr("bool_and(source_id IS NOT NULL OR rival IS NULL OR rank < rival)").alias("goes"),
+        )
+        .where("goes")
+        .drop("goes")
+    )
+
+
+def _bypass(arcs: DataFrame, leaving: DataFrame) -> DataFrame:
+    """The graph without the leaving nodes, in which all distances are the same."""
+    staying = lookup(except_by_key(arcs, leaving, "node"), leaving.withColumnRenamed("node", "other"), "other", "left")
+    extended = staying.withColumn("way", F.explode_outer("ways")).selectExpr(
+        "node",
+        "IF(way.source_id IS NULL, coalesce(way.other, other), node) AS other",
+        "length + coalesce(way.length, 0) AS length",
+        "coalesce(way.source_id, source_id) AS source_id",
+    )
+    useful = extended.where("source_id IS NOT NULL OR other <> node")
+    best = useful.groupBy("node", "other").agg(F.min(F.struct("length", "source_id")).alias("best"))
+    return best.select("node", "other", "best.*")
+
+
+def _routes(left: DataFrame, known: DataFrame) -> DataFrame:
+    """``node, route`` for the reachable nodes that left in one pass, given those of all that left later."""
+    ways = lookup(left.select("node", F.inline("ways")), known.withColumnRenamed("node", "other"), "other", "left")
+    whole = ways.selectExpr(
+        "node", "length + coalesce(route.length, 0) AS length", "coalesce(source_id, route.source_id) AS source_id"
+    )
+    best = F.min(F.struct("length", "source_id")).alias("route")
+    return whole.where("source_id IS NOT NULL").groupBy("node").agg(best)
+
+
+def nearest_sources(links: DataFrame, token: str, sources: DataFrame) -> DataFrame:
     """``entity_id, hops, source_id`` for the other entities that some chain of links connects to ``sources``.
 
-    ``source_id`` is the lowest among the nearest sources. The search spreads from all sources at once, one
-    link per pass and without a limit. A long thin chain would need a pass for each of its links. So a search
-    that is still going after a few passes splits what is left into connected parts, finishes each small part
-    inside a task, and goes on pass by pass with the large ones.
+    ``source_id`` is the lowest among the nearest sources. There is no limit on the number of hops.
     """
-    fronts, finished_apart = ScratchSeries(links.sparkSession), None
-    origins = sources.select("entity_id", F.col("entity_id").alias("source_id"))
-    front = materialize(lookup(links, origins, "entity_id", "left"))
-    for hops in count(1):
-        front = fronts.add(_advance(front, token).withColumn("hops", F.lit(hops)))
-        if front.where("source_id IS NOT NULL").isEmpty():
+    arcs, passes = materialize(_opening_arcs(materialize(links), token, sources)), []
+    for seed in count():
+        nearest = arcs.where("source_id IS NOT NULL").agg(F.min("length")).first()[0]
+        if nearest is None:
             break
-        if hops == passes_before_split:
-            small_parts, front = _split_by_size(front, token, max_local_links)
-            finished_apart = _finish_in_tasks(small_parts, token, hops)
-    routes = fronts.read().where("source_id IS NOT NULL").select("entity_id", "hops", "source_id").distinct()
-    return routes if finished_apart is None else routes.unionByName(finished_apart)
+        passes.append(materialize(_leaving(arcs, nearest, seed)))
+        arcs = materialize(_bypass(arcs, passes[-1]))
+    found = ScratchSeries(links.sparkSession)
+    known = arcs.select("node", F.struct("length", "source_id").alias("route")).limit(0)
+    for left in reversed(passes):
+        found.add(_routes(left, known))
+        known = found.read()
+    reached = known.where("node.entity_id IS NOT NULL")
+    return reached.selectExpr("node.entity_id", "CAST(route.length DIV 2 AS int) AS hops", "route.source_id")

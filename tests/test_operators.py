@@ -10,18 +10,20 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from fallow.operators import bloom, graph, keyed, ordered, timeline
+from fallow.operators import bloom, graph, keyed, matching, ordered, paths, timeline
 from fallow.operators.activity import activity_summary
 from fallow.operators.attributes import pivot_attributes
 from fallow.operators.gaps import login_gaps
 from fallow.operators.matching import best_matches
 from fallow.operators.paths import nearest_sources
+from fallow.sources.scratch import materialize
 from fallow.sources.tables import Tables
 from tests.awkward import BUSY_NAME
 from tests.helpers import frame, in_order, rows_of
 
 PAIRS = {"key": "bigint", "value": "bigint"}
 LINKS = {"entity_id": "bigint", "token": "string"}
+TOKENS = {"entity_id": "bigint", "seeking": "boolean", "kind": "string", "token": "string"}
 SPANS = {"entity_name": "string", "start": "timestamp_ntz", "end": "timestamp_ntz"}
 
 
@@ -157,19 +159,51 @@ def test_groups_follow_chains_of_any_length(spark):
     assert rows_of(grouped) == [(entity, token, group_of[entity]) for entity, token in links]
 
 
-@pytest.mark.parametrize(("chain_length", "max_local_links"), [(300, 10_000), (24, 12)], ids=["in tasks", "mixed"])
-def test_the_nearest_source_is_found_and_ties_go_to_the_lowest(spark, chain_length, max_local_links):
-    links = tangled_links(chain_length)
+def test_the_nearest_source_is_found_and_ties_go_to_the_lowest(spark):
+    mesh = Random(9)
+    links = tangled_links(60) + sorted({(n, f"t{mesh.randrange(25)}") for n in range(6000, 6030) for _ in range(n % 7)})
     sources = {entity for entity, token in links if token in ("chain0", "chain13", "t3", "t4")}
     nearest = {}
     for source in sources:
         for entity, hops in distances_from(source, links).items():
             nearest[entity] = min(nearest.get(entity, (hops, source)), (hops, source))
     origins = frame(spark, LINKS, zip(sources))
-    found = nearest_sources(frame(spark, LINKS, links), "token", origins, 2, max_local_links)
+    found = nearest_sources(frame(spark, LINKS, links), "token", origins)
     assert rows_of(found) == sorted((entity, *route) for entity, route in nearest.items() if entity not in sources)
 
 
+def counting_rows(monkeypatch, module) -> list[int]:
+    """The number of rows of each intermediate table that a module writes from now on."""
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(module, "materialize", counted)
+    return sizes
+
+
+def test_a_long_chain_into_a_crowd_takes_far_fewer_passes_than_hops(spark, monkeypatch):
+    chain = spark.range(401).selectExpr("id AS entity_id", "explode(array(id, id + 1)) AS token")
+    crowd = spark.range(1000, 102_000).selectExpr("id", "401L")
+    sizes = counting_rows(monkeypatch, paths)
+    found = nearest_sources(chain.union(crowd), "token", chain.where("entity_id = 0"))
+    assert rows_of(found.groupBy("hops").count()) == [*((hops, 1) for hops in range(1, 401)), (401, 101_000)]
+    # Each pass writes two tables, and the crowd is gone after the first.
+    assert len(sizes) < 2 * 25 and max(sizes[3:]) < 1000
+
+
+def test_many_shared_tokens_do_not_multiply(spark, monkeypatch):
+    counts = {"name": 300, "title": 20, "contact": 20, "users": 4}
+    rows = [(n, n == 1, kind, str(token)) for n in (1, 2) for kind, count in counts.items() for token in range(count)]
+    sizes = counting_rows(monkeypatch, matching)
+    matches = best_matches(frame(spark, TOKENS, rows), {kind: {kind: 0.5} for kind in counts}, 0.5)
+    assert rows_of(matches) == [(1, 2, 1 - 0.5**4, "name,title,contact,users")]
+    assert sum(sizes) < 2 * len(rows)
+
+
 def test_the_best_match_equals_that_of_comparing_all_pairs(spark):
     random, facets = Random(6), {"x": {"a": 0.6, "b": 0.45}, "y": {"c": 0.4}, "z": {"d": 0.25}}
     pools = {"a": range(150), "b": range(60), "c": range(20), "d": range(3)}
@@ -186,9 +220,8 @@ def test_the_best_match_equals_that_of_comparing_all_pairs(spark):
             evidence = ",".join(kind for _, kind in strongest_shared(seeker, match))
             expected.append((seeker, match, round(1 - doubt, 6), evidence))
     rows = [(n, n % 2 == 0, kind, str(token)) for n in tokens for kind in pools for token in tokens[n][kind]]
-    columns = {"entity_id": "bigint", "seeking": "boolean", "kind": "string", "token": "string"}
     assert len({row[-1] for row in expected}) > 2
-    assert rows_of(best_matches(frame(spark, columns, rows * 2), facets, 0.5)) == expected
+    assert rows_of(best_matches(frame(spark, TOKENS, rows * 2), facets, 0.5)) == expected
 
 
 def test_a_full_bloom_filter_never_denies_a_member_and_rarely_admits_a_stranger(spark):
