@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fallow.functions.times import Moment, cutoff, day_of, deadline, moment
+from fallow.functions.times import Days, Moment, cutoff, day_of, deadline, moment
 from fallow.policy import EXACT_DAY, Policy
 
 # Why a service is flagged.
@@ -37,17 +37,17 @@ def is_seen(as_of: Moment) -> Column:
     return holds(F.col("last_login_at") < moment(as_of))
 
 
-def is_stale(as_of: Moment, inactive_days: int) -> Column:
+def is_stale(as_of: Moment, inactive_days: Days) -> Column:
     """Whether ``last_login_at`` is more than ``inactive_days`` old."""
     return F.col("last_login_at") < cutoff(as_of, inactive_days)
 
 
-def is_aged(as_of: Moment, grace_days: int) -> Column:
+def is_aged(as_of: Moment, grace_days: Days) -> Column:
     """Whether ``created_at`` is more than ``grace_days`` old."""
     return F.col("created_at") < cutoff(as_of, grace_days)
 
 
-def is_never_used(as_of: Moment, grace_days: int) -> Column:
+def is_never_used(as_of: Moment, grace_days: Days) -> Column:
     """Whether the grace period passed without the entity being seen."""
     return is_aged(as_of, grace_days) & ~is_seen(as_of)
 
@@ -57,7 +57,7 @@ def unused_reason(policy: Policy) -> Column:
     return reason_under(policy.as_of, policy.inactive_days, policy.grace_days)
 
 
-def reason_under(as_of: Moment, inactive_days: int, grace_days: int) -> Column:
+def reason_under(as_of: Moment, inactive_days: Days, grace_days: Days) -> Column:
     """Like :func:`unused_reason` for explicit limits. The grace period does not protect a stale service."""
     return F.when(is_stale(as_of, inactive_days), STALE).when(is_never_used(as_of, grace_days), NEVER_USED)
 

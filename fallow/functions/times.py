@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Moment = datetime | Column | str
+Days = int | Column
 
 # The resolution of timestamps.
 NEXT_INSTANT = timedelta(microseconds=1)
@@ -18,17 +19,17 @@ def moment(value: Moment) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def plus_days(start: Moment, days: int) -> Column:
+def plus_days(start: Moment, days: Days) -> Column:
     """``start`` moved by whole days of 24 hours."""
     return moment(start) + F.make_dt_interval(F.lit(days))
 
 
-def cutoff(as_of: Moment, days: int) -> Column:
+def cutoff(as_of: Moment, days: Days) -> Column:
     """The moment ``days`` days before ``as_of``, at the same time of day."""
     return plus_days(as_of, -days)
 
 
-def deadline(as_of: Moment, days: int) -> Column:
+def deadline(as_of: Moment, days: Days) -> Column:
     """The calendar date ``days`` days after the day of ``as_of``."""
     return F.date_add(day_of(as_of), days)
 

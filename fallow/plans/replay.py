@@ -1,85 +1,68 @@
 """Rebuilding the ledger over the scheduler's calendar, under both promotion rules."""
 
-from collections.abc import Sequence
-from datetime import datetime
-from functools import reduce
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.functions import rules
-from fallow.functions.times import moment
 from fallow.operators.activity import attach_activity, period_lists
 from fallow.operators.contacts import technical_contacts
 from fallow.plans.candidates import warnable_entities
 from fallow.policy import DEFAULT_POLICY, PROMOTION_RULES, Policy
-from fallow.sources.schemas import empty_frame
 from fallow.sources.scratch import materialize, output_folder
 from fallow.sources.storage import publish
 from fallow.sources.tables import Source, Tables
 
-RUNS_PER_PASS = 64
-HISTORY = {
-    "rule_set": "string",
-    "entity_id": "bigint",
-    "run_at": "timestamp_ntz",
-    "transition": "string",
-    "status": "string",
-    "deadline": "date",
-}
-_STEPS = "array<struct<run_at:timestamp_ntz,transition:string,status:string,deadline:date>>"
+# A spell is a series of runs that all do the same to an entity, and so leave the same ledger entry.
+_SPELLS = "array<struct<first_run:int,transition:string,status:string,deadline:date>>"
 
 
-def _entity_history(run_times: Sequence[datetime], policy: Policy) -> Column:
-    """The array of an entity's ledger steps over the runs, starting from its ``status`` and ``deadline``."""
+def _spells(policy: Policy) -> Column:
+    """The array of an entity's spells over the ``run_times``, starting outside the ledger. Runs count from 1."""
 
-    def judged(run_at: Column) -> Column:
-        return F.struct(run_at.alias("run_at"), rules.reason_from_periods(run_at, policy).isNotNull().alias("flagged"))
+    def judged(run_at: Column, place: Column) -> Column:
+        flagged = rules.reason_from_periods(run_at, policy).isNotNull()
+        return F.struct((place + 1).alias("number"), run_at.alias("run_at"), flagged.alias("flagged"))
 
-    def run_once(steps: Column, run: Column) -> Column:
-        entry, run_at = F.element_at(steps, -1), run["run_at"]
+    def run_once(spells: Column, run: Column) -> Column:
+        entry, run_at = F.element_at(spells, -1), run["run_at"]
         status, due_on = entry["status"], entry["deadline"]
         by_rule = (
             F.when(F.col("rule_set") == rule, rules.transition(status, due_on, run["flagged"], run_at, rule))
             for rule in PROMOTION_RULES
         )
 
-        def entry_after(step: Column) -> Column:
+        def spell_from(step: Column) -> Column:
             new_deadline = rules.deadline_after(step, due_on, run_at, policy.notice_days)
-            return F.struct(run_at, step, rules.status_after(step), new_deadline)
+            return F.struct(run["number"], step, rules.status_after(step), new_deadline)
 
-        return F.concat(steps, F.transform(F.array(F.coalesce(*by_rule)), entry_after).cast(_STEPS))
+        change = F.filter(F.array(F.coalesce(*by_rule)), lambda step: ~step.eqNullSafe(entry["transition"]))
+        return F.concat(spells, F.transform(change, spell_from).cast(_SPELLS))
 
-    opening = F.array(F.struct(F.lit(None), F.lit(None), "status", "deadline")).cast(_STEPS)
-    return F.aggregate(F.transform(F.array(*map(moment, run_times)), judged), opening, run_once)
+    opening = F.expr("array(struct(1, NULL, NULL, NULL))").cast(_SPELLS)
+    return F.aggregate(F.transform("run_times", judged), opening, run_once)
 
 
-def _ledger_after(history: DataFrame, run_at: datetime) -> DataFrame:
-    closing = history.where((F.col("run_at") == moment(run_at)) & F.col("status").isNotNull())
-    return closing.select("rule_set", "entity_id", "status", "deadline")
+def _steps(spell: Column, place: Column) -> Column:
+    """A spell as one step for each of its runs."""
+    end = F.coalesce(F.get("spells", place + 1)["first_run"], F.size("run_times") + 1)
+    runs = F.slice("run_times", spell["first_run"], end - spell["first_run"])
+    return F.transform(runs, lambda run_at: spell.withField("run_at", run_at))
 
 
-def replay_history(services: DataFrame, run_times: Sequence[datetime], policy: Policy) -> DataFrame:
-    """Each service's transition in each run, per rule set, starting from an empty ledger.
+def replay_history(services: DataFrame, run_times: Column, policy: Policy) -> DataFrame:
+    """Each service's transition in each of the ascending ``run_times``, per rule set, from an empty ledger.
 
     ``services`` has the ``created_at`` and usage ``periods`` of the services that can be warned. A service's
     fate depends on nothing else, so its runs are folded within its own row, without a shuffle per run.
     """
-    histories = [empty_frame(services.sparkSession, HISTORY)]
-    ledger = histories[0].drop("run_at", "transition")
-    subjects = services.withColumn("rule_set", F.explode(F.lit(list(PROMOTION_RULES))))
-    for some_runs in batched(run_times, RUNS_PER_PASS):
-        history = (
-            subjects.join(ledger, ["rule_set", "entity_id"], "left")
-            .select("rule_set", "entity_id", F.inline(_entity_history(some_runs, policy)))
-            .where(F.col("transition").isNotNull())
-        )
-        if some_runs[-1] != run_times[-1]:
-            history = materialize(history)
-            ledger = _ledger_after(history, some_runs[-1])
-        histories.append(history)
-    return reduce(DataFrame.unionByName, histories)
+    return (
+        services.withColumn("run_times", run_times)
+        .withColumn("rule_set", F.explode(F.lit(list(PROMOTION_RULES))))
+        .withColumn("spells", _spells(policy))
+        .select("rule_set", "entity_id", F.inline(F.flatten(F.transform("spells", _steps))))
+        .where(F.col("transition").isNotNull())
+        .select("rule_set", "entity_id", "run_at", "transition", "status", "deadline")
+    )
 
 
 def ledger_replay(
@@ -92,14 +75,15 @@ def ledger_replay(
     """
     tables = Tables(spark, source)
     out_dir = output_folder(spark, out_dir)
-    run_times = sorted({run.run_at for run in tables.settings("run_calendar")})
+    run_times = tables["run_calendar"].agg(F.sort_array(F.collect_set("run_at"))).scalar()
 
     contacts = technical_contacts(tables.entities, tables.attributes, policy)
     reachable = warnable_entities(spark, tables, policy).join(contacts, "entity_id", "left_semi")
     services = attach_activity(reachable, period_lists(tables.logins, policy.inactive_days), "left")
     services = materialize(services.select("entity_id", "created_at", "periods"))
     history = publish(replay_history(services, run_times, policy), out_dir, "replay_transitions", ["rule_set"])
-    publish(_ledger_after(history, max(run_times, default=policy.as_of)), out_dir, "replay_ledger", ["rule_set"])
+    closing = history.where((F.col("run_at") == F.array_max(run_times)) & F.col("status").isNotNull())
+    publish(closing.select("rule_set", "entity_id", "status", "deadline"), out_dir, "replay_ledger", ["rule_set"])
 
     every_run = tables["run_calendar"].withColumn("rule_set", F.explode(F.lit(list(PROMOTION_RULES))))
     moves = (rules.OPENED, rules.CARRIED, rules.RELEASED, rules.PROMOTED)

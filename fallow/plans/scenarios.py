@@ -3,13 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.functions.rules import NEVER_USED, STALE, in_scope, is_never_used, is_stale, reason_under, unused_reason
+from fallow.functions.rules import NEVER_USED, STALE, is_never_used, is_stale, reason_under, unused_reason
 from fallow.functions.times import deadline, moment, plus_days, within
 from fallow.operators.activity import attach_activity, logins_before
 from fallow.operators.attributes import exemptions
@@ -18,53 +16,40 @@ from fallow.operators.keyed import except_by_key, flag_keys
 from fallow.operators.registry import accepted_of_type, current_revisions
 from fallow.plans.candidates import expiry_candidates, warnable_entities, with_last_login
 from fallow.policy import DEFAULT_POLICY, PROVIDER_TYPE, Policy
-from fallow.sources.schemas import empty_frame
 from fallow.sources.scratch import materialize
 from fallow.sources.tables import Source, Tables
 
-POLICIES_PER_PASS = 64
-POLICY_CANDIDATES = {
-    "policy_id": "bigint",
-    "entity_id": "bigint",
-    "reason": "string",
-    "last_login_at": "timestamp_ntz",
-    "deadline": "date",
-}
-
 IDLE_LIMITS = (30, 60, 90, 180, 270, 365)
 GRACE_LIMITS = (0, 30, 60, 90, 180)
 
 EARLIER_POLICY = DEFAULT_POLICY.at(datetime(2024, 3, 1))
 
 
-def _judgement(settings: Row, as_of: datetime) -> Column:
-    reason = reason_under(as_of, settings.inactive_days, settings.grace_days)
-    return F.struct(
-        F.lit(settings.policy_id).cast("bigint").alias("policy_id"),
-        F.when(in_scope(settings.type_pattern, settings.state_pattern), reason).alias("reason"),
-        deadline(as_of, settings.notice_days).alias("deadline"),
-    )
+def _fits(column: str, pattern: str) -> Column:
+    """LIKE with a pattern from another column. Spark compiles those for each row, so plain ones are just compared."""
+    has_wildcard = F.col(pattern).contains("%") | F.col(pattern).contains("_")
+    return F.when(has_wildcard, F.like(column, pattern)).otherwise(F.col(column) == F.col(pattern))
 
 
 def policy_candidates(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The candidates under each row of ``run_policies``, such as test and production with their own limits.
 
-    The rows are settings: they become constants in the plan, so each pattern is compiled once and nothing
-    is joined to them. The log is aggregated once for all. ``policy`` gives the run time and the exemptions.
+    The rows are settings and do not grow with the data, so they reach the plan as one array. The log is aggregated
+    once for all of them. ``policy`` gives the run time and the exemptions.
     """
     tables = Tables(spark, source)
     entities = current_revisions(tables.entities, tables.revisions)
     entities = except_by_key(entities, exemptions(tables.entities, tables.attributes, policy))
-    entities = with_last_login(entities, tables, policy)
-    groups = list(batched(tables.settings("run_policies"), POLICIES_PER_PASS))
-    if len(groups) > 1:
-        entities = materialize(entities)
-
-    def judged(group: Sequence[Row]) -> DataFrame:
-        judgements = F.inline(F.array(*(_judgement(settings, policy.as_of) for settings in group)))
-        return entities.select("entity_id", "last_login_at", judgements).where(F.col("reason").isNotNull())
-
-    return reduce(DataFrame.unionByName, map(judged, groups), empty_frame(spark, POLICY_CANDIDATES))
+    settings = tables["run_policies"].agg(F.collect_list(F.struct("*"))).scalar()
+    reason = reason_under(policy.as_of, F.col("inactive_days"), F.col("grace_days"))
+    due_on = deadline(policy.as_of, F.col("notice_days"))
+    return (
+        with_last_login(entities, tables, policy)
+        .withColumn("settings", settings)
+        .select("*", F.inline("settings"))
+        .where(reason.isNotNull() & _fits("entity_type", "type_pattern") & _fits("state", "state_pattern"))
+        .select("policy_id", "entity_id", reason.alias("reason"), "last_login_at", due_on.alias("deadline"))
+    )
 
 
 def threshold_sweep(

@@ -8,12 +8,13 @@ import pytest
 
 from fallow.operators.activity import as_log, last_activity
 from fallow.operators.keyed import except_by_key
-from fallow.plans import audit, scenarios, scenarios_sql, steps
+from fallow.plans import audit, scenarios, steps
 from fallow.plans.candidates import assessment, candidate_contacts, exempt_entities, expiry_candidates
 from fallow.policy import DEFAULT_POLICY, MailSettings, Policy
 from fallow.sources.tables import Tables
+from fallow.sources.schemas import TABLES
 from tests.edge_cases import CASES, ID_OF
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import rows_of
 
 DEFAULT_REASONS = {entity_id: case.reason for entity_id, case in CASES.items() if case.reason}
 
@@ -87,9 +88,11 @@ def test_each_audit_stage_can_be_read_by_itself(spark, edge_dir, tmp_path):
     assert json.loads(details[ID_OF["plain"]]) == {"current_revision": 1, "last_login_at": "2023-06-01T00:00:00.000"}
 
 
-def test_many_policies_are_judged_in_several_passes(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(scenarios, "POLICIES_PER_PASS", 3)
-    assert_matches_sql(scenarios.policy_candidates(spark, awkward_dir), awkward_dir, scenarios_sql.POLICY_CANDIDATES)
+def test_any_number_of_policies_is_judged(spark, edge_dir):
+    settings = ["id", "'saml20-sp'", "IF(id = 100004, 'test%', 'none')", "180", "60", "14"]
+    policies = spark.range(100_005).selectExpr(*settings).toDF(*TABLES["run_policies"])
+    judged = scenarios.policy_candidates(spark, Tables(spark, edge_dir).replacing(run_policies=policies))
+    assert rows_of(judged, "policy_id", "entity_id") == [(100_004, n) for n, case in CASES.items() if case.reason]
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,7 @@
 """The ledger's transitions under both promotion rules, and their replay over a calendar."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -11,7 +11,8 @@ from fallow.plans.run import run_cycle
 from fallow.policy import DEFAULT_POLICY, EXACT_DAY, PROMOTION_RULES
 from fallow.sources.storage import read_published
 from fallow.sources.tables import Tables
-from tests.helpers import assert_matches_sql, at, frame, rows_of
+from tests.awkward import awkward_tables
+from tests.helpers import assert_matches_sql, at, frame, rows_of, write_tables
 
 PAST, TODAY, FUTURE, NEW = date(2024, 6, 30), date(2024, 7, 1), date(2024, 7, 2), date(2024, 7, 15)
 
@@ -79,9 +80,10 @@ def test_a_second_run_at_the_same_time_changes_nothing(spark, awkward_dir, promo
     assert second_notices.isEmpty()
 
 
-def test_a_long_calendar_is_replayed_in_several_passes(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(replay, "RUNS_PER_PASS", 5)
-    assert_matches_sql(replay.ledger_replay(spark, awkward_dir), awkward_dir, replay_sql.LEDGER_REPLAY)
+def test_a_long_calendar_is_replayed(spark, tmp_path):
+    calendar = [(number, at("2023-09-01") + timedelta(days=2 * number)) for number in range(150)]
+    folder = write_tables(tmp_path, awkward_tables(seed=1) | {"run_calendar": calendar})
+    assert_matches_sql(replay.ledger_replay(spark, folder), folder, replay_sql.LEDGER_REPLAY)
 
 
 def test_the_replay_ends_with_the_ledger_of_real_runs(spark, sample_dir, tmp_path):
