@@ -4,9 +4,10 @@ from bisect import bisect_right
 from datetime import date
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallow.functions.rules import holds
 from fallow.functions.times import day_of, midnight
 
 
@@ -19,6 +20,12 @@ def _cut_days(rows: DataFrame, column: str, parts: int) -> list[date]:
     return [daily[bisect_right(totals, totals[-1] * part // parts)][0] for part in range(1, parts)]
 
 
+def part_number(rows: DataFrame, column: str, parts: int) -> Column:
+    """The number, from 0, of the part into which :func:`split_by_time` puts a row."""
+    cuts = _cut_days(rows, column, parts)
+    return sum((holds(F.col(column) >= midnight(F.lit(day))).cast("int") for day in cuts), F.lit(0))
+
+
 def split_by_time(rows: DataFrame, column: str, parts: int, nulls_last: bool = False) -> list[DataFrame]:
     """``parts`` frames of similar size that together hold each row once, in order of a timestamp column.
 

@@ -1,8 +1,8 @@
 """Folder operations on any file system that Spark can write to."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     files, pattern = _locate(spark, f"{folder}/{prefix}*")
@@ -48,13 +54,43 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def write_file(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
+    """Make the chunks the whole content of a file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, True)) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+
+
+def put_in_place(spark: SparkSession, made: str, path: str) -> None:
+    """Give a file or folder that this library wrote its final path, in one step where the file system can."""
+    files, source = _locate(spark, made)
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(files.getUri(), files.getConf())
+    context.rename(source, _locate(spark, path)[1], options)
+
+
+class OwnFolder:
+    """A path that was free when this run claimed it. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._files, self._location = _locate(spark, path)
+        if self._files.exists(self._location):
+            raise FileExistsError(f"{path} is taken")
+
+    def remove(self) -> None:
+        """Remove what this run has written there."""
+        self._files.delete(self._location, True)
+
+
 @contextmanager
-def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a new random name in ``parent``, and remove just that folder after the ``with`` block."""
-    made = f"{parent}/fallow-{uuid4().hex}"
-    files, location = _locate(spark, made)
-    files.mkdirs(location)
+def own_folder(spark: SparkSession, parent: str, prefix: str = "fallow-") -> Iterator[str]:
+    """Claim a folder with a new random name in ``parent``, and remove just that folder after the ``with`` block."""
+    made = OwnFolder(spark, f"{parent}/{prefix}{uuid4().hex}")
     try:
-        yield made
+        yield made.path
     finally:
-        files.delete(location, True)
+        made.remove()

@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,7 +24,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fallow-"))
+    made = tempfile.TemporaryDirectory(prefix="fallow-", ignore_cleanup_errors=True)
+    atexit.register(made.cleanup)
+    context.setCheckpointDir(made.name)
     return context.getCheckpointDir()
 
 

@@ -1,22 +1,25 @@
 """Stored tables that survive a stop at any point.
 
 Every write goes to a new folder ``version=NUMBER[-LABEL]`` and counts only once Spark has marked that
-folder finished. Nothing is overwritten or deleted, so readers never see half a write, and a job can
-read a table while it writes the next version. Each table has one writer at a time.
+folder finished. Nothing is overwritten, so readers never see half a write, and a job can read a table
+while it writes the next version. Each table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fallow.functions.times import month_of
 from fallow.operators.keyed import restrict_to_keys
-from fallow.sources.folders import is_finished, list_names
+from fallow.sources.folders import OwnFolder, is_finished, list_names
 from fallow.sources.schemas import Columns, ddl, empty_frame
-from fallow.sources.scratch import output_folder
+from fallow.sources.scratch import materialize, output_folder
 
 VERSION_PREFIX = "version="
+STORED_MONTH = "stored_month"
 
 
 class Version(NamedTuple):
@@ -34,7 +37,8 @@ class VersionFolders:
         self.spark = spark
         self.path = str(path)
 
-    def _started(self) -> list[Version]:
+    def started(self) -> list[Version]:
+        """All versions, finished or not, oldest first."""
         versions = []
         for name in list_names(self.spark, self.path, VERSION_PREFIX):
             number, _, label = name.removeprefix(VERSION_PREFIX).partition("-")
@@ -43,17 +47,17 @@ class VersionFolders:
 
     def finished(self, since: int = 0) -> list[Version]:
         """The finished versions from number ``since`` on, oldest first."""
-        started = (version for version in self._started() if version.number >= since)
+        started = (version for version in self.started() if version.number >= since)
         return [version for version in started if is_finished(self.spark, version.folder)]
 
     def newest(self, label: str | None = None) -> Version | None:
         """The newest finished version, or the newest with the given label."""
-        matching = (version for version in reversed(self._started()) if label in (None, version.label))
+        matching = (version for version in reversed(self.started()) if label in (None, version.label))
         return next((version for version in matching if is_finished(self.spark, version.folder)), None)
 
     def upcoming(self, label: str = "") -> Version:
         """Where the next write goes: past every earlier one, finished or not."""
-        number = max((version.number for version in self._started()), default=0) + 1
+        number = max((version.number for version in self.started()), default=0) + 1
         suffix = f"-{label}" if label else ""
         return Version(number, label, f"{self.path}/{VERSION_PREFIX}{number:06d}{suffix}")
 
@@ -64,8 +68,10 @@ class _StoredTable:
         self.columns = dict(columns)
         self.file_format = file_format
         self.versions = VersionFolders(spark, path)
+        self._written: dict[str, OwnFolder] = {}
 
     def _write(self, rows: DataFrame, version: Version, partition_by: Sequence[str] = (), **options: str) -> None:
+        self._written[version.folder] = OwnFolder(self.spark, version.folder)
         writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(version.folder, self.file_format, "errorifexists", list(partition_by) or None)
 
@@ -88,12 +94,24 @@ class ReplacedTable(_StoredTable):
         newest = self.versions.newest()
         return self._scan([newest.folder] if newest else [], self.columns)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "", **options: str) -> DataFrame:
         """Make ``rows`` the table and return them as stored."""
-        version = self.versions.upcoming()
+        version = self.versions.upcoming(label)
         self._write(rows.select(*self.columns), version, partition_by, **options)
         return self._scan([version.folder], self.columns)
 
+    def retire(self) -> list[str]:
+        """Remove the superseded versions that this object wrote, and return the folders of the others.
+
+        Those come from earlier runs. No job reads them again, but deleting them is left to their owner.
+        """
+        newest = self.versions.newest()
+        superseded = [version.folder for version in self.versions.started() if newest and version < newest]
+        for folder in superseded:
+            if folder in self._written:
+                self._written[folder].remove()
+        return [folder for folder in superseded if folder not in self._written]
+
 
 def publish(rows: DataFrame, out_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a job's result as the table ``out_dir/name``, replacing an earlier one, and read it back."""
@@ -115,17 +133,32 @@ def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(newest.folder)
 
 
-class PartitionedTable(_StoredTable):
+class BatchedTable(_StoredTable):
+    """A table fed by named batches. A batch's id is in its folder name, so rows and record finish as one."""
+
+    def has(self, batch_id: int | str) -> bool:
+        """Whether the batch has been applied."""
+        return self.versions.newest(self._label(batch_id)) is not None
+
+    @staticmethod
+    def _label(batch_id: int | str) -> str:
+        if not str(batch_id).replace("-", "").replace("_", "").isalnum():
+            raise ValueError(f"a batch id may hold only letters, digits, '-' and '_', not {batch_id!r}")
+        return f"batch-{batch_id}"
+
+
+class PartitionedTable(BatchedTable):
     """A table in which a write replaces only the values of the first partition column that it holds."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, partition_by: Sequence[str]) -> None:
         super().__init__(spark, path, columns)
         self.partition_by = list(partition_by)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, batch_id: int | str | None = None) -> None:
         """Write ``rows`` in files of even size; a large partition is spread over many tasks."""
         balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
-        self._write(balanced, self.versions.upcoming(), self.partition_by)
+        label = "" if batch_id is None else self._label(batch_id)
+        self._write(balanced, self.versions.upcoming(label), self.partition_by)
 
     def read(self) -> DataFrame:
         """Each partition as its newest finished write left it."""
@@ -137,20 +170,6 @@ class PartitionedTable(_StoredTable):
         return self._scan(list(newest.values()), self.columns)
 
 
-class BatchedTable(_StoredTable):
-    """A table fed by named batches. A batch's id is in its folder name, so rows and record finish as one."""
-
-    def has(self, batch_id: int | str) -> bool:
-        """Whether the batch has been applied."""
-        return self.versions.newest(self._label(batch_id)) is not None
-
-    @staticmethod
-    def _label(batch_id: int | str) -> str:
-        if not str(batch_id).replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"a batch id may hold only letters, digits, '-' and '_', not {batch_id!r}")
-        return f"batch-{batch_id}"
-
-
 class AppendTable(BatchedTable):
     """A table that only grows, and takes each batch once."""
 
@@ -167,6 +186,38 @@ class AppendTable(BatchedTable):
         return self._scan([version.folder for version in versions], self.columns)
 
 
+def months_in(rows: DataFrame, column: str) -> list[date]:
+    """The first days of the months in which a time column has values."""
+    return [month for (month,) in rows.where(F.isnotnull(column)).select(month_of(column)).distinct().collect()]
+
+
+class MonthlyTable(AppendTable):
+    """An append table that is stored by the month of a time column, so that a batch opens only the months it needs."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, time_column: str) -> None:
+        super().__init__(spark, path, columns)
+        self.time_column = time_column
+
+    def append(self, batch_id: int | str, rows: DataFrame) -> None:
+        """Add the rows, unless the batch has been applied."""
+        if not self.has(batch_id):
+            dated = rows.select(*self.columns, month_of(self.time_column).alias(STORED_MONTH))
+            version = self.versions.upcoming(self._label(batch_id))
+            self._write(dated.hint("rebalance", STORED_MONTH), version, [STORED_MONTH])
+
+    def read_months(self, wanted: Callable[[Column], Column]) -> DataFrame:
+        """The rows of the months whose first day meets a condition."""
+        folders = [version.folder for version in self.versions.finished()]
+        rows = self._scan(folders, {**self.columns, STORED_MONTH: "date"})
+        return rows.where(wanted(F.col(STORED_MONTH))).drop(STORED_MONTH)
+
+    def append_new(self, batch_id: int | str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not there yet. The key includes the time column, and null equals null in it."""
+        rows = materialize(rows)
+        known = self.read_months(lambda month: month.isin(months_in(rows, self.time_column)))
+        self.append(batch_id, rows.join(known, [rows[name].eqNullSafe(known[name]) for name in key], "left_anti"))
+
+
 class UpsertTable(BatchedTable):
     """A keyed table to which each batch writes only the rows that it changes.
 
@@ -205,8 +256,11 @@ class UpsertTable(BatchedTable):
         if matching is not None:
             changes = restrict_to_keys(changes, matching, matching.columns)
         values = [name for name in (*self.columns, "_live") if name not in self.key]
-        newest = changes.groupBy(*self.key).agg(*(F.max_by(name, "_order").alias(name) for name in values))
-        return newest.where("_live").select(*self.columns)
+        current = changes.groupBy(*self.key).agg(*(self._current(name).alias(name) for name in values))
+        return current.where("_live").select(*self.columns)
+
+    def _current(self, column: str) -> Column:
+        return F.max_by(column, "_order")
 
     def _write_changes(self, changes: DataFrame, label: str) -> None:
         version = self.versions.upcoming(label)
@@ -216,3 +270,19 @@ class UpsertTable(BatchedTable):
     def _since_full(self) -> list[Version]:
         full = self.versions.newest(self._FULL)
         return self.versions.finished(since=full.number if full else 0)
+
+
+class TotalsTable(UpsertTable):
+    """A keyed table in which a batch's values are combined with the stored ones, by a sum, a minimum or the like.
+
+    They are combined when the table is read or written out in full, so applying a batch reads nothing.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Columns, combine: Mapping[str, Callable[[str], Column]]
+    ) -> None:
+        super().__init__(spark, path, columns, [name for name in columns if name not in combine])
+        self._combine = combine
+
+    def _current(self, column: str) -> Column:
+        return self._combine.get(column, super()._current)(column)

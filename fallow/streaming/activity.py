@@ -1,6 +1,7 @@
 """Keeping last logins, the candidate list and alerts on warned services current."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fallow.functions.rules import REMOVABLE, unused_reason
 from fallow.functions.times import day_of
-from fallow.operators.activity import attach_activity, last_activity, recent_logins, visible_logins
+from fallow.operators.activity import attach_activity, last_activity, logins_within, visible_logins
 from fallow.plans.candidates import warnable_entities
 from fallow.policy import DEFAULT_POLICY, Policy
-from fallow.sources.storage import AppendTable, ReplacedTable, UpsertTable
+from fallow.sources.scratch import materialize
+from fallow.sources.storage import MonthlyTable, ReplacedTable, UpsertTable
 from fallow.sources.tables import Source, Tables
 from fallow.streaming.job import StreamJob, each_batch
 
@@ -74,26 +76,31 @@ class CandidatesJob(StreamJob):
 
 
 class WarnedLoginsJob(StreamJob):
-    """One alert per ledger entry and day on which its service was used within the idle limit."""
+    """One alert per ledger entry and day on which its service was used, from the idle limit before the run time on.
+
+    Logins count without end, or until just before ``until``. The ledger is read once, when the job is set up.
+    """
 
     name = "warned_logins"
 
-    def __init__(self, spark: SparkSession, source: Source, policy: Policy, out_dir: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, policy: Policy, out_dir: str | None, until: datetime = datetime.max
+    ) -> None:
         super().__init__(spark, out_dir)
         tables = Tables(spark, source)
-        advice = F.when(F.col("status") == REMOVABLE, "stop_removal").otherwise("release")
-        self._policy = policy
-        self._listed = tables.ledger.join(tables.entities, "entity_id").withColumn("advice", advice)
-        self._alerts = AppendTable(spark, f"{self.folder}/table", ALERTS)
+        advice = F.when(F.col("status") == REMOVABLE, "stop_removal").otherwise("release").alias("advice")
+        listed = tables.ledger.join(tables.entities, "entity_id")
+        self._span = (policy.active_since, until)
+        self._listed = materialize(listed.select("entity_id", "entity_name", "status", advice))
+        self._alerts = MonthlyTable(spark, f"{self.folder}/table", ALERTS, "login_date")
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         """Append the alerts that have not been raised yet."""
-        uses = recent_logins(logins, self._policy).select("entity_name", day_of("login_at").alias("login_date"))
+        uses = logins_within(logins, *self._span).select("entity_name", day_of("login_at").alias("login_date"))
         return {"table": each_batch(uses, self._alerts, self._store)}
 
     def _store(self, batch_id: int, uses: DataFrame) -> None:
-        alerts = attach_activity(self._listed, uses.distinct())
-        self._alerts.append(batch_id, alerts.join(self._alerts.read(), ["entity_id", "login_date"], "left_anti"))
+        self._alerts.append_new(batch_id, attach_activity(self._listed, uses.distinct()), ["entity_id", "login_date"])
 
     def result(self) -> DataFrame:
         """``entity_id, login_date, status, advice``."""
@@ -118,4 +125,4 @@ def stream_warned_logins(
 ) -> DataFrame:
     """Stream the log into alerts on pending or removable services that are in use after all."""
     tables = Tables(spark, source)
-    return WarnedLoginsJob(spark, tables, policy, out_dir).backfill(tables)
+    return WarnedLoginsJob(spark, tables, policy, out_dir, until=policy.as_of).backfill(tables)

@@ -3,16 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from itertools import zip_longest
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fallow.operators.batches import split_by_time
+from fallow.operators.batches import part_number
+from fallow.sources.folders import list_names, put_in_place
 from fallow.sources.schemas import TABLES, ddl
 from fallow.sources.scratch import output_folder, scratch_scope
 from fallow.sources.snapshots import run_folder
-from fallow.sources.storage import AppendTable, BatchedTable
+from fallow.sources.storage import BatchedTable, ReplacedTable
 from fallow.sources.tables import Tables
 
 # The column that gives the order in which a table's rows arrive.
@@ -53,12 +55,19 @@ class StreamJob(ABC):
             for name, writer in self.writers(**streams).items()
         ]
 
-    def drain(self, landing: Mapping[str, str], files_per_batch: int | None = None) -> None:
+    def drain(
+        self,
+        landing: Mapping[str, str],
+        files_per_batch: int | None = None,
+        prepare_logins: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Process the Parquet files that have arrived in each input's landing folder, then stop.
 
         They form one micro-batch, or with ``files_per_batch`` several, oldest files first.
         """
         streams = {name: read_landing(self.spark, landing[name], name, files_per_batch) for name in self.inputs}
+        if prepare_logins:
+            streams["logins"] = prepare_logins(streams["logins"])
         queries = self.start(streams, availableNow=True)
         try:
             for query in queries:
@@ -66,27 +75,29 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise RuntimeError(f"{self.name} lost rows that came too far out of order; rebuild it from the log")
 
     def backfill(self, tables: Tables, increments: int = BACKFILL_INCREMENTS) -> DataFrame:
         """Feed stored tables through the job in order of arrival, and return its result.
 
-        The history is landed in ``increments`` parts, which bounds the size of a micro-batch. The job stops
-        after each part and resumes from its saved progress.
+        The history is landed in ``increments`` parts, all in one write. The stream is shown a part only after that
+        write has finished. The job stops after each part and resumes from its saved progress.
         """
-        landing = {
-            name: AppendTable(self.spark, f"{self.folder}/landing/{name}", {key: TABLES[name][key] for key in columns})
-            for name, columns in self.inputs.items()
-        }
-        parts = {name: split_by_time(tables[name], ARRIVAL_COLUMNS[name], increments) for name in self.inputs}
-        for number in range(increments):
-            for name in self.inputs:
-                landing[name].append(number, parts[name][number])
-            self.drain({name: f"{table.versions.path}/*" for name, table in landing.items()})
+        landing = {name: self._land(tables[name], name, increments) for name in self.inputs}
+        waiting = [[(folder, part) for part in list_names(self.spark, folder, "part=")] for folder in landing.values()]
+        for increment in list(zip_longest(*waiting)) or [()]:
+            for folder, part in filter(None, increment):
+                put_in_place(self.spark, f"{folder}/{part}", f"{folder}/{part.replace('part=', 'arrived-')}")
+            self.drain({name: f"{folder}/arrived-*" for name, folder in landing.items()})
         return self.result()
 
+    def _land(self, rows: DataFrame, name: str, increments: int) -> str:
+        """The folder of a finished copy of the columns that the job reads, with a subfolder for each increment."""
+        columns = {column: TABLES[name][column] for column in self.inputs[name]}
+        copy = ReplacedTable(self.spark, f"{self.folder}/landing/{name}", {**columns, "part": "int"})
+        if not copy.exists():
+            copy.replace(rows.withColumn("part", part_number(rows, ARRIVAL_COLUMNS[name], increments)), ["part"])
+        return copy.versions.newest().folder
+
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fallow.functions.times import just_after, midnight
+from fallow.functions.times import just_after, midnight, month_of
 from fallow.operators.activity import activity_summary, dated_logins
 from fallow.operators.keyed import lookup, restrict_to_keys
 from fallow.operators.timeline import with_logins_between
 from fallow.session import run_together
 from fallow.sources.scratch import materialize
-from fallow.sources.storage import AppendTable, UpsertTable
+from fallow.sources.storage import MonthlyTable, UpsertTable
 from fallow.sources.tables import Source, Tables
 from fallow.streaming.job import StreamJob, each_batch
 
 VISITS = {"entity_name": "string", "login_at": "timestamp_ntz"}
 MESSAGES = {"message_id": "bigint", "entity_id": "bigint", "sent_at": "timestamp_ntz", "deadline": "date"}
+NAMED_MESSAGES = {**MESSAGES, "entity_name": "string"}
 RESPONSES = {
     "message_id": "bigint",
     "entity_id": "bigint",
@@ -33,7 +34,8 @@ class NoticeResponsesJob(StreamJob):
 
     Either side may arrive first and neither is ever too late, so both are kept. They are kept as tables
     and not as the state of a stream-stream join, which would hold a busy name in one task and pair each
-    of its messages with each of its logins. A micro-batch counts again only the messages that it can affect.
+    of its messages with each of its logins. A micro-batch counts again only the messages that it can affect,
+    and opens only the months of logins and deadlines that these reach into.
     """
 
     name = "notice_responses"
@@ -42,8 +44,8 @@ class NoticeResponsesJob(StreamJob):
     def __init__(self, spark: SparkSession, source: Source, out_dir: str | None) -> None:
         super().__init__(spark, out_dir)
         self._names = Tables(spark, source).entities.select("entity_id", "entity_name")
-        self._visits = AppendTable(spark, f"{self.folder}/visits", VISITS)
-        self._messages = AppendTable(spark, f"{self.folder}/messages", {**MESSAGES, "batch_id": "bigint"})
+        self._visits = MonthlyTable(spark, f"{self.folder}/visits", VISITS, "login_at")
+        self._messages = MonthlyTable(spark, f"{self.folder}/messages", NAMED_MESSAGES, "deadline")
         self._table = UpsertTable(spark, f"{self.folder}/table", RESPONSES, ["message_id"])
 
     def writers(self, logins: DataFrame, sent_notices: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -53,31 +55,30 @@ class NoticeResponsesJob(StreamJob):
         return {"table": each_batch(both, self._table, self._store)}
 
     def _store(self, batch_id: int, arrivals: DataFrame) -> None:
-        new_visits = arrivals.where("message_id IS NULL")
-        new_messages = arrivals.where("message_id IS NOT NULL").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        new_visits, unnamed = arrivals.where("message_id IS NULL"), arrivals.where("message_id IS NOT NULL")
+        new_messages = lookup(unnamed.select(*MESSAGES), self._names, "entity_id", "left")
         run_together(
             self.spark,
             partial(self._visits.append, batch_id, new_visits),
             partial(self._messages.append, batch_id, new_messages),
         )
         affected = materialize(self._affected(batch_id))
-        if affected.isEmpty():
+        first, last = affected.agg(F.min(month_of("sent_at")), F.max("deadline")).first()
+        if first is None:
             return
-        visits = restrict_to_keys(self._visits.read(), affected, "entity_name").distinct()
+        visits = self._visits.read_months(lambda month: month.between(first, last))
+        visits = restrict_to_keys(visits, affected, "entity_name").distinct()
         answers = with_logins_between(affected, visits, just_after("sent_at"), midnight("deadline"))
         renames = {"login_count": "answer_count", "first_login_at": "first_answer_at"}
         self._table.upsert(batch_id, answers.withColumnsRenamed(renames))
 
     def _affected(self, batch_id: int) -> DataFrame:
         """The batch's own messages, and the earlier ones whose span overlaps its logins under their name."""
-        named = lookup(self._messages.read(), self._names, "entity_id", "left")
+        news = materialize(activity_summary(self._visits.read(batch_id)))
+        [first] = news.agg(F.min(month_of("first_login_at"))).first()
         overlaps = (F.col("last_login_at") > F.col("sent_at")) & (F.col("first_login_at") < midnight("deadline"))
-        return (
-            lookup(named, activity_summary(self._visits.read(batch_id)), "entity_name", "left")
-            .where((F.col("batch_id") == batch_id) | overlaps)
-            .select(*MESSAGES, "entity_name")
-            .distinct()
-        )
+        answered = lookup(self._messages.read_months(lambda month: month >= first), news, "entity_name").where(overlaps)
+        return answered.select(*NAMED_MESSAGES).union(self._messages.read(batch_id)).distinct()
 
     def result(self) -> DataFrame:
         """``message_id, entity_id, deadline, answer_count, first_answer_at``."""

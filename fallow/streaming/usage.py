@@ -11,9 +11,9 @@ from fallow.functions.times import day_of, moment, plus_days
 from fallow.operators.activity import logins_before, merge_spans, usage_spans
 from fallow.plans.login_log import LOGIN_IDENTITY
 from fallow.policy import DEFAULT_POLICY, Policy
-from fallow.sources.schemas import TABLES, ddl
+from fallow.sources.schemas import TABLES
 from fallow.sources.scratch import materialize
-from fallow.sources.storage import UpsertTable
+from fallow.sources.storage import AppendTable, MonthlyTable, TotalsTable, UpsertTable
 from fallow.sources.tables import Source, Tables
 from fallow.streaming.job import StreamJob, each_batch
 
@@ -28,11 +28,11 @@ PERIODS = {
 
 
 class DailyUsageJob(StreamJob):
-    """Logins per name and day, without repeated deliveries. The stream must be in order of ``received_at``.
+    """Logins per name and day, without repeated deliveries. Rows may come in any order.
 
-    A row is accepted if it was received within ``max_delay_days`` of its login; the others go to a side
-    folder. That bounds how far back an accepted row can lie, so a watermark can drop older state without
-    losing one.
+    A row is accepted if it was received within ``max_delay_days`` of its login; the others go to a side folder.
+    The logins counted so far are kept in a table by month and not as streaming state, so a micro-batch of any size
+    can spill, reads only the months that it touches, and needs no watermark that could drop a row.
     """
 
     name = "daily_usage"
@@ -40,29 +40,25 @@ class DailyUsageJob(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None, max_delay_days: int = 7) -> None:
         super().__init__(spark, out_dir)
+        identity = {name: TABLES["logins"][name] for name in LOGIN_IDENTITY}
+        combine = {"login_count": F.sum, "last_login_at": F.max}
         self._max_delay_days = max_delay_days
-        self._table = UpsertTable(spark, f"{self.folder}/table", DAILY_USAGE, ["entity_name", "login_date"])
-        self._side_folder = f"{self.folder}/set_aside"
+        self._counted = MonthlyTable(spark, f"{self.folder}/counted", identity, "login_at")
+        self._set_aside = AppendTable(spark, f"{self.folder}/set_aside", TABLES["logins"])
+        self._table = TotalsTable(spark, f"{self.folder}/table", DAILY_USAGE, combine)
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
-        """Upsert the days that each micro-batch touches, and append the rows that are not accepted."""
+        """Add each micro-batch's new logins to their days, and append the rows that are not accepted."""
+        return {"table": each_batch(logins, self._table, self._store)}
+
+    def _store(self, batch_id: int, logins: DataFrame) -> None:
         in_time = F.col("received_at").between(F.col("login_at"), plus_days("login_at", self._max_delay_days))
         accepted = holds(F.col("entity_name").isNotNull() & in_time)
-        # Watermarks need a zoned timestamp. The login's day is taken as UTC, whatever the session's zone.
-        day_start = F.timestamp_seconds(F.unix_date(day_of("login_at")).cast("long") * 86_400)
-        days = (
-            logins.where(accepted)
-            .select(*LOGIN_IDENTITY, day_start.alias("day_start"))
-            .withWatermark("day_start", f"{self._max_delay_days + 1} days")
-            .dropDuplicates()
-            .groupBy("entity_name", "day_start")
-            .agg(F.count("*").alias("login_count"), F.max("login_at").alias("last_login_at"))
-            .withColumn("login_date", day_of("last_login_at"))
-        )
-        return {
-            "table": each_batch(days, self._table, self._table.upsert),
-            "set_aside": logins.where(~accepted).writeStream.format("parquet").option("path", self._side_folder),
-        }
+        self._set_aside.append(batch_id, logins.where(~accepted))
+        self._counted.append_new(batch_id, logins.where(accepted).select(*LOGIN_IDENTITY).distinct(), LOGIN_IDENTITY)
+        days = self._counted.read(batch_id).groupBy("entity_name", day_of("login_at").alias("login_date"))
+        totals = days.agg(F.count("*").alias("login_count"), F.max("login_at").alias("last_login_at"))
+        self._table.upsert(batch_id, totals)
 
     def result(self) -> DataFrame:
         """``entity_name, login_date, login_count, last_login_at``."""
@@ -70,7 +66,7 @@ class DailyUsageJob(StreamJob):
 
     def set_aside(self) -> DataFrame:
         """The log rows that were not accepted."""
-        return self.spark.read.schema(ddl(TABLES["logins"])).parquet(self._side_folder)
+        return self._set_aside.read()
 
 
 class UsagePeriodsJob(StreamJob):

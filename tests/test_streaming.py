@@ -63,14 +63,17 @@ def test_a_candidate_is_updated_and_then_withdrawn(spark, edge_dir, tmp_path, fe
     assert feed(job(), logins=[(NAME, at("2024-06-01"))])[0] == (2, None, "never_used")
 
 
-def test_an_alert_is_raised_once_a_day(spark, edge_dir, tmp_path, feed):
+def test_an_alert_is_raised_once_a_day_and_a_live_job_has_no_end(spark, edge_dir, tmp_path, feed):
     tables = Tables(spark, edge_dir).replacing(warning_ledger=frame(spark, "warning_ledger", [(1, "removable")]))
-    job = WarnedLoginsJob(spark, tables, DEFAULT_POLICY, tmp_path)
+    job = WarnedLoginsJob(spark, tables, DEFAULT_POLICY, tmp_path, until=DEFAULT_POLICY.as_of)
     june, january = ((1, day, "removable", "stop_removal") for day in (date(2024, 6, 1), date(2024, 1, 3)))
     assert feed(job, logins=[(NAME, at("2024-06-01 10:00"))] * 2) == [june]
     later = [(NAME, at(time)) for time in ("2024-06-01 11:00", "2024-01-03", "2024-01-02", "2024-07-01")]
     assert feed(job, logins=later) == [january, june]
 
+    live = WarnedLoginsJob(spark, tables, DEFAULT_POLICY, tmp_path)
+    assert feed(live, logins=[(NAME, at("2024-08-01"))])[2:] == [(1, date(2024, 8, 1), "removable", "stop_removal")]
+
 
 def test_daily_usage_takes_the_latest_allowed_row_and_sets_later_ones_aside(spark, tmp_path, feed):
     job, login, now = DailyUsageJob(spark, tmp_path), at("2024-06-01 23:59:59"), at("2024-06-08 23:59:59")
@@ -81,11 +84,21 @@ def test_daily_usage_takes_the_latest_allowed_row_and_sets_later_ones_aside(spar
     assert rows_of(job.set_aside()) == [too_late]
 
 
-def test_daily_usage_does_not_hide_a_stream_that_is_out_of_order(spark, tmp_path, feed):
-    job = DailyUsageJob(spark, tmp_path)
-    feed(job, logins=[("a", at("2024-06-01"), None, 1, at("2024-06-01"))])
-    with pytest.raises(RuntimeError, match="out of order"):
-        feed(job, logins=[("a", at("2024-01-01"), None, 1, at("2024-01-01"))])
+def test_daily_usage_counts_a_file_that_comes_out_of_order(spark, tmp_path, feed):
+    job, january, june = DailyUsageJob(spark, tmp_path), at("2024-01-01"), at("2024-06-01")
+    feed(job, logins=[("a", june, None, 1, june)])
+    daily = feed(job, logins=[("a", january, None, 1, january), ("a", june, None, 1, june)])
+    assert daily == [("a", january.date(), 1, january), ("a", june.date(), 1, june)]
+
+
+def test_a_backfill_counts_nothing_twice_after_a_stop_while_landing(spark, tmp_path):
+    times = [at("2024-06-01"), at("2024-06-02"), at("2024-06-03")]
+    logins = frame(spark, "logins", [("a", time, None, 1, time) for time in times])
+    job = UsagePeriodsJob(spark, DEFAULT_POLICY, tmp_path)
+    unfinished = logins.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{job.folder}/landing/logins/version=000001/part=0")
+    for _ in range(2):
+        assert rows_of(job.backfill(Tables(spark, {"logins": logins}))) == [("a", times[0], times[2], 3, False)]
 
 
 def test_a_late_login_joins_two_periods(spark, tmp_path, feed):
