@@ -8,8 +8,8 @@ from fallow.operators import bloom
 from fallow.operators.activity import attach_activity, dated_logins, logins_before, recent_logins
 from fallow.plans.candidates import aged_entities, scoped_entities
 from fallow.policy import DEFAULT_POLICY, Policy
-from fallow.sources.scratch import output_folder
-from fallow.sources.storage import PartitionedTable, publish
+from fallow.sources.scratch import materialize, output_folder
+from fallow.sources.storage import PartitionedTable, months_in, publish
 from fallow.sources.tables import Source, Tables, scan_table
 
 # 2**13 registers: at most about 8 KB per sketch, and a standard error of 1.2%. Small sets are nearly exact.
@@ -68,11 +68,16 @@ def approx_rolling_users(
 ) -> DataFrame:
     """Store monthly sketches of each name's users, and estimate from them alone its users over rolling spans.
 
-    The sketches of months that the source has no logins for stay as stored, so a later call with the same
-    ``out_dir`` needs only the log of the new months.
+    New sketches are united with the stored ones of their months. So a later call with the same ``out_dir`` needs
+    only the log rows that have arrived since, and rows that it is given again change nothing.
     """
     stored = PartitionedTable(spark, f"{output_folder(spark, out_dir)}/monthly_user_sketches", SKETCHES, ["month"])
-    stored.replace_partitions(monthly_user_sketches(logins_before(scan_table(spark, source, "logins"), policy.as_of)))
+    sketches = monthly_user_sketches(logins_before(scan_table(spark, source, "logins"), policy.as_of))
+    if stored.versions.newest():
+        sketches = materialize(sketches)
+        both = sketches.unionByName(stored.read().where(F.col("month").isin(months_in(sketches, "month"))))
+        sketches = both.groupBy("entity_name", "month").agg(F.hll_union_agg("users").alias("users"))
+    stored.replace_partitions(sketches)
     return rolling_users(stored.read(), month_of(just_before(policy.as_of)), span_months)
 
 

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.functions.times import day_of, midnight, moment, plus_days
-from fallow.operators.activity import activity_summary, dated_logins, logins_within
+from fallow.functions.times import day_of, just_before, midnight, moment, plus_days
+from fallow.operators.activity import activity_summary, as_log, dated_logins, logins_within
 from fallow.policy import DEFAULT_POLICY, Policy
 from fallow.sources.schemas import TABLES
 from fallow.sources.scratch import output_folder
-from fallow.sources.storage import PartitionedTable, UpsertTable
+from fallow.sources.storage import PartitionedTable, TotalsTable
 from fallow.sources.tables import Source, scan_table
 
 # Rows that agree in these columns are one login that was delivered more than once.
@@ -42,23 +42,28 @@ class ActivityTable:
     """A stored first login, last login and login count per name, so that runs need not read the whole log."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, ACTIVITY, ["entity_name"])
+        combine = {"first_login_at": F.min, "last_login_at": F.max, "login_count": F.sum}
+        self._table = TotalsTable(spark, path, ACTIVITY, combine)
 
     def merge(self, batch_id: int | str, logins: DataFrame) -> None:
         """Add a batch of log rows, in any order. A batch that was applied before is not counted again."""
-        arrived = activity_summary(dated_logins(logins)).alias("arrived")
-        merged = arrived.join(self._table.read().alias("stored"), "entity_name", "left").selectExpr(
-            "entity_name",
-            "least(arrived.first_login_at, stored.first_login_at) AS first_login_at",
-            "greatest(arrived.last_login_at, stored.last_login_at) AS last_login_at",
-            "arrived.login_count + coalesce(stored.login_count, 0) AS login_count",
-        )
-        self._table.upsert(batch_id, merged)
+        self._table.upsert(batch_id, activity_summary(dated_logins(logins)))
 
     def read(self) -> DataFrame:
         """One row per name."""
         return self._table.read()
 
+    def logins(self, policy: Policy) -> DataFrame:
+        """The table in the shape of the log, for a run under this policy.
+
+        A policy that cuts the log needs a name's last login before the run time, which is lost once a later one
+        has been merged. Such a name counts as used just before the run, so that it is never warned.
+        """
+        last_logins = as_log(self.read())
+        if policy.cut_log:
+            return last_logins.withColumn("login_at", F.least("login_at", just_before(policy.as_of)))
+        return last_logins
+
 
 def compacted_log(spark: SparkSession, out_dir: str) -> PartitionedTable:
     """The table that :func:`login_log_compaction` keeps: per month, a clean shelf and a quarantine."""
@@ -73,23 +78,36 @@ def _reject_reason(policy: Policy) -> Column:
     )
 
 
+def _shelved(judged: DataFrame) -> DataFrame:
+    """Log rows with their ``reject_reason`` and ``deliveries``, on their shelves and with each clean login once."""
+    first_delivery = (F.min("received_at").alias("received_at"), F.sum("deliveries").alias("deliveries"))
+    clean = judged.where("reject_reason IS NULL").groupBy(*LOGIN_IDENTITY, "login_month").agg(*first_delivery)
+    rejected = judged.where("reject_reason IS NOT NULL").withColumn("shelf", F.lit(QUARANTINE))
+    return clean.withColumn("shelf", F.lit(CLEAN)).unionByName(rejected, allowMissingColumns=True)
+
+
 def login_log_compaction(
-    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, out_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = DEFAULT_POLICY,
+    out_dir: str | None = None,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Store the log by month without repeated deliveries, set bad rows aside, and account for every row.
 
-    A load replaces the months that it holds, clean rows and quarantine together, and leaves the others.
+    A load replaces the months that it holds, clean rows and quarantine together, and leaves the others. With a
+    ``batch_id`` it is merged into those months instead, once, which suits a log that is loaded as it arrives.
     """
-    judged = scan_table(spark, source, "logins").withColumn("reject_reason", _reject_reason(policy))
-    clean = (
-        judged.where("reject_reason IS NULL")
-        .groupBy(*LOGIN_IDENTITY)
-        .agg(F.min("received_at").alias("received_at"), F.count("*").alias("deliveries"), F.lit(CLEAN).alias("shelf"))
-    )
-    rejected = judged.where("reject_reason IS NOT NULL").withColumn("shelf", F.lit(QUARANTINE))
     month = F.coalesce(F.substring(day_of("login_at").cast("string"), 1, 7), F.lit("none"))
+    verdict = {"reject_reason": _reject_reason(policy), "deliveries": F.lit(1).cast("bigint"), "login_month": month}
+    judged = scan_table(spark, source, "logins").withColumns(verdict)
     table = compacted_log(spark, output_folder(spark, out_dir))
-    table.replace_partitions(clean.unionByName(rejected, allowMissingColumns=True).withColumn("login_month", month))
+    if batch_id is None:
+        table.replace_partitions(_shelved(judged))
+    elif not table.has(batch_id):
+        touched = [row.login_month for row in judged.select("login_month").distinct().collect()]
+        stored = table.read().where(F.col("login_month").isin(touched)).drop("shelf")
+        table.replace_partitions(_shelved(judged.unionByName(stored)), batch_id)
 
     kept = F.col("shelf") == CLEAN
     by_month = table.read().groupBy("login_month")

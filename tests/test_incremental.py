@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from fallow.operators.activity import activity_summary, dated_logins
 from fallow.operators.batches import split_by_time
 from fallow.plans import ledger, ledger_sql, login_log, login_log_sql
+from fallow.plans.estimates import approx_rolling_users
 from fallow.plans.registry import STATE_CHANGES, StateHistory, periods_of
+from fallow.plans.retention import RetainedLog
 from fallow.sources.tables import Tables
 from tests.helpers import assert_matches_sql, at, files_in, frame, rows_of
 
@@ -73,6 +75,27 @@ def test_a_month_can_be_loaded_again_by_itself(spark, awkward_dir, tmp_path):
     assert rows_of(login_log.login_log_compaction(spark, june, out_dir=tmp_path)) == expected
 
 
+def test_a_log_merged_as_it_arrives_equals_one_load(spark, awkward_dir, tmp_path):
+    batches = split_by_time(Tables(spark, awkward_dir).logins, "received_at", 3)
+    for number in (0, 1, 0, 2):
+        source = {"logins": batches[number]}
+        compacted = login_log.login_log_compaction(spark, source, out_dir=tmp_path, batch_id=str(number))
+        users = approx_rolling_users(spark, source, out_dir=tmp_path)
+    assert_matches_sql(compacted, awkward_dir, login_log_sql.LOGIN_LOG_COMPACTION)
+    assert rows_of(users) == rows_of(approx_rolling_users(spark, awkward_dir))
+
+
+def test_an_erasure_that_stops_after_summing_up_counts_no_row_twice(spark, tmp_path):
+    edge, old = at("2023-07-02"), at("2023-07-01 23:59:59.999999")
+    logins = frame(spark, "logins", [("a", old), ("a", old), ("a", edge), ("a", None), (None, old), ("", None)])
+    stopped = RetainedLog(spark, tmp_path)
+    stopped.load_once(logins)
+    stopped.sum_up(at("2024-07-01"))
+    restarted = RetainedLog(spark, tmp_path)
+    assert restarted.erase(at("2024-07-01")) == [f"{tmp_path}/log/version=000001"]
+    assert rows_of(restarted.sizes()) == [(None, 0, 1, old), ("", 1, 0, None), ("a", 2, 2, edge)]
+
+
 def test_a_purge_finishes_after_a_stop_and_is_not_repeated(spark, awkward_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
