@@ -57,7 +57,7 @@ def quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:
     The area is null unless both outcomes occur.
     """
     graded = scored.select(F.col(outcome).cast("double").alias("label"), F.col(probability).alias("rawPrediction"))
-    area = BinaryClassificationEvaluator().evaluate(graded)
+    area = BinaryClassificationEvaluator(numBins=0).evaluate(graded)
     rate = F.avg("label")
     return graded.agg(
         F.count("*").alias("row_count"),

@@ -105,8 +105,10 @@ def exemptions(entities: DataFrame, attributes: DataFrame, policy: Policy) -> Da
     """
     is_marker = F.col("attr_key") == policy.marker_key
     is_endpoint = F.col("attr_key") == policy.endpoint_key
-    evidence = attributes.where((is_marker & value_is("present")) | (is_endpoint & value_is("blank"))).select(
-        "entity_id", "revision", is_marker.alias("marker"), value_is("filled").alias("filled")
+    evidence = (
+        attributes.where((is_marker & value_is("present")) | (is_endpoint & value_is("blank")))
+        .select("entity_id", "revision", is_marker.alias("marker"), value_is("filled").alias("filled"))
+        .distinct()
     )
     marker, current = F.col("marker"), F.col("revision") == F.col("current_revision")
     basis = (

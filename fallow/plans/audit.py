@@ -9,7 +9,7 @@ from fallow.functions.rules import NEVER_USED, STALE, is_aged, is_seen, unused_r
 from fallow.operators import audit
 from fallow.operators.attributes import CURRENT_MARKER, exemptions
 from fallow.operators.audit import Stage
-from fallow.plans.candidates import CONTACT_COLUMNS, assessment, scoped_entities, with_last_login
+from fallow.plans.candidates import CONTACT_COLUMNS, assessment, dormancy_facts, scoped_entities, with_last_login
 from fallow.policy import DEFAULT_POLICY, Policy
 from fallow.sources.storage import publish
 from fallow.sources.tables import Source, Tables
@@ -102,7 +102,7 @@ def dormancy_rollup(spark: SparkSession, source: Source, policy: Policy = DEFAUL
     }
     level = F.lit(["type_state", "type", "state", "total"])[F.grouping_id().cast("int")]
     cube = (
-        assessment(spark, source, policy)
+        dormancy_facts(spark, source, policy)
         .where(F.col("revision").isNotNull())
         .cube("entity_type", "state")
         .agg(level.alias("group_level"), *(count.alias(name) for name, count in counts.items()))

@@ -7,9 +7,9 @@ from fallow.functions.rules import holds, in_scope, is_never_used, unused_reason
 from fallow.operators.activity import attach_activity, inactive_since, last_activity, visible_logins
 from fallow.operators.attributes import exemptions
 from fallow.operators.contacts import CONTACT_FIELDS, technical_contacts
-from fallow.operators.keyed import except_by_key
 from fallow.operators.registry import current_revisions, filter_scope, older_than
 from fallow.policy import DEFAULT_POLICY, Policy
+from fallow.sources.scratch import materialize
 from fallow.sources.tables import Source, Tables
 
 IDENTITY = ("entity_id", "current_revision", "entity_name")
@@ -76,7 +76,13 @@ def never_used_entities(spark: SparkSession, source: Source, policy: Policy = DE
 def warnable_entities(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Services in scope that are not exempt, and so become candidates when they go unused."""
     tables = Tables(spark, source)
-    return except_by_key(scoped_entities(spark, tables, policy), exemptions(tables.entities, tables.attributes, policy))
+    exempt = exemptions(tables.entities, tables.attributes, policy)
+    return scoped_entities(spark, tables, policy).join(exempt, "entity_id", "left_anti")
+
+
+def _candidates_with_revision(tables: Tables, policy: Policy) -> DataFrame:
+    services = with_last_login(warnable_entities(tables.spark, tables, policy), tables, policy)
+    return services.withColumn("reason", unused_reason(policy)).where(F.col("reason").isNotNull())
 
 
 def expiry_candidates(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -84,36 +90,35 @@ def expiry_candidates(spark: SparkSession, source: Source, policy: Policy = DEFA
 
     ``reason`` says which. The log and the attributes are each read once.
     """
-    tables = Tables(spark, source)
-    return (
-        with_last_login(warnable_entities(spark, tables, policy), tables, policy)
-        .select(*IDENTITY, "created_at", "last_login_at", unused_reason(policy).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    candidates = _candidates_with_revision(Tables(spark, source), policy)
+    return candidates.select(*IDENTITY, "created_at", "last_login_at", "reason")
 
 
 def candidate_contacts(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The technical contact to warn for each candidate. Candidates without one are left out."""
     tables = Tables(spark, source)
-    contacts = technical_contacts(expiry_candidates(spark, tables, policy), tables.attributes, policy)
-    return contacts.join(tables.revisions, ["entity_id", "revision"]).select(*CONTACT_COLUMNS)
+    candidates, of_revision = _candidates_with_revision(tables, policy), ["state", "entity_type", "entity_uri"]
+    return technical_contacts(candidates, tables.attributes, policy, carry=of_revision).select(*CONTACT_COLUMNS)
 
 
-def assessment(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Everything that a run establishes about each registered entity, in one row.
+def dormancy_facts(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each registered entity with its current revision, its last login, and what the rules make of them.
 
-    Beside the entity, its current revision, its last login and its contact, the row holds ``reason``
-    (judged regardless of scope) and the flags ``scoped``, ``exempt``, ``candidate`` and ``contactable``.
+    That is ``reason`` (judged regardless of scope) and the flags ``scoped``, ``exempt`` and ``candidate``.
     """
     tables = Tables(spark, source)
-    entities = with_last_login(current_revisions(tables.entities, tables.revisions, "left"), tables, policy)
-    contacts = technical_contacts(tables.entities, tables.attributes, policy).drop("revision")
     exempt = exemptions(tables.entities, tables.attributes, policy).selectExpr("entity_id", "true AS exempt")
+    entities = current_revisions(tables.entities, tables.revisions, "left").join(exempt, "entity_id", "left")
     return (
-        entities.join(exempt, "entity_id", "left")
-        .join(contacts, "entity_id", "left")
-        .fillna({"exempt": False})
+        with_last_login(entities.fillna({"exempt": False}), tables, policy)
         .withColumns({"scoped": holds(in_scope(policy.entity_type, policy.state)), "reason": unused_reason(policy)})
         .withColumn("candidate", F.expr("scoped AND reason IS NOT NULL AND NOT exempt"))
-        .withColumn("contactable", F.expr("candidate AND email IS NOT NULL"))
     )
+
+
+def assessment(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """All that a run establishes: the :func:`dormancy_facts`, each candidate's contact, and ``contactable``."""
+    tables = Tables(spark, source)
+    facts = materialize(dormancy_facts(spark, tables, policy))
+    contacts = technical_contacts(facts.where("candidate"), tables.attributes, policy).drop("revision")
+    return facts.join(contacts, "entity_id", "left").withColumn("contactable", F.col("email").isNotNull())

@@ -128,10 +128,9 @@ def busiest_test_services(
     """The services in scope with the most users in each month, which probably belong in production."""
     tables = Tables(spark, source)
     logins = logins_before(tables.logins, policy.as_of).withColumn("month_start", month_of("login_at"))
-    monthly = logins.groupBy("entity_name", "month_start").agg(
-        F.count_distinct("user_id").alias("user_count"), F.count("*").alias("login_count")
-    )
-    totals = logins.groupBy("month_start").agg(F.count("*").alias("all_logins"))
+    counts = (F.count_distinct("user_id").alias("user_count"), F.count("*").alias("login_count"))
+    monthly = materialize(logins.groupBy("entity_name", "month_start").agg(*counts))
+    totals = monthly.groupBy("month_start").agg(F.sum("login_count").alias("all_logins"))
     # Spark applies the limit on the place inside each task, so a month is never sorted as a whole.
     ranking = Window.partitionBy("month_start").orderBy(F.desc("user_count"), F.desc("login_count"), "entity_id")
     return (
