@@ -22,11 +22,17 @@ def _respelled(folded: Column, keys: list[str]) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit([key.lower() for key in keys]), F.lit(keys)), folded)
 
 
+def fold_names(rows: DataFrame) -> DataFrame:
+    """The rows with ``entity_name`` in lower case and without trailing spaces."""
+    return rows.withColumn("entity_name", _loosely("entity_name"))
+
+
 def ignoring_case(tables: Tables, policy: Policy) -> Tables:
     """The tables with their text folded, so that exact comparisons give what case-blind ones would.
 
-    Names and contact types also lose trailing spaces. Types, states and the keys of the exemption keep theirs,
-    as they do under LIKE in such a database. The policy's patterns and contact type must be in lower case.
+    Names and contact types also lose trailing spaces, and an email of only spaces is empty. Types, states and the
+    keys of the exemption keep their spaces, as they do under LIKE in such a database. The policy's patterns and
+    contact type must be in lower case.
     """
     proper_key = F.coalesce(
         _respelled(F.lower("attr_key"), [policy.endpoint_key, policy.marker_key]),
@@ -34,12 +40,14 @@ def ignoring_case(tables: Tables, policy: Policy) -> Tables:
         "attr_key",
     )
     is_type = _loosely("attr_key").endswith(f":{CONTACT_FIELDS['contact_type'].lower()}")
-    value = F.when(is_type, _loosely("attr_value")).otherwise(F.col("attr_value"))
+    is_email = _loosely("attr_key").endswith(f":{CONTACT_FIELDS['email'].lower()}")
+    is_blank_email = is_email & (F.rtrim("attr_value") == "")
+    value = F.when(is_type, _loosely("attr_value")).when(is_blank_email, "").otherwise(F.col("attr_value"))
     return tables.replacing(
-        entities=tables.entities.withColumn("entity_name", _loosely("entity_name")),
+        entities=fold_names(tables.entities),
         revisions=tables.revisions.withColumns({"entity_type": F.lower("entity_type"), "state": F.lower("state")}),
         entity_attributes=tables.attributes.withColumns({"attr_key": proper_key, "attr_value": value}),
-        logins=tables.logins.withColumn("entity_name", _loosely("entity_name")),
+        logins=fold_names(tables.logins),
     )
 
 

@@ -12,7 +12,9 @@ WITH known_keys AS (
                 WHEN 'coin:gadgetbaseurl' THEN 'coin:gadgetbaseurl'
                 WHEN 'assertionconsumerservice:0:location' THEN 'AssertionConsumerService:0:Location'
                 ELSE coalesce(proper, a.attr_key) END AS attr_key,
-           CASE WHEN proper LIKE '%:contactType' THEN lower(rtrim(attr_value, ' ')) ELSE attr_value END AS attr_value
+           CASE WHEN proper LIKE '%:contactType' THEN lower(rtrim(attr_value, ' '))
+                WHEN proper LIKE '%:emailAddress' AND rtrim(attr_value, ' ') = '' THEN ''
+                ELSE attr_value END AS attr_value
     FROM entity_attributes a LEFT JOIN known_keys ON lower(proper) = lower(rtrim(a.attr_key, ' '))
 ), folded_entities AS (
     SELECT * REPLACE (lower(rtrim(entity_name, ' ')) AS entity_name) FROM entities

@@ -36,16 +36,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample folders sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, with about a thousand entities."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_samples() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The sample tables, with about ten thousand entities."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(_samples() / "sf0.1")
 
 
 @pytest.fixture(scope="session")
