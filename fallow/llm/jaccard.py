@@ -120,8 +120,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, doc_id: str, text: st
     rows = _regroup(profiles.where("n_shingles > 0").withColumn("group", F.col("node")), led)
 
     followers = _regroup(hoods.where("NOT leads"), led)
-    sizes = followers.groupBy("hood", "group").count()
-    largest = sizes.groupBy("hood").agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
+    sizes = followers.groupBy("hood", "group").count().groupBy("hood")
+    largest = sizes.agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
     unsettled = lookup(followers, largest.where("groups > 1"), "hood")
     unsettled = store(unsettled.selectExpr("hood", "band", "node", "group", "group <> largest.group AS asks"))
     if not unsettled.isEmpty():

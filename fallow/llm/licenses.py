@@ -72,7 +72,8 @@ def _votes(texts: DataFrame, templates: DataFrame, gram_lengths: list[int]) -> D
 
     words = texts.select(*_DOCUMENT, F.regexp_extract_all(lower_ascii("text"), F.lit(WORD), 0).alias("words"))
     positions = words.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS position")
-    grams = positions.withColumn("gram", F.explode(F.array(*(_gram_hash("words", "position", n) for n in gram_lengths))))
+    rolling = F.array(*(_gram_hash("words", "position", n) for n in gram_lengths))
+    grams = positions.withColumn("gram", F.explode(rolling))
     context = F.slice("words", F.col("position") + 1, 2 * max(gram_lengths) + 2 * MAX_DRIFT)
     return grams.join(F.broadcast(index), "gram").select(
         *_DOCUMENT,

@@ -32,7 +32,7 @@ ODD_TEXTS = [
     " " * 700 + "x" + "=" * 1500 + "ab" * 900,
 ]
 
-_ALPHABET = [*"aabeehinorst  ", *"'.,\n\t1é", " the", "ing", "  ", "'s", "\u00a0", "語", "🙂", "\r\n", "A", "<|endoftext|>"]
+_ALPHABET = [*"aabeehinorst  ", *"'.,\n\t1é", *"A\u00a0語🙂", " the", "ing", "  ", "'s", "\r\n", "<|endoftext|>"]
 
 
 def random_texts(count: int, seed: int = 0, longest: int = 120) -> list[str]:

@@ -116,7 +116,8 @@ def test_a_large_family_and_a_common_passage_give_few_candidates(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = "one two three four five six seven eight"
-    rows = [(2, text), (2, text), (2, "other"), (None, text.upper()), (3, f"{text} nine"), (4, None), (5, " "), (5, " ")]
+    rows = [(2, text), (2, text), (2, "other"), (None, text.upper()), (3, f"{text} nine")]
+    rows += [(4, None), (5, " "), (5, " ")]
     docs = with_extra_columns(documents(spark, rows), "node", "group", "wins", "profile", "first")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

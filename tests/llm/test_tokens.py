@@ -65,8 +65,8 @@ def test_counting_keeps_repeated_rows_null_ids_and_other_columns(spark, piece_mo
 
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, corpus_dir, library_encode):
-    encoded = [(doc_id, text, library_encode(text)) for doc_id, text in read_texts(corpus_dir).items()]
-    expected = [(i, len(ids), sha256(np.array(ids, "<u4").tobytes()), sha256(text.encode())) for i, text, ids in encoded]
+    encoded = [(doc_id, text.encode(), library_encode(text)) for doc_id, text in read_texts(corpus_dir).items()]
+    expected = [(i, len(ids), sha256(np.array(ids, "<u4").tobytes()), sha256(text)) for i, text, ids in encoded]
     assert rows_of(reports.bpe_round_trip(spark, corpus_dir)) == sorted(expected)
 
 

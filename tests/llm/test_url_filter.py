@@ -55,7 +55,8 @@ def test_states_carry_from_word_to_word():
 
 
 def test_the_report_equals_brute_force(spark, sample_dir, tmp_path):
-    urls = pq.read_table(f"{sample_dir}/pages.parquet")["url"].to_pylist() + ODD_URLS + ["http://big-casino.example.org"]
+    urls = pq.read_table(f"{sample_dir}/pages.parquet")["url"].to_pylist() + ODD_URLS
+    urls.append("http://big-casino.example.org")
     expected = []
     for page_id, url in enumerate(urls):
         host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")

@@ -38,7 +38,8 @@ def records(spark, rows):
 
 def test_files_are_read_and_resolved_across_archives(spark, tmp_path):
     payload = b"\x00\xff\r\n\r\nWARC/1.0\r\n" * 50_000
-    first = written("r", b'HTTP/1.1 200 OK\r\nETag:\r\n "x"\r\n\r\n' + payload, more="WARC-Date: 2024-03-01T00:00:00Z\r\n")
+    head = b'HTTP/1.1 200 OK\r\nETag:\r\n "x"\r\n\r\n'
+    first = written("r", head + payload, more="WARC-Date: 2024-03-01T00:00:00Z\r\n")
     later = f"WARC-Date: 2024-03-01T00:00:00.5Z\r\nWARC-Profile: {PROFILE}\r\n"
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(written("i", b"about", "warcinfo")) + gzip.compress(first))
     (tmp_path / "b.warc").write_bytes(written("v", b'HTTP/2 304\netag: "x"\n\n', "revisit", later))
@@ -114,11 +115,12 @@ def test_the_latest_earlier_response_is_found_across_blocks_of_every_width(spark
     draw = random.Random(5)
     ticks = {sum(draw.randrange(6) << shift for shift in (0, 17, 35, 40)) for _ in range(700)}
     captures = [(tick, draw.choice(["http://hot/"] * 4 + ["http://cold/"]), draw.random() < 0.08) for tick in ticks]
-    expected = [
-        (str(tick), max(((t, str(t)) for t, u, full in captures if full and u == url and t < tick), default=(0, None))[1])
-        for tick, url, is_response in captures
-        if not is_response
-    ]
+    expected, latest = [], {}
+    for tick, url, is_response in sorted(captures):
+        if is_response:
+            latest[url] = str(tick)
+        else:
+            expected.append((str(tick), latest.get(url)))
     rows = [(response if is_response else revisit)(str(tick), url, tick) for tick, url, is_response in captures]
     assert rows_of(resolve_revisits(records(spark, rows)), "record_id", "source_record_id") == sorted(expected)
 
