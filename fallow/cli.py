@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fallow.catalog import JOBS, TOPICS
 from fallow.functions.times import NEXT_INSTANT
-from fallow.operators.activity import as_log
-from fallow.plans.collation import ignoring_case
+from fallow.plans.collation import fold_names, ignoring_case
 from fallow.plans.ledger import promote_stored_ledger
 from fallow.plans.login_log import ActivityTable
 from fallow.plans.registry import StateHistory
-from fallow.plans.run import LEDGER_FOLDER, ExpiryRun, JsonStateRun, deliver_finished_runs, ledger_changes
+from fallow.plans.retention import RETENTION_DAYS, RetainedLog
+from fallow.plans.run import (
+    LEDGER_FOLDER,
+    ExpiryRun,
+    StateFilesRun,
+    deliver_finished_runs,
+    ledger_changes,
+    unwarned_removals,
+)
 from fallow.plans.state import QUARANTINE
 from fallow.policy import RECIPIENT_MODES, MailSettings, Policy
 from fallow.session import build_session
 from fallow.settings import Settings
-from fallow.sources.exports import read_state_files
 from fallow.sources.folders import qualified
 from fallow.sources.mail import PickupFolder
 from fallow.sources.scratch import scratch_scope
@@ -58,15 +64,20 @@ def _tables(spark: SparkSession, options: Namespace) -> Tables:
     if getattr(options, "ledger_from", None):
         ledger = load_ledger(spark, f"{options.ledger_from}/{LEDGER_FOLDER}", options.as_of + NEXT_INSTANT)
         tables = tables.replacing(warning_ledger=ledger)
-    return tables
+    if getattr(options, "activity_dir", None):
+        tables = tables.replacing(logins=ActivityTable(spark, options.activity_dir).logins(_policy(options)))
+    if getattr(options, "retained_log", None):
+        tables = tables.replacing(logins=RetainedLog(spark, options.retained_log).logins())
+    return ignoring_case(tables, _policy(options)) if getattr(options, "ignore_case", False) else tables
 
 
 def _arguments(job: Callable, spark: SparkSession, options: Namespace) -> dict:
-    """Those of source, policy and output folder that a job takes."""
+    """Those of source, policy, output folder and batch id that a job takes."""
     offered = {
         "source": lambda: _tables(spark, options),
         "policy": lambda: _policy(options),
         "out_dir": lambda: options.out_dir,
+        "batch_id": lambda: options.batch_id,
     }
     return {name: value() for name, value in offered.items() if name in inspect.signature(job).parameters}
 
@@ -76,14 +87,8 @@ def _show_counts(rows: DataFrame, *by: str) -> None:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    tables, policy, kind = _tables(spark, options), _policy(options), ExpiryRun
-    if options.activity_dir:
-        tables = tables.replacing(logins=as_log(ActivityTable(spark, options.activity_dir).read()))
-    if options.ignore_case:
-        tables = ignoring_case(tables, policy)
-    if options.json_state:
-        tables, kind = tables.replacing(state_files=read_state_files(spark, *options.json_state)), JsonStateRun
-    run = kind(spark, tables, policy, options.state_dir)
+    arguments = (spark, _tables(spark, options), _policy(options), options.state_dir)
+    run = StateFilesRun(*arguments, *options.json_state) if options.json_state else ExpiryRun(*arguments)
     changes = ledger_changes(run.execute())
     read_published(spark, run.report_dir, "stage_counts").show()
     _show_counts(changes, "transition")
@@ -101,8 +106,19 @@ def _deliver(spark: SparkSession, options: Namespace) -> None:
     transport = pickup or Settings(options.settings).relay()
     if transport is None:
         raise ValueError("give --pickup-dir, or an [smtp] section in the settings")
-    receipts = deliver_finished_runs(spark, options.state_dir, transport, options.connections)
-    _show_counts(receipts, "status")
+    receipts = deliver_finished_runs(spark, options.state_dir, transport, options.as_of, options.connections)
+    _show_counts(receipts, "status", "detail")
+
+
+def _unwarned(spark: SparkSession, options: Namespace) -> None:
+    publish(unwarned_removals(spark, options.state_dir), options.state_dir, "unwarned_removals").show(truncate=60)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    stored = RetainedLog(spark, options.table_dir)
+    stored.load_once(_tables(spark, options).logins)
+    for folder in stored.erase(options.as_of, options.retention_days):
+        print(folder)
 
 
 def _job(spark: SparkSession, options: Namespace) -> None:
@@ -118,7 +134,8 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     landing = {name: getattr(options, name) for name in kind.inputs}
     if None in landing.values():
         raise ValueError(f"{options.name} needs a landing folder for each of: {', '.join(kind.inputs)}")
-    kind(spark, **_arguments(kind, spark, options)).drain(landing, options.files_per_batch)
+    job = kind(spark, **_arguments(kind, spark, options))
+    job.drain(landing, options.files_per_batch, fold_names if options.ignore_case else None)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -129,11 +146,15 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
         StateHistory(spark, options.table_dir).merge(options.batch_id, tables.revisions)
 
 
+def _clock_option() -> ArgumentParser:
+    parser, now = ArgumentParser(add_help=False), datetime.now().replace(microsecond=0)
+    parser.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="as 2024-07-01T02:00; default: now")
+    return parser
+
+
 def _policy_options() -> ArgumentParser:
-    parser = ArgumentParser(add_help=False)
+    parser = ArgumentParser(add_help=False, parents=[_clock_option()])
     add = parser.add_argument_group("policy", "These override the settings file.").add_argument
-    now = datetime.now().replace(microsecond=0)
-    add("--as-of", type=datetime.fromisoformat, default=now, help="run time, such as 2024-07-01T02:00 (default: now)")
     add("--entity-type", help="LIKE pattern for the type of the entities in scope")
     add("--state", help="LIKE pattern for their workflow state")
     add("--inactive-days", type=int, help="days without a login after which a service is stale")
@@ -149,12 +170,14 @@ def _policy_options() -> ArgumentParser:
 
 def build_parser() -> ArgumentParser:
     """The commands and their options."""
-    policy = _policy_options()
-    settings, source, state, ledger = (ArgumentParser(add_help=False) for _ in range(4))
+    policy, clock = _policy_options(), _clock_option()
+    settings, source, state, ledger, case = (ArgumentParser(add_help=False) for _ in range(5))
     settings.add_argument("--settings", metavar="FILE", help="TOML file with policy, addresses and servers")
     source.add_argument("--source", metavar="DIR", help="folder with the input tables (default: the database)")
     state.add_argument("--state-dir", metavar="DIR", required=True, help="folder with the runs' ledgers and outboxes")
     ledger.add_argument("--ledger-from", metavar="DIR", help="take the ledger from this state folder")
+    case.add_argument("--ignore-case", action="store_true", help="compare text regardless of case and trailing spaces")
+    judging = [settings, source, policy, case]
 
     parser = ArgumentParser(prog="fallow", description="Find, warn and retire unused services in a registry.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -166,22 +189,25 @@ def build_parser() -> ArgumentParser:
 
     command("list", None, [], "name the jobs and reports")
 
-    run = command("run", _run, [settings, source, state, policy], "find unused services, queue notices, save state")
-    run.add_argument("--json-state", nargs=2, metavar=("PENDING", "REMOVABLE"), help="start from these JSON files")
+    run = command("run", _run, [*judging, state], "find unused services, queue notices, save state")
+    run.add_argument("--json-state", nargs=2, metavar=("PENDING", "REMOVABLE"), help="read and rewrite this JSON state")
     run.add_argument("--activity-dir", metavar="DIR", help="read this table of last logins instead of the log")
-    run.add_argument("--ignore-case", action="store_true", help="compare text regardless of case and trailing spaces")
+    run.add_argument("--retained-log", metavar="DIR", help="read the log that the erase command keeps here")
 
     command("promote", _promote, [settings, state, policy], "only make the entries that fall due today removable")
 
-    deliver = command("deliver", _deliver, [settings, state], "send the outstanding notices of finished runs")
+    deliver = command("deliver", _deliver, [settings, state, clock], "send the outstanding notices of finished runs")
     deliver.add_argument("--pickup-dir", metavar="DIR", help="leave .eml files here instead of using the mail server")
     deliver.add_argument("--connections", type=int, default=8, help="parallel connections (default: %(default)s)")
 
-    job = command("job", _job, [settings, source, ledger, policy], "run one of the listed jobs or reports")
+    command("unwarned", _unwarned, [state], "list the removable services whose last notice never went out")
+
+    job = command("job", _job, [*judging, ledger], "run one of the listed jobs or reports")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--out-dir", metavar="DIR", help="store the job's tables and its result here")
+    job.add_argument("--batch-id", help="for login_log_compaction: merge the source into the stored months, once")
 
-    follow = command("follow", _follow, [settings, source, ledger, policy], "feed newly landed files to a stream job")
+    follow = command("follow", _follow, [*judging, ledger], "feed newly landed files to a stream job")
     follow.add_argument("name", choices=STREAM_JOBS)
     follow.add_argument("--logins", metavar="DIR", required=True, help="landing folder of the login log")
     follow.add_argument("--sent-notices", metavar="DIR", help="landing folder of the mail record")
@@ -192,6 +218,10 @@ def build_parser() -> ArgumentParser:
     merge.add_argument("table", choices=("activity", "history"))
     merge.add_argument("--batch-id", required=True, help="a batch with an id that was applied before is skipped")
     merge.add_argument("--table-dir", metavar="DIR", required=True)
+
+    erase = command("erase", _erase, [settings, source, clock], "erase old logins, and print the folders to delete")
+    erase.add_argument("--table-dir", metavar="DIR", required=True, help="folder with the stored log and its summary")
+    erase.add_argument("--retention-days", type=int, default=RETENTION_DAYS, help="default: %(default)s")
     return parser
 
 

@@ -3,6 +3,8 @@
 ``contactable`` stands for this run's candidates that have a usable contact, one row per ``entity_id``.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +80,14 @@ def promote_due(ledger: DataFrame, contactable: DataFrame, policy: Policy) -> Da
 def removal_queue(ledger: DataFrame) -> DataFrame:
     """The removable entries. That status is final: they are never cleared or warned again."""
     return ledger.where(F.col("status") == rules.REMOVABLE)
+
+
+def with_obsolescence(notices: DataFrame, ledger: DataFrame, today: date) -> DataFrame:
+    """Add ``obsolete``: why it is too late to send a notice, or null while a login can still answer it."""
+    entries = ledger.selectExpr("entity_id", "status AS _status", "deadline AS _due_on")
+    cause = (
+        F.when(F.col("_status") == rules.REMOVABLE, "already removable")
+        .when(~F.col("_due_on").eqNullSafe(F.col("deadline")), "no longer pending")
+        .when(F.col("deadline") <= today, "deadline reached")
+    )
+    return notices.join(entries, "entity_id", "left").select(*notices.columns, cause.alias("obsolete"))

@@ -1,5 +1,6 @@
 """Jobs on the ledger: promoting due entries, handing over and purging removable ones, and auditing it."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,37 @@ from fallow.functions.rules import PENDING, REMOVABLE, holds, is_due
 from fallow.functions.text import labels_where
 from fallow.operators import lifecycle
 from fallow.operators.keyed import except_by_key, flag_keys, restrict_to_keys
-from fallow.plans.candidates import assessment
+from fallow.plans.candidates import dormancy_facts
 from fallow.policy import DEFAULT_POLICY, EXACT_DAY, Policy
 from fallow.session import run_together
 from fallow.sources.schemas import REGISTRY_TABLES, TABLES
 from fallow.sources.scratch import output_folder
-from fallow.sources.snapshots import load_ledger, save_ledger
+from fallow.sources.snapshots import ONLY_PROMOTED, finished_runs, ledger_snapshot, load_ledger, save_ledger
 from fallow.sources.storage import AppendTable, ReplacedTable, publish
 from fallow.sources.tables import Source, Tables
 
+log = logging.getLogger(__name__)
+
 
 def promote_stored_ledger(spark: SparkSession, ledger_dir: str, policy: Policy) -> DataFrame:
     """Make the entries that fall due today removable, without consulting registry or logins.
 
-    Loads the newest finished snapshot before the run time and saves one for the run. Returns the saved
-    entries with the flag ``promoted``.
+    Loads the newest finished snapshot before the run time and saves one for the run time, from which a run at that
+    time then starts. Without any state nothing is saved, so that the first run can still adopt the source's ledger.
+    Returns the saved entries with the flag ``promoted``.
     """
-    earlier = load_ledger(spark, ledger_dir, policy.as_of)
-    due = holds((F.col("status") == PENDING) & is_due(F.col("deadline"), policy.as_of, EXACT_DAY))
+    as_of = policy.as_of
+    if policy.promotion != EXACT_DAY:
+        raise ValueError("the rechecked rule has to see the logins before it promotes anything; start a run instead")
+    newest = next(finished_runs(spark, ledger_dir), None)
+    if newest is not None and newest > as_of:
+        raise ValueError(f"cannot promote at {as_of}: the ledger already stands at {newest}")
+    earlier = load_ledger(spark, ledger_dir, as_of)
+    due = holds((F.col("status") == PENDING) & is_due(F.col("deadline"), as_of, EXACT_DAY))
     entry = {"status": F.when(due, REMOVABLE).otherwise(F.col("status")), "deadline": F.when(~due, F.col("deadline"))}
-    saved = save_ledger(earlier.withColumns(entry), ledger_dir, policy.as_of)
-    return flag_keys(saved, earlier.where(due), "promoted")
+    if newest is not None and newest < as_of:
+        save_ledger(earlier.withColumns(entry), ledger_dir, as_of, ONLY_PROMOTED)
+    return flag_keys(ledger_snapshot(spark, ledger_dir, as_of).read(), earlier.where(due), "promoted")
 
 
 def removal_queue(
@@ -44,7 +55,7 @@ def removal_queue(
     advice = F.when(F.col("candidate").isNull(), "gone").when(F.col("candidate"), "remove").otherwise("review")
     queue = (
         lifecycle.removal_queue(tables.ledger)
-        .join(assessment(spark, tables, policy), "entity_id", "left")
+        .join(dormancy_facts(spark, tables, policy), "entity_id", "left")
         .select("entity_id", "entity_name", "entity_uri", "state", "last_login_at", advice.alias("advice"))
     )
     return publish(queue, out_dir, "removal_queue")
@@ -109,7 +120,8 @@ def registry_purge(spark: SparkSession, source: Source, out_dir: str | None = No
     """Delete the removable services from a stored copy of the registry, archiving every row that goes.
 
     The copy in ``out_dir`` is made on first use; the source is never changed. A purge that was stopped
-    is finished by calling this again. Returns the sizes of each table and its archive.
+    is finished by calling this again. Versions that this call supersedes are removed if it wrote them,
+    and otherwise named in the log. Returns the sizes of each table and its archive.
     """
     tables = Tables(spark, source)
     out_dir = output_folder(spark, out_dir)
@@ -119,6 +131,8 @@ def registry_purge(spark: SparkSession, source: Source, out_dir: str | None = No
         stored = PurgeableTable(spark, out_dir, name)
         stored.load_once(tables)
         stored.purge(doomed)
+        for folder in stored.table.retire():
+            log.warning("%s is superseded and still holds purged rows; it can be deleted", folder)
         return stored.sizes()
 
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(purge, name) for name in REGISTRY_TABLES)))

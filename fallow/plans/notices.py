@@ -1,6 +1,7 @@
 """Warnings: writing them to an outbox, bundling them, recording them, and handing them to the mail server."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from fallow.functions.rules import NEVER_USED, STALE, holds
 from fallow.functions.text import comma_list, fold_address
 from fallow.functions.times import moment
 from fallow.operators.contacts import technical_contacts
-from fallow.operators.lifecycle import open_pending, suppress_known
+from fallow.operators.lifecycle import open_pending, suppress_known, with_obsolescence
 from fallow.operators.notices import compose_notices
 from fallow.operators.ordered import number_block
 from fallow.plans.candidates import candidate_contacts, expiry_candidates
@@ -43,7 +44,7 @@ def queue_notices(
 ) -> DataFrame:
     """Write one notice per new warning to the run's outbox, addressed as the policy says."""
     notices = compose_notices(new_warnings(spark, source, policy), policy)
-    return write_outbox(notices, f"{output_folder(spark, out_dir)}/outbox", policy.as_of)
+    return write_outbox(notices, f"{output_folder(spark, out_dir)}/outbox", policy.as_of, repr(policy))
 
 
 def _addressed_to(recipient_mode: str, policy: Policy) -> Policy:
@@ -70,15 +71,19 @@ def notice_delivery(
     policy: Policy = DEFAULT_POLICY,
     out_dir: str | None = None,
     transport: Transport | None = None,
+    today: date | None = None,
 ) -> DataFrame:
     """Queue this run's notices, hand each to the mail server once, and return what became of each.
 
-    Calling it again with the same ``out_dir`` sends only what is still outstanding. Without a
+    Calling it again with the same ``out_dir`` sends only what is still outstanding, and lets a notice expire if its
+    service has become removable or its deadline has come by ``today``, by default the day of the run. Without a
     ``transport`` the messages are left in ``out_dir/pickup`` and no mail leaves the cluster.
     """
-    out_dir = output_folder(spark, out_dir)
+    tables, out_dir = Tables(spark, source), output_folder(spark, out_dir)
     transport = transport or PickupFolder(qualified(spark, f"{out_dir}/pickup"))
-    return deliver(queue_notices(spark, source, policy, out_dir), transport, f"{out_dir}/delivery")
+    outbox = queue_notices(spark, tables, policy, out_dir)
+    ledger = tables.ledger.unionByName(open_pending(tables.ledger, outbox.select("entity_id"), policy))
+    return deliver(with_obsolescence(outbox, ledger, today or policy.run_date), transport, f"{out_dir}/delivery")
 
 
 def contact_digest(

@@ -1,26 +1,30 @@
 """The whole job: decide, warn, and save the ledger for the next run."""
 
 import logging
+from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.functions.rules import OPENED, PENDING
-from fallow.operators.lifecycle import advance_ledger, next_ledger, with_transition
+from fallow.functions.rules import OPENED, PENDING, REMOVABLE
+from fallow.functions.times import NEXT_INSTANT
+from fallow.operators.keyed import one_per_key
+from fallow.operators.lifecycle import advance_ledger, next_ledger, removal_queue, with_obsolescence, with_transition
 from fallow.operators.notices import compose_notices
 from fallow.plans.audit import count_stages, write_stage_audit
 from fallow.plans.candidates import assessment, candidate_contacts
 from fallow.plans.state import export_ledger, state_import
 from fallow.policy import DEFAULT_POLICY, Policy
 from fallow.session import run_together
-from fallow.sources.delivery import deliver
-from fallow.sources.exports import export_keys, state_documents
-from fallow.sources.mail import Transport
+from fallow.sources.delivery import deliver, receipt_table
+from fallow.sources.exports import export_keys, read_state_files, rewrite_state_files, state_documents
+from fallow.sources.folders import is_finished, mark_finished
+from fallow.sources.mail import DEFERRED, SENT, Transport
 from fallow.sources.scratch import materialize, output_folder
 from fallow.sources.snapshots import (
     finished_runs,
-    ledger_snapshot,
+    has_run,
     load_ledger,
     read_outbox,
     run_before,
@@ -37,6 +41,7 @@ LEDGER_FOLDER = "ledger"
 OUTBOX_FOLDER = "outbox"
 REPORTS_FOLDER = "reports"
 DELIVERY_FOLDER = "delivery"
+EARLIER_FILES = "earlier_state_files"
 
 # A JSON state document of a run covers this many ids, which keeps it under 4 MB.
 IDS_PER_STATE_FILE = 100_000
@@ -65,29 +70,34 @@ class ExpiryRun:
         self.report_dir = run_folder(f"{state_dir}/{REPORTS_FOLDER}", policy.as_of)
 
     def earlier_ledger(self) -> DataFrame:
-        """The ledger of the run before. The first run starts from the source's ``warning_ledger``, if any."""
-        return load_ledger(self.spark, self.ledger_dir, self.policy.as_of, self.tables.optional("warning_ledger"))
+        """The ledger of the run before, or of a promotion at this run's time.
+
+        The first run starts from the source's ``warning_ledger``, if any.
+        """
+        opening = self.tables.optional("warning_ledger")
+        return load_ledger(self.spark, self.ledger_dir, self.policy.as_of + NEXT_INSTANT, opening)
 
     @cached_property
-    def decisions(self) -> DataFrame:
-        """The stored assessment of each entity, with its ledger entry before and after the run.
+    def premises(self) -> str:
+        """The policy and the run before. Decisions and notices from other premises are not reused."""
+        return f"{self.policy!r} after the run at {run_before(self.spark, self.ledger_dir, self.policy.as_of)}"
 
-        ``premises`` records the policy and the run before. Decisions made on other premises are not reused.
-        """
-        premises = f"{self.policy!r} after the run at {run_before(self.spark, self.ledger_dir, self.policy.as_of)}"
+    @cached_property
+    def decisions(self) -> DataFrame:
+        """The stored assessment of each entity, with its ledger entry before and after the run."""
         if is_published(self.spark, self.report_dir, "decisions"):
             stored = read_published(self.spark, self.report_dir, "decisions")
             any_row = stored.select("premises").first()
-            if any_row and any_row.premises != premises:
+            if any_row and any_row.premises != self.premises:
                 raise ValueError(f"this run time was already decided on other premises: {any_row.premises}")
             return stored
         assessed = assessment(self.spark, self.tables, self.policy)
         advanced = advance_ledger(self.earlier_ledger(), assessed, self.policy, F.col("contactable"))
-        return publish(advanced.withColumn("premises", F.lit(premises)), self.report_dir, "decisions")
+        return publish(advanced.withColumn("premises", F.lit(self.premises)), self.report_dir, "decisions")
 
     def is_finished(self) -> bool:
         """Whether this run has made its decisions and saved its ledger."""
-        saved = ledger_snapshot(self.spark, self.ledger_dir, self.policy.as_of).exists()
+        saved = has_run(self.spark, self.ledger_dir, self.policy.as_of)
         return saved and is_published(self.spark, self.report_dir, "decisions")
 
     def execute(self) -> DataFrame:
@@ -97,7 +107,7 @@ class ExpiryRun:
             log.info("the run at %s is finished already and stays as it is", as_of)
             return self.decisions
         newest = next(finished_runs(self.spark, self.ledger_dir), None)
-        if newest is not None and newest >= as_of:
+        if newest is not None and (newest > as_of or has_run(self.spark, self.ledger_dir, as_of)):
             raise ValueError(f"cannot run at {as_of}: the ledger already stands at {newest}")
         log.info("starting the run at %s", as_of)
         self.write_outputs()
@@ -113,7 +123,7 @@ class ExpiryRun:
         earlier_pending = was_pending.select("entity_id", F.col("earlier_deadline").alias("deadline"))
         run_together(
             self.spark,
-            partial(write_outbox, notices, self.outbox_dir, policy.as_of),
+            partial(write_outbox, notices, self.outbox_dir, policy.as_of, self.premises),
             partial(export_keys, decisions.where("candidate"), f"{self.report_dir}/candidate_ids"),
             partial(write_stage_audit, decisions, policy, self.report_dir),
             partial(publish, count_stages(decisions, policy), self.report_dir, "stage_counts"),
@@ -135,14 +145,73 @@ class JsonStateRun(ExpiryRun):
         run_together(self.spark, super().write_outputs, export)
 
 
-def deliver_finished_runs(spark: SparkSession, state_dir: str, transport: Transport, connections: int = 8) -> DataFrame:
-    """Send the outstanding notices of the runs in a state folder.
+class StateFilesRun(JsonStateRun):
+    """A run that keeps its state in JSON files: it starts from two paths and leaves the next state there.
+
+    The files are copied into the run's reports first, and rewritten only after the run has finished. If that is
+    stopped, the next run completes it before it reads them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: Source, policy: Policy, state_dir: str, pending: str, removable: str
+    ) -> None:
+        super().__init__(spark, source, policy, state_dir)
+        self._all_reports = f"{state_dir}/{REPORTS_FOLDER}"
+        self._paths = {PENDING: pending, REMOVABLE: removable}
+
+    def earlier_ledger(self) -> DataFrame:
+        """The valid entries of the files. The rest goes to a quarantine among the run's reports."""
+        files = publish(read_state_files(self.spark, *self._paths.values()), self.report_dir, EARLIER_FILES)
+        return state_import(self.spark, {"state_files": files}, self.report_dir)
+
+    def execute(self) -> DataFrame:
+        """Do whatever is left of the run, and return its decisions."""
+        self._write_back()
+        decisions = super().execute()
+        self._write_back()
+        return decisions
+
+    def _write_back(self) -> None:
+        """Put the state of the newest finished run at the two paths, unless that has been done."""
+        newest = next(finished_runs(self.spark, self.ledger_dir), self.policy.as_of)
+        reports = run_folder(self._all_reports, newest)
+        is_due = has_run(self.spark, self.ledger_dir, newest) and is_published(self.spark, reports, EARLIER_FILES)
+        if is_due and not is_finished(self.spark, f"{reports}/written_back"):
+            documents = state_documents(self.spark, reports).read()
+            for kind, path in self._paths.items():
+                rewrite_state_files(documents.where(F.col("file_kind") == kind), path)
+            mark_finished(self.spark, f"{reports}/written_back")
+
+
+def deliver_finished_runs(
+    spark: SparkSession, state_dir: str, transport: Transport, as_of: datetime, connections: int = 8
+) -> DataFrame:
+    """Send the outstanding notices of the runs in a state folder, and return what became of these runs' notices.
 
-    A run that never saved its ledger sends nothing, because the next run warns the same services again.
+    A run that never saved its ledger sends nothing, because the next run warns the same services again. A notice
+    that the newest ledger or the time ``as_of`` has overtaken expires. Once a run has no deferred notice left, it
+    is settled and its outbox is not opened again.
     """
-    runs = list(finished_runs(spark, f"{state_dir}/{LEDGER_FOLDER}"))
-    outbox = read_outbox(spark, f"{state_dir}/{OUTBOX_FOLDER}", runs)
-    return deliver(outbox, transport, f"{state_dir}/{DELIVERY_FOLDER}", connections)
+    ledger_dir, delivery_dir = f"{state_dir}/{LEDGER_FOLDER}", f"{state_dir}/{DELIVERY_FOLDER}"
+    markers = {run_at: run_folder(f"{delivery_dir}/settled", run_at) for run_at in finished_runs(spark, ledger_dir)}
+    runs = [at for at, marker in markers.items() if not is_finished(spark, marker) and has_run(spark, ledger_dir, at)]
+    notices_of = partial(read_outbox, spark, f"{state_dir}/{OUTBOX_FOLDER}")
+    outbox = with_obsolescence(notices_of(runs), load_ledger(spark, ledger_dir, datetime.max), as_of.date())
+    report = materialize(deliver(outbox, transport, delivery_dir, connections))
+    for run_at in runs:
+        if notices_of([run_at]).join(report.where(F.col("status") == DEFERRED), "notice_id", "left_semi").isEmpty():
+            mark_finished(spark, markers[run_at])
+    return report
+
+
+def unwarned_removals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The removable entries of a state folder whose last notice never went out, with what became of that notice."""
+    removable = removal_queue(load_ledger(spark, f"{state_dir}/{LEDGER_FOLDER}", datetime.max))
+    notices = read_outbox(spark, f"{state_dir}/{OUTBOX_FOLDER}").join(removable, "entity_id", "left_semi")
+    last = one_per_key(notices.select("entity_id", "notice_id", "deadline"), "entity_id", -F.unix_date("deadline"))
+    receipts = receipt_table(spark, f"{state_dir}/{DELIVERY_FOLDER}").read()
+    unsent = last.join(receipts, "notice_id", "left").where(~F.col("status").eqNullSafe(SENT))
+    return unsent.select("entity_id", "notice_id", "deadline", "status", "detail")
 
 
 def run_cycle(spark: SparkSession, source: Source, ledger: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from fallow.plans.run import IDS_PER_STATE_FILE, LEDGER_FOLDER, OUTBOX_FOLDER, r
 from fallow.policy import DEFAULT_POLICY, DISPLAY_NAME_KEY, Policy
 from fallow.sources.exports import export_keys
 from fallow.sources.schemas import LEDGER, empty_frame
-from fallow.sources.scratch import output_folder
+from fallow.sources.scratch import materialize, output_folder
 from fallow.sources.snapshots import finished_runs, load_ledger, save_ledger, write_outbox
 from fallow.sources.tables import Source, Tables, scan_table
 
@@ -64,6 +64,8 @@ def aged_but_unseen(spark: SparkSession, source: Source, policy: Policy = DEFAUL
 def flagged_entities(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The stale and the never-used services together, before exemptions."""
     tables = Tables(spark, source)
+    last_seen = materialize(activity.last_activity(activity.visible_logins(tables.logins, policy)))
+    tables = tables.replacing(logins=activity.as_log(last_seen))
     stale = candidates.stale_entities(spark, tables, policy)
     return keyed.union_by_key(stale, candidates.never_used_entities(spark, tables, policy))
 
@@ -99,8 +101,8 @@ def revision_profiles(spark: SparkSession, source: Source, policy: Policy = DEFA
     return attributes.pivot_attributes(rows, ["entity_id", "revision"], columns)
 
 
-def _current_contacts(tables: Tables, policy: Policy) -> DataFrame:
-    slots = contacts.contact_slots(attributes_in_force(tables.spark, tables), policy.contact_slots)
+def _current_contacts(entities: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
+    slots = contacts.contact_slots(attributes.current_attributes(entities, tables.attributes), policy.contact_slots)
     return slots.select("entity_id", "slot", *contacts.CONTACT_FIELDS)
 
 
@@ -108,12 +110,13 @@ def contacts_of_candidates(spark: SparkSession, source: Source, policy: Policy =
     """All contacts, usable or not, among which a run chooses for its candidates."""
     tables = Tables(spark, source)
     unused = candidates.expiry_candidates(spark, tables, policy)
-    return keyed.restrict_to_keys(_current_contacts(tables, policy), unused)
+    return _current_contacts(keyed.restrict_to_keys(tables.entities, unused), tables, policy)
 
 
 def all_usable_contacts(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every current contact that could be warned; an entity may have several."""
-    return contacts.usable_contacts(_current_contacts(Tables(spark, source), policy), policy.contact_type)
+    tables = Tables(spark, source)
+    return contacts.usable_contacts(_current_contacts(tables.entities, tables, policy), policy.contact_type)
 
 
 def chosen_contacts(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -149,7 +152,8 @@ def first_run_outbox(
 ) -> DataFrame:
     """Write the outbox of a run without any earlier state, which warns every contactable candidate."""
     _, warnings = run_cycle(spark, source, empty_frame(spark, LEDGER), policy)
-    return write_outbox(warnings, f"{output_folder(spark, out_dir)}/{OUTBOX_FOLDER}", policy.as_of)
+    premises = f"{policy!r} without earlier state"
+    return write_outbox(warnings, f"{output_folder(spark, out_dir)}/{OUTBOX_FOLDER}", policy.as_of, premises)
 
 
 def opened_entries(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -2,38 +2,58 @@
 
 from collections.abc import Iterator
 from itertools import batched
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.sources import mail
-from fallow.sources.folders import qualified
-from fallow.sources.mail import DEFERRED, Transport, send_notices
+from fallow.sources.folders import OwnFolder, list_names, qualified
+from fallow.sources.mail import DEFERRED, EXPIRED, SENT, Transport, send_notices
 from fallow.sources.schemas import ddl
 from fallow.sources.storage import UpsertTable
 
 RECEIPTS = {"notice_id": "string", "status": "string", "detail": "string"}
 
+_ATTEMPT_PREFIX = "attempt-"
+
 # Tasks receive the mail code together with their work, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(mail)
 
 
+def receipt_table(spark: SparkSession, delivery_dir: str) -> UpsertTable:
+    """What became of each notice that was ever tried."""
+    return UpsertTable(spark, f"{delivery_dir}/receipts", RECEIPTS, ["notice_id"])
+
+
+def _adopt_marks(receipts: UpsertTable, marks_dir: str) -> None:
+    """Turn the marks of attempts that were stopped into the receipts that they never stored."""
+    for attempt in list_names(receipts.spark, marks_dir, _ATTEMPT_PREFIX):
+        if not receipts.has(attempt):
+            marks = receipts.spark.read.text(f"{marks_dir}/{attempt}", recursiveFileLookup=True)
+            receipts.upsert(attempt, marks.select("value", F.lit(SENT), F.lit(None).cast("string")).toDF(*RECEIPTS))
+
+
 def deliver(outbox: DataFrame, transport: Transport, delivery_dir: str, connections: int = 8) -> DataFrame:
     """Hand the outstanding notices to the mail server over ``connections`` parallel connections.
 
-    A notice is outstanding until it is ``sent`` or ``refused``; a ``deferred`` one is tried again on the
-    next call. SMTP has no transactions, so a process that dies between a message's acceptance and its mark
-    repeats that one message, under the same ``Message-ID``.
+    A notice is outstanding until it is ``sent``, ``refused`` or ``expired``; a ``deferred`` one is tried again on
+    the next call. It expires unsent if the outbox has a column ``obsolete`` that gives a cause.
+
+    Each accepted message leaves a mark until the call has stored its receipts. SMTP has no transactions, so a process
+    that dies between a message's acceptance and its mark repeats that one message, under the same ``Message-ID``.
 
     Returns ``entity_id, notice_id, deadline, to_address, status, detail`` for the whole outbox.
     """
     spark = outbox.sparkSession
     if spark.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("turn spark.speculation off for delivery: two copies of a task would both send")
-    receipts = UpsertTable(spark, f"{delivery_dir}/receipts", RECEIPTS, ["notice_id"])
-    marks_location = qualified(spark, f"{delivery_dir}/marks")
+    receipts, attempt = receipt_table(spark, delivery_dir), f"{_ATTEMPT_PREFIX}{uuid4().hex}"
+    _adopt_marks(receipts, f"{delivery_dir}/marks")
+    marks = OwnFolder(spark, f"{delivery_dir}/marks/{attempt}")
+    marks_location = qualified(spark, marks.path)
     receipt_schema = pa.schema([(name, pa.string()) for name in RECEIPTS])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +62,11 @@ def deliver(outbox: DataFrame, transport: Transport, delivery_dir: str, connecti
             yield pa.RecordBatch.from_pylist(list(results), receipt_schema)
 
     settled = receipts.read().where(F.col("status") != DEFERRED)
-    outstanding = outbox.join(settled, "notice_id", "left_anti").repartition(connections, "notice_id")
-    receipts.upsert(receipts.versions.upcoming().number, outstanding.mapInArrow(send, ddl(RECEIPTS)))
+    outstanding = outbox.join(settled, "notice_id", "left_anti")
+    cause = F.col("obsolete") if "obsolete" in outbox.columns else F.lit(None).cast("string")
+    due = outstanding.where(cause.isNull()).repartition(connections, "notice_id")
+    expired = outstanding.where(cause.isNotNull()).select("notice_id", F.lit(EXPIRED), cause)
+    receipts.upsert(attempt, due.mapInArrow(send, ddl(RECEIPTS)).union(expired))
+    marks.remove()
     report = outbox.join(receipts.read(), "notice_id")
     return report.select("entity_id", "notice_id", "deadline", "to_address", "status", "detail")

@@ -1,19 +1,25 @@
 """Text files for tools outside Spark: lists of ids, and state as JSON documents."""
 
 import logging
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.functions.rules import PENDING, REMOVABLE
 from fallow.functions.text import comma_list, id_shard
-from fallow.sources.folders import exists
+from fallow.sources.folders import exists, is_folder, own_folder, put_in_place, qualified, write_file
 from fallow.sources.schemas import TABLES, empty_frame
 from fallow.sources.storage import ReplacedTable
 
 log = logging.getLogger(__name__)
 
 IDS_PER_SHARD = 1000
+STATE_FILES = {**TABLES["state_files"], "file_path": "string"}
+
+_NO_ENTRIES = "{}"
 
 
 def export_keys(candidates: DataFrame, path: str, shard_size: int = IDS_PER_SHARD) -> DataFrame:
@@ -45,20 +51,63 @@ def write_state_documents(documents: DataFrame, out_dir: str, file_each: bool) -
     return table.replace(documents, partition_by=["file_kind"], maxRecordsPerFile="1" if file_each else "0")
 
 
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, json_text`` for a file or a folder's files. Spark lists empty files but reads no row of them."""
+    texts = spark.read.text(str(path), wholetext=True)
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(texts.inputFiles(), pa.string())}))
+    same_spelling = F.regexp_replace("file_path", ":///", ":/").alias("file_path")
+    read = texts.select("_metadata.file_path", "value").select(same_spelling, F.col("value").alias("json_text"))
+    return listed.select(same_spelling).join(read, "file_path", "full_outer").fillna({"json_text": ""})
+
+
 def read_state_files(spark: SparkSession, pending: str, removable: str) -> DataFrame:
-    """JSON state files as rows of the table ``state_files``. Each path is a file or a folder of files.
+    """JSON state files as rows of the table ``state_files``, with each one's URI as ``file_path``.
 
-    A missing path means that there are no entries of its kind. A path without any content gives a row without
-    text, so that a file emptied by a crash is reported as unreadable.
+    Each path is a file or a folder of files. A missing path means that there are no entries of its kind. An empty
+    file gives a row with empty text, so that one emptied by a crash is reported as unreadable.
     """
 
     def documents(kind: str, path: str) -> DataFrame:
         if not exists(spark, path):
             log.warning("there is no %s state at %s, so it counts as empty", kind, path)
-            return empty_frame(spark, TABLES["state_files"])
-        files = spark.read.text(str(path), wholetext=True).select("_metadata.file_path", "value")
-        if files.isEmpty():
-            files = spark.range(1).select(F.lit(str(path)).alias("file_path"), F.lit("").alias("value"))
-        return files.select(F.xxhash64("file_path"), F.lit(kind), "value").toDF(*TABLES["state_files"])
+            return empty_frame(spark, STATE_FILES)
+        files = _whole_files(spark, path)
+        return files.select(F.xxhash64("file_path"), F.lit(kind), "json_text", "file_path").toDF(*STATE_FILES)
 
     return documents(PENDING, pending).unionByName(documents(REMOVABLE, removable))
+
+
+def _paths(files: DataFrame) -> list[str]:
+    return sorted(unquote(row.file_path) for row in files.select("file_path").collect())
+
+
+def _as_one_document(documents: DataFrame) -> Iterator[bytes]:
+    first_id = F.get(F.json_object_keys("json_text"), 0).cast("bigint")
+    yield b"{"
+    for number, row in enumerate(documents.orderBy(first_id).toLocalIterator()):
+        yield (b"," if number else b"") + row.json_text[1:-1].encode()
+    yield b"}"
+
+
+def rewrite_state_files(documents: DataFrame, path: str) -> None:
+    """Make the ``json_text`` documents of one kind the whole content of the file or folder at ``path``.
+
+    A file gets them as one document, which a single process has to write; keep large state in a folder. There the
+    executors write a file for each document, and every other file is left holding no entries. No path is removed.
+    """
+    spark, path = documents.sparkSession, unquote(qualified(documents.sparkSession, path)).replace(":///", ":/")
+    if not is_folder(spark, path):
+        with own_folder(spark, path.rpartition("/")[0], prefix="_next-") as staging:
+            write_file(spark, f"{staging}/state.json", _as_one_document(documents))
+            put_in_place(spark, f"{staging}/state.json", path)
+        return
+    outdated = set(_paths(_whole_files(spark, path).where(F.col("json_text") != _NO_ENTRIES)))
+    with own_folder(spark, path, prefix="_next-") as staging:
+        documents.select("json_text").write.option("maxRecordsPerFile", "1").text(f"{staging}/documents")
+        written = _whole_files(spark, f"{staging}/documents").where("json_text <> ''")
+        for number, document in enumerate(_paths(written)):
+            shard = f"{path}/shard-{number:06d}.json"
+            put_in_place(spark, document, shard)
+            outdated.discard(shard)
+    for file in outdated:
+        write_file(spark, file, [_NO_ENTRIES.encode()])

@@ -18,6 +18,7 @@ from pyarrow import fs
 SENT = "sent"
 REFUSED = "refused"
 DEFERRED = "deferred"
+EXPIRED = "expired"
 
 ADDRESS_PATTERN = r"[A-Za-z0-9.!#$%&'*+/=?^_`{|}~-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*"
 
@@ -46,11 +47,7 @@ class SharedFolder:
         self._files, self._path = fs.FileSystem.from_uri(location)
         self._files.create_dir(self._path)
 
-    def has(self, name: str) -> bool:
-        """Whether the file is there."""
-        return self._files.get_file_info(f"{self._path}/{name}").type == fs.FileType.File
-
-    def put(self, name: str, content: bytes = b"") -> None:
+    def put(self, name: str, content: bytes) -> None:
         """Write a file, which appears under its name only when it is complete."""
         unfinished = f"{self._path}/.{uuid4().hex}"
         with self._files.open_output_stream(unfinished, compression=None) as stream:
@@ -58,6 +55,22 @@ class SharedFolder:
         self._files.move(unfinished, f"{self._path}/{name}")
 
 
+class Marks(SharedFolder):
+    """A file for each notice that was sent, which holds its id. Ids are digests, so subfolders fill evenly."""
+
+    def _subfolder(self, notice_id: str) -> str:
+        return f"{self._path}/{notice_id[:3]}"
+
+    def __contains__(self, notice_id: str) -> bool:
+        return self._files.get_file_info(f"{self._subfolder(notice_id)}/{notice_id}").type == fs.FileType.File
+
+    def add(self, notice_id: str) -> None:
+        """Mark a notice as sent."""
+        self._files.create_dir(self._subfolder(notice_id))
+        with self._files.open_output_stream(f"{self._subfolder(notice_id)}/{notice_id}", compression=None) as stream:
+            stream.write(notice_id.encode())
+
+
 @dataclass(frozen=True)
 class PickupFolder:
     """Leaves each message as an ``.eml`` file in a folder that the mail server collects from."""
@@ -148,12 +161,12 @@ def send_notices(notices: Iterable[dict], transport: Transport, marks_location:
     Each accepted message leaves a mark at once, and marked notices are skipped. So a task that is run
     again does not repeat what its earlier attempt sent.
     """
-    marks = SharedFolder(marks_location)
+    marks = Marks(marks_location)
     with ExitStack() as connection:
         send = None
         for notice in notices:
             status, detail = SENT, None
-            if not marks.has(notice["notice_id"]):
+            if notice["notice_id"] not in marks:
                 try:
                     message = build_message(notice)
                     send = send or connection.enter_context(transport.connect())
@@ -161,5 +174,5 @@ def send_notices(notices: Iterable[dict], transport: Transport, marks_location:
                 except NotAccepted as refusal:
                     status, detail = REFUSED if refusal.permanent else DEFERRED, str(refusal)
                 else:
-                    marks.put(notice["notice_id"])
+                    marks.add(notice["notice_id"])
             yield {"notice_id": notice["notice_id"], "status": status, "detail": detail}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ OUTBOX: Columns = {
 }
 
 RUN_PREFIX = "run="
+# The label of a ledger snapshot in which due entries were promoted, but which no run has followed yet.
+ONLY_PROMOTED = "promoted"
 
 
 def run_stamp(as_of: datetime) -> str:
@@ -51,6 +54,11 @@ def ledger_snapshot(spark: SparkSession, path: str, as_of: datetime) -> Replaced
     return ReplacedTable(spark, run_folder(path, as_of), LEDGER)
 
 
+def has_run(spark: SparkSession, path: str, as_of: datetime) -> bool:
+    """Whether a whole run, and not just a promotion, has saved the ledger of that time."""
+    return ledger_snapshot(spark, path, as_of).versions.newest(label="") is not None
+
+
 def load_ledger(spark: SparkSession, path: str, as_of: datetime, opening: DataFrame | None = None) -> DataFrame:
     """The ledger of the newest finished run before ``as_of``. Unfinished snapshots are never loaded.
 
@@ -62,18 +70,22 @@ def load_ledger(spark: SparkSession, path: str, as_of: datetime, opening: DataFr
     return empty_frame(spark, LEDGER) if opening is None else opening.select(*LEDGER)
 
 
-def save_ledger(ledger: DataFrame, path: str, as_of: datetime) -> DataFrame:
+def save_ledger(ledger: DataFrame, path: str, as_of: datetime, label: str = "") -> DataFrame:
     """Store the ledger that the run at ``as_of`` leaves behind, beside those of earlier runs."""
-    return ledger_snapshot(ledger.sparkSession, path, as_of).replace(ledger)
+    return ledger_snapshot(ledger.sparkSession, path, as_of).replace(ledger, label=label)
 
 
-def write_outbox(notices: DataFrame, path: str, as_of: datetime) -> DataFrame:
+def write_outbox(notices: DataFrame, path: str, as_of: datetime, premises: str = "") -> DataFrame:
     """Store a run's notices and read them back.
 
-    A finished outbox may have been mailed already, so writing the same run again leaves it as it is.
+    A finished outbox may have been mailed already, so writing the same run again leaves it as it is. That is
+    refused if the ``premises``, such as the policy, differ: the stored notices would not be those asked for.
     """
     outbox = ReplacedTable(notices.sparkSession, run_folder(path, as_of), OUTBOX)
-    return outbox.read() if outbox.exists() else outbox.replace(notices)
+    stored, label = outbox.versions.newest(), sha256(premises.encode()).hexdigest()[:16]
+    if stored and stored.label != label:
+        raise ValueError(f"{outbox.versions.path} holds notices written on other premises; use another folder")
+    return outbox.read() if stored else outbox.replace(notices, label=label)
 
 
 def read_outbox(spark: SparkSession, path: str, runs: list[datetime] | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The command line, from settings file to delivered mail. Addresses and passwords are made up."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -7,13 +8,15 @@ import pytest
 
 from fallow.catalog import JOBS
 from fallow.cli import main
+from fallow.plans.login_log import ActivityTable
 from fallow.policy import DEFAULT_POLICY
 from fallow.settings import Settings
-from fallow.sources.snapshots import load_ledger, save_ledger
+from fallow.sources.snapshots import load_ledger, read_outbox, save_ledger
 from fallow.sources.storage import read_published
+from fallow.sources.tables import Tables
 from fallow.streaming.activity import LastActivityJob
-from tests.edge_cases import CONTACTABLE
-from tests.helpers import at, frame, rows_of
+from tests.edge_cases import CONTACTABLE, ID_OF
+from tests.helpers import at, frame, rows_of, write_tables
 
 REPOSITORY = Path(__file__).parents[1]
 
@@ -29,7 +32,7 @@ def test_from_the_first_run_to_the_removal_queue(spark, edge_dir, tmp_path, caps
     fallow("run", settings=settings, source=edge_dir, state_dir=state, as_of="2024-07-01", notice_days=1)
     assert f"opened|{len(CONTACTABLE):5}" in capsys.readouterr().out
 
-    fallow("deliver", state_dir=state, pickup_dir=tmp_path / "pickup")
+    fallow("deliver", state_dir=state, pickup_dir=tmp_path / "pickup", as_of="2024-07-01")
     mails = [path.read_text() for path in tmp_path.glob("pickup/*.eml")]
     assert len(mails) == len(CONTACTABLE) and all("ops@example.org" in mail for mail in mails)
 
@@ -50,13 +53,59 @@ def test_a_run_from_json_files_and_a_table_of_last_logins(spark, edge_dir, tmp_p
     ledger = load_ledger(spark, tmp_path / "ledger", at("2024-07-02"))
     assert rows_of(ledger, "entity_id", "status") == [(1, "removable"), *((n, "pending") for n in CONTACTABLE[1:])]
 
+    assert json.loads(pending.read_text()) == {str(n): "15-07-2024" for n in CONTACTABLE[1:]}
+    fallow(command, source=edge_dir, state_dir=tmp_path, activity_dir=activity, as_of="2024-07-08")
+    warned = rows_of(read_outbox(spark, tmp_path / "outbox"), "entity_id")
+    assert len(warned) == len(set(warned)) and removable.read_text() == '{"1":""}'
 
-def test_promoting_by_itself(spark, tmp_path):
+
+def test_a_login_after_the_run_time_hides_no_use_from_the_rechecked_rule(spark, edge_dir, tmp_path):
+    used = frame(spark, "logins", [("urn:service:1", at("2024-06-30")), ("urn:service:1", at("2024-07-03"))])
+    activity = tmp_path / "activity"
+    ActivityTable(spark, activity).merge("all", Tables(spark, edge_dir).logins.union(used))
+    fallow("run --rechecked", source=edge_dir, state_dir=tmp_path, activity_dir=activity, as_of="2024-07-01")
+    unused = [(n,) for n in CONTACTABLE if n not in (1, ID_OF["login after the run"])]
+    assert rows_of(read_outbox(spark, tmp_path / "outbox"), "entity_id") == unused
+
+
+def test_promoting_by_itself_and_then_running(spark, edge_dir, tmp_path):
     entries = frame(spark, "warning_ledger", [(1, "pending", date(2024, 7, 1))])
     save_ledger(entries, tmp_path / "ledger", at("2024-06-17"))
+    with pytest.raises(SystemExit, match="start a run instead"):
+        fallow("promote --rechecked", state_dir=tmp_path, as_of="2024-07-01")
     fallow("promote", state_dir=tmp_path, as_of="2024-07-01")
     assert rows_of(load_ledger(spark, tmp_path / "ledger", at("2024-07-02"))) == [(1, "removable", None)]
 
+    fallow("run", source=edge_dir, state_dir=tmp_path, as_of="2024-07-01")
+    fallow("promote", state_dir=tmp_path, as_of="2024-07-01")
+    ledger = load_ledger(spark, tmp_path / "ledger", at("2024-07-02"))
+    assert rows_of(ledger, "entity_id", "status") == [(1, "removable"), *((n, "pending") for n in CONTACTABLE[1:])]
+
+
+def test_promoting_in_a_new_folder_does_not_hide_the_sources_ledger(spark, tmp_path):
+    fallow("promote", state_dir=tmp_path, as_of="2024-06-30")
+    opening = frame(spark, "warning_ledger", [(1, "removable", None)])
+    assert rows_of(load_ledger(spark, tmp_path / "ledger", at("2024-07-01"), opening)) == [(1, "removable", None)]
+
+
+def test_jobs_and_streams_can_ignore_case(spark, tmp_path):
+    source = write_tables(tmp_path / "source", {"logins": [("A ", at("2024-06-02")), ("a", at("2024-06-01"))]})
+    fallow("job unregistered_login_names --ignore-case", source=source, out_dir=tmp_path)
+    assert rows_of(read_published(spark, tmp_path / "results", "unregistered_login_names"), "entity_name") == [("a",)]
+    fallow("follow last_activity --ignore-case", logins=f"{source}/logins*", out_dir=tmp_path)
+    assert rows_of(LastActivityJob(spark, tmp_path).result()) == [("a", at("2024-06-02"))]
+
+
+def test_erasing_old_logins_changes_no_verdict_and_names_what_is_left_to_delete(spark, edge_dir, tmp_path, capsys):
+    fallow("erase", source=edge_dir, table_dir=tmp_path, as_of="2024-07-01")
+    [kept] = tmp_path.glob("log/*")
+    assert capsys.readouterr().out == ""
+    assert spark.read.parquet(str(kept)).where("login_at < '2023-07-02'").isEmpty()
+    fallow("erase", source=edge_dir, table_dir=tmp_path, as_of="2024-07-01", retention_days=1)
+    assert capsys.readouterr().out.split() == [str(kept)] and kept.exists()
+    fallow("run", source=edge_dir, state_dir=tmp_path, retained_log=tmp_path, as_of="2024-07-01")
+    assert rows_of(read_outbox(spark, tmp_path / "outbox"), "entity_id") == [(n,) for n in CONTACTABLE]
+
 
 def test_following_a_landing_folder(spark, tmp_path):
     frame(spark, "logins", [("a", at("2024-06-01"))]).write.parquet(str(tmp_path / "landing"))

@@ -14,12 +14,13 @@ from uuid import uuid4
 import pytest
 from pyspark import cloudpickle
 
-from fallow.plans.notices import notice_delivery
+from fallow.plans.notices import contact_notices, desk_notices, notice_delivery
+from fallow.plans.run import deliver_finished_runs, unwarned_removals
 from fallow.sources import mail
 from fallow.sources.delivery import deliver
-from fallow.sources.snapshots import OUTBOX
+from fallow.sources.snapshots import OUTBOX, save_ledger, write_outbox
 from tests.edge_cases import CONTACTABLE
-from tests.helpers import frame, rows_of
+from tests.helpers import at, files_in, frame, rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -72,6 +73,32 @@ def test_a_deferred_notice_is_tried_again_and_a_refused_one_is_not(spark, tmp_pa
     second = deliver(outbox, CountingServer(tmp_path), tmp_path / "state")
     assert rows_of(second, "entity_id", "status") == [(0, "sent"), (1, "sent"), (2, "refused")]
     assert CountingServer(tmp_path).taken() == {"n0": 1, "n1": 1}
+    assert not files_in(tmp_path / "state" / "marks")
+
+
+def test_another_recipient_mode_never_gets_the_stored_outbox(spark, edge_dir, tmp_path):
+    assert rows_of(desk_notices(spark, edge_dir, out_dir=tmp_path), "entity_id") == [(n,) for n in CONTACTABLE]
+    with pytest.raises(ValueError, match="other premises"):
+        contact_notices(spark, edge_dir, out_dir=tmp_path)
+
+
+def test_obsolete_notices_expire_and_settled_runs_are_not_opened_again(spark, tmp_path):
+    first_run, later_run = at("2024-07-01"), at("2024-07-08")
+    write_outbox(frame(spark, OUTBOX, [notice(n).values() for n in range(4)]), tmp_path / "outbox", first_run)
+    pending = [(n, "pending", date(2024, 7, 15)) for n in range(4)]
+    save_ledger(frame(spark, "warning_ledger", pending), tmp_path / "ledger", first_run)
+    save_ledger(frame(spark, "warning_ledger", [*pending[:2], (2, "removable")]), tmp_path / "ledger", later_run)
+
+    def attempt(day: str, **behaviour) -> list[tuple]:
+        report = deliver_finished_runs(spark, tmp_path, CountingServer(tmp_path, **behaviour), at(day))
+        return rows_of(report, "entity_id", "status", "detail")
+
+    overtaken = [(2, "expired", "already removable"), (3, "expired", "no longer pending")]
+    assert attempt("2024-07-14", defer="n1") == [(0, "sent", None), (1, "deferred", "mailbox busy"), *overtaken]
+    assert attempt("2024-07-15") == [(0, "sent", None), (1, "expired", "deadline reached"), *overtaken]
+    assert attempt("2024-07-16") == []
+    assert CountingServer(tmp_path).taken() == {"n0": 1}
+    assert rows_of(unwarned_removals(spark, tmp_path), "entity_id", "status") == [(2, "expired")]
 
 
 def test_without_a_transport_the_messages_stay_in_a_pickup_folder(spark, edge_dir, tmp_path):

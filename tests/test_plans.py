@@ -2,16 +2,24 @@
 
 import re
 from contextlib import contextmanager, redirect_stdout
+from datetime import date
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fallow.operators.activity import activity_summary
 from fallow.operators.gaps import login_gaps
 from fallow.operators.keyed import lookup
-from fallow.plans import audit, candidates, outcomes, scenarios, silences, usage
+from fallow.plans import audit, candidates, outcomes, scenarios, silences, steps, usage
+from fallow.plans.login_log import ActivityTable
+from fallow.policy import DEFAULT_POLICY
 from fallow.sources.tables import Tables
+from fallow.streaming.activity import WarnedLoginsJob
+from fallow.streaming.responses import NoticeResponsesJob
+from fallow.streaming.usage import DailyUsageJob
+from tests.helpers import at, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -32,7 +40,20 @@ def executed_plan(result) -> str:
     result.collect()
     with redirect_stdout(StringIO()) as text:
         result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the tables that are written during a test, intermediate or stored."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -53,7 +74,6 @@ def test_the_candidates_take_one_narrow_filtered_scan_of_each_large_table(spark,
     "job",
     [
         candidates.candidate_contacts,
-        audit.stage_counts,
         scenarios.policy_candidates,
         scenarios.threshold_sweep,
         usage.dormancy_trend,
@@ -70,6 +90,52 @@ def test_a_report_reads_the_log_once_without_products_forced_broadcasts_or_pytho
     assert not re.search("Cartesian|Broadcast|Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("job", [audit.stage_counts, steps.flagged_entities, usage.busiest_test_services])
+def test_a_report_that_needs_the_log_twice_stores_what_it_read(spark, sample_dir, written_plans, job):
+    with settings(spark, NO_BROADCAST):
+        plans = "\n".join([executed_plan(job(spark, sample_dir)), *written_plans])
+    assert len(scans(plans, "logins")) == 1
+    assert not re.search("Cartesian|Broadcast|Python|Pandas|Arrow", plans)
+
+
+def test_contacts_are_gathered_for_candidates_only_and_revisions_read_once(spark, sample_dir):
+    assert candidates.assessment(spark, sample_dir).where("email IS NOT NULL AND NOT candidate").isEmpty()
+    with settings(spark, NO_BROADCAST):
+        plan = executed_plan(candidates.candidate_contacts(spark, sample_dir))
+    assert len(scans(plan, "revisions")) == 1
+    assert re.search(r"HashAggregate\(keys=\[entity_id#\w+, revision#\w+, marker#\w+, filled#\w+\]", plan)
+
+
+def test_merging_a_batch_of_logins_reads_nothing_stored(spark, sample_dir, tmp_path, written_plans):
+    for batch_id in range(2):
+        ActivityTable(spark, tmp_path).merge(batch_id, Tables(spark, sample_dir).logins)
+    assert [plan.count("FileScan") for plan in written_plans] == [1, 1]
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        lambda tables, folder: WarnedLoginsJob(tables.spark, tables, DEFAULT_POLICY, folder),
+        lambda tables, folder: NoticeResponsesJob(tables.spark, tables, folder),
+        lambda tables, folder: DailyUsageJob(tables.spark, folder),
+    ],
+    ids=["warned logins", "notice responses", "daily usage"],
+)
+def test_a_micro_batch_opens_only_the_months_that_it_touches(spark, edge_dir, tmp_path, written_plans, make_job):
+    tables = Tables(spark, edge_dir).replacing(warning_ledger=frame(spark, "warning_ledger", [(1, "removable")]))
+    job = make_job(tables, tmp_path)
+    for month in (2, 6):
+        time = at(f"2024-0{month}-10")
+        rows = {"logins": [("urn:service:1", time, None, 1, time)]}
+        rows["sent_notices"] = [(month, 1, at(f"2024-0{month}-01"), date(2024, month, 15))]
+        for name in job.inputs:
+            frame(spark, name, rows[name]).write.mode("append").parquet(str(tmp_path / name))
+        for february in tmp_path.glob("**/stored_month=2024-02-01/*.parquet"):
+            february.write_text("made unreadable for this test")
+        job.drain({name: tmp_path / name for name in job.inputs})
+    assert any(re.search(r"PartitionFilters: \[[^]]*stored_month", plan) for plan in written_plans)
+
+
 def test_gaps_inside_and_between_blocks_share_one_shuffle(spark, sample_dir):
     logins = Tables(spark, sample_dir).logins
     with settings(spark, NO_BROADCAST):

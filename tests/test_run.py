@@ -7,7 +7,7 @@ import pytest
 
 from fallow.plans import run
 from fallow.plans.ledger import promote_stored_ledger
-from fallow.plans.run import ExpiryRun, deliver_finished_runs, expiry_run
+from fallow.plans.run import ExpiryRun, StateFilesRun, deliver_finished_runs, expiry_run
 from fallow.policy import DEFAULT_POLICY
 from fallow.sources.mail import PickupFolder
 from fallow.sources.snapshots import ledger_snapshot, load_ledger, read_outbox, save_ledger
@@ -81,11 +81,12 @@ def test_a_restart_repeats_its_decisions_although_the_log_has_grown(spark, edge_
         patch.setattr(run, "save_ledger", stop)
         expiry_run(spark, edge_dir, out_dir=tmp_path)
     assert newest_ledger(spark, tmp_path) == []
-    assert deliver_finished_runs(spark, tmp_path, PickupFolder(str(tmp_path / "pickup"))).isEmpty()
+    pickup = PickupFolder(str(tmp_path / "pickup"))
+    assert deliver_finished_runs(spark, tmp_path, pickup, DEFAULT_POLICY.as_of).isEmpty()
 
     expiry_run(spark, with_login(spark, edge_dir, PLAIN, "2024-06-30"), out_dir=tmp_path)
     assert newest_ledger(spark, tmp_path) == [(n, "pending", DEADLINE) for n in CONTACTABLE]
-    delivered = deliver_finished_runs(spark, tmp_path, PickupFolder(str(tmp_path / "pickup")))
+    delivered = deliver_finished_runs(spark, tmp_path, pickup, DEFAULT_POLICY.as_of)
     assert rows_of(delivered, "entity_id", "status") == [(n, "sent") for n in CONTACTABLE]
 
 
@@ -111,6 +112,32 @@ def test_json_state_is_written_back_as_one_document_per_kind(spark, edge_dir, tm
     assert rows_of(read_published(spark, reports, "state_quarantine"), "file_id") == [(2,)]
 
 
+def test_a_stop_while_rewriting_a_state_folder_is_made_good_by_the_next_run(spark, edge_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def weekly(policy) -> StateFilesRun:
+        return StateFilesRun(spark, edge_dir, policy, tmp_path / "state", pending, removable)
+
+    pending, removable = tmp_path / "the pending", tmp_path / "removable.json"
+    pending.mkdir()
+    (pending / "good.json").write_text('{"1":"22-07-2024"}')
+    (pending / "emptied.json").touch()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(run, "rewrite_state_files", stop)
+        weekly(DEFAULT_POLICY).execute()
+    weekly(ON_DEADLINE).execute()
+
+    texts = {path.name: path.read_text() for path in pending.glob("[a-z_]*")}
+    assert texts == {"emptied.json": "{}", "good.json": "{}", "shard-000000.json": texts["shard-000000.json"]}
+    assert json.loads(texts["shard-000000.json"])["1"] == "22-07-2024"
+    assert json.loads(removable.read_text()) == {str(n): "" for n in CONTACTABLE[1:]}
+    reports = weekly(DEFAULT_POLICY).report_dir
+    rejects = read_published(spark, reports, "state_quarantine")
+    [(path,)] = rows_of(rejects.join(read_published(spark, reports, "earlier_state_files"), "file_id"), "file_path")
+    assert path.endswith("/emptied.json")
+
+
 def test_promotion_alone_starts_from_the_newest_finished_snapshot(spark, tmp_path):
     entries = [(1, "pending", date(2024, 7, 1)), (2, "pending", date(2024, 6, 30)), (3, "pending", None)]
     for day, rows in (("2024-06-17", []), ("2024-06-24", entries), ("2024-06-28", [(9, "removable", None)])):
