@@ -6,8 +6,8 @@ shingles themselves.
 
 Groups need only enough links to connect them. Every node is first compared with its neighbourhood's leader, which
 settles a family of near copies of any size in linear time. Then the nodes that this left outside a neighbourhood's
-largest group are compared with all the others in it, so no link that matters is lost. Comparisons run in tiles of
-a bounded size, and only links that hold become rows.
+largest group are compared with all in it that they could be like, so no link that matters is lost. Comparisons run
+in tiles of a bounded size, and only links that hold become rows.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fallow.llm.arrays import offsets_of, valid_text
 from fallow.llm.frames import store, store_keys
-from fallow.llm.jaccard_candidates import neighbourhoods, profile
+from fallow.llm.jaccard_candidates import neighbourhoods, profile, remaining_meetings
 from fallow.llm.parity import ShingleSets, Similarity, folded_sketches
 from fallow.operators.graph import connected_components
 from fallow.operators.keyed import lookup
@@ -64,21 +64,22 @@ def _tile_links(
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool = True) -> DataFrame:
-    """``a, b, similarity``: the links between groups that arise if each member that ``asks`` meets all of its hood.
+    """``a, b, similarity``: the links between groups that the meetings of the ``members`` bring to light.
 
-    ``members`` has ``hood, band, node, group, asks``. The askers fill a hood's first blocks and the others the rest.
+    ``members`` is as ``remaining_meetings`` gives them. The askers fill the first blocks and the others the rest.
     """
+    meeting = ["hood", "band", "mutual"]
     per_block = f"least({BLOCK_TEXTS}, greatest(shiftright({BLOCK_SHINGLES}L, CAST(band AS int)), 1))"
-    widths = members.groupBy("hood", "band").agg(
+    widths = members.groupBy(*meeting).agg(
         F.expr(f"ceil(count_if(asks) / {per_block})").alias("asking_blocks"),
         F.expr(f"ceil(count_if(NOT asks) / {per_block})").alias("other_blocks"),
     )
     block = "IF(asks, pmod(xxhash64(node), asking_blocks), asking_blocks + pmod(xxhash64(node), other_blocks))"
-    partners = "sequence(0L, asking_blocks + IF(asks, other_blocks, 0) - 1)"
-    placed = lookup(members, widths, ["hood", "band"]).join(texts, "node")
+    partners = "sequence(IF(asks AND NOT mutual, asking_blocks, 0), asking_blocks + IF(asks, other_blocks, 0) - 1)"
+    placed = lookup(members, widths, meeting).join(texts, "node")
     tiles = (
         placed.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .groupBy("hood", "band", F.least("block", "partner"), F.greatest("block", "partner"))
+        .groupBy(*meeting, F.least("block", "partner"), F.greatest("block", "partner"))
         .agg(F.collect_list(F.struct("block", "group", "text")).alias("tile"))
         .where("size(tile) > 1")
     )
@@ -98,12 +99,12 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
 
 
 def _candidates(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> tuple[DataFrame, ...]:
-    """Each row's ``doc_id, node`` and profile, the neighbourhoods, and ``node, text`` for the nodes in these."""
+    """Each row's ``doc_id, node`` and profile, the neighbourhoods, and ``node, text, serial`` for their nodes."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), _node(text).alias("node"), valid_text(text).alias("text"))
     profiles = store(rows.withColumn("profile", profile("text", similarity)).select("doc_id", "node", "profile.*"))
     hoods = neighbourhoods(rows, profiles, similarity)
     wanted = rows.select("node", "text").join(store_keys(hoods.select("node").distinct()), "node", "left_semi")
-    return profiles, hoods, store(wanted.dropDuplicates(["node"]))
+    return profiles, hoods, store(wanted.dropDuplicates(["node"]).withColumn("serial", F.monotonically_increasing_id()))
 
 
 def _regroup(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -116,16 +117,12 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, doc_id: str, text: st
     """``doc_id, node, n_shingles`` for every row, with the ``group_size`` and the ``first`` row of its group."""
     profiles, hoods, texts = _candidates(docs, similarity, doc_id, text)
     hoods = hoods.withColumn("group", F.col("node"))
-    led = store(connected_components(_verified_links(hoods.withColumnRenamed("leads", "asks"), texts, similarity)))
+    with_leaders = hoods.selectExpr("*", "leads AS asks", "true AS mutual")
+    led = store(connected_components(_verified_links(with_leaders, texts, similarity)))
     rows = _regroup(profiles.where("n_shingles > 0").withColumn("group", F.col("node")), led)
-
-    followers = _regroup(hoods.where("NOT leads"), led)
-    sizes = followers.groupBy("hood", "group").count().groupBy("hood")
-    largest = sizes.agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-    unsettled = lookup(followers, largest.where("groups > 1"), "hood")
-    unsettled = store(unsettled.selectExpr("hood", "band", "node", "group", "group <> largest.group AS asks"))
-    if not unsettled.isEmpty():
-        rows = _regroup(rows, connected_components(_verified_links(unsettled, texts, similarity)))
+    meetings = remaining_meetings(_regroup(hoods.where("NOT leads"), led), texts, similarity)
+    if not meetings.isEmpty():
+        rows = _regroup(rows, connected_components(_verified_links(meetings, texts, similarity)))
 
     first = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "node")
     columns = ["doc_id", "node", "n_shingles"]
@@ -169,7 +166,8 @@ def similar_pairs(
     grows with the square of a family of near copies; use the groups where such families are large.
     """
     profiles, hoods, texts = _candidates(docs, similarity, doc_id, text)
-    links = _verified_links(hoods.selectExpr("*", "node AS group", "true AS asks"), texts, similarity, spanning=False)
+    everybody = hoods.selectExpr("*", "node AS group", "true AS asks", "true AS mutual")
+    links = _verified_links(everybody, texts, similarity, spanning=False)
     links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
     for end in ("a", "b"):
         links = lookup(links, profiles.groupBy(F.col("node").alias(end)).agg(F.min("doc_id").alias(f"{end}_id")), end)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fallow.llm.arrays import byte_strings, flat_bytes, lists, map_texts, run_offsets, slices
 from fallow.llm.frames import blocks_for, store
 from fallow.llm.parity import Similarity, Sketches
-from fallow.operators.keyed import lookup
+from fallow.operators.keyed import lookup, restrict_to_keys
 
 # The keys that one owner sorts in memory.
 KEYS_PER_OWNER = 1_500_000
@@ -82,12 +82,12 @@ def _shared_keys(texts: DataFrame, similarity: Similarity, n_keys: int) -> DataF
 
 
 def neighbourhoods(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """``hood, band, node, leads``, stored, such that any two similar texts lie together in some neighbourhood.
+    """``hood, band, node, n_shingles, leads``, stored, such that any two similar texts share a neighbourhood.
 
     ``texts`` has the column ``text``, and ``profiles`` the same rows' ``node`` and :func:`profile`. A key is led by
     its holder with the fewest keys of its own, which in a family of near copies is the closest to their original.
     """
-    sketches = profiles.select("node", F.inline("sketches"))
+    sketches = profiles.select("node", "n_shingles", F.inline("sketches"))
     shared = _shared_keys(texts, similarity, sketches.agg(F.sum("n_keys")).first()[0] or 0)
     contenders = shared.join(sketches.distinct(), "sketch").where("size(keys) > spare")
     contenders = store(contenders.selectExpr("*", "monotonically_increasing_id() AS member"))
@@ -99,5 +99,51 @@ def neighbourhoods(texts: DataFrame, profiles: DataFrame, similarity: Similarity
 
     leader = F.min(F.struct("own_keys", "member"))["member"].alias("hood")
     leaders = rare.groupBy("key").agg(leader, F.count("*").alias("holders")).where("holders > 1")
-    members = lookup(rare, leaders, "key").select("hood", "member").distinct()
-    return store(members.join(contenders, "member").selectExpr("hood", "band", "node", "hood = member AS leads"))
+    members = lookup(rare, leaders, "key").select("hood", "member").distinct().join(contenders, "member")
+    return store(members.selectExpr("hood", "band", "node", "n_shingles", "hood = member AS leads"))
+
+
+def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, own_shingles``: how many of each text's shingles none of the other ``serial, node, text`` has."""
+
+    def hash_shingles(part: pa.Array) -> pa.Array:
+        hashes, offsets = similarity.shingle_sets(part)
+        return lists(hashes.view(np.int64), offsets)
+
+    hashed = texts.withColumn("shingles", map_texts(hash_shingles, "text", "array<long>"))
+    by_shingle = hashed.select("serial", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    held_once = by_shingle.agg(F.min("serial").alias("serial"), F.count("*").alias("holders")).where("holders = 1")
+    counts = texts.join(held_once.groupBy("serial").count(), "serial", "left")
+    return counts.selectExpr("node", "coalesce(count, 0) AS own_shingles")
+
+
+def remaining_meetings(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``hood, band, mutual, node, group, asks``, stored: who still has to meet whom after all have met their leaders.
+
+    ``followers`` are the members that do not lead, each with the ``group`` that it has joined so far. Those outside
+    their neighbourhood's largest group are strays, and every link still unknown has one. Within a ``hood, mutual``
+    the members that ask meet those that do not, and with ``mutual`` also each other.
+
+    A text's own shingles bound the size of its partners. If these must be smaller than the text, it is *narrow*, and
+    two narrow texts are never alike. That spares comparing the many pages that fill one template differently.
+    """
+    sizes = followers.groupBy("hood", "group").count().groupBy("hood")
+    largest = sizes.agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
+    members = lookup(followers, largest.where("groups > 1"), "hood")
+    members = store(members.selectExpr(*followers.columns, "group <> largest.group AS stray"))
+    reach = similarity.largest_partner(F.col("n_shingles"), F.col("n_shingles") - F.col("own_shingles"))
+    members = members.join(_own_shingles(restrict_to_keys(texts, members, "node"), similarity), "node")
+    members = store(members.withColumns({"reach": reach, "narrow": reach < F.col("n_shingles")}))
+
+    with_all = restrict_to_keys(members, members.where("stray AND NOT narrow"), "hood")
+    # A narrow stray has met the other strays that it could be like. That leaves the settled members within reach.
+    sides = members.where("stray = narrow")
+    by_size = sides.groupBy("hood", "stray", "n_shingles").agg(F.max("reach").alias("reach"))
+    other_side = by_size.groupBy("hood", (~F.col("stray")).alias("stray"))
+    offers = other_side.agg(F.collect_list(F.struct("n_shingles", "reach")).alias("offers"))
+    in_reach = "exists(offers, offer -> offer.n_shingles <= reach AND n_shingles <= offer.reach)"
+    across = lookup(sides, offers, ["hood", "stray"]).where(in_reach)
+
+    columns = ["hood", "band", "node", "group"]
+    meetings = with_all.selectExpr(*columns, "true AS mutual", "stray AND NOT narrow AS asks")
+    return store(meetings.union(across.selectExpr(*columns, "false", "stray")))

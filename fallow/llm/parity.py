@@ -85,6 +85,11 @@ class Similarity:
         part, whole = self.threshold.as_integer_ratio()
         return (sizes + other_sizes) * (whole - part) // (whole + part)
 
+    def largest_partner[Number](self, size: Number, shared: Number) -> Number:
+        """The greatest size of a set that is like one of ``size`` shingles, of which it can have only ``shared``."""
+        part, whole = self.threshold.as_integer_ratio()
+        return shared * (whole + part) / part - size
+
     def shingle_sets(self, texts: pa.Array) -> ShingleSets:
         """The hashes of :meth:`shingles`, for many texts at once."""
         trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))

@@ -114,6 +114,32 @@ def test_a_large_family_and_a_common_passage_give_few_candidates(spark):
     assert len(members) < 8 * 1001
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    draw, meetings = random.Random(4), []
+    template = random_words(draw, 100)
+    texts = {doc_id: " ".join(template + random_words(draw, draw.randint(4, 30))) for doc_id in range(300)}
+
+    def recording(*arguments):
+        meetings.append(jaccard_candidates.remaining_meetings(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(jaccard, "remaining_meetings", recording)
+    groups = rows_of(similarity_groups(documents(spark, texts.items())))
+    assert groups == brute_groups(texts)
+    assert sum(size == 1 for *_, size in groups) > 100 > meetings[0].count()
+
+
+def test_a_narrow_stray_meets_exactly_the_settled_members_within_its_reach(spark):
+    words = random_words(random.Random(5), 200)
+    # Of 100 shingles, the stray shares 80. It is like the text of just those, and cannot be like a larger one.
+    texts = {b"stray": words[:104], b"within": words[:84], b"beyond": words[:84] + words[-1:]}
+    rows = [(serial, node, " ".join(text), len(text) - 4) for serial, (node, text) in enumerate(texts.items())]
+    nodes = spark.createDataFrame(rows, "serial long, node binary, text string, n_shingles long")
+    followers = nodes.selectExpr("0L AS hood", "7L AS band", "node", "n_shingles", "serial = 0 AS group")
+    meetings = jaccard_candidates.remaining_meetings(followers, nodes.drop("n_shingles"), Similarity())
+    assert rows_of(meetings, "node", "asks", "mutual") == [(b"stray", True, False), (b"within", False, False)]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = "one two three four five six seven eight"
     rows = [(2, text), (2, text), (2, "other"), (None, text.upper()), (3, f"{text} nine")]
