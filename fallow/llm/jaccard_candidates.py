@@ -76,7 +76,9 @@ def _shared_keys(texts: DataFrame, similarity: Similarity, n_keys: int) -> DataF
             for part in slices(batch["text"].unique()):
                 yield _key_messages(similarity.sketches(part, similarity.shingle_sets(part)), owners)
 
-    messages = texts.select("text").mapInArrow(send_keys, "owner long, keys binary, sketches binary")
+    # Where a key goes depends on its batch, so a task that is run again must form the same batches.
+    in_order = texts.select("text").sortWithinPartitions(F.xxhash64("text"))
+    messages = in_order.mapInArrow(send_keys, "owner long, keys binary, sketches binary")
     shared = messages.groupBy("owner").applyInArrow(_keep_shared, "sketch long, key long")
     return shared.groupBy("sketch").agg(F.collect_set("key").alias("keys"))
 
