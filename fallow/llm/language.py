@@ -3,7 +3,8 @@
 All languages share the pieces of one public vocabulary, and each has its own probabilities for them, learned by
 expectation maximisation (Kudo, ACL 2018). The likelihood of a text is the sum over every way to spell it with
 pieces, which the forward algorithm gives. It factorises wherever no piece can span two bytes, so texts are cut
-there and each distinct fragment of a batch is scored once.
+there and each distinct fragment of a batch is scored once. A flat background model competes with the languages, so
+that gibberish and foreign scripts get a low score and not just the least bad language.
 
 Learning runs as Spark jobs, of which only a count for each piece and language is collected. Prediction is a map
 over the rows and shuffles nothing.
@@ -30,8 +31,10 @@ MAX_LANGUAGES = 500
 # A longer fragment is no word, and is left out of learning. Prediction scores it like any other.
 MAX_LEARNED_FRAGMENT_BYTES = 256
 
-# The share of each language's probability that is spread evenly over all pieces, seen or not.
-_SMOOTHING = 0.01
+# The least share of a language's probability that is spread evenly over all pieces, seen or not.
+_MIN_SMOOTHING = 0.01
+# The background spreads this much evenly. A language beats it if it knows about a quarter of a text's pieces.
+_BACKGROUND_MASS, _BACKGROUND_PRIOR = 0.1, 0.001
 # The bytes of fragments, times the number of languages, that go into one lattice.
 _LATTICE_CELLS = 1 << 20
 _SAMPLE_STEPS = 1 << 40
@@ -49,7 +52,10 @@ def _fragments(trie: PieceTrie, texts: pa.Array) -> Fragments:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in sorted order, their priors, and ``probabilities[piece, language]``."""
+    """The learned languages in sorted order, ``priors`` and ``probabilities[piece, model]``.
+
+    The models are the languages, and last the background.
+    """
 
     trie: PieceTrie
     languages: tuple[str, ...]
@@ -65,16 +71,17 @@ class LanguageModel:
         return F.when(has_letter(text), guess).otherwise(undetermined)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """``[text, language]``: the log of each text's probability, summed over all its segmentations."""
+        """``[text, model]``: the log of each text's probability, summed over all its segmentations."""
         fragments = _fragments(self.trie, texts)
-        parts = slices(fragments.distinct, _LATTICE_CELLS // max(len(self.languages), 4))
+        parts = slices(fragments.distinct, _LATTICE_CELLS // max(len(self.priors), 4))
         scores = np.concatenate([Lattice(self.trie, part).log_likelihoods(self.probabilities) for part in parts])
-        return np.column_stack([fragments.add_up(np.ascontiguousarray(language)) for language in scores.T])
+        return np.column_stack([fragments.add_up(np.ascontiguousarray(model)) for model in scores.T])
 
     def _predict_languages(self, texts: pa.Array) -> pa.Array:
         evidence = self.log_likelihoods(texts) + np.log(self.priors)
-        posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(self.languages).take(evidence.argmax(axis=1))
+        odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        posterior = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+        best = pa.array(self.languages).take(evidence[:, :-1].argmax(axis=1))
         return pa.StructArray.from_arrays([best, pa.array(posterior)], ["lang_pred", "score"])
 
 
@@ -118,10 +125,22 @@ def _expected_counts(fragments: DataFrame, trie: PieceTrie, probabilities: np.nd
 
 
 def _probabilities(counts: np.ndarray) -> np.ndarray:
-    shares = counts / np.maximum(counts.sum(axis=0), 1)
-    smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / (len(counts) - 1)
+    """Shares of the counts. The less text a language has for its pieces, the more it leaves to unseen ones."""
+    uses, used_pieces = counts.sum(axis=0), np.minimum(counts, 1).sum(axis=0) + 1
+    unseen = np.maximum(used_pieces / (uses + used_pieces), _MIN_SMOOTHING)
+    smoothed = (1 - unseen) * counts / np.maximum(uses, 1) + unseen / (len(counts) - 1)
     smoothed[NO_PIECE] = 0
-    return smoothed / smoothed.sum(axis=0)
+    return smoothed
+
+
+def _with_background(trie: PieceTrie, probabilities: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Add the background, and make ASCII digits, punctuation and spacing equally probable in all models."""
+    neutral = np.array([piece.isascii() and not any(map(str.isalpha, piece.decode())) for piece in trie.pieces])
+    pooled = probabilities[neutral] @ shares
+    rescaled = probabilities * (1 - pooled.sum()) / probabilities[~neutral].sum(axis=0)
+    models = np.column_stack([rescaled, np.full(len(neutral), _BACKGROUND_MASS / len(neutral))])
+    models[neutral] = pooled[:, None]
+    return models
 
 
 def learn_languages(
@@ -155,8 +174,9 @@ def learn_languages(
         fragments = _fragment_counts(rows.where(chosen).select(language.alias("language"), "text"), trie)
         for _ in range(iterations):
             probabilities = _probabilities(_expected_counts(fragments, trie, probabilities))
-    priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
-    return LanguageModel(trie, tuple(sizes), priors, probabilities)
+    shares = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
+    priors = np.append(shares, _BACKGROUND_PRIOR)
+    return LanguageModel(trie, tuple(sizes), priors, _with_background(trie, probabilities, shares))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -47,6 +47,7 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def suit_session_to_texts(spark: SparkSession) -> None:
     """Have Spark hand Python no more text at a time than it works on, unless the session sets a limit itself."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        # A batch ends with the row that crosses the limit, so leave room for that row.
         spark.conf.set(_ARROW_BATCH_BYTES, str(SLICE_BYTES * 7 // 8))
 
 

@@ -59,6 +59,15 @@ def test_held_out_documents_get_their_language(spark, corpus_dir):
     assert sum(judged) / len(judged) >= 0.97
 
 
+def test_foreign_scripts_and_gibberish_are_rejected_and_ordinary_documents_kept(spark, sample_dir):
+    sample = reports.read_table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
+    # Made up for the test: two languages that the sample lacks, and noise.
+    strangers = ["Это текст на языке, которого нет в корпусе. " * 5, "これは日本語の文章です。" * 5, "qzxkvjw7 kkqpzz " * 9]
+    docs = sample.union(documents(spark, enumerate(strangers, start=-3)))
+    rejected = docs.subtract(keep_identified(docs, reports.corpus_language_model(sample)))
+    assert rows_of(rejected.where("length(text) > 20"), "doc_id") == [(-3,), (-2,), (-1,)]
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     rows = [(i, "some words", "leak" if zlib.crc32(str(i).encode()) % 5 == 0 else "en") for i in range(30)]
     predicted = reports.language_predictions(spark, write_corpus(tmp_path, rows))

@@ -13,11 +13,12 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     rows = [
         *clean,
         clean[0],
-        (10, "другой язык без метки", None),
+        (10, " ".join(random_words(draw, 20)), None),
         (11, None, "en"),
         (12, "12 345 !", "en"),
         (13, clean[3][1].replace(" ", "  "), "en"),
         (14, clean[4][1] + " and a new ending", "en"),
+        (15, "это совсем другой язык без метки", None),
     ]
     table = arrow_table(DOCUMENTS | dict.fromkeys(["score", "kept", "node", "length", "sequence_id"], "string"), rows)
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, table))
