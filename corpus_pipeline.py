@@ -14,7 +14,7 @@ from fallow.llm.reports import corpus_language_model, plan_sequences, read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that are null, have no letter, or fit none of them by half.
+    """Learn the labelled languages, and drop the texts that are null, have no letter, or are probably in none.
 
     A row is judged by its whole text alone, so a null label or id does it no harm, and repeated rows share a fate.
     """
