@@ -2,23 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.times import seconds_between
 from fallow.operators.activity import dated_logins
 from fallow.operators.keyed import lookup
+from fallow.operators.ordered import number_block, with_neighbours
 from fallow.sources.scratch import materialize
 
 LOGINS_PER_BLOCK = 100_000
-WIDEST_BUSY_BLOCK_SECONDS = 3600
-
-
-def _block_seconds(logins_per_block: int) -> Column:
-    """How finely a name's time is cut: the busier the finer, and null if all its logins fit in one block."""
-    even_width = seconds_between("first_login_at", "last_login_at") * logins_per_block / F.col("login_count")
-    width = F.greatest(F.least(even_width, F.lit(WIDEST_BUSY_BLOCK_SECONDS)), F.lit(1))
-    return F.when(F.col("login_count") > logins_per_block, width)
 
 
 def login_gaps(
@@ -27,21 +20,21 @@ def login_gaps(
     """The ``keys`` and the whole ``gap_seconds`` for each pair of neighbouring distinct login times.
 
     ``names`` holds the ``activity_summary`` of the names to look at, and ``keys`` that tell its rows apart.
-    An ordinary name's times are sorted as one block. A busy name is cut into many blocks that are sorted
-    apart, and only the two ends of each meet again for the gaps between blocks.
+    An ordinary name's times are sorted as one block. A busy name is cut into blocks of ``logins_per_block``
+    microseconds, which no burst can overfill, and only the two ends of each meet again for the gaps between blocks.
     """
-    plan = names.withColumn("_width", _block_seconds(logins_per_block))
-    block = F.floor(seconds_between("first_login_at", "login_at") / F.col("_width"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("first_login_at"), F.col("login_at"))
+    block = F.when(F.col("login_count") > logins_per_block, F.floor(micros / logins_per_block))
     blocks = (
-        lookup(dated_logins(logins), materialize(plan), "entity_name")
+        lookup(dated_logins(logins), materialize(names), "entity_name")
         .groupBy(*keys, block.alias("_block"))
         .agg(F.sort_array(F.collect_set("login_at")).alias("times"))
     )
     inside = blocks.select(*keys, "times", F.posexplode("times").alias("place", "later")).selectExpr(
         *keys, "get(times, place - 1) AS earlier", "later"
     )
-    between = blocks.selectExpr(*keys, "_block", "times[0] AS later", "element_at(times, -1) AS end").select(
-        *keys, F.lag("end").over(Window.partitionBy(*keys).orderBy("_block")).alias("earlier"), "later"
-    )
+    ends = blocks.selectExpr(*keys, "_block", "times[0] AS later", "element_at(times, -1) AS end")
+    linked = with_neighbours(ends, keys, "_block", number_block("_block"), ["end"])
+    between = linked.selectExpr(*keys, "previous.end AS earlier", "later")
     pairs = inside.unionByName(between).where("earlier IS NOT NULL")
     return pairs.select(*keys, seconds_between("earlier", "later").alias("gap_seconds"))
