@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fallow.llm import golomb
 from fallow.llm.arrays import lists, offsets_of, run_offsets
-from fallow.llm.frames import blocks_for, store, store_keys
+from fallow.llm.frames import blocks_for, split_by_id, store
 from fallow.operators.keyed import lookup
 
 # The fingerprints that a sender or an owner holds in memory at a time.
@@ -108,8 +108,7 @@ def find_exact_duplicates(
     """
     whole_text = F.coalesce(F.col(text), F.lit(""))
     hashes = docs.select(F.col(doc_id).alias("id"), F.xxhash64(normalize(whole_text)).alias("hash"))
-    marked = store_keys(suspect_ids(hashes, docs.count(), false_alarm_rate).distinct())
-    is_marked = docs[doc_id].eqNullSafe(marked["id"])
+    marked, unmarked = split_by_id(docs, doc_id, suspect_ids(hashes, docs.count(), false_alarm_rate))
     alone = {"keep_id": F.col(doc_id), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
 
     precedence = F.struct(
@@ -118,7 +117,7 @@ def find_exact_duplicates(
         F.col(doc_id).alias("id"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    suspects = docs.join(marked, is_marked, "left_semi").select(
+    suspects = marked.select(
         F.struct("*").alias("row"),
         F.coalesce(normalize(whole_text), F.lit("")).cast("binary").alias("content"),
         precedence.alias("precedence"),
@@ -132,7 +131,7 @@ def find_exact_duplicates(
         .withField("kept", F.col("precedence.serial") == F.col("first.serial"))
     )
     verified = lookup(suspects, groups, "content").select(judged.alias("row")).select("row.*")
-    return docs.join(marked, is_marked, "left_anti").withColumns(alone).union(verified)
+    return unmarked.withColumns(alone).union(verified)
 
 
 def drop_exact_duplicates(

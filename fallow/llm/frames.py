@@ -1,12 +1,12 @@
-"""Intermediate tables of the corpus operators."""
+"""Intermediate tables of the corpus operators, and picking documents by id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.sources.scratch import materialize
 
-# Keys are ids and digests, so this many take less than 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 1_000_000
+# This many ids take less than 100 MB as a hash table.
+MAX_BROADCAST_IDS = 1_000_000
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -27,14 +27,17 @@ def store(rows: DataFrame) -> DataFrame:
             settings.set(name, value)
 
 
-def store_keys(keys: DataFrame) -> DataFrame:
-    """Store the keys by which documents are picked.
+def split_by_id(docs: DataFrame, doc_id: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is null or in the one column of ``ids``, and all other rows.
 
-    Up to ``MAX_BROADCAST_KEYS`` of them are broadcast, so that the texts stay where they are. More are joined
-    through a shuffle, with the same result.
+    The texts stay where they are if there are at most ``MAX_BROADCAST_IDS``, which are then broadcast, or if ``docs``
+    is a table that is bucketed by id. Otherwise they are shuffled by id, with the same result.
     """
-    keys = store(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    ids = store(ids.toDF("id").dropna().distinct())
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    named, listed = docs.where(F.isnotnull(doc_id)), docs[doc_id] == ids["id"]
+    return named.join(ids, listed, "semi").union(docs.where(F.isnull(doc_id))), named.join(ids, listed, "anti")
 
 
 def blocks_for(rows: int, rows_per_block: int) -> int:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.llm.arrays import offsets_of, valid_text
-from fallow.llm.frames import store, store_keys
+from fallow.llm.frames import split_by_id, store
 from fallow.llm.jaccard_candidates import neighbourhoods, profile, remaining_meetings
 from fallow.llm.parity import ShingleSets, Similarity, folded_sketches
 from fallow.operators.graph import connected_components
-from fallow.operators.keyed import lookup
+from fallow.operators.keyed import lookup, restrict_to_keys
 
 NEAR_DUPLICATE = Similarity()
 
@@ -103,8 +103,9 @@ def _candidates(docs: DataFrame, similarity: Similarity, doc_id: str, text: str)
     rows = docs.select(F.col(doc_id).alias("doc_id"), _node(text).alias("node"), valid_text(text).alias("text"))
     profiles = store(rows.withColumn("profile", profile("text", similarity)).select("doc_id", "node", "profile.*"))
     hoods = neighbourhoods(rows, profiles, similarity)
-    wanted = rows.select("node", "text").join(store_keys(hoods.select("node").distinct()), "node", "left_semi")
-    return profiles, hoods, store(wanted.dropDuplicates(["node"]).withColumn("serial", F.monotonically_increasing_id()))
+    bearers = restrict_to_keys(profiles, hoods, "node").groupBy("node").agg(F.min("doc_id")).drop("node")
+    texts = split_by_id(rows, "doc_id", bearers)[0].select("node", "text").dropDuplicates(["node"])
+    return profiles, hoods, store(texts.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def _regroup(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -151,10 +152,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`similarity_groups`, unchanged: that of the smallest id, null ids last."""
     grouped = _grouped_rows(docs, similarity, doc_id, text).where("group_size > 1")
-    contested = store_keys(grouped.selectExpr("node", "first.doc_id", "node = first.node AS wins").distinct())
-    same_text = _node(docs[text]) == contested["node"]
-    winners = docs.join(contested, same_text & contested["wins"] & docs[doc_id].eqNullSafe(contested["doc_id"]), "semi")
-    return docs.join(contested, same_text, "left_anti").unionByName(winners.dropDuplicates([doc_id, text]))
+    wins = (F.col("node") == F.col("first.node")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    verdicts = store(grouped.select(F.struct("doc_id", "node").alias("document"), wins.alias("wins")).distinct())
+    contested, alone = split_by_id(docs, doc_id, verdicts.select("document.doc_id"))
+    # An id can be null or stand for several texts, so a row is known by both.
+    document = F.struct(F.col(doc_id).alias("doc_id"), _node(text).alias("node")).alias("document")
+    judged = lookup(contested.select(document, F.struct("*").alias("row")), verdicts, "document", "left")
+    staying = store(judged.where("wins IS NOT FALSE"))
+    kept = staying.where("wins").dropDuplicates(["document"]).union(staying.where("wins IS NULL"))
+    return alone.union(kept.select("row.*"))
 
 
 def similar_pairs(

@@ -1,6 +1,7 @@
 """Exact duplicates: the code, the exchange and the verdicts."""
 
 import math
+import re
 
 import numpy as np
 from hypothesis import given
@@ -51,12 +52,24 @@ def test_the_longest_text_and_then_the_smallest_id_stays(spark):
 
 
 def test_false_alarms_and_a_shuffled_join_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
     docs = documents(spark, [(i, f"text {i % 150}") for i in range(200)])
     expected = [(i, i % 150, 2 if i % 150 < 50 else 1, i < 150) for i in range(200)]
     assert rows_of(find_exact_duplicates(docs, false_alarm_rate=1), *VERDICT) == expected
 
 
+def test_a_table_bucketed_by_id_is_split_without_a_broadcast_or_moving_a_text(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents(session, enumerate("abcd")).write.bucketBy(8, "doc_id").saveAsTable("bucketed_documents")
+    parts = frames.split_by_id(session.table("bucketed_documents"), "doc_id", session.range(1, 3))
+    assert [rows_of(part, "text") for part in parts] == [[("b",), ("c",)], [("a",), ("d",)]]
+    for part in parts:
+        exchanges = re.findall(r"\w*Exchange \w+\((\w+)", part._jdf.queryExecution().executedPlan().toString())
+        assert exchanges == ["id"]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "x"), (1, "x"), (1, "y"), (None, "x"), (None, "z")]
     docs = with_extra_columns(documents(spark, rows), "KEPT", "id", "row", "content", "size", "hash", "original")
