@@ -4,49 +4,92 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from fallow.llm.arrays import byte_strings, cut_at_seams, map_texts, seams_between, slices
+from fallow.llm.arrays import (
+    byte_strings,
+    cut_at_seams,
+    flat_bytes,
+    lists,
+    map_texts,
+    offsets_of,
+    seams_between,
+    slices,
+)
 from fallow.llm.vocabulary import split_pattern_seams
 
 BYTES_PER_TOKEN = 4
 
 # The library returns some hundred bytes for each token, so it is given little text at a time.
 _CALL_BYTES = 32 << 10
+# A task remembers fragments and their ids up to this size.
+_MEMO_BYTES = 24 << 20
 
 
 def _safe_seams(tokenizer: Tokenizer) -> np.ndarray:
     """Where a text can be cut without changing its ids. That is known only for plain byte-level tokenizers."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if not plain or tokenizer.normalizer or any(token.lstrip or token.rstrip or token.single_word for token in added):
+    lossless = not tokenizer.normalizer and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    if not (plain and lossless) or any(token.lstrip or token.rstrip or token.single_word for token in added):
         return np.zeros((256, 256), bool)
     return split_pattern_seams() & seams_between(token.content.encode() for token in added)
 
 
-def token_bytes(text: Column | str, tokenizer_path: str, end_id: int) -> Column:
-    """A text's ids and then ``end_id``, as little-endian unsigned 32-bit integers. A null text counts as empty.
+def _token_lengths(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    lengths = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        lengths[token_id] = len(added.content.encode())
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
 
-    The library adds no special tokens and truncates nothing. It sees each distinct word of a batch only once.
-    """
-    tokenizer = Tokenizer.from_file(str(tokenizer_path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    seams = _safe_seams(tokenizer)
 
-    def encode(fragments: pa.Array) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(fragments.cast(pa.string()).to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+class _FragmentTokenizer:
+    """Shows the library only the fragments that a task has not met yet."""
 
-    def tokenize(texts: pa.Array) -> pa.Array:
+    def __init__(self, tokenizer_path: str, end_id: int) -> None:
+        self._tokenizer, self._end_id = Tokenizer.from_file(str(tokenizer_path)), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._seams, self._token_lengths = _safe_seams(self._tokenizer), _token_lengths(self._tokenizer)
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def tokenize(self, texts: pa.Array) -> pa.Array:
+        """Each text's packed ids, with the end id."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core.
-        fragments = cut_at_seams(texts, seams)
-        encoded = [encode(part) for part in slices(fragments.distinct, _CALL_BYTES)]
-        ids = fragments.concatenate(pa.chunked_array(encoded, pa.list_(pa.uint32())).combine_chunks())
+        fragments = cut_at_seams(texts, self._seams)
+        ids = fragments.concatenate(self._ids_of(fragments.distinct))
         offsets = ids.offsets.to_numpy()
-        ended = np.insert(ids.values.to_numpy().astype("<u4"), offsets[1:], end_id)
+        ended = np.insert(ids.values.to_numpy().astype("<u4", copy=False), offsets[1:], self._end_id)
         return byte_strings(ended, offsets + np.arange(len(offsets)))
 
-    return map_texts(tokenize, text, "binary")
+    def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
+        places = np.array(pc.index_in(fragments, self._known).fill_null(-1))
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode, slices(new, _CALL_BYTES))])
+        if self._known.nbytes + new.nbytes + ids.nbytes <= _MEMO_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
+    def _encode(self, fragments: pa.Array) -> pa.ListArray:
+        # A text costs the library more than a word does, so fragments that meet at a seam are passed as one text.
+        data, offsets = flat_bytes(fragments)
+        joints = 1 + np.flatnonzero(self._seams[data[offsets[1:-1] - 1], data[offsets[1:-1]]])
+        runs = byte_strings(data, np.delete(offsets, joints)).cast(pa.string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], self._known_ids.type)
+        if not len(joints):
+            return ids
+        return lists(ids.values, np.searchsorted(offsets_of(self._token_lengths[ids.values.to_numpy()]), offsets))
+
+
+def token_bytes(text: Column | str, tokenizer_path: str, end_id: int) -> Column:
+    """A text's ids and then ``end_id``, as little-endian unsigned 32-bit integers. A null text counts as empty.
+
+    The library adds no special tokens and truncates nothing.
+    """
+    return map_texts(_FragmentTokenizer(tokenizer_path, end_id).tokenize, text, "binary")
