@@ -20,6 +20,8 @@ IDS_PER_SHARD = 1000
 STATE_FILES = {**TABLES["state_files"], "file_path": "string"}
 
 _NO_ENTRIES = "{}"
+# State files are also edited by hand, which the checksum files that Hadoop keeps on a local disk would take for damage.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def export_keys(candidates: DataFrame, path: str, shard_size: int = IDS_PER_SHARD) -> DataFrame:
@@ -53,7 +55,7 @@ def write_state_documents(documents: DataFrame, out_dir: str, file_each: bool) -
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, json_text`` for a file or a folder's files. Spark lists empty files but reads no row of them."""
-    texts = spark.read.text(str(path), wholetext=True)
+    texts = spark.read.options(**_WITHOUT_CHECKSUMS).text(str(path), wholetext=True)
     listed = spark.createDataFrame(pa.table({"file_path": pa.array(texts.inputFiles(), pa.string())}))
     same_spelling = F.regexp_replace("file_path", ":///", ":/").alias("file_path")
     read = texts.select("_metadata.file_path", "value").select(same_spelling, F.col("value").alias("json_text"))

@@ -78,14 +78,17 @@ def save_ledger(ledger: DataFrame, path: str, as_of: datetime, label: str = "")
 def write_outbox(notices: DataFrame, path: str, as_of: datetime, premises: str = "") -> DataFrame:
     """Store a run's notices and read them back.
 
-    A finished outbox may have been mailed already, so writing the same run again leaves it as it is. That is
-    refused if the ``premises``, such as the policy, differ: the stored notices would not be those asked for.
+    A finished outbox may have been mailed already, so writing the same run again leaves it as it is. If the
+    ``premises``, such as the policy, have changed and give other notices than the stored ones, that is an error.
     """
     outbox = ReplacedTable(notices.sparkSession, run_folder(path, as_of), OUTBOX)
     stored, label = outbox.versions.newest(), sha256(premises.encode()).hexdigest()[:16]
-    if stored and stored.label != label:
+    if stored is None:
+        return outbox.replace(notices, label=label)
+    kept, wanted = outbox.read(), notices.select(*OUTBOX)
+    if stored.label != label and not kept.exceptAll(wanted).union(wanted.exceptAll(kept)).isEmpty():
         raise ValueError(f"{outbox.versions.path} holds notices written on other premises; use another folder")
-    return outbox.read() if stored else outbox.replace(notices, label=label)
+    return kept
 
 
 def read_outbox(spark: SparkSession, path: str, runs: list[datetime] | None = None) -> DataFrame:

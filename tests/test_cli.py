@@ -54,9 +54,10 @@ def test_a_run_from_json_files_and_a_table_of_last_logins(spark, edge_dir, tmp_p
     assert rows_of(ledger, "entity_id", "status") == [(1, "removable"), *((n, "pending") for n in CONTACTABLE[1:])]
 
     assert json.loads(pending.read_text()) == {str(n): "15-07-2024" for n in CONTACTABLE[1:]}
+    removable.write_text('{"1":"", "900":""}')
     fallow(command, source=edge_dir, state_dir=tmp_path, activity_dir=activity, as_of="2024-07-08")
     warned = rows_of(read_outbox(spark, tmp_path / "outbox"), "entity_id")
-    assert len(warned) == len(set(warned)) and removable.read_text() == '{"1":""}'
+    assert len(warned) == len(set(warned)) and removable.read_text() == '{"1":"","900":""}'
 
 
 def test_a_login_after_the_run_time_hides_no_use_from_the_rechecked_rule(spark, edge_dir, tmp_path):

@@ -56,6 +56,8 @@ class CountingServer:
 
 def test_delivery_resumes_after_a_crash_without_sending_twice(spark, tmp_path):
     outbox = frame(spark, OUTBOX, [notice(n).values() for n in range(10)]).coalesce(1)
+    with pytest.raises(Exception, match="the connection broke"):
+        deliver(outbox.where("entity_id = 6"), CountingServer(tmp_path, crash_on="n6"), tmp_path / "state")
     with pytest.raises(Exception, match="the connection broke"):
         deliver(outbox, CountingServer(tmp_path, crash_on="n6"), tmp_path / "state", connections=1)
     assert 0 < CountingServer(tmp_path).taken().total() < 10
