@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fallow.functions.text import ascii_lower, or_empty
 from fallow.llm.license_templates import STANDARD_TEMPLATES, Template
-from fallow.llm.urls import lower_ascii
 from fallow.operators.keyed import lookup
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -70,7 +70,7 @@ def _votes(texts: DataFrame, templates: DataFrame, gram_lengths: list[int]) -> D
     places = templates.selectExpr("*", "explode(sequence(0, size(wording) - gram_words)) AS place")
     index = places.select("template", "max_edits", "place", F.coalesce(*hashes).alias("gram"))
 
-    words = texts.select(*_DOCUMENT, F.regexp_extract_all(lower_ascii("text"), F.lit(WORD), 0).alias("words"))
+    words = texts.select(*_DOCUMENT, F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0).alias("words"))
     positions = words.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS position")
     rolling = F.array(*(_gram_hash("words", "position", n) for n in gram_lengths))
     grams = positions.withColumn("gram", F.explode(rolling))
@@ -114,7 +114,7 @@ def _spelled(words: str) -> Column:
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    whole = F.coalesce(text, F.lit(""))
+    whole = or_empty(text)
     return docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text_hash"), whole.alias("text"))
 
 

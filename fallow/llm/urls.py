@@ -1,26 +1,21 @@
 """The parts and the canonical form of URLs, as column expressions."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fallow.functions.text import ascii_lower, or_empty
+
 # Scheme, host, path and query of whatever holds "://". The host includes a user name or port.
 _URL = r"(?s)^(.*?)://([^/?#]*)([^?#]*)([^#]*)"
 
 
-def lower_ascii(text: Column | str) -> Column:
-    """A text with A to Z in lower case, and all other characters as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def _part(url: Column | str, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group)
+    return F.regexp_extract(or_empty(url), _URL, group)
 
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, in lower case. Empty for null or without ``://``."""
-    return lower_ascii(_part(url, 2))
+    return ascii_lower(_part(url, 2))
 
 
 def url_path(url: Column | str) -> Column:
@@ -33,7 +28,7 @@ def canonical_url(url: Column | str) -> Column:
 
     Scheme and host are in lower case, a default port and the fragment go, and an empty path is ``/``.
     """
-    origin = F.concat(lower_ascii(_part(url, 1)), F.lit("://"), url_host(url))
+    origin = F.concat(ascii_lower(_part(url, 1)), F.lit("://"), url_host(url))
     origin = F.regexp_replace(origin, r"^(http://.*):(?:80)?$|^(https://.*):(?:443)?$", "$1$2")
     path = F.regexp_replace(url_path(url), r"\A\z", "/")
     return F.when(url_host(url) != "", F.concat(origin, path, _part(url, 4)))
