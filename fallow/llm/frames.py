@@ -43,3 +43,8 @@ def split_by_id(docs: DataFrame, doc_id: str, ids: DataFrame) -> tuple[DataFrame
 def blocks_for(rows: int, rows_per_block: int) -> int:
     """How many blocks so many rows need; at least one."""
     return max(1, -(-rows // rows_per_block))
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.llm.arrays import byte_strings, flat_bytes, lists, map_texts, run_offsets, slices
-from fallow.llm.frames import blocks_for, store
+from fallow.llm.frames import blocks_for, shuffle_width, store
 from fallow.llm.parity import Similarity, Sketches
 from fallow.operators.keyed import lookup, restrict_to_keys
 
@@ -69,7 +69,8 @@ def _keep_shared(inbox: pa.Table) -> pa.Table:
 
 def _shared_keys(texts: DataFrame, similarity: Similarity, n_keys: int) -> DataFrame:
     """``sketch, keys``: each sketch's keys that another one has too. Most have none, and so never become rows."""
-    owners = blocks_for(n_keys, KEYS_PER_OWNER)
+    tasks = min(blocks_for(n_keys, KEYS_PER_OWNER), shuffle_width(texts))
+    owners = tasks * blocks_for(n_keys, tasks * KEYS_PER_OWNER)
 
     def send_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +80,9 @@ def _shared_keys(texts: DataFrame, similarity: Similarity, n_keys: int) -> DataF
     # Where a key goes depends on its batch, so a task that is run again must form the same batches.
     in_order = texts.select("text").sortWithinPartitions(F.xxhash64("text"))
     messages = in_order.mapInArrow(send_keys, "owner long, keys binary, sketches binary")
-    shared = messages.groupBy("owner").applyInArrow(_keep_shared, "sketch long, key long")
+    # Owners are few and large, so they are dealt in turn: by hash, some tasks would get several times their share.
+    inboxes = messages.withColumn("owner", F.col("owner").cast("int")).repartitionById(tasks, "owner").groupBy("owner")
+    shared = inboxes.applyInArrow(_keep_shared, "sketch long, key long")
     return shared.groupBy("sketch").agg(F.collect_set("key").alias("keys"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.llm.arrays import offsets_of, row_numbers, run_offsets
-from fallow.llm.frames import blocks_for, store
+from fallow.llm.frames import blocks_for, shuffle_width, store
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -126,8 +126,7 @@ def search_top_k(
         "candidate_block": blocks_for(candidates.count(), rows_per_block),
     }
     # The work of a pair of blocks is far greater than its bytes, so adaptive execution must not merge the tasks.
-    width = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(4 * blocks["query_block"] * blocks["candidate_block"], width)
+    tasks = min(4 * blocks["query_block"] * blocks["candidate_block"], shuffle_width(queries))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_block = f"pmod(xxhash64(id), {blocks[own]}) AS {own}"
