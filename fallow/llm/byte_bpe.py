@@ -26,9 +26,10 @@ _MATRIX_CELLS = 1 << 18
 _PADDING = ABSENT
 
 
-def _flat_ids(ids: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
-    """Lists of ids as a ragged array, in which a null list is empty."""
-    return ids.flatten(), offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+def _decode_ids(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """Each list's tokens, end to end. A null list or id gives no bytes."""
+    data, token_offsets = flat_bytes(tokens.take(ids.flatten()))
+    return byte_strings(data, token_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
 
 class ByteBpe:
@@ -52,12 +53,22 @@ class ByteBpe:
         tokens = self._tokens
 
         def decode_ids(id_lists: pa.Array) -> pa.Array:
-            values, offsets = _flat_ids(id_lists)
-            data, token_offsets = flat_bytes(tokens.take(values))
-            return byte_strings(data, token_offsets[offsets])
+            return _decode_ids(tokens, id_lists)
 
         return F.arrow_udf(decode_ids, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids``, as little-endian unsigned 32-bit integers, and the bytes ``decoded`` from them.
+
+        This takes one Python worker for each task, where :meth:`encode` followed by :meth:`decode` takes two.
+        """
+        return map_texts(self._encode_and_decode, text, "ids binary, decoded binary")
+
+    def _encode_and_decode(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode_texts(texts)
+        packed = byte_strings(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+        return pa.StructArray.from_arrays([packed, _decode_ids(self._tokens, ids)], ["ids", "decoded"])
+
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         fragments = cut_at_seams(texts, self._seams)
         split = regex.compile(SPLIT_PATTERN).findall
@@ -131,13 +142,3 @@ def encode_documents(docs: DataFrame, codec: ByteBpe, text: str = "text") -> Dat
 def decode_documents(docs: DataFrame, codec: ByteBpe, ids: str = "token_ids") -> DataFrame:
     """Add the bytes ``decoded`` to every row, replacing a column of that name. Null lists and ids give no bytes."""
     return docs.withColumn("decoded", codec.decode(ids))
-
-
-def ids_as_bytes(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which training code maps them into memory."""
-
-    def pack_ids(id_lists: pa.Array) -> pa.Array:
-        values, offsets = _flat_ids(id_lists)
-        return byte_strings(values.to_numpy().astype("<u4"), offsets)
-
-    return F.arrow_udf(pack_ids, "binary")(ids)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.llm.arrays import SLICE_BYTES
-from fallow.llm.byte_bpe import ByteBpe, decode_documents, encode_documents, ids_as_bytes
+from fallow.llm.byte_bpe import ByteBpe
 from fallow.llm.exact_dedup import find_exact_duplicates, without_whitespace
 from fallow.llm.jaccard import similarity_groups
 from fallow.llm.language import LanguageModel, identify_languages, learn_languages
@@ -17,6 +17,7 @@ from fallow.llm.license_templates import FAMILY_PHRASES, STANDARD_TEMPLATES
 from fallow.llm.licenses import scan_licenses
 from fallow.llm.packing import cut_documents, pack_pieces
 from fallow.llm.token_counts import count_tokens
+from fallow.llm.tokenizing import BYTES_PER_TOKEN
 from fallow.llm.top_k import quantize, search_top_k
 from fallow.llm.url_filter import ALLOW, BLOCK, filter_urls, host_word_rule, site_rule
 from fallow.llm.vocabulary import tokenizer_file
@@ -73,11 +74,12 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the bytes that came back."""
     codec = ByteBpe(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return decode_documents(encode_documents(read_table(spark, source, "documents"), codec), codec).select(
+    coded = read_table(spark, source, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / BYTES_PER_TOKEN).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
