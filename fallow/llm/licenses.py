@@ -21,8 +21,9 @@ from fallow.functions.text import ascii_lower, or_empty
 from fallow.llm.license_templates import STANDARD_TEMPLATES, Template
 from fallow.operators.keyed import lookup
 
-# Words are runs of ASCII letters and digits and of all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters and digits and of all characters beyond ASCII. The separators are listed one by
+# one, because Java looks those up in a table, while it tests ranges in turn.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # The templates are broadcast, so their words are bounded. Each distinct one also needs a character to stand for it.
 MAX_TEMPLATE_WORDS = 50_000
