@@ -78,17 +78,28 @@ def _routes(left: DataFrame, known: DataFrame) -> DataFrame:
     return whole.where("source_id IS NOT NULL").groupBy("node").agg(best)
 
 
-def nearest_sources(links: DataFrame, token: str, sources: DataFrame) -> DataFrame:
+def _still_needed(needed: DataFrame, leaving: DataFrame) -> DataFrame:
+    """The needed nodes that stay, and the neighbours on which the routes of those that leave depend."""
+    ways = lookup(needed, leaving, "node", "left").select("node", F.inline_outer("ways"))
+    return ways.where("source_id IS NULL").selectExpr("coalesce(other, node) AS node").distinct()
+
+
+def nearest_sources(links: DataFrame, token: str, sources: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """``entity_id, hops, source_id`` for the other entities that some chain of links connects to ``sources``.
 
-    ``source_id`` is the lowest among the nearest sources. There is no limit on the number of hops.
+    ``source_id`` is the lowest among the nearest sources. There is no limit on the number of hops. With ``wanted``
+    entities, only they are returned, and the search stops as soon as their routes are certain.
     """
     arcs, passes = materialize(_opening_arcs(materialize(links), token, sources)), []
+    if wanted is not None:
+        needed = restrict_to_keys(arcs.select("node", "node.entity_id").dropna(), wanted).select("node")
     for seed in count():
         nearest = arcs.where("source_id IS NOT NULL").agg(F.min("length")).first()[0]
         if nearest is None:
             break
         passes.append(materialize(_leaving(arcs, nearest, seed)))
+        if wanted is not None and (needed := materialize(_still_needed(needed, passes[-1]))).isEmpty():
+            break
         arcs = materialize(_bypass(arcs, passes[-1]))
     found = ScratchSeries(links.sparkSession)
     known = arcs.select("node", F.struct("length", "source_id").alias("route")).limit(0)
@@ -96,4 +107,5 @@ def nearest_sources(links: DataFrame, token: str, sources: DataFrame) -> DataFra
         found.add(_routes(left, known))
         known = found.read()
     reached = known.where("node.entity_id IS NOT NULL")
-    return reached.selectExpr("node.entity_id", "CAST(route.length DIV 2 AS int) AS hops", "route.source_id")
+    routes = reached.selectExpr("node.entity_id", "CAST(route.length DIV 2 AS int) AS hops", "route.source_id")
+    return routes if wanted is None else restrict_to_keys(routes, wanted)

@@ -63,13 +63,11 @@ def fallback_contacts(spark: SparkSession, source: Source, policy: Policy = DEFA
     """
     tables = Tables(spark, source)
     helpers = materialize(technical_contacts(tables.entities, tables.attributes, policy).select("entity_id", "email"))
-    nearest = nearest_sources(contact_addresses(tables.entities, tables.attributes, policy), "address", helpers)
+    candidates = expiry_candidates(spark, tables, policy).select("entity_id")
+    stranded = materialize(candidates.join(helpers, "entity_id", "left_anti"))
+    addresses = contact_addresses(tables.entities, tables.attributes, policy)
+    nearest = nearest_sources(addresses, "address", helpers, wanted=stranded)
     routes = lookup(
         nearest.withColumnRenamed("source_id", "helper_id"), helpers.toDF("helper_id", "helper_email"), "helper_id"
     )
-    return (
-        expiry_candidates(spark, tables, policy)
-        .join(helpers, "entity_id", "left_anti")
-        .join(routes, "entity_id", "left")
-        .select("entity_id", "hops", "helper_id", "helper_email")
-    )
+    return stranded.join(routes, "entity_id", "left").select("entity_id", "hops", "helper_id", "helper_email")

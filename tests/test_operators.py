@@ -169,7 +169,11 @@ def test_the_nearest_source_is_found_and_ties_go_to_the_lowest(spark):
             nearest[entity] = min(nearest.get(entity, (hops, source)), (hops, source))
     origins = frame(spark, LINKS, zip(sources))
     found = nearest_sources(frame(spark, LINKS, links), "token", origins)
-    assert rows_of(found) == sorted((entity, *route) for entity, route in nearest.items() if entity not in sources)
+    expected = sorted((entity, *route) for entity, route in nearest.items() if entity not in sources)
+    assert rows_of(found) == expected
+    some = frame(spark, LINKS, links).where("entity_id % 4 = 0")
+    found = nearest_sources(frame(spark, LINKS, links), "token", origins, some)
+    assert rows_of(found) == [route for route in expected if route[0] % 4 == 0]
 
 
 def counting_rows(monkeypatch, module) -> list[int]:
@@ -194,6 +198,10 @@ def test_a_long_chain_into_a_crowd_takes_far_fewer_passes_than_hops(spark, monke
     # Each pass writes two tables, and the crowd is gone after the first.
     assert len(sizes) < 2 * 25 and max(sizes[3:]) < 1000
 
+    sizes.clear()
+    nearby = nearest_sources(chain, "token", chain.where("entity_id = 0"), wanted=chain.where("entity_id = 1"))
+    assert rows_of(nearby) == [(1, 1, 0)] and len(sizes) < 9
+
 
 def test_many_shared_tokens_do_not_multiply(spark, monkeypatch):
     counts = {"name": 300, "title": 20, "contact": 20, "users": 4}
