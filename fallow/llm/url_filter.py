@@ -23,6 +23,8 @@ ALLOW, BLOCK = "allow", "block"
 MAX_STATES = 1 << 20
 
 _STATE_WORDS_PER_BLOCK = 1 << 16
+# A step for a whole block costs about as much as a step for each of this many single texts.
+_FEW_TEXTS = 16
 _ESCAPE, _ANY_RUN, _ANY_CHARACTER, _SLASH = b"\\*?/"
 _ALL_BYTES = np.arange(256)
 _CONTINUATIONS = np.arange(0x80, 0xC0)
@@ -57,6 +59,10 @@ def host_word_rule(verdict: str, word: str) -> UrlRule:
     return UrlRule(f"host word {word}", verdict, tuple(host + path for host in hosts for path in ("", "/*")))
 
 
+def _as_integer(words: np.ndarray) -> int:
+    return int.from_bytes(words.astype("<u8").tobytes(), "little")
+
+
 class GlobAutomaton:
     """Finds the first of several globs that each text fits."""
 
@@ -109,15 +115,29 @@ class GlobAutomaton:
         return found
 
     def _run(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """``[text, word]``: the state after each text. The texts come longest first."""
+        """``[text, word]``: the state after each text.
+
+        The texts come longest first. They advance side by side until few are left, which then finish one by one.
+        """
         states = np.tile(self._initial, (len(starts), 1))
-        for depth, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        together = lengths[_FEW_TEXTS:].max(initial=0)
+        for depth, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(together))):
             state, byte = states[:unfinished], data[starts[:unfinished] + depth]
             shifted = state << 1
             shifted[:, 1:] |= state[:, :-1] >> 63
             states[:unfinished] = (shifted & self._enter[byte]) | (state & self._stay[byte])
+        for text in np.flatnonzero(lengths > together):
+            states[text] = self._finish(states[text], data[starts[text] :][together : lengths[text]].tobytes())
         return states
 
+    def _finish(self, state: np.ndarray, rest: bytes) -> np.ndarray:
+        """The state after the rest of a single text, with all its words held as one integer."""
+        masks = {byte: (_as_integer(self._enter[byte]), _as_integer(self._stay[byte])) for byte in set(rest)}
+        bits = _as_integer(state)
+        for enter, stay in map(masks.get, rest):
+            bits = ((bits << 1) & enter) | (bits & stay)
+        return np.frombuffer(bits.to_bytes(state.nbytes, "little"), "<u8")
+
     def _first_accepted(self, states: np.ndarray) -> np.ndarray:
         accepted = states & self._accepting
         word = (accepted != 0).argmax(axis=1)

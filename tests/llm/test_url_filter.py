@@ -45,7 +45,17 @@ def as_regex(glob: str) -> str:
 @given(st.lists(st.text("aé/.*?", max_size=6), max_size=60), st.lists(st.text("aé🙂/.", max_size=7), min_size=1))
 def test_the_first_fitting_glob_is_found(globs, texts):
     fitting = ([at for at, glob in enumerate(globs) if re.fullmatch(as_regex(glob), text)] for text in texts)
-    assert GlobAutomaton(globs).first_match(pa.array(texts)).tolist() == [min(f, default=len(globs)) for f in fitting]
+    automaton, expected = GlobAutomaton(globs), [min(found, default=len(globs)) for found in fitting]
+    # Few texts are read one by one, and many side by side.
+    for copies in (1, 5, 40):
+        assert automaton.first_match(pa.array(texts * copies)).tolist() == expected * copies
+
+
+def test_the_last_byte_of_a_very_long_text_decides_among_short_ones():
+    automaton = GlobAutomaton([f"*.org/{'y' * 70}", "a.org/*é?z", "a.org/*"])
+    long_texts = ["a.org/" + "xé" * 300_000 + ending for ending in ("🙂z", "🙂zz")]
+    short_texts = [f"b.org/{'y' * length}" for length in range(40, 72)]
+    assert automaton.first_match(pa.array([*short_texts, *long_texts])).tolist() == [*[3] * 30, 0, 3, 1, 2]
 
 
 def test_states_carry_from_word_to_word():
