@@ -1,12 +1,16 @@
 """Intermediate tables of the corpus operators, and picking documents by id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.sources.scratch import materialize
 
 # This many ids take less than 100 MB as a hash table.
 MAX_BROADCAST_IDS = 1_000_000
+# A Bloom filter of more ids has at most this many of Spark's 4 KB bitmaps, which is 64 MB.
+MAX_FILTER_BITMAPS = 1 << 14
+
+_BITMAP_BITS, _FILTER_BITS_PER_ID, _FILTER_PROBES = 1 << 15, 16, 2
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -27,17 +31,43 @@ def store(rows: DataFrame) -> DataFrame:
             settings.set(name, value)
 
 
+def _screen(docs: DataFrame, doc_id: str, ids: DataFrame, n_ids: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be an ``id`` of ``ids``, and those whose id is not, by a broadcast blocked Bloom filter."""
+    n_bitmaps = min(blocks_for(n_ids * _FILTER_BITS_PER_ID, _BITMAP_BITS), MAX_FILTER_BITMAPS)
+
+    def address(key: Column) -> tuple[Column, Column]:
+        bits = (F.pmod(F.xxhash64(key, F.lit(probe)), F.lit(_BITMAP_BITS)) for probe in range(_FILTER_PROBES))
+        return F.pmod(F.xxhash64(key), F.lit(n_bitmaps)), F.array(*bits)
+
+    block, bits = address(ids["id"].cast(docs.select(doc_id).schema[0].dataType))
+    marks = ids.select(block.alias("block"), F.explode(bits).alias("bit"))
+    bitmaps = F.broadcast(store(marks.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))))
+
+    def is_set(bit: Column) -> Column:
+        byte = F.substring(bitmaps["bitmap"], F.shiftright(bit, 3).cast("int") + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+
+    block, bits = address(docs[doc_id])
+    marked = [block == bitmaps["block"], *(is_set(bits[probe]) for probe in range(_FILTER_PROBES))]
+    return docs.join(bitmaps, marked, "semi"), docs.join(bitmaps, marked, "anti")
+
+
 def split_by_id(docs: DataFrame, doc_id: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose id is null or in the one column of ``ids``, and all other rows.
 
-    The texts stay where they are if there are at most ``MAX_BROADCAST_IDS``, which are then broadcast, or if ``docs``
-    is a table that is bucketed by id. Otherwise they are shuffled by id, with the same result.
+    No text moves if there are at most ``MAX_BROADCAST_IDS``, which are then broadcast, or if ``docs`` is a table that
+    is bucketed by id. Otherwise the rows that pass a Bloom filter of the ids are shuffled by id, with the same result.
+    Of the other rows, about one in seventy passes up to 30 million ids, one in ten at 100 million, and nearly all at a
+    billion, where bucketing is the only way to keep them in place.
     """
     ids = store(ids.toDF("id").dropna().distinct())
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    named, listed = docs.where(F.isnotnull(doc_id)), docs[doc_id] == ids["id"]
-    return named.join(ids, listed, "semi").union(docs.where(F.isnull(doc_id))), named.join(ids, listed, "anti")
+    n_ids, named = ids.count(), docs.where(F.isnotnull(doc_id))
+    if n_ids <= MAX_BROADCAST_IDS:
+        ids, doubtful, cleared = F.broadcast(ids), named, named.limit(0)
+    else:
+        doubtful, cleared = _screen(named, doc_id, ids, n_ids)
+    listed, unlisted = (doubtful.join(ids, docs[doc_id] == ids["id"], how) for how in ("semi", "anti"))
+    return listed.union(docs.where(F.isnull(doc_id))), unlisted.union(cleared)
 
 
 def blocks_for(rows: int, rows_per_block: int) -> int:

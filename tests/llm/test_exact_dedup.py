@@ -58,7 +58,21 @@ def test_false_alarms_and_a_shuffled_join_change_nothing(spark, monkeypatch):
     assert rows_of(find_exact_duplicates(docs, false_alarm_rate=1), *VERDICT) == expected
 
 
-def test_a_table_bucketed_by_id_is_split_without_a_broadcast_or_moving_a_text(spark, monkeypatch):
+def test_the_filter_passes_every_listed_id_and_few_others(spark):
+    docs = with_extra_columns(spark.range(200_000).selectExpr("CAST(id AS int) AS doc_id"), "id", "block", "bitmap")
+    doubtful, cleared = frames._screen(docs, "doc_id", spark.range(0, 200_000, 10), 20_000)
+    assert doubtful.where("doc_id % 10 = 0").count() == 20_000
+    assert 200_000 - cleared.count() == doubtful.count() < 20_000 + 180_000 / 50
+
+
+def test_an_overfull_filter_still_splits_exactly(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(frames, "MAX_FILTER_BITMAPS", 1)
+    parts = frames.split_by_id(spark.range(60_000), "id", spark.range(0, 60_000, 2))
+    assert [rows_of(part) for part in parts] == [list(zip(range(start, 60_000, 2))) for start in (0, 1)]
+
+
+def test_a_table_bucketed_by_id_is_split_without_broadcasting_ids_or_moving_a_text(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -66,8 +80,9 @@ def test_a_table_bucketed_by_id_is_split_without_a_broadcast_or_moving_a_text(sp
     parts = frames.split_by_id(session.table("bucketed_documents"), "doc_id", session.range(1, 3))
     assert [rows_of(part, "text") for part in parts] == [[("b",), ("c",)], [("a",), ("d",)]]
     for part in parts:
-        exchanges = re.findall(r"\w*Exchange \w+\((\w+)", part._jdf.queryExecution().executedPlan().toString())
-        assert exchanges == ["id"]
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"\bExchange \w+\((\w+)", plan) == ["id"]
+        assert set(re.findall(r"BroadcastExchange .*?FileScan parquet \[(\w+)", plan, re.DOTALL)) == {"block"}
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
