@@ -10,25 +10,30 @@ largest group are compared with all in it that they could be like, so no link th
 in tiles of a bounded size, and only links that hold become rows.
 """
 
-from collections.abc import Iterator
-from functools import cache
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallow.llm.arrays import offsets_of, valid_text
+from fallow.llm.arrays import valid_text
 from fallow.llm.frames import split_by_id, store
 from fallow.llm.jaccard_candidates import neighbourhoods, profile, remaining_meetings
-from fallow.llm.parity import ShingleSets, Similarity, folded_sketches
+from fallow.llm.jaccard_tiles import all_links, link_counts, spanning_links
+from fallow.llm.parity import Similarity
 from fallow.operators.graph import connected_components
 from fallow.operators.keyed import lookup, restrict_to_keys
 
 NEAR_DUPLICATE = Similarity()
 
-# A tile is two blocks, each of about this many texts or shingles, whichever is less.
-BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 18
+_GROUP_COLUMNS = ("doc_id", "n_shingles", "first.doc_id AS component_id", "group_size")
+
+
+class _Candidates(NamedTuple):
+    """Each row's ``doc_id, node`` and profile, the neighbourhoods, and ``node, text, serial`` for their nodes."""
+
+    profiles: DataFrame
+    hoods: DataFrame
+    texts: DataFrame
 
 
 def _node(text: Column | str) -> Column:
@@ -36,76 +41,13 @@ def _node(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(valid_text(text), 256)), 1, 16)
 
 
-def _tile_links(
-    tile: pa.StructArray, sets: ShingleSets, band: int, similarity: Similarity, spanning: bool
-) -> Iterator[tuple[bytes, bytes, float]]:
-    """The links from a tile's first block to its second, or within its only one, between texts of different groups.
-
-    With ``spanning``, linked groups merge at once, so that a link which the others imply is not even verified.
-    """
-    texts, groups = tile.field("text").cast(pa.large_binary()).to_pylist(), tile.field("group").to_pylist()
-    labels = np.array(tile.field("group").dictionary_encode().indices)
-    blocks, sizes, bits = tile.field("block").to_numpy(), np.diff(sets.offsets), folded_sketches(sets, band)
-    first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks != blocks.min())
-    shingles = cache(lambda member: similarity.shingles(texts[member]))
-    for place, member in enumerate(first.tolist()):
-        others = second if len(second) else first[place + 1 :]
-        others = others[labels[others] != labels[member]]
-        distances = np.bitwise_count(bits[others] ^ bits[member]).sum(axis=1, dtype=np.int64)
-        for other in others[distances <= similarity.max_difference(sizes[member], sizes[others])].tolist():
-            if labels[other] == labels[member]:
-                continue
-            ours, theirs = shingles(member), shingles(other)
-            common, total = len(ours & theirs), len(ours) + len(theirs)
-            if total - 2 * common <= similarity.max_difference(len(ours), len(theirs)):
-                yield groups[member], groups[other], common / (total - common)
-                if spanning:
-                    labels[labels == labels[other]] = labels[member]
-
-
-def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool = True) -> DataFrame:
-    """``a, b, similarity``: the links between groups that the meetings of the ``members`` bring to light.
-
-    ``members`` is as ``remaining_meetings`` gives them. The askers fill the first blocks and the others the rest.
-    """
-    meeting = ["hood", "band", "mutual"]
-    per_block = f"least({BLOCK_TEXTS}, greatest(shiftright({BLOCK_SHINGLES}L, CAST(band AS int)), 1))"
-    widths = members.groupBy(*meeting).agg(
-        F.expr(f"ceil(count_if(asks) / {per_block})").alias("asking_blocks"),
-        F.expr(f"ceil(count_if(NOT asks) / {per_block})").alias("other_blocks"),
-    )
-    block = "IF(asks, pmod(xxhash64(node), asking_blocks), asking_blocks + pmod(xxhash64(node), other_blocks))"
-    partners = "sequence(IF(asks AND NOT mutual, asking_blocks, 0), asking_blocks + IF(asks, other_blocks, 0) - 1)"
-    placed = lookup(members, widths, meeting).join(texts, "node")
-    tiles = (
-        placed.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .groupBy(*meeting, F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.collect_list(F.struct("block", "group", "text")).alias("tile"))
-        .where("size(tile) > 1")
-    )
-
-    def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        link_type = pa.struct({"a": pa.binary(), "b": pa.binary(), "similarity": pa.float64()})
-        for batch in batches:
-            entries, bounds = batch["tile"].flatten(), offsets_of(batch["tile"].value_lengths().to_numpy()).tolist()
-            hashes, offsets = similarity.shingle_sets(entries.field("text"))
-            links = []
-            for band, start, stop in zip(batch["band"].to_pylist(), bounds, bounds[1:]):
-                sets = ShingleSets(hashes, offsets[start : stop + 1])
-                links += _tile_links(entries[start:stop], sets, band, similarity, spanning)
-            yield pa.RecordBatch.from_struct_array(pa.array(links, link_type))
-
-    return tiles.select("band", "tile").mapInArrow(verify_tiles, "a binary, b binary, similarity double")
-
-
-def _candidates(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> tuple[DataFrame, ...]:
-    """Each row's ``doc_id, node`` and profile, the neighbourhoods, and ``node, text, serial`` for their nodes."""
+def _candidates(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> _Candidates:
     rows = docs.select(F.col(doc_id).alias("doc_id"), _node(text).alias("node"), valid_text(text).alias("text"))
     profiles = store(rows.withColumn("profile", profile("text", similarity)).select("doc_id", "node", "profile.*"))
     hoods = neighbourhoods(rows, profiles, similarity)
     bearers = restrict_to_keys(profiles, hoods, "node").groupBy("node").agg(F.min("doc_id")).drop("node")
     texts = split_by_id(rows, "doc_id", bearers)[0].select("node", "text").dropDuplicates(["node"])
-    return profiles, hoods, store(texts.withColumn("serial", F.monotonically_increasing_id()))
+    return _Candidates(profiles, hoods, store(texts.withColumn("serial", F.monotonically_increasing_id())))
 
 
 def _regroup(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -114,16 +56,16 @@ def _regroup(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
+def _grouped_rows(candidates: _Candidates, similarity: Similarity) -> DataFrame:
     """``doc_id, node, n_shingles`` for every row, with the ``group_size`` and the ``first`` row of its group."""
-    profiles, hoods, texts = _candidates(docs, similarity, doc_id, text)
+    profiles, hoods, texts = candidates
     hoods = hoods.withColumn("group", F.col("node"))
     with_leaders = hoods.selectExpr("*", "leads AS asks", "true AS mutual")
-    led = store(connected_components(_verified_links(with_leaders, texts, similarity)))
+    led = store(connected_components(spanning_links(with_leaders, texts, similarity)))
     rows = _regroup(profiles.where("n_shingles > 0").withColumn("group", F.col("node")), led)
     meetings = remaining_meetings(_regroup(hoods.where("NOT leads"), led), texts, similarity)
     if not meetings.isEmpty():
-        rows = _regroup(rows, connected_components(_verified_links(meetings, texts, similarity)))
+        rows = _regroup(rows, connected_components(spanning_links(meetings, texts, similarity)))
 
     first = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "node")
     columns = ["doc_id", "node", "n_shingles"]
@@ -143,15 +85,30 @@ def similarity_groups(
     word is a group of its own. Repeated rows are copies like any other: each is returned and counted. Other
     columns are ignored, and an empty table gives an empty one.
     """
-    rows = _grouped_rows(docs, similarity, doc_id, text)
-    return rows.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "group_size")
+    return _grouped_rows(_candidates(docs, similarity, doc_id, text), similarity).selectExpr(*_GROUP_COLUMNS)
+
+
+def groups_with_link_counts(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The :func:`similarity_groups` with ``n_links``: how many other rows, copies included, each row is similar to.
+
+    Links are counted where they are verified and never become rows, and copies cost nothing. But every pair in a
+    family of near copies has to be verified, so the time grows with the square of such a family.
+    """
+    candidates = _candidates(docs, similarity, doc_id, text)
+    copies = candidates.profiles.where("n_shingles > 0").groupBy("node").agg(F.count("*").alias("copies"))
+    to_other_texts = link_counts(candidates.hoods.join(copies, "node"), candidates.texts, similarity)
+    links = to_other_texts.union(copies.selectExpr("node", "copies - 1")).groupBy("node").agg(F.sum("links").alias("n"))
+    rows = lookup(_grouped_rows(candidates, similarity), links, "node", "left")
+    return rows.selectExpr(*_GROUP_COLUMNS, "coalesce(n, 0) AS n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Exactly one row of each of the :func:`similarity_groups`, unchanged: that of the smallest id, null ids last."""
-    grouped = _grouped_rows(docs, similarity, doc_id, text).where("group_size > 1")
+    grouped = _grouped_rows(_candidates(docs, similarity, doc_id, text), similarity).where("group_size > 1")
     wins = (F.col("node") == F.col("first.node")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
     verdicts = store(grouped.select(F.struct("doc_id", "node").alias("document"), wins.alias("wins")).distinct())
     contested, alone = split_by_id(docs, doc_id, verdicts.select("document.doc_id"))
@@ -172,9 +129,7 @@ def similar_pairs(
     grows with the square of a family of near copies; use the groups where such families are large.
     """
     profiles, hoods, texts = _candidates(docs, similarity, doc_id, text)
-    everybody = hoods.selectExpr("*", "node AS group", "true AS asks", "true AS mutual")
-    links = _verified_links(everybody, texts, similarity, spanning=False)
-    links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
+    links = all_links(hoods, texts, similarity)
     for end in ("a", "b"):
         links = lookup(links, profiles.groupBy(F.col("node").alias(end)).agg(F.min("doc_id").alias(f"{end}_id")), end)
     ids = F.sort_array(F.array("a_id", "b_id"))

@@ -11,8 +11,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fallow.llm import jaccard, jaccard_candidates, reports
-from fallow.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
+from fallow.llm import jaccard, jaccard_candidates, jaccard_tiles, reports
+from fallow.llm.jaccard import drop_near_duplicates, groups_with_link_counts, similar_pairs, similarity_groups
 from fallow.llm.parity import ShingleSets, Similarity, folded_sketches
 from tests.helpers import rows_of
 from tests.llm.corpus import documents, random_words, read_texts, with_extra_columns
@@ -88,7 +88,7 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
 
 
 def test_chains_near_the_threshold_over_many_tiles_and_owners(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 3)
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_TEXTS", 3)
     monkeypatch.setattr(jaccard_candidates, "KEYS_PER_OWNER", 1000)
     texts = families(seed=1)
     assert rows_of(similarity_groups(documents(spark, texts.items()).repartition(5))) == brute_groups(texts)
@@ -101,6 +101,23 @@ def test_every_pair_is_listed_under_other_settings(spark):
     assert rows_of(similar_pairs(documents(spark, texts.items()), Similarity(3, Fraction(2, 3)))) == expected
 
 
+def test_each_link_is_counted_once_over_tiles_neighbourhoods_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_TEXTS", 4)
+    originals = list(families(seed=6).values())
+    texts = dict(enumerate([*originals, *originals[:60], *originals[:20], "", "", " "]))
+    links = Counter(doc_id for a, b, _ in brute_links(texts) for doc_id in (a, b))
+    counted = groups_with_link_counts(with_extra_columns(documents(spark, texts.items()), "n_links", "copies"))
+    assert rows_of(counted) == [(*group, links[group[0]]) for group in brute_groups(texts)]
+
+
+def test_links_of_repeated_rows_null_ids_and_no_rows(spark):
+    text = "one two three four five six seven eight"
+    docs = documents(spark, [(2, text), (2, text), (2, "other"), (None, f"{text} nine"), (4, None), (4, None)])
+    expected = [(None, 2), (2, 0), (2, 2), (2, 2), (4, 0), (4, 0)]
+    assert rows_of(groups_with_link_counts(docs), "doc_id", "n_links") == expected
+    assert groups_with_link_counts(docs.limit(0)).collect() == []
+
+
 def test_a_large_family_and_a_common_passage_give_few_candidates(spark):
     draw = random.Random(3)
     original, passage = random_words(draw, 150), random_words(draw, 80)
