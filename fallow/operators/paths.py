@@ -1,15 +1,16 @@
 """Shortest paths between entities that are linked by sharing a token.
 
-Entities and tokens are the nodes of one weighted graph. An arc ``node, other, length`` says that ``node`` can be
-reached from ``other``. An arc with a ``source_id`` comes straight from that source, and has its own node as ``other``.
+Tokens and the entities' sets of tokens are the nodes of one weighted graph, so a crowd of entities with the same
+tokens is a single node. An arc ``node, other, length`` says that ``node`` can be reached from ``other``. An arc with a
+``source_id`` comes straight from that source, and has its own node as ``other``.
 
 Each pass takes nodes out of the graph and hands their arcs on to their neighbours, as in contraction hierarchies
 (Geisberger and others, WEA 2008). The nodes nearest to the sources go, as in Dijkstra's search, and so does a share of
-all nodes with few neighbours. So a chain shrinks by a constant factor in every pass, and entities with the same
-tokens fall together into one arc, however large the crowd around them is.
-"""
+all nodes with few neighbours. So a chain shrinks by a constant factor in every pass.
 
-from itertools import count
+What counts as few rises with the passes, so that a thick chain shrinks too. Replacing a node with ``n`` neighbours
+multiplies its arcs by less than ``n``, and is only done once ``n`` passes have been spent on rewriting them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +22,34 @@ from fallow.sources.scratch import ScratchSeries, materialize
 FEW_NEIGHBOURS = 4
 
 
-def _opening_arcs(links: DataFrame, token: str, sources: DataFrame) -> DataFrame:
-    """Arcs of length 1 from the sources to their tokens, and both ways between the other entities and theirs."""
-    no_token, no_entity = F.lit(None).cast(links.schema[token].dataType), F.lit(None).cast("bigint")
-    entity = F.struct("entity_id", no_token.alias("token"))
-    shared = F.struct(no_entity.alias("entity_id"), F.col(token).alias("token"))
+def _token_sets(links: DataFrame, token: str) -> DataFrame:
+    """``entity_id, token_set``: a 128-bit name for each entity's set of tokens, made without gathering them."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), token))) for seed in range(2))
+    held = links.select("entity_id", token).distinct()
+    return held.groupBy("entity_id").agg(F.concat_ws(":", *halves).alias("token_set"))
+
+
+def _opening_arcs(links: DataFrame, token: str, sources: DataFrame, sets: DataFrame) -> DataFrame:
+    """Arcs of length 1 from the sources to their tokens, and both ways between the ``sets`` and theirs."""
+    whole = F.struct("token_set", F.lit(None).cast(links.schema[token].dataType).alias("token"))
+    shared = F.struct(F.lit(None).cast("string").alias("token_set"), F.col(token).alias("token"))
     offers = restrict_to_keys(links, sources).groupBy(token).agg(F.min("entity_id").alias("source_id"))
-    both_ways = (F.struct(a.alias("node"), b.alias("other")) for a, b in ((entity, shared), (shared, entity)))
-    between = except_by_key(links, sources).select(F.inline(F.array(*both_ways)), no_entity.alias("source_id"))
+    both_ways = (F.struct(a.alias("node"), b.alias("other")) for a, b in ((whole, shared), (shared, whole)))
+    held = lookup(links, sets, "entity_id").select("token_set", token).distinct()
+    between = held.select(F.inline(F.array(*both_ways)), F.lit(None).cast("bigint").alias("source_id"))
     return between.union(offers.select(shared, shared, "source_id")).withColumn("length", F.lit(1))
 
 
-def _leaving(arcs: DataFrame, nearest: int, seed: int) -> DataFrame:
+def _leaving(arcs: DataFrame, nearest: int, passes_done: int) -> DataFrame:
     """``node, ways``: the nodes that go in this pass, with the arcs by which their shortest path may come.
 
     No such arc comes from another node that goes, since of two neighbours only that of the lower rank does.
     """
     settled = F.count_if(F.col("source_id").isNotNull() & (F.col("length") == nearest)) > 0
     nodes = arcs.groupBy("node").agg(settled.alias("settled"), F.count_if(F.isnull("source_id")).alias("neighbours"))
-    rank = F.struct(~F.col("settled"), F.isnull("node.entity_id"), F.xxhash64("node", F.lit(seed)))
-    ranked = nodes.where(f"settled OR neighbours <= {FEW_NEIGHBOURS}").select("node", "settled", rank.alias("rank"))
+    rank = F.struct(~F.col("settled"), F.isnull("node.token_set"), F.xxhash64("node", F.lit(passes_done)))
+    few = max(FEW_NEIGHBOURS, passes_done)
+    ranked = nodes.where(f"settled OR neighbours <= {few}").select("node", "settled", rank.alias("rank"))
     ways = lookup(arcs, ranked, "node").where("source_id IS NOT NULL OR NOT settled")
     return (
         lookup(ways, ranked.selectExpr("node AS other", "rank AS rival"), "other", "left")
@@ -90,14 +99,14 @@ def nearest_sources(links: DataFrame, token: str, sources: DataFrame, wanted: Da
     ``source_id`` is the lowest among the nearest sources. There is no limit on the number of hops. With ``wanted``
     entities, only they are returned, and the search stops as soon as their routes are certain.
     """
-    arcs, passes = materialize(_opening_arcs(materialize(links), token, sources)), []
+    links = materialize(links)
+    sets = materialize(except_by_key(_token_sets(links, token), sources))
+    arcs, passes = materialize(_opening_arcs(links, token, sources, sets)), []
     if wanted is not None:
-        needed = restrict_to_keys(arcs.select("node", "node.entity_id").dropna(), wanted).select("node")
-    for seed in count():
-        nearest = arcs.where("source_id IS NOT NULL").agg(F.min("length")).first()[0]
-        if nearest is None:
-            break
-        passes.append(materialize(_leaving(arcs, nearest, seed)))
+        sets = restrict_to_keys(sets, wanted)
+        needed = restrict_to_keys(arcs.select("node", "node.token_set").dropna(), sets, "token_set").select("node")
+    while (nearest := arcs.where("source_id IS NOT NULL").agg(F.min("length")).first()[0]) is not None:
+        passes.append(materialize(_leaving(arcs, nearest, len(passes))))
         if wanted is not None and (needed := materialize(_still_needed(needed, passes[-1]))).isEmpty():
             break
         arcs = materialize(_bypass(arcs, passes[-1]))
@@ -106,6 +115,6 @@ def nearest_sources(links: DataFrame, token: str, sources: DataFrame, wanted: Da
     for left in reversed(passes):
         found.add(_routes(left, known))
         known = found.read()
-    reached = known.where("node.entity_id IS NOT NULL")
-    routes = reached.selectExpr("node.entity_id", "CAST(route.length DIV 2 AS int) AS hops", "route.source_id")
-    return routes if wanted is None else restrict_to_keys(routes, wanted)
+    reached = known.where("node.token_set IS NOT NULL")
+    routes = reached.selectExpr("node.token_set", "CAST(route.length DIV 2 AS int) AS hops", "route.source_id")
+    return lookup(sets, routes, "token_set").drop("token_set")

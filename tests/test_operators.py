@@ -203,6 +203,16 @@ def test_a_long_chain_into_a_crowd_takes_far_fewer_passes_than_hops(spark, monke
     assert rows_of(nearby) == [(1, 1, 0)] and len(sizes) < 9
 
 
+def test_a_thick_chain_takes_far_fewer_passes_than_hops(spark, monkeypatch):
+    # Each layer of three entities shares three tokens with the next, so every node has six neighbours.
+    chain = spark.range(3 * 121).selectExpr("id AS entity_id", "explode(sequence(0, 5)) AS step")
+    links = chain.selectExpr("entity_id", "entity_id DIV 3 * 3 + step AS token")
+    sizes = counting_rows(monkeypatch, paths)
+    found = nearest_sources(links, "token", links.where("entity_id < 3"))
+    assert rows_of(found) == [(entity, entity // 3, 0) for entity in range(3, 3 * 121)]
+    assert len(sizes) < 2 * 45 and max(sizes) <= 2 * links.count()
+
+
 def test_many_shared_tokens_do_not_multiply(spark, monkeypatch):
     counts = {"name": 300, "title": 20, "contact": 20, "users": 4}
     rows = [(n, n == 1, kind, str(token)) for n in (1, 2) for kind, count in counts.items() for token in range(count)]
