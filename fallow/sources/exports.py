@@ -4,14 +4,24 @@ import logging
 from collections.abc import Iterator
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.functions.rules import PENDING, REMOVABLE
 from fallow.functions.text import comma_list, id_shard
-from fallow.sources.folders import exists, is_folder, own_folder, put_in_place, qualified, write_file
+from fallow.sources.folders import (
+    exists,
+    for_each,
+    input_files,
+    is_folder,
+    overwrite_files,
+    own_folder,
+    put_in_place,
+    qualified,
+    write_file,
+)
 from fallow.sources.schemas import TABLES, empty_frame
+from fallow.sources.scratch import materialize
 from fallow.sources.storage import ReplacedTable
 
 log = logging.getLogger(__name__)
@@ -20,6 +30,9 @@ IDS_PER_SHARD = 1000
 STATE_FILES = {**TABLES["state_files"], "file_path": "string"}
 
 _NO_ENTRIES = "{}"
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+# Spark would start a task for every 32 files, however small they are.
+_FILES_PER_TASK = 5000
 # State files are also edited by hand, which the checksum files that Hadoop keeps on a local disk would take for damage.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -55,10 +68,16 @@ def write_state_documents(documents: DataFrame, out_dir: str, file_each: bool) -
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, json_text`` for a file or a folder's files. Spark lists empty files but reads no row of them."""
-    texts = spark.read.options(**_WITHOUT_CHECKSUMS).text(str(path), wholetext=True)
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(texts.inputFiles(), pa.string())}))
+    contents = spark.read.options(**_WITHOUT_CHECKSUMS).load(str(path), "binaryFile")
+    listed, file_count = input_files(contents)
+    # Only the text reader unpacks files, but it takes several times as long to open one.
+    if listed.where(F.col("file_path").rlike(_COMPRESSED)).count():
+        texts = spark.read.options(**_WITHOUT_CHECKSUMS).text(str(path), wholetext=True)
+    else:
+        texts = contents.withColumn("value", F.col("content").cast("string"))
     same_spelling = F.regexp_replace("file_path", ":///", ":/").alias("file_path")
     read = texts.select("_metadata.file_path", "value").select(same_spelling, F.col("value").alias("json_text"))
+    read = read.coalesce(max(spark.sparkContext.defaultParallelism, file_count // _FILES_PER_TASK))
     return listed.select(same_spelling).join(read, "file_path", "full_outer").fillna({"json_text": ""})
 
 
@@ -103,13 +122,10 @@ def rewrite_state_files(documents: DataFrame, path: str) -> None:
             write_file(spark, f"{staging}/state.json", _as_one_document(documents))
             put_in_place(spark, f"{staging}/state.json", path)
         return
-    outdated = set(_paths(_whole_files(spark, path).where(F.col("json_text") != _NO_ENTRIES)))
+    outdated = materialize(_whole_files(spark, path).where(F.col("json_text") != _NO_ENTRIES).select("file_path"))
     with own_folder(spark, path, prefix="_next-") as staging:
         documents.select("json_text").write.option("maxRecordsPerFile", "1").text(f"{staging}/documents")
         written = _whole_files(spark, f"{staging}/documents").where("json_text <> ''")
-        for number, document in enumerate(_paths(written)):
-            shard = f"{path}/shard-{number:06d}.json"
-            put_in_place(spark, document, shard)
-            outdated.discard(shard)
-    for file in outdated:
-        write_file(spark, file, [_NO_ENTRIES.encode()])
+        shards = {f"{path}/shard-{number:06d}.json": document for number, document in enumerate(_paths(written))}
+        for_each(shards, lambda shard: put_in_place(spark, shards[shard], shard))
+    overwrite_files(outdated, _NO_ENTRIES.encode(), spared=set(shards))

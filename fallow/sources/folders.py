@@ -1,14 +1,24 @@
 """Folder operations on any file system that Spark can write to."""
 
 import re
-from collections.abc import Iterable, Iterator
+import struct
+import zlib
+from collections.abc import Callable, Collection, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from itertools import batched
+from pathlib import Path
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
+_CALLS_AT_ONCE = 16
+_CALLS_QUEUED = 10_000
+_BYTES_PER_CHECKSUM = 512
+
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for ``path``."""
@@ -37,6 +47,15 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(re.findall(rf"/({re.escape(prefix)}[^/,]*)(?:,|\}}$)", listing))
 
 
+def input_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The ``file_path`` of each file behind a scan, and their number. Python would fetch the paths one by one."""
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    spread = spark._jsc.sc().parallelize(listed, spark.sparkContext.defaultParallelism, text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(spread, text).toDF(), spark).toDF("file_path"), len(paths)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the write that made the folder ran to its end."""
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
@@ -62,6 +81,38 @@ def write_file(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
             stream.write(chunk)
 
 
+def for_each[T](items: Iterable[T], operation: Callable[[T], None]) -> None:
+    """Do a file operation for each item, several at a time, since each mostly waits for the file system."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        for some in batched(items, _CALLS_QUEUED):
+            list(pool.map(operation, some))
+
+
+def overwrite_files(files: DataFrame, content: bytes, spared: Collection[str] = ()) -> None:
+    """Make ``content`` the whole content of the file at each URI ``file_path``, unless its decoded URI is ``spared``.
+
+    The executors write the files on a mounted file system, and keep a checksum file beside one true. Python in a task
+    has no access to Hadoop's other file systems, so this process writes the files there.
+    """
+    blocks = (zlib.crc32(bytes(block)).to_bytes(4) for block in batched(content, _BYTES_PER_CHECKSUM))
+    checksums = struct.pack(">4sI", b"crc", _BYTES_PER_CHECKSUM) + b"".join(blocks)
+
+    def wanted(rows: Iterable[Row]) -> Iterator[str]:
+        return (path for row in rows if (path := unquote(row.file_path)) not in spared)
+
+    def write_mounted(rows: Iterable[Row]) -> None:
+        for path in wanted(rows):
+            file = Path(path.removeprefix("file:"))
+            file.write_bytes(content)
+            if (beside := file.with_name(f".{file.name}.crc")).exists():
+                beside.write_bytes(checksums)
+
+    is_mounted = files["file_path"].startswith("file:")
+    files.where(is_mounted).foreachPartition(write_mounted)
+    others = wanted(files.where(~is_mounted).toLocalIterator())
+    for_each(others, lambda path: write_file(files.sparkSession, path, [content]))
+
+
 def put_in_place(spark: SparkSession, made: str, path: str) -> None:
     """Give a file or folder that this library wrote its final path, in one step where the file system can."""
     files, source = _locate(spark, made)

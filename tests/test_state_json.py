@@ -1,8 +1,10 @@
 """The ledger as JSON, checked against Python's own parser. The damaged documents are made up."""
 
+import gzip
 import json
 import re
 from datetime import date, datetime
+from unittest.mock import patch
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fallow.operators.state_json import check_state_files, ledger_from_json, ledger_to_json
 from fallow.plans.state import candidate_id_export, state_export
-from fallow.sources.exports import read_state_files, state_documents
+from fallow.sources import folders
+from fallow.sources.exports import read_state_files, rewrite_state_files, state_documents
 from fallow.sources.storage import read_published
 from tests.awkward import DAMAGED_DOCUMENTS
 from tests.helpers import frame, in_order, rows_of
@@ -81,6 +84,46 @@ def test_a_missing_file_is_empty_state_and_an_emptied_one_is_unreadable(spark, t
     assert rows_of(check_state_files(files), "file_kind", "problem") == [("pending", "unreadable_file")]
 
 
+def test_a_compressed_state_file_is_unpacked(spark, tmp_path):
+    (tmp_path / "removable.json.gz").write_bytes(gzip.compress(b'{"9":""}'))
+    files = read_state_files(spark, tmp_path / "pending.json", tmp_path / "removable.json.gz")
+    assert rows_of(ledger_from_json(files)) == [(9, "removable", None)]
+
+
+def test_more_state_files_take_no_more_calls_from_the_submitting_process(spark, tmp_path):
+    documents = frame(spark, {"json_text": "string"}, [('{"7":""}',)])
+    gateway = spark.sparkContext._gateway._gateway_client
+
+    def calls_to_rewrite(file_count: int) -> int:
+        folder = tmp_path / f"{file_count} files"
+        folder.mkdir()
+        names = [f"old #{number} 100%.json" for number in range(file_count)]
+        for name in (*names, "shard-000000.json"):
+            (folder / name).write_text('{"1":""}')
+        with patch.object(gateway, "send_command", wraps=gateway.send_command) as sent:
+            rewrite_state_files(documents, folder)
+        texts = {path.name: path.read_text().strip() for path in folder.glob("[!.]*")}
+        assert texts == dict.fromkeys(names, "{}") | {"shard-000000.json": '{"7":""}'}
+        # Commands that start with "m" only release objects, whenever Python collects its garbage.
+        return sum(not call.args[0].startswith("m") for call in sent.call_args_list)
+
+    assert calls_to_rewrite(300) < calls_to_rewrite(3) + 200
+
+
+def test_an_emptied_state_file_still_passes_its_checksum(spark, tmp_path):
+    old, new = (frame(spark, {"json_text": "string"}, [(text,)]).coalesce(1) for text in ('{"1":""}', '{"7":""}'))
+    old.write.text(str(tmp_path / "state"))
+    rewrite_state_files(new, tmp_path / "state")
+    assert rows_of(spark.read.text(str(tmp_path / "state"))) == [('{"7":""}',), ("{}",)]
+
+
+def test_files_that_only_hadoop_reaches_are_overwritten_through_it(spark):
+    files = frame(spark, {"file_path": "string"}, [("hdfs://store/a%20b.json",), ("hdfs://store/new.json",)])
+    with patch.object(folders, "write_file") as write_file:
+        folders.overwrite_files(files, b"{}", spared={"hdfs://store/new.json"})
+    write_file.assert_called_once_with(spark, "hdfs://store/a b.json", [b"{}"])
+
+
 def test_an_export_reports_missing_deadlines_and_replaces_the_one_before(spark, tmp_path):
     def export(*entries) -> list[tuple]:
         state_export(spark, {"warning_ledger": frame(spark, "warning_ledger", entries)}, tmp_path)
