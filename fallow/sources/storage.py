@@ -9,14 +9,15 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fallow.functions.times import month_of
 from fallow.operators.keyed import restrict_to_keys
+from fallow.operators.partitions import in_ranges
 from fallow.sources.folders import OwnFolder, is_finished, list_names
 from fallow.sources.schemas import Columns, ddl, empty_frame
-from fallow.sources.scratch import materialize, output_folder
+from fallow.sources.scratch import output_folder
 
 VERSION_PREFIX = "version="
 STORED_MONTH = "stored_month"
@@ -211,11 +212,27 @@ class MonthlyTable(AppendTable):
         rows = self._scan(folders, {**self.columns, STORED_MONTH: "date"})
         return rows.where(wanted(F.col(STORED_MONTH))).drop(STORED_MONTH)
 
-    def append_new(self, batch_id: int | str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not there yet. The key includes the time column, and null equals null in it."""
-        rows = materialize(rows)
-        known = self.read_months(lambda month: month.isin(months_in(rows, self.time_column)))
-        self.append(batch_id, rows.join(known, [rows[name].eqNullSafe(known[name]) for name in key], "left_anti"))
+    def append_new(self, batch_id: int | str, rows: DataFrame, key: Sequence[str], one_each: bool = False) -> None:
+        """Add the rows whose key is not there yet, or with ``one_each`` one row for each such key.
+
+        The key includes the time column, and null equals null in it. A single shuffle meets the stored keys, finds
+        the repeats and lays out the months. ``rows`` is read three times, so store it first if it is costly.
+        """
+        if self.has(batch_id):
+            return
+        month = month_of(self.time_column)
+        sizes = dict(rows.groupBy(month).count().collect())
+        known = self.read_months(lambda stored: stored.isin([*filter(None, sizes)])).select(*key)
+        offered = rows.select(*self.columns, F.lit(True).alias("_offered"))
+        both = offered.unionByName(known, allowMissingColumns=True).withColumn(STORED_MONTH, month)
+        stored_first = Window.partitionBy(STORED_MONTH, *key).orderBy(F.asc_nulls_first("_offered"))
+        new = (
+            in_ranges(both, [STORED_MONTH, *key], sum(sizes.values()) + known.count())
+            .withColumn("_place", (F.row_number() if one_each else F.rank()).over(stored_first))
+            .where("_offered AND _place = 1")
+            .select(*self.columns, STORED_MONTH)
+        )
+        self._write(new, self.versions.upcoming(self._label(batch_id)), [STORED_MONTH])
 
 
 class UpsertTable(BatchedTable):
@@ -251,10 +268,16 @@ class UpsertTable(BatchedTable):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows that agree with a row of ``matching`` in some key columns."""
-        folders = [version.folder for version in self._since_full()]
-        changes = self._scan(folders, {**self.columns, "_live": "boolean", "_order": "bigint"})
+        changes = self._changes()
         if matching is not None:
             changes = restrict_to_keys(changes, matching, matching.columns)
+        return self._merged(changes)
+
+    def _changes(self) -> DataFrame:
+        folders = [version.folder for version in self._since_full()]
+        return self._scan(folders, {**self.columns, "_live": "boolean", "_order": "bigint"})
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
         values = [name for name in (*self.columns, "_live") if name not in self.key]
         current = changes.groupBy(*self.key).agg(*(self._current(name).alias(name) for name in values))
         return current.where("_live").select(*self.columns)
@@ -284,5 +307,12 @@ class TotalsTable(UpsertTable):
         super().__init__(spark, path, columns, [name for name in columns if name not in combine])
         self._combine = combine
 
+    def read_by_day(self, day: str) -> DataFrame:
+        """The table, given a date column of its key. Only the days that several writes share are shuffled."""
+        changes = self._changes().where("_live")
+        days = changes.groupBy(day).agg((F.min("_order") < F.max("_order")).alias("_shared")).where("_shared")
+        shared = F.col(day).isNull() | F.col(day).isin([row[day] for row in days.dropna().collect()])
+        return changes.where(~shared).select(*self.columns).unionByName(self._merged(changes.where(shared)))
+
     def _current(self, column: str) -> Column:
         return self._combine.get(column, super()._current)(column)

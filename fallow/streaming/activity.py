@@ -100,7 +100,8 @@ class WarnedLoginsJob(StreamJob):
         return {"table": each_batch(uses, self._alerts, self._store)}
 
     def _store(self, batch_id: int, uses: DataFrame) -> None:
-        self._alerts.append_new(batch_id, attach_activity(self._listed, uses.distinct()), ["entity_id", "login_date"])
+        alerts = materialize(attach_activity(self._listed, uses.distinct()))
+        self._alerts.append_new(batch_id, alerts, ["entity_id", "login_date"])
 
     def result(self) -> DataFrame:
         """``entity_id, login_date, status, advice``."""

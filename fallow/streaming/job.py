@@ -3,18 +3,20 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import zip_longest
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fallow.operators.batches import part_number
-from fallow.sources.folders import list_names, put_in_place
+from fallow.operators.batches import split_by_time
+from fallow.session import run_together
+from fallow.sources.folders import list_names, mark_finished, put_in_place
 from fallow.sources.schemas import TABLES, ddl
 from fallow.sources.scratch import output_folder, scratch_scope
 from fallow.sources.snapshots import run_folder
-from fallow.sources.storage import BatchedTable, ReplacedTable
+from fallow.sources.storage import BatchedTable, VersionFolders
 from fallow.sources.tables import Tables
 
 # The column that gives the order in which a table's rows arrive.
@@ -79,8 +81,8 @@ class StreamJob(ABC):
     def backfill(self, tables: Tables, increments: int = BACKFILL_INCREMENTS) -> DataFrame:
         """Feed stored tables through the job in order of arrival, and return its result.
 
-        The history is landed in ``increments`` parts, all in one write. The stream is shown a part only after that
-        write has finished. The job stops after each part and resumes from its saved progress.
+        The history is landed in ``increments`` parts, which count only together. The stream is shown a part only after
+        all are written. The job stops after each part and resumes from its saved progress.
         """
         landing = {name: self._land(tables[name], name, increments) for name in self.inputs}
         waiting = [[(folder, part) for part in list_names(self.spark, folder, "part=")] for folder in landing.values()]
@@ -91,12 +93,22 @@ class StreamJob(ABC):
         return self.result()
 
     def _land(self, rows: DataFrame, name: str, increments: int) -> str:
-        """The folder of a finished copy of the columns that the job reads, with a subfolder for each increment."""
-        columns = {column: TABLES[name][column] for column in self.inputs[name]}
-        copy = ReplacedTable(self.spark, f"{self.folder}/landing/{name}", {**columns, "part": "int"})
-        if not copy.exists():
-            copy.replace(rows.withColumn("part", part_number(rows, ARRIVAL_COLUMNS[name], increments)), ["part"])
-        return copy.versions.newest().folder
+        """The folder of a finished copy of the columns that the job reads, with a subfolder for each increment.
+
+        Each increment is a range of time with a write of its own, because one partitioned write would sort all rows.
+        """
+        copies = VersionFolders(self.spark, f"{self.folder}/landing/{name}")
+        if finished := copies.newest():
+            return finished.folder
+        folder = copies.upcoming().folder
+
+        def write(number: int, part: DataFrame) -> None:
+            part.select(*self.inputs[name]).write.parquet(f"{folder}/part={number}", compression="zstd")
+
+        parts = split_by_time(rows, ARRIVAL_COLUMNS[name], increments)
+        run_together(self.spark, *(partial(write, number, part) for number, part in enumerate(parts)))
+        mark_finished(self.spark, folder)
+        return folder
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

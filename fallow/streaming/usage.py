@@ -55,14 +55,15 @@ class DailyUsageJob(StreamJob):
         in_time = F.col("received_at").between(F.col("login_at"), plus_days("login_at", self._max_delay_days))
         accepted = holds(F.col("entity_name").isNotNull() & in_time)
         self._set_aside.append(batch_id, logins.where(~accepted))
-        self._counted.append_new(batch_id, logins.where(accepted).select(*LOGIN_IDENTITY).distinct(), LOGIN_IDENTITY)
+        self._counted.append_new(batch_id, logins.where(accepted), LOGIN_IDENTITY, one_each=True)
         days = self._counted.read(batch_id).groupBy("entity_name", day_of("login_at").alias("login_date"))
         totals = days.agg(F.count("*").alias("login_count"), F.max("login_at").alias("last_login_at"))
-        self._table.upsert(batch_id, totals)
+        # In this order, a name takes up room once per file and not once per day.
+        self._table.upsert(batch_id, totals.sortWithinPartitions("entity_name", "login_date"))
 
     def result(self) -> DataFrame:
         """``entity_name, login_date, login_count, last_login_at``."""
-        return self._table.read()
+        return self._table.read_by_day("login_date")
 
     def set_aside(self) -> DataFrame:
         """The log rows that were not accepted."""

@@ -19,7 +19,7 @@ from fallow.sources.tables import Tables
 from fallow.streaming.activity import WarnedLoginsJob
 from fallow.streaming.responses import NoticeResponsesJob
 from fallow.streaming.usage import DailyUsageJob
-from tests.helpers import at, frame
+from tests.helpers import at, frame, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -136,6 +136,15 @@ def test_a_micro_batch_opens_only_the_months_that_it_touches(spark, edge_dir, tm
     assert any(re.search(r"PartitionFilters: \[[^]]*stored_month", plan) for plan in written_plans)
 
 
+def test_a_backfill_lands_the_log_without_sorting_it(spark, tmp_path, written_plans, monkeypatch):
+    job, times = DailyUsageJob(spark, tmp_path), [None, at("2024-06-01"), at("2024-06-02"), at("2024-06-03")]
+    logins = frame(spark, "logins", [("a", time, None, 1, time) for time in times])
+    monkeypatch.setattr(job, "drain", lambda landing: None)
+    job.backfill(Tables(spark, {"logins": logins}))
+    assert not re.search("Sort|Exchange", "\n".join(written_plans))
+    assert rows_of(spark.read.parquet(f"{job.folder}/landing/logins/*/arrived-*")) == rows_of(logins)
+
+
 def test_gaps_inside_and_between_blocks_share_one_shuffle(spark, sample_dir):
     logins = Tables(spark, sample_dir).logins
     with settings(spark, NO_BROADCAST):
@@ -160,3 +169,14 @@ def test_a_hot_key_is_split_even_next_to_an_aggregation(spark):
     with settings(spark, NO_BROADCAST | small_partitions):
         joined = lookup(rows, facts, "name", "left").groupBy("name").agg(F.sum(F.col("last") - F.col("id")))
         assert "skew=true" in executed_plan(joined)
+
+
+def test_daily_usage_shuffles_a_batch_once_as_logins_and_once_as_days(spark, tmp_path, written_plans):
+    job, time = DailyUsageJob(spark, tmp_path), at("2024-06-10")
+    for users in ((1, 1, None), (1, None, 2, 2)):
+        logins = frame(spark, "logins", [("a", time, None, user, time) for user in users])
+        logins.write.mode("append").parquet(str(tmp_path / "logins"))
+        written_plans.clear()
+        job.drain({"logins": tmp_path / "logins"})
+        assert sum(plan.count("Exchange") for plan in written_plans) == 2
+    assert rows_of(job.result()) == [("a", time.date(), 3, time)]

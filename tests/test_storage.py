@@ -1,5 +1,6 @@
 """Stored tables: unfinished writes are invisible, and batches count once."""
 
+from datetime import date
 from pathlib import Path
 from random import Random
 from unittest.mock import MagicMock
@@ -8,10 +9,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from fallow.operators import partitions
 from fallow.session import run_together
 from fallow.sources.scratch import materialize, scratch_scope, shared_root
-from fallow.sources.storage import AppendTable, ReplacedTable, UpsertTable
-from tests.helpers import frame, in_order, rows_of
+from fallow.sources.storage import AppendTable, MonthlyTable, ReplacedTable, TotalsTable, UpsertTable
+from tests.helpers import at, frame, in_order, rows_of
 
 COLUMNS = {"key": "bigint", "value": "string"}
 
@@ -60,6 +62,27 @@ def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+@pytest.mark.parametrize(("one_each", "copies"), [(True, 1), (False, 2)])
+def test_only_new_keys_are_appended_however_many_tasks_share_them(spark, tmp_path, monkeypatch, one_each, copies):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 3)
+    columns = {"name": "string", "time": "timestamp_ntz"}
+    table = MonthlyTable(spark, tmp_path, columns, "time")
+    rows = [(name, at(time)) for name in ("a", None, "") for time in ("2024-05-31", "2024-06-01")]
+    for batch_id, offered in enumerate((rows[:3], rows)):
+        table.append_new(batch_id, frame(spark, columns, offered * 2), list(columns), one_each)
+    assert rows_of(table.read()) == in_order(rows * copies)
+    assert rows_of(table.read(1)) == in_order(rows[3:] * copies)
+
+
+def test_totals_read_by_day_combine_the_days_that_batches_share(spark, tmp_path):
+    columns, days = {"day": "date", "total": "bigint"}, [date(2024, 6, day) for day in (1, 2, 3)]
+    table = TotalsTable(spark, tmp_path, columns, {"total": F.sum})
+    for batch_id in range(2):
+        table.upsert(batch_id, frame(spark, columns, [(day, 1) for day in (None, *days[batch_id : batch_id + 2])]))
+        assert rows_of(table.read_by_day("day")) == rows_of(table.read())
+    assert rows_of(table.read_by_day("day")) == [(None, 2), (days[0], 1), (days[1], 2), (days[2], 1)]
+
+
 def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     def is_stored(rows) -> bool:
         return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
