@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 Key = str | Sequence[str]
 
+# A join's hash table cannot spill, so a shuffle partition gets one only for up to this many rows.
+MAX_HASHED_FACTS = 2_000_000
+
 
 def key_columns(key: Key) -> list[str]:
     """A key as a list of column names."""
@@ -29,6 +32,18 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Key, how: str = "inner") -> D
     return rows.select(key_hash, "*").join(facts.select(key_hash, "*"), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def hashed(facts: DataFrame, fact_count: int) -> DataFrame:
+    """Have a join stream its other side past a hash table of ``facts``, of which no key may have many.
+
+    Spark would sort the other side, which takes memory in proportion to its most common key. Facts that are small
+    enough to be broadcast, or too many to be held, are left to Spark's own choice.
+    """
+    settings = facts.sparkSession._jconf
+    size = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    fits = fact_count <= MAX_HASHED_FACTS * settings.numShufflePartitions()
+    return facts.hint("shuffle_hash") if fits and size > settings.autoBroadcastJoinThreshold() else facts
+
+
 def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: Key = "entity_id") -> DataFrame:
     """The rows whose key occurs in ``keys``."""
     return lookup(rows, keys.select(*key_columns(key)).distinct(), key, "left_semi")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fallow.functions.text import comma_list, labels_where
 from fallow.operators.attributes import count_copies, current_attributes, pivot_attributes, spelled_out
-from fallow.operators.keyed import flag_keys, lookup
+from fallow.operators.keyed import flag_keys, hashed, lookup
 from fallow.operators.ordered import number_block, with_neighbours
+from fallow.operators.partitions import task_count
 from fallow.operators.registry import current_revisions
 from fallow.policy import DEFAULT_POLICY, DISPLAY_NAME_KEY, Policy
 from fallow.sources.scratch import materialize, scratch_scope
@@ -108,7 +109,10 @@ def attribute_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def attribute_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """A change log of the attributes: what each revision added, changed or removed since the one before."""
+    """A change log of the attributes: what each revision added, changed or removed since the one before.
+
+    The two sides of each step meet in one shuffle, whose number of tasks grows with the attributes.
+    """
     tables = Tables(spark, source)
     numbers = tables.revisions.select(*REVISION_KEY)
     chain = materialize(
@@ -124,9 +128,10 @@ def attribute_changes(spark: SparkSession, source: Source) -> DataFrame:
     step, value = [*ATTRIBUTE_KEY, "previous_revision"], F.col("attr_value")
     kind = F.when(F.sum("old") == 0, "added").when(F.sum("new") == 0, "removed").otherwise("changed")
     return (
-        lookup(tables.attributes, chain, REVISION_KEY)
+        lookup(tables.attributes, hashed(chain, chain.count()), REVISION_KEY)
         .select("entity_id", "attr_key", value, sides)
         .where("previous_revision IS NOT NULL AND revision IS NOT NULL")
+        .repartition(task_count(spark, 2 * tables.attributes.count()), *ATTRIBUTE_KEY)
         .groupBy(*step, value)
         .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
         .withColumns({f"{side}_text": spelled_out(value, F.col(side)) for side in ("old", "new")})

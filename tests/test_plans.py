@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from fallow.operators import keyed, partitions
 from fallow.operators.activity import activity_summary
 from fallow.operators.gaps import login_gaps
 from fallow.operators.keyed import lookup
-from fallow.plans import audit, candidates, outcomes, scenarios, silences, steps, usage
+from fallow.plans import audit, candidates, outcomes, registry, scenarios, silences, steps, usage
 from fallow.plans.login_log import ActivityTable
 from fallow.policy import DEFAULT_POLICY
 from fallow.sources.tables import Tables
@@ -180,3 +181,25 @@ def test_daily_usage_shuffles_a_batch_once_as_logins_and_once_as_days(spark, tmp
         job.drain({"logins": tmp_path / "logins"})
         assert sum(plan.count("Exchange") for plan in written_plans) == 2
     assert rows_of(job.result()) == [("a", time.date(), 3, time)]
+
+
+def test_attribute_changes_are_compared_in_one_shuffle_that_widens_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 8)
+    for key_count, tasks in ((4, "2"), (40, "20")):
+        rows = [(1, revision, f"key{n}", str(n or revision)) for revision in (0, 1) for n in range(key_count)]
+        source = {"revisions": [(1, 0), (1, 1)], "entity_attributes": rows}
+        with settings(spark, NO_BROADCAST):
+            changes = registry.attribute_changes(spark, {name: frame(spark, name, source[name]) for name in source})
+            plan = executed_plan(changes)
+        assert re.findall(r"Exchange hashpartitioning\(.*attr_key.*?, (\d+)\)", plan) == [tasks]
+        assert "SortMergeJoin" not in plan
+        assert rows_of(changes) == [(1, 1, "key0", 0, "changed", "0", "1")]
+
+
+@pytest.mark.parametrize(
+    ("threshold", "fact_count", "join"),
+    [("10m", 10, "BroadcastHashJoin"), ("-1", 10, "ShuffledHashJoin"), ("-1", 10**12, "SortMergeJoin")],
+)
+def test_facts_are_hashed_only_if_neither_tiny_nor_too_many(spark, threshold, fact_count, join):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert join in executed_plan(lookup(spark.range(20), keyed.hashed(spark.range(10), fact_count), "id"))
