@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fallow.functions.times import Moment, cutoff, day_block, hour_block, just_before, moment
 from fallow.operators.activity import logins_within
-from fallow.operators.keyed import lookup
+from fallow.operators.keyed import hashed, lookup
 from fallow.sources.scratch import materialize
 
 # A login is joined to at most this many spans.
@@ -135,8 +135,8 @@ def _by_eras(spans: DataFrame, logins: DataFrame, days: int, measures: Sequence[
     return halves.groupBy("_span").agg(*_aggregates(measures))
 
 
-def _by_join(spans: DataFrame, logins: DataFrame, measures: Sequence[str]) -> DataFrame:
-    inside = lookup(logins, spans, "entity_name").where("_start <= login_at AND login_at < _end")
+def _by_join(spans: DataFrame, span_count: int, logins: DataFrame, measures: Sequence[str]) -> DataFrame:
+    inside = lookup(logins, hashed(spans, span_count), "entity_name").where("_start <= login_at AND login_at < _end")
     return inside.select("_span", *_values(measures)).groupBy("_span").agg(*_aggregates(measures))
 
 
@@ -155,15 +155,17 @@ def _with_totals(
     names = spans.groupBy("entity_name").agg(
         F.count("*").alias("spans"), F.min("_start").alias("_start"), F.max("_end").alias("_end")
     )
-    most_spans, earliest, latest = names.agg(F.max("spans"), F.min("_start"), F.max("_end")).first()
+    overall = names.agg(F.sum("spans"), F.max("spans"), F.min("_start"), F.max("_end"))
+    span_count, most_spans, earliest, latest = overall.first()
     logins = logins_within(logins, earliest, latest) if most_spans else logins.limit(0)
     if most_spans and most_spans > max_joined:
         crowded = materialize(names.where(F.col("spans") > max_joined))
-        totals = _by_join(lookup(spans, crowded, "entity_name", "left_anti"), logins, measures).unionByName(
+        others = materialize(lookup(spans, crowded, "entity_name", "left_anti"))
+        totals = _by_join(others, span_count, logins, measures).unionByName(
             on_timeline(lookup(spans, crowded, "entity_name", "left_semi"), logins)
         )
     else:
-        totals = _by_join(spans, logins, measures)
+        totals = _by_join(spans, span_count or 0, logins, measures)
     return stored.join(totals, "_span", "left").select(*rows.columns, *measures)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from fallow.operators import keyed, partitions
+from fallow.operators import keyed, partitions, timeline
 from fallow.operators.activity import activity_summary
 from fallow.operators.gaps import login_gaps
 from fallow.operators.keyed import lookup
@@ -203,3 +203,15 @@ def test_attribute_changes_are_compared_in_one_shuffle_that_widens_with_the_rows
 def test_facts_are_hashed_only_if_neither_tiny_nor_too_many(spark, threshold, fact_count, join):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert join in executed_plan(lookup(spark.range(20), keyed.hashed(spark.range(10), fact_count), "id"))
+
+
+@pytest.mark.parametrize("max_joined", [1, 2], ids=["beside a crowded name", "alone"])
+def test_logins_meet_their_spans_without_being_sorted(spark, max_joined):
+    start, time, end = at("2024-01-01"), at("2024-02-01"), at("2024-03-01")
+    spans = frame(spark, {"entity_name": "string"}, [("a",), ("b",), ("b",)])
+    logins = frame(spark, "logins", [("a", time), ("a", time), ("a", end), ("b", time)])
+    with settings(spark, NO_BROADCAST):
+        answered = timeline.with_logins_between(spans, logins, start, end, max_joined)
+        plan = executed_plan(answered)
+    assert re.findall(r"(\w+Join) .*_start#\d+ <= login_at", plan) == ["ShuffledHashJoin"]
+    assert rows_of(answered, "entity_name", "login_count") == [("a", 2), ("b", 1), ("b", 1)]
