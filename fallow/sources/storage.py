@@ -155,9 +155,13 @@ class PartitionedTable(BatchedTable):
         super().__init__(spark, path, columns)
         self.partition_by = list(partition_by)
 
-    def replace_partitions(self, rows: DataFrame, batch_id: int | str | None = None) -> None:
-        """Write ``rows`` in files of even size; a large partition is spread over many tasks."""
-        balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
+    def replace_partitions(self, rows: DataFrame, batch_id: int | str | None = None, laid_out: bool = False) -> None:
+        """Write ``rows`` in files of even size; a large partition is spread over many tasks.
+
+        Rows that are ``laid_out`` in even ranges of the partition columns already are not shuffled again.
+        """
+        rows = rows.select(*self.columns)
+        balanced = rows if laid_out else rows.hint("rebalance", *self.partition_by)
         label = "" if batch_id is None else self._label(batch_id)
         self._write(balanced, self.versions.upcoming(label), self.partition_by)
 

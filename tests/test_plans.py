@@ -14,7 +14,7 @@ from fallow.operators.activity import activity_summary
 from fallow.operators.gaps import login_gaps
 from fallow.operators.keyed import lookup
 from fallow.plans import audit, candidates, outcomes, registry, scenarios, silences, steps, usage
-from fallow.plans.login_log import ActivityTable
+from fallow.plans.login_log import ActivityTable, login_log_compaction
 from fallow.policy import DEFAULT_POLICY
 from fallow.sources.tables import Tables
 from fallow.streaming.activity import WarnedLoginsJob
@@ -215,3 +215,13 @@ def test_logins_meet_their_spans_without_being_sorted(spark, max_joined):
         plan = executed_plan(answered)
     assert re.findall(r"(\w+Join) .*_start#\d+ <= login_at", plan) == ["ShuffledHashJoin"]
     assert rows_of(answered, "entity_name", "login_count") == [("a", 2), ("b", 1), ("b", 1)]
+
+
+def test_compaction_takes_one_shuffle_that_widens_with_the_log(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 20)
+    for users, tasks in ((10, "2"), (60, "12")):
+        rows = [(name, at("2024-06-10"), None, user) for name in ("a", "") for user in range(users)]
+        written_plans.clear()
+        counts = login_log_compaction(spark, {"logins": frame(spark, "logins", rows * 2)})
+        assert re.findall(r"Exchange \w+\(.*, (\d+)\)", "\n".join(written_plans)) == [tasks]
+        assert rows_of(counts) == [("2024-06", users, users, 2 * users, 1)]
